@@ -1,0 +1,53 @@
+"""Orders, items and payments, each labelled with the customer it belongs to.
+
+In the customer mart, a customer is a person at one address. The address is kept as a struct,
+because structs with null parts still group and join as equal.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from feira.plans.marts.measures import ORDER_PROGRESS
+from feira.plans.relations import PERSON, placed_orders, product_categories
+from feira.sources.scratch import materialize
+from feira.sources.tables import Shop
+
+ADDRESS = "struct(customer_zip_code_prefix, customer_city, customer_state) AS address"
+CUSTOMER = [PERSON, "address"]
+CUSTOMER_COLUMNS = (PERSON, "address.*")
+
+
+class CustomerFacts:
+    """The inputs of the customer mart. With ``stored``, those that many measures read are computed once."""
+
+    def __init__(self, shop: Shop, stored: bool = False):
+        self.shop = shop
+        self._stored = stored
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._keep(placed_orders(self.shop).selectExpr("order_id", PERSON, ADDRESS, *ORDER_PROGRESS))
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return self._labelled(self.shop.payments)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return self.described_items if self._stored else self._labelled(self.shop.items)
+
+    @cached_property
+    def described_items(self) -> DataFrame:
+        """Items with their product's category and their seller's state."""
+        items = self.shop.items.join(product_categories(self.shop), "product_id", "left")
+        items = items.join(self.shop.sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        return self._keep(self._labelled(items).drop("order_id", "order_item_id"))
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.orders.select("order_id", *CUSTOMER), "order_id")
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows) if self._stored else rows

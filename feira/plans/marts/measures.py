@@ -1,0 +1,55 @@
+"""Delivery and review measures that customers and products define alike."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from feira.functions.formulas import named, ratio
+from feira.plans.relations import DELAY_DAYS, DELIVERY_DAYS
+
+# Aggregates over one row per order. Undelivered orders count against the on-time rate.
+DELIVERY_MEASURES = {
+    "avg_delivery_time": f"avg({DELIVERY_DAYS})",
+    "avg_delivery_vs_estimated": f"avg({DELAY_DAYS})",
+    "on_time_delivery_rate": f"count_if({DELAY_DAYS} <= 0) / count(*)",
+    "cancellation_rate": "count_if(order_status = 'canceled') / count(*)",
+}
+
+# The order columns that DELIVERY_MEASURES reads.
+ORDER_PROGRESS = (
+    "order_status",
+    "order_purchase_timestamp",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+)
+
+
+def review_measures(orders: DataFrame, reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Review counts, scores and delay for each value of ``keys`` whose ``orders`` have a review.
+
+    ``orders`` holds each order once per key. A review that covers several of them counts once.
+    """
+    per_review = (
+        orders.join(reviews, "order_id")
+        .groupBy(*keys, "review_id")
+        .agg(*named(scores="collect_set(review_score)", commented="count(review_comment_message) > 0"))
+    )
+    points = "sum(aggregate(scores, 0L, (total, score) -> total + score))"
+    scores = per_review.groupBy(*keys).agg(
+        *named(
+            total_reviews="count(*)",
+            avg_review_score=ratio(points, "sum(size(scores))"),
+            five_star_percent="count_if(array_contains(scores, 5)) / count(*)",
+            one_star_percent="count_if(array_contains(scores, 1)) / count(*)",
+            comment_rate="count_if(commented) / count(*)",
+        )
+    )
+    first_reviews = reviews.groupBy("order_id").agg(*named(first_review_date="min(review_creation_date)"))
+    delays = (
+        orders.join(first_reviews, "order_id")
+        .groupBy(*keys)
+        .agg(*named(avg_days_to_review="avg(datediff(first_review_date, order_purchase_timestamp))"))
+    )
+    return scores.join(delays, list(keys))
