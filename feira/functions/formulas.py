@@ -6,7 +6,8 @@ them is planned in one call to the JVM per measure rather than several per opera
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -20,8 +21,10 @@ def named(**formulas: str) -> list[Column]:
     return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
 
 
-def literal(value: str | date | datetime) -> str:
-    """SQL for a text, date or zone-less timestamp constant."""
+def literal(value: str | float | date | datetime) -> str:
+    """SQL for a text, floating-point, date or zone-less timestamp constant."""
+    if isinstance(value, float):
+        return f"double('{value}')"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat(' ')}'"
     if isinstance(value, date):
@@ -30,6 +33,11 @@ def literal(value: str | date | datetime) -> str:
     return f"'{escaped}'"
 
 
+def constant_array(values: Iterable[str | float], element_type: str) -> str:
+    """SQL for a long constant array, as one literal rather than thousands of expressions."""
+    return f"from_json({literal(json.dumps(list(values)))}, 'array<{element_type}>')"
+
+
 def money(amount: str) -> str:
     """``amount`` in the type of money. Decimals keep sums and ranks independent of partitioning."""
     return f"CAST({amount} AS {MONEY})"

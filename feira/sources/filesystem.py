@@ -1,7 +1,9 @@
-"""The few folder operations that DataFrames lack, on any file system Spark can write to."""
+"""The few file operations that DataFrames lack, on any file system Spark can write to."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +25,16 @@ class FileSystem:
 
     def touch(self, path: str) -> None:
         """Create an empty file, failing if there already is one."""
-        self._files.create(self._path(path), False).close()
+        self.write_text(path, "")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, failing if there already is one."""
+        with closing(self._files.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._files.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def remove_at_exit(self, scratch_folder: str) -> None:
         """Have a scratch folder that this run created removed when Spark shuts down."""
