@@ -7,6 +7,7 @@ import pytest
 
 from feira.session import build_session
 from tests.awkward import awkward_tables
+from tests.site import site_pages
 from tests.support import write_tables
 
 
@@ -67,3 +68,13 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sample", "awkward"])
 def source(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def small_site(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("site"), stored_pages=site_pages())
+
+
+@pytest.fixture(scope="session", params=["sample", "small_site"])
+def site(request) -> str:
+    return request.getfixturevalue(request.param)
