@@ -29,9 +29,10 @@ def fold(text: Column | str) -> Column:
     return F.translate(F.regexp_replace(F.lower(text), r"\p{M}+", ""), *_accent_table())
 
 
-def words(text: Column | str) -> Column:
-    """The runs of a-z and 0-9 in the folded text, in order; an empty array for null."""
-    return F.regexp_extract_all(fold(F.coalesce(text, F.lit(""))), F.lit("[a-z0-9]+"), 0)
+def words(text: Column | str, fold_accents: bool = True) -> Column:
+    """The runs of a-z and 0-9 in the folded (or just lower-cased) text, in order; none for null."""
+    normalize = fold if fold_accents else F.lower
+    return F.regexp_extract_all(normalize(F.coalesce(text, F.lit(""))), F.lit("[a-z0-9]+"), 0)
 
 
 def same_name(text: Column | str, name: str) -> Column:

@@ -1,0 +1,133 @@
+"""The in-task part of a random forest: growing and applying one subtree, a whole level at a time.
+
+Targets are vectors. Squared error on one-hot labels equals Gini impurity, so the same code serves
+regression and classification.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+
+class Entries(NamedTuple):
+    """The stored values of a sparse matrix."""
+
+    row: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
+
+    def take(self, which: np.ndarray) -> Entries:
+        return Entries(self.row.take(which), self.feature.take(which), self.value.take(which))
+
+
+class Tree(NamedTuple):
+    """Nodes in breadth-first order. The n-th split has the children ``2n + 1`` (low) and ``2n + 2`` (high)."""
+
+    is_split: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaf_values: np.ndarray
+
+    def predict(self, dense: np.ndarray) -> np.ndarray:
+        split_number = np.cumsum(self.is_split) - 1
+        node = np.zeros(len(dense), np.intp)
+        moving = np.flatnonzero(self.is_split[node])
+        while len(moving):
+            split = split_number[node[moving]]
+            node[moving] = reached = 2 * split + 1 + (dense[moving, self.features[split]] > self.thresholds[split])
+            moving = moving[self.is_split[reached]]
+        return self.leaf_values.reshape(len(self.features) + 1, -1)[node - split_number[node] - 1]
+
+
+def grow_tree(
+    entries: Entries,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    width: int,
+    tried: int,
+    max_depth: int,
+    min_split: int,
+    rng: np.random.Generator,
+) -> tuple[Tree, np.ndarray]:
+    """Grow a tree on weighted rows whose ``entries`` are sorted by feature and value.
+
+    Returns the tree and the impurity that each of the ``width`` features removed.
+    """
+    weighted = np.vstack([weights, weights * targets.T])
+    squares = weights * (targets**2).sum(axis=1)
+    rows = np.flatnonzero(weights)
+    node = np.zeros(len(rows), np.intp)
+    levels, gains = [], np.zeros(width)
+    while len(rows):
+        totals = np.array([np.bincount(node, part.take(rows)) for part in weighted])
+        square_totals = np.bincount(node, squares.take(rows))
+        impure = square_totals - _explained(totals) > 1e-12 * square_totals
+        may_split = impure & (totals[0] >= min_split) & (len(levels) < max_depth)
+
+        node_of_row = np.full(len(weights), -1)
+        node_of_row[rows] = np.where(may_split[node], node, -1)
+        entry_node = node_of_row.take(entries.row)
+        if (live := entry_node >= 0).sum() < 0.8 * len(live):
+            entries, entry_node = entries.take(np.flatnonzero(live)), entry_node[live]
+
+        # Each node tries a run of features in a freshly shuffled order, and a longer one if none can split it.
+        starts = rng.integers(width, size=len(may_split) + 1, dtype=np.int32)
+        turn = rng.permutation(width).astype(np.int32).take(entries.feature) - starts.take(entry_node)
+        turn += (turn >> 31) & width
+        feature, threshold = np.full(len(may_split), -1), np.zeros(len(may_split))
+        goes_high = np.zeros(len(weights), bool)
+        waiting, run = np.append(may_split, False), tried
+        untried, trying = None, np.flatnonzero((turn < run) & (entry_node >= 0))
+        while True:
+            nodes, features, thresholds, gain, high_rows = _best_splits(entries, trying, entry_node, weighted, totals)
+            feature[nodes], threshold[nodes], waiting[nodes], goes_high[high_rows] = features, thresholds, False, True
+            gains += np.bincount(features, gain, width)
+            untried = np.flatnonzero(waiting[entry_node]) if untried is None else untried[waiting[entry_node[untried]]]
+            if run >= width or not len(untried):
+                break
+            turns = turn.take(untried)
+            trying, run = untried[(turns >= run) & (turns < 2 * run)], 2 * run
+
+        split = feature >= 0
+        levels.append((split, feature[split], threshold[split], (totals[1:] / totals[0]).T[~split].ravel()))
+        rows, node = rows[split[node]], node[split[node]]
+        node = 2 * (np.cumsum(split) - 1)[node] + goes_high[rows]
+    return Tree(*map(np.concatenate, zip(*levels))), gains
+
+
+def _best_splits(
+    entries: Entries, trying: np.ndarray, entry_node: np.ndarray, weighted: np.ndarray, totals: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The nodes that the entries in ``trying`` can split, their best splits, and the rows that go high."""
+    packed = np.sort(entry_node.take(trying) << 32 | trying)
+    node, (row, feature, value) = packed >> 32, entries.take(packed & 0xFFFFFFFF)
+    opens_run = (np.diff(node, prepend=-1) | np.diff(feature, prepend=-1)) != 0
+    run_end = np.append(np.flatnonzero(opens_run), len(node))[np.cumsum(opens_run)]
+    running = np.zeros((len(weighted), len(node) + 1))
+    np.cumsum(weighted.take(row, axis=1), axis=1, out=running[:, 1:])
+
+    # A cut lies just below an entry. Rows that omit the feature count as zero and go low.
+    below = np.where(opens_run, 0.0, np.roll(value, 1))
+    leaves_rows_low = running[0].take(run_end) - running[0, :-1] < totals[0].take(node)
+    cuts = np.flatnonzero((value > below) & leaves_rows_low)
+    cut_node = node.take(cuts)
+    high = running.take(run_end.take(cuts), axis=1) - running.take(cuts, axis=1)
+    score = _explained(high) + _explained(totals.take(cut_node, axis=1) - high)
+
+    top_score = np.full(totals.shape[1], -np.inf)
+    np.maximum.at(top_score, cut_node, score)
+    best = cuts[score == top_score.take(cut_node)]
+    best = best[np.diff(node[best], prepend=-1) != 0]
+    first_high, past_high = np.zeros((2, totals.shape[1]), np.intp)
+    first_high[node[best]], past_high[node[best]] = best, run_end[best]
+    place = np.arange(len(node))
+    high_rows = row[(first_high.take(node) <= place) & (place < past_high.take(node))]
+    gain = top_score[node[best]] - _explained(totals[:, node[best]])
+    return node[best], feature[best], (value[best].astype(float) + below[best]) / 2, gain, high_rows
+
+
+def _explained(sums: np.ndarray) -> np.ndarray:
+    """The part of the summed squares that group means explain, from rows of weight and target sums."""
+    return (sums[1:] ** 2).sum(axis=0) / sums[0]

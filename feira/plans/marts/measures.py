@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feira.functions.formulas import named, ratio
+from feira.operators.joins import attach
 from feira.plans.relations import DELAY_DAYS, DELIVERY_DAYS
 
 # Aggregates over one row per order. Undelivered orders count against the on-time rate.
@@ -25,31 +26,52 @@ ORDER_PROGRESS = (
     "order_estimated_delivery_date",
 )
 
+# What one review adds to each running total.
+_REVIEW_TALLIES = {
+    "reviews": "1",
+    "scores": "int(review_score IS NOT NULL)",
+    "points": "review_score",
+    "fives": "int(review_score <=> 5)",
+    "ones": "int(review_score <=> 1)",
+    "comments": "int(commented)",
+}
+
 
 def review_measures(orders: DataFrame, reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Review counts, scores and delay for each value of ``keys`` whose ``orders`` have a review.
 
-    ``orders`` holds each order once per key. A review that covers several of them counts once.
+    ``orders`` holds each order once per key. A review that covers several of them counts once. Only
+    those few shared reviews are followed one by one; the others are summed per order first, so a
+    large order's products are never paired with all of its reviews.
     """
-    per_review = (
-        orders.join(reviews, "order_id")
-        .groupBy(*keys, "review_id")
-        .agg(*named(scores="collect_set(review_score)", commented="count(review_comment_message) > 0"))
+    reviews = reviews.selectExpr(
+        "review_id", "order_id", "review_score", "review_creation_date", "isnotnull(review_comment_message) AS commented"
+    ).distinct()
+    shared_ids = reviews.groupBy("review_id").agg(*named(shared="count(*) > 1")).where("shared")
+    reviews = attach(reviews, shared_ids, ["review_id"])
+
+    per_order = reviews.groupBy("order_id").agg(
+        *named(**{name: f"sum(IF(shared, 0, {value}))" for name, value in _REVIEW_TALLIES.items()}),
+        *named(first_review_date="min(review_creation_date)"),
     )
-    points = "sum(aggregate(scores, 0L, (total, score) -> total + score))"
-    scores = per_review.groupBy(*keys).agg(
-        *named(
-            total_reviews="count(*)",
-            avg_review_score=ratio(points, "sum(size(scores))"),
-            five_star_percent="count_if(array_contains(scores, 5)) / count(*)",
-            one_star_percent="count_if(array_contains(scores, 1)) / count(*)",
-            comment_rate="count_if(commented) / count(*)",
-        )
+    own = attach(orders, per_order, ["order_id"], "inner").selectExpr(
+        *keys, *_REVIEW_TALLIES, "datediff(first_review_date, order_purchase_timestamp) AS days_to_review"
     )
-    first_reviews = reviews.groupBy("order_id").agg(*named(first_review_date="min(review_creation_date)"))
-    delays = (
-        orders.join(first_reviews, "order_id")
+    once = {name: f"max({value})" for name, value in _REVIEW_TALLIES.items()}
+    once["scores"] = "array_size(collect_set(review_score))"
+    once["points"] = "aggregate(collect_set(review_score), 0L, (total, score) -> total + score)"
+    shared = orders.join(reviews.where("shared"), "order_id").groupBy(*keys, "review_id").agg(*named(**once))
+    return (
+        own.unionByName(shared, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(*named(avg_days_to_review="avg(datediff(first_review_date, order_purchase_timestamp))"))
+        .agg(
+            *named(
+                total_reviews="sum(reviews)",
+                avg_review_score=ratio("sum(points)", "sum(scores)"),
+                five_star_percent="sum(fives) / sum(reviews)",
+                one_star_percent="sum(ones) / sum(reviews)",
+                comment_rate="sum(comments) / sum(reviews)",
+                avg_days_to_review="avg(days_to_review)",
+            )
+        )
     )
-    return scores.join(delays, list(keys))

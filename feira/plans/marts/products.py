@@ -61,7 +61,7 @@ def product_pricing(
     spark: SparkSession, source: Source, as_of: date = AS_OF, recent_days: int = RECENT_DAYS
 ) -> DataFrame:
     """Each sold product's price range, price per kilogram, level within its category and recent trend."""
-    return _pricing(Shop(spark, source), as_of, recent_days)
+    return price_analysis(Shop(spark, source), as_of, recent_days)
 
 
 def product_monthly_trends(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,7 +97,7 @@ def build_product_summary(shop: Shop, as_of: date, run_time: datetime) -> DataFr
         shop.spark,
         lambda: materialize(products_with_sales(shop, lines, as_of)),
         lambda: _reach_and_loyalty(shop, lines.select("product_id", "order_id")),
-        lambda: _pricing(shop, as_of, RECENT_DAYS),
+        lambda: price_analysis(shop, as_of, RECENT_DAYS),
     )
     mart = products
     for section in (
@@ -228,7 +228,7 @@ def _review_metrics(shop: Shop, lines: DataFrame, order_counts: DataFrame) -> Da
     )
 
 
-def _pricing(shop: Shop, as_of: date, recent_days: int) -> DataFrame:
+def price_analysis(shop: Shop, as_of: date, recent_days: int) -> DataFrame:
     end = datetime.combine(as_of, time.min) + timedelta(days=1)
     start = end - timedelta(days=recent_days)
     recent_orders = shop.orders.where(

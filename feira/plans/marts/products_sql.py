@@ -121,6 +121,10 @@ _MEASUREMENTS = ", ".join(
     for name in ("weight_g", "length_cm", "height_cm", "width_cm")
 )
 
+PRODUCT_ATTRIBUTES = f"""(
+SELECT *, product_length_cm * product_height_cm * product_width_cm AS product_volume_cm3
+FROM (SELECT * REPLACE ({_MEASUREMENTS}) FROM shop_products))"""
+
 _SECTIONS = " ".join(
     f"LEFT JOIN ({section}) USING (product_id)"
     for section in (
@@ -136,7 +140,4 @@ _SECTIONS = " ".join(
 )
 
 # Everything but the run time.
-PRODUCT_SUMMARY_SQL = f"""
-SELECT *, product_length_cm * product_height_cm * product_width_cm AS product_volume_cm3
-FROM (SELECT * REPLACE ({_MEASUREMENTS}) FROM shop_products) {_SECTIONS}
-"""
+PRODUCT_SUMMARY_SQL = f"SELECT * FROM {PRODUCT_ATTRIBUTES} {_SECTIONS}"

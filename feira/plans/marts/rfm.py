@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions.formulas import literal, money, money_sum, named
+from feira.functions.formulas import literal, money_sum, named
 from feira.operators.ranking import with_tiles
 from feira.plans.marts.customer_facts import CUSTOMER, CUSTOMER_COLUMNS, CustomerFacts
 from feira.plans.relations import AS_OF, paid_amounts
@@ -66,8 +66,10 @@ def rfm_measures(shop: Shop, as_of: date) -> DataFrame:
 
 def with_rfm_segments(customers: DataFrame) -> DataFrame:
     """Add the three scores, ``rfm_score`` and ``customer_segment`` to a stored table of RFM measures."""
+    common_type = dict(customers.dtypes)["monetary"]
+    figures = {score: f"CAST({figure} AS {common_type})" for score, figure in SCORES.items()}
     return (
-        with_tiles(customers, {score: money(figure) for score, figure in SCORES.items()}, CUSTOMER, TOP_SCORE)
+        with_tiles(customers, figures, CUSTOMER, TOP_SCORE)
         .select("*", *named(rfm_score=f"concat_ws('', {', '.join(SCORES)})"))
         .select("*", *named(customer_segment=SEGMENT))
     )

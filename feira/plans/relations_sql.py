@@ -16,3 +16,7 @@ CUSTOMER = "customer_unique_id, customer_zip_code_prefix, customer_city, custome
 
 # Orders with ``who``, one joinable value for the four columns that identify a customer.
 CUSTOMER_ORDERS = f"(SELECT *, json_array({CUSTOMER})::VARCHAR AS who FROM {PLACED})"
+
+
+def split_of(key: str) -> str:
+    return f"if(('0x' || md5('42:' || {key})[:8])::BIGINT % 5 = 0, 'test', 'train')"
