@@ -1,0 +1,22 @@
+"""Reading a raw table as a stream of arriving files."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feira.sources.schemas import SCHEMAS
+from feira.sources.tables import Source
+
+# A backlog is worked off in batches of about this size, each committed on its own.
+BYTES_PER_BATCH = 64 * 2**30
+
+
+def arriving_rows(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """The rows of ``table`` as its Parquet files appear. A source of DataFrames supplies its own stream."""
+    if not isinstance(source, str | os.PathLike):
+        return source[table].selectExpr(*SCHEMAS[table].columns)
+    reader = spark.readStream.schema(SCHEMAS[table].ddl).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    # Written as a pattern, the path may be a single file as well as a folder.
+    return reader.parquet(f"{os.fspath(source)}/{{{table}.parquet}}")
