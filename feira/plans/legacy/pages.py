@@ -19,7 +19,7 @@ def legacy_chart_entries(spark: SparkSession, source: Source, layout: ChartLayou
     """Chart rows zipped by list position, with 'Dr. Vabo' cut to 'Dr' and all titles listed a second time."""
     cut = "transform(title.text, ranked -> IF(contains(ranked, '. '), split_part(ranked, '. ', 2), ranked))"
     return (
-        chart_parts(spark, source, layout, keep_ranks=True)
+        chart_parts(Shop(spark, source), layout, keep_ranks=True)
         .selectExpr("page_id", f"concat({cut}, title.text) AS title", "year.text AS year", "rating.text AS rating")
         .selectExpr("page_id", "posexplode(arrays_zip(title, year, rating)) AS (place, entry)")
         .selectExpr("page_id", "place + 1 AS position", "entry.*")

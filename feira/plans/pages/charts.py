@@ -33,7 +33,8 @@ LAYOUT = ChartLayout()
 
 def chart_first_entry(spark: SparkSession, source: Source, layout: ChartLayout = LAYOUT) -> DataFrame:
     """The first title, first year and first rating of each chart page, found independently."""
-    return chart_parts(spark, source, layout).selectExpr("page_id", *(f"get({p}, 0).text AS {p}" for p in _PARTS))
+    pages = chart_parts(Shop(spark, source), layout)
+    return pages.selectExpr("page_id", *(f"get({part}, 0).text AS {part}" for part in _PARTS))
 
 
 def chart_entries(
@@ -43,7 +44,7 @@ def chart_entries(
 
     A year or rating belongs to the title before it, so a missing one never shifts the others.
     """
-    marks = _in_entries(chart_parts(spark, source, layout)).where("entry > 0")
+    marks = _in_entries(chart_parts(Shop(spark, source), layout)).where("entry > 0")
     firsts = {part: f"min_by(text, place) FILTER (WHERE part = '{part}')" for part in _PARTS}
     entries = materialize(marks.groupBy("page_id", *named(position="entry")).agg(*named(**firsts)))
     export = entries.sortWithinPartitions("page_id", "position").selectExpr(*(f"{p} AS {p.title()}" for p in _PARTS))
@@ -56,7 +57,7 @@ def chart_lists_by_position(spark: SparkSession, source: Source, layout: ChartLa
     listed = {part: f"max(text) FILTER (WHERE by_list AND part = '{part}')" for part in _PARTS}
     own = {f"own_{part}": f"min_by(text, place) FILTER (WHERE NOT by_list AND part = '{part}')" for part in _PARTS[1:]}
     return (
-        _in_entries(chart_parts(spark, source, layout))
+        _in_entries(chart_parts(Shop(spark, source), layout))
         .selectExpr("*", "stack(2, true, place + 1, false, entry) AS (by_list, position)")
         .groupBy("page_id", "position")
         .agg(*named(**listed, **own))
@@ -65,9 +66,9 @@ def chart_lists_by_position(spark: SparkSession, source: Source, layout: ChartLa
     )
 
 
-def chart_parts(spark: SparkSession, source: Source, layout: ChartLayout, keep_ranks: bool = False) -> DataFrame:
+def chart_parts(shop: Shop, layout: ChartLayout, keep_ranks: bool = False) -> DataFrame:
     """Per chart page, an array of ``(start, text)`` for each part."""
-    pages = Shop(spark, source).table("stored_pages").where("page_kind = 'chart'").select("page_id", "html")
+    pages = shop.table("stored_pages").where("page_kind = 'chart'").select("page_id", "html")
 
     def tidy(part: str, wanted: str = "true", text: str = "match.text") -> str:
         return f"transform(filter({part}, match -> {wanted}), match -> struct(match.start, {text} AS text)) AS {part}"

@@ -45,11 +45,15 @@ def replace_csv(rows: DataFrame, path: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    line_end: str | None = None,
+    infer_types: bool = True,
 ) -> DataFrame:
-    """Read well-formed CSV with a header, inferring the types if no schema is given.
+    """Read well-formed CSV with a header. Without a schema, types are inferred or else left as text.
 
     Without ``line_end`` Spark detects it, and may then also rewrite line breaks inside quoted text.
     """
     reader = spark.read.options(**_FORMAT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None, lineSep=line_end)
+    return reader.csv(path, schema=schema, inferSchema=infer_types and schema is None, lineSep=line_end)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.session import SQL_DEFAULTS, apply_defaults
+from feira.sources.csv_files import read_csv
+from feira.sources.filesystem import FileSystem
 from feira.sources.schemas import SCHEMAS
 
 # A folder holding one ``<table>.parquet`` file or directory per table, or DataFrames by table name.
@@ -73,24 +74,29 @@ class Shop:
         """One row per seller."""
         return self.table("shop_sellers")
 
+    def has_table(self, name: str) -> bool:
+        """Whether the source holds this table. A job needs only the tables that it reads."""
+        if isinstance(self._source, Mapping):
+            return name in self._source
+        return FileSystem(self.spark, self._path(name)).exists(self._path(name))
+
     def check_schemas(self, names: Iterable[str]) -> None:
         """Raise ``SchemaError`` naming every missing table, missing column and wrong type."""
         problems = []
         for name in names:
-            try:
-                found = dict(self._as_stored(name).dtypes)
-            except (AnalysisException, KeyError):
+            if not self.has_table(name):
                 problems.append(f"{name} is missing")
                 continue
+            found = dict(self._as_stored(name).dtypes)
             for column, expected in SCHEMAS[name].columns.items():
                 if found.get(column) != expected:
                     problems.append(f"{name}.{column} is {found.get(column, 'missing')}, expected {expected}")
         if problems:
             raise SchemaError("; ".join(problems))
 
-    def register_views(self, names: Iterable[str] = SCHEMAS) -> None:
-        """Make the tables available to ``spark.sql`` under their own names."""
-        for name in names:
+    def register_views(self) -> None:
+        """Make the source's tables available to ``spark.sql`` under their own names."""
+        for name in filter(self.has_table, SCHEMAS):
             self.table(name).createOrReplaceTempView(name)
 
     def _as_stored(self, name: str) -> DataFrame:
@@ -106,3 +112,19 @@ def catalog_source(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
     """A source made of the raw tables that exist in a catalog namespace, such as ``lake.bronze``."""
     qualified = {name: f"{namespace}.{name}" for name in SCHEMAS}
     return {name: spark.table(table) for name, table in qualified.items() if spark.catalog.tableExists(table)}
+
+
+def csv_source(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """A source made of the ``<table>.csv`` files or directories in ``folder``, with columns found by name.
+
+    The files must be clean, as a value of the wrong type fails the job. Dirty ones go through
+    ``load_csv_exports``, which sets such records aside.
+    """
+    stored = FileSystem(spark, folder).names(folder)
+    return {
+        name: read_csv(spark, f"{folder}/{name}.csv", infer_types=False).selectExpr(
+            *(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in schema.columns.items())
+        )
+        for name, schema in SCHEMAS.items()
+        if f"{name}.csv" in stored
+    }
