@@ -21,6 +21,11 @@ def named(**formulas: str) -> list[Column]:
     return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
 
 
+def struct(**formulas: str) -> str:
+    """SQL for a struct with one field per keyword."""
+    return f"struct({', '.join(f'{formula} AS `{name}`' for name, formula in formulas.items())})"
+
+
 def literal(value: str | float | date | datetime) -> str:
     """SQL for a text, floating-point, date or zone-less timestamp constant."""
     if isinstance(value, float):

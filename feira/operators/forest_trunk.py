@@ -1,121 +1,140 @@
 """The top levels of a random forest, whose nodes hold more rows than one task should.
 
-They are grown for all trees at once from histograms, one aggregation per level, as in Panda et al.,
-"PLANET: Massively Parallel Learning of Tree Ensembles with MapReduce" (2009). Node ``n`` has the
-children ``2n`` and ``2n + 1``, and the root is 1.
+They are grown from histograms of all rows, in one aggregation per level, as in Panda et al., "PLANET:
+Massively Parallel Learning of Tree Ensembles with MapReduce" (2009). Node ``n`` has the children
+``2n`` and ``2n + 1``, and the root is 1.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from feira.functions.formulas import constant_array, literal, named
+from feira.functions.formulas import constant_array, named, struct
 from feira.sources.scratch import materialize
 
 # Node numbers must fit in 64 bits.
 MAX_DEPTH = 62
 
+# How many feature values a row puts into a task's memory.
+ROW_SIZE = "array_size(indices) + 1"
+
 # Features are standardized or of unit length, so one fixed grid of thresholds suits them all.
 _BINS_PER_UNIT = 64
 
-# Cumulative probabilities of the Poisson(1) number of times that a bootstrap draws a row.
-_DRAWS_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(10)))
+_NODE = ["grove", "node"]
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. ``task_values`` is how many feature values one task may hold in memory."""
+    """The size of a forest, and how its growth is divided among tasks.
+
+    ``task_values`` is how many feature values one task may hold. A larger table is cut down to that by
+    ``trunks`` different tops, each shared by a grove of trees, as in Gieseke and Igel, "Training Big
+    Random Forests with Little Resources" (2018). Each trunk costs one shuffle of the table; with as
+    many trunks as ``trees``, no two trees share a split.
+    """
 
     trees: int
     max_depth: int = MAX_DEPTH
     min_split: int = 2
     seed: int = 42
     task_values: int = 16_000_000
+    trunks: int = 20
 
 
 def features_tried(width: int) -> int:
+    """How many of ``width`` features a node chooses its split from."""
     return max(math.isqrt(width), 1)
 
 
-def descend(rows: DataFrame, trees: int, trunk: Sequence[DataFrame]) -> DataFrame:
-    """One copy of each row per ``tree``, with the ``node`` that it reaches below the given levels.
+def descend(rows: DataFrame, groves: int, trunk: Sequence[DataFrame]) -> DataFrame:
+    """One copy of each row per ``grove``, with the ``node`` that it reaches below the given levels.
 
     The levels are stored tables, so Spark broadcasts them for as long as they are small.
     """
-    routed = rows.select("*", *named(tree=f"explode(sequence(0, {trees - 1}))", node="1L"))
+    routed = rows.select("*", *named(grove=f"explode(sequence(0, {groves - 1}))", node="1L"))
     for splits in trunk:
         value = "coalesce(get(values, int(array_position(indices, feature)) - 1), 0)"
-        routed = routed.join(splits, ["tree", "node"], "left").selectExpr(
-            *rows.columns, "tree", f"IF(feature IS NULL, node, 2 * node + int({value} > threshold)) AS node"
+        routed = routed.join(splits.select(*_NODE, "feature", "threshold"), _NODE, "left").selectExpr(
+            *rows.columns, "grove", f"IF(feature IS NULL, node, 2 * node + int({value} > threshold)) AS node"
         )
     return routed
 
 
-def grow_trunk(rows: DataFrame, width: int, outputs: int, settings: ForestSettings) -> tuple[list[DataFrame], DataFrame]:
-    """Split nodes until each fits a task. Returns the splits per level, and each tree's bootstrap rows by node.
+def grow_trunk(
+    points: DataFrame, groves: int, width: int, outputs: int, settings: ForestSettings
+) -> tuple[list[DataFrame], DataFrame]:
+    """Split nodes until each fits a task. Returns the splits per level, and each grove's ``points`` by node.
 
-    A node that is too large and cannot be split is a leaf; its rows come back merged into one.
+    A node that its drawn features cannot split tries all of them at the next level. If that fails too,
+    it is a leaf, and its points come back merged into one.
     """
-    chance = f"shiftrightunsigned(xxhash64({settings.seed:d}, row_hash, tree), 11) / {literal(2.0**53)}"
-    draws = " ".join(f"WHEN chance < {literal(limit)} THEN {count}" for count, limit in enumerate(_DRAWS_CDF))
-    sums = {"weight": "sum(weight)", **{f"sum_{n}": f"sum(weight * target[{n}])" for n in range(outputs)}}
-    trunk = []
-    while True:
-        members = (
-            descend(rows, settings.trees, trunk)
-            .selectExpr("*", f"{chance} AS chance")
-            .selectExpr("* EXCEPT (chance)", f"CASE {draws} ELSE {len(_DRAWS_CDF)}L END AS weight")
-            .where("weight > 0")
-        )
-        totals = {f"node_{name}": formula for name, formula in sums.items()}
-        sizes = members.groupBy("tree", "node").agg(*named(size="sum(array_size(indices) + 1)", **totals))
-        crowded = materialize(sizes.where(f"size > {settings.task_values:d}"))
-        frontier = crowded.where(f"node >= {1 << len(trunk)}")
-        if len(trunk) == min(settings.max_depth, MAX_DEPTH) or frontier.isEmpty():
-            break
-        order = constant_array(np.random.default_rng([settings.seed, len(trunk)]).permutation(width).tolist(), "int")
-        start = f"pmod(xxhash64({settings.seed:d}, tree, node), {width})"
-        entries = members.join(frontier, ["tree", "node"], "left_semi").selectExpr(
-            "tree", "node", "weight", "target", "inline(arrays_zip(indices, values)) AS (feature, value)"
-        )
-        sampled = entries.where(f"pmod({order}[feature] - {start}, {width}) < {features_tried(width)}")
-        splits = materialize(_best_splits(sampled, frontier, sums))
-        unsplit = frontier.join(splits, ["tree", "node"], "left_anti")
-        if not unsplit.isEmpty():
-            retried = _best_splits(entries.join(unsplit, ["tree", "node"], "left_semi"), frontier, sums)
-            splits = materialize(splits.unionByName(retried))
-        trunk.append(splits)
-
-    mean = f"array({', '.join(f'node_sum_{n} / node_weight' for n in range(outputs))})"
-    leaves = crowded.select(
-        "tree", "node", *named(row_hash="0L", indices="array()", values="array()", target=mean, weight="node_weight")
+    targets = {f"target_{n}": f"sum(copies * target[{n}])" for n in range(outputs)}
+    sums = {"size": f"sum({ROW_SIZE})", "weight": "sum(copies)", **targets}
+    drawn = features_tried(width)
+    root = points.agg(*named(**{f"node_{name}": total for name, total in sums.items()}, depth="0", tried=str(drawn)))
+    too_large = f"node_size > {settings.task_values:d}"
+    may_split = f"depth < {min(settings.max_depth, MAX_DEPTH):d}"
+
+    crowded, trunk, leaves = materialize(descend(root, groves, []).where(too_large)), [], []
+    while not crowded.isEmpty():
+        members = descend(points, groves, trunk).join(crowded.where(may_split).select(*_NODE, "tried"), _NODE)
+        entries = _drawn_entries(members, width, [settings.seed, len(trunk)])
+        trunk.append(materialize(_best_splits(entries, crowded, sums, list(targets))))
+        unsplit = crowded.join(trunk[-1], _NODE, "left_anti")
+        may_retry = f"{may_split} AND tried < {width}"
+        leaves.append(unsplit.where(f"NOT ({may_retry})"))
+        retries = unsplit.where(may_retry).selectExpr("* EXCEPT (tried)", f"{width} AS tried")
+        children = trunk[-1].selectExpr("grove", "inline(children)", f"{drawn} AS tried")
+        crowded = materialize(children.where(too_large).unionByName(retries))
+
+    mean = f"array({', '.join(f'node_{name} / node_weight' for name in targets)})"
+    merged = named(row_hash="0L", indices="array()", values="array()", target=mean, copies="node_weight")
+    members = descend(points, groves, trunk)
+    leaves = materialize(reduce(DataFrame.unionByName, leaves, crowded).select(*_NODE, *merged))
+    return trunk, members.join(leaves, _NODE, "left_anti").unionByName(leaves)
+
+
+def _drawn_entries(members: DataFrame, width: int, seeds: Sequence[int]) -> DataFrame:
+    """Each member's ``feature`` and ``value`` for its node's draw: a random run of the shuffled features."""
+    shuffled = constant_array(np.random.default_rng(seeds).permutation(width).tolist(), "int")
+    return (
+        members.selectExpr("*", f"pmod(xxhash64({', '.join(map(str, seeds))}, grove, node), {width}) AS start")
+        .selectExpr("*", "posexplode(indices) AS (place, feature)")
+        .where(f"pmod({shuffled}[feature] - start, {width}) < tried")
+        .selectExpr("*", "values[place] AS value")
     )
-    return trunk, members.join(crowded, ["tree", "node"], "left_anti").unionByName(leaves)
 
 
-def _best_splits(entries: DataFrame, nodes: DataFrame, sums: dict[str, str]) -> DataFrame:
-    """Per node, the grid threshold on a feature of ``entries`` that removes the most squared error."""
+def _best_splits(entries: DataFrame, nodes: DataFrame, sums: Mapping[str, str], targets: Sequence[str]) -> DataFrame:
+    """Per node, the grid threshold that removes the most squared error, and the totals of the two ``children``."""
+    whole = {name: f"node_{name}" for name in sums}
+    high = {name: f"high_{name}" for name in sums}
+    low = {name: f"(node_{name} - high_{name})" for name in sums}
+
+    def explained(side: Mapping[str, str]) -> str:
+        return f"try_divide({' + '.join(f'pow({side[name]}, 2)' for name in targets)}, {side['weight']})"
 
-    def explained(side: str) -> str:
-        weight, *targets = (side.format(name) for name in sums)
-        return f"try_divide({' + '.join(f'pow({target}, 2)' for target in targets)}, {weight})"
+    def child(number: str, side: Mapping[str, str]) -> str:
+        return struct(node=number, depth="depth + 1", **{f"node_{name}": total for name, total in side.items()})
 
     grid_line_below = f"(ceil(value * {_BINS_PER_UNIT}D) - 1) / {_BINS_PER_UNIT}"
-    from_the_top = "OVER (PARTITION BY tree, node, feature ORDER BY threshold DESC)"
-    gain = f"{explained('high_{0}')} + {explained('node_{0} - high_{0}')} - {explained('node_{0}')}"
+    from_the_top = "OVER (PARTITION BY grove, node, feature ORDER BY threshold DESC)"
+    gain = f"{explained(low)} + {explained(high)} - {explained(whole)}"
+    children = f"array({child('2 * node', low)}, {child('2 * node + 1', high)})"
     return (
-        entries.groupBy("tree", "node", "feature", *named(threshold=grid_line_below))
+        entries.groupBy(*_NODE, "feature", *named(threshold=grid_line_below))
         .agg(*named(**sums))
         .selectExpr("*", *(f"sum({name}) {from_the_top} AS high_{name}" for name in sums))
-        .join(nodes, ["tree", "node"])
+        .join(nodes, _NODE)
         .where("high_weight < node_weight")
-        .groupBy("tree", "node")
-        .agg(*named(best=f"max(struct({gain} AS gain, feature, threshold))"))
-        .select("tree", "node", "best.*")
+        .groupBy(*_NODE)
+        .agg(*named(best=f"max(struct({gain} AS gain, feature, threshold, {children} AS children))"))
+        .select(*_NODE, "best.*")
     )

@@ -1,4 +1,4 @@
-"""The in-task part of a random forest: growing and applying one subtree, a whole level at a time.
+"""The in-task part of a random forest: growing and applying one branch, all of its open nodes at a time.
 
 Targets are vectors. Squared error on one-hot labels equals Gini impurity, so the same code serves
 regression and classification.
@@ -10,6 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+# To draw features for all nodes at once, they are shuffled around a ring of 16-bit positions, and
+# each node tries those on its own random arc of the ring.
+_RING = np.iinfo(np.uint16).max
+
+# Rows of finished leaves are cleared out once the others are down to this share.
+_CLEAR_AT = 0.8
+
 
 class Entries(NamedTuple):
     """The stored values of a sparse matrix."""
@@ -19,26 +26,42 @@ class Entries(NamedTuple):
     value: np.ndarray
 
     def take(self, which: np.ndarray) -> Entries:
+        """The entries at the given positions."""
         return Entries(self.row.take(which), self.feature.take(which), self.value.take(which))
 
+    def of_rows(self, kept: np.ndarray) -> Entries:
+        """The entries of the rows flagged in ``kept``, which are numbered anew."""
+        row, feature, value = self.take(np.flatnonzero(kept.take(self.row)))
+        return Entries((np.cumsum(kept) - 1).take(row), feature, value)
+
 
 class Tree(NamedTuple):
-    """Nodes in breadth-first order. The n-th split has the children ``2n + 1`` (low) and ``2n + 2`` (high)."""
+    """``nodes`` holds ``n`` for split n and ``~n`` for leaf n. Split n leads to node 2n + 1 (low) or 2n + 2."""
 
-    is_split: np.ndarray
+    nodes: np.ndarray
     features: np.ndarray
     thresholds: np.ndarray
     leaf_values: np.ndarray
 
     def predict(self, dense: np.ndarray) -> np.ndarray:
-        split_number = np.cumsum(self.is_split) - 1
-        node = np.zeros(len(dense), np.intp)
-        moving = np.flatnonzero(self.is_split[node])
+        """The values of the leaf that each row of a dense feature matrix reaches."""
+        reached = np.full(len(dense), self.nodes[0], np.intp)
+        moving = np.flatnonzero(reached >= 0)
         while len(moving):
-            split = split_number[node[moving]]
-            node[moving] = reached = 2 * split + 1 + (dense[moving, self.features[split]] > self.thresholds[split])
-            moving = moving[self.is_split[reached]]
-        return self.leaf_values.reshape(len(self.features) + 1, -1)[node - split_number[node] - 1]
+            split = reached.take(moving)
+            high = dense.take(moving * dense.shape[1] + self.features.take(split)) > self.thresholds.take(split)
+            reached[moving] = child = self.nodes.take(2 * split + 1 + high)
+            moving = moving[child >= 0]
+        return self.leaf_values.reshape(len(self.features) + 1, -1)[~reached]
+
+
+class _Splits(NamedTuple):
+    """The best split of each open node that has one, by ascending ``slot``."""
+
+    slot: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    gain: np.ndarray
 
 
 def grow_tree(
@@ -53,81 +76,96 @@ def grow_tree(
 ) -> tuple[Tree, np.ndarray]:
     """Grow a tree on weighted rows whose ``entries`` are sorted by feature and value.
 
-    Returns the tree and the impurity that each of the ``width`` features removed.
+    A node tries ``tried`` of the ``width`` features, and twice as many each time that none can split it.
+    Returns the tree and the impurity that each feature removed.
     """
-    weighted = np.vstack([weights, weights * targets.T])
-    squares = weights * (targets**2).sum(axis=1)
-    rows = np.flatnonzero(weights)
-    node = np.zeros(len(rows), np.intp)
-    levels, gains = [], np.zeros(width)
-    while len(rows):
-        totals = np.array([np.bincount(node, part.take(rows)) for part in weighted])
-        square_totals = np.bincount(node, squares.take(rows))
-        impure = square_totals - _explained(totals) > 1e-12 * square_totals
-        may_split = impure & (totals[0] >= min_split) & (len(levels) < max_depth)
-
-        node_of_row = np.full(len(weights), -1)
-        node_of_row[rows] = np.where(may_split[node], node, -1)
-        entry_node = node_of_row.take(entries.row)
-        if (live := entry_node >= 0).sum() < 0.8 * len(live):
-            entries, entry_node = entries.take(np.flatnonzero(live)), entry_node[live]
-
-        # Each node tries a run of features in a freshly shuffled order, and a longer one if none can split it.
-        starts = rng.integers(width, size=len(may_split) + 1, dtype=np.int32)
-        turn = rng.permutation(width).astype(np.int32).take(entries.feature) - starts.take(entry_node)
-        turn += (turn >> 31) & width
-        feature, threshold = np.full(len(may_split), -1), np.zeros(len(may_split))
-        goes_high = np.zeros(len(weights), bool)
-        waiting, run = np.append(may_split, False), tried
-        untried, trying = None, np.flatnonzero((turn < run) & (entry_node >= 0))
-        while True:
-            nodes, features, thresholds, gain, high_rows = _best_splits(entries, trying, entry_node, weighted, totals)
-            feature[nodes], threshold[nodes], waiting[nodes], goes_high[high_rows] = features, thresholds, False, True
-            gains += np.bincount(features, gain, width)
-            untried = np.flatnonzero(waiting[entry_node]) if untried is None else untried[waiting[entry_node[untried]]]
-            if run >= width or not len(untried):
-                break
-            turns = turn.take(untried)
-            trying, run = untried[(turns >= run) & (turns < 2 * run)], 2 * run
-
-        split = feature >= 0
-        levels.append((split, feature[split], threshold[split], (totals[1:] / totals[0]).T[~split].ravel()))
-        rows, node = rows[split[node]], node[split[node]]
-        node = 2 * (np.cumsum(split) - 1)[node] + goes_high[rows]
-    return Tree(*map(np.concatenate, zip(*levels))), gains
+    moments = weights * np.vstack([np.ones(len(weights)), targets.T, (targets**2).sum(axis=1)])
+    first_arc = -(-tried * _RING // width)
+    # Every open node has a slot in these arrays. Slot 0 is for the rows that are not in any.
+    node, depth, arc = np.array([[0, 0], [max_depth, 0], [0, first_arc]])
+    slot_of_row = (weights > 0).astype(np.intp)
+    node_count, all_splits, all_leaves = 1, [], []
+    while len(node) > 1:
+        if (kept := slot_of_row > 0).mean() < _CLEAR_AT:
+            entries, slot_of_row, moments = entries.of_rows(kept), slot_of_row[kept], moments.compress(kept, axis=1)
+        totals = np.array([np.bincount(slot_of_row, moment) for moment in moments])
+        sums, squares = totals[:-1], totals[-1]
+        may_split = (squares - _explained(sums) > 1e-12 * squares) & (sums[0] >= min_split) & (depth < max_depth)
+        trying = _draw_entries(entries, slot_of_row, arc * may_split, width, rng)
+        splits, high_rows = _best_splits(trying, slot_of_row, moments[:-1], sums)
+
+        successors = (may_split & (arc < _RING)).astype(np.intp)
+        successors[splits.slot] = 2
+        leaves = np.flatnonzero(successors == 0)[1:]
+        all_leaves.append((node[leaves], (sums[1:, leaves] / sums[0, leaves]).T.ravel()))
+        all_splits.append((node[splits.slot], *splits[1:]))
+
+        next_slot = np.where(successors, np.cumsum(successors) - successors + 1, 0)
+        slot_of_row = next_slot.take(slot_of_row)
+        slot_of_row[high_rows] += 1
+        parent = np.append(0, np.repeat(np.arange(len(node)), successors))
+        is_child = successors[parent] == 2
+        node = np.where(is_child, node_count + np.cumsum(is_child) - 1, node[parent])
+        depth, arc = depth[parent] + is_child, np.where(is_child, first_arc, np.minimum(2 * arc[parent], _RING))
+        node_count += 2 * len(splits.slot)
+
+    split_nodes, features, thresholds, gains = map(np.concatenate, zip(*all_splits))
+    leaf_nodes, leaf_values = map(np.concatenate, zip(*all_leaves))
+    nodes = np.empty(node_count, np.intp)
+    nodes[split_nodes], nodes[leaf_nodes] = np.arange(len(split_nodes)), ~np.arange(len(leaf_nodes))
+    return Tree(nodes, features, thresholds, leaf_values), np.bincount(features, gains, width)
+
+
+def _draw_entries(
+    entries: Entries, slot_of_row: np.ndarray, arc: np.ndarray, width: int, rng: np.random.Generator
+) -> Entries:
+    """The entries whose feature lies on the arc of their row's node."""
+    positions = (rng.permutation(width) * _RING // width).astype(np.uint16)
+    starts = rng.integers(_RING, size=len(arc), dtype=np.uint16) * (arc < _RING)
+    per_feature = np.diff(entries.feature.searchsorted(np.arange(width + 1, dtype=entries.feature.dtype)))
+    along = positions.repeat(per_feature) - starts.take(slot_of_row).take(entries.row)
+    return entries.take(np.flatnonzero(along < arc.astype(np.uint16).take(slot_of_row).take(entries.row)))
 
 
 def _best_splits(
-    entries: Entries, trying: np.ndarray, entry_node: np.ndarray, weighted: np.ndarray, totals: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """The nodes that the entries in ``trying`` can split, their best splits, and the rows that go high."""
-    packed = np.sort(entry_node.take(trying) << 32 | trying)
-    node, (row, feature, value) = packed >> 32, entries.take(packed & 0xFFFFFFFF)
-    opens_run = (np.diff(node, prepend=-1) | np.diff(feature, prepend=-1)) != 0
-    run_end = np.append(np.flatnonzero(opens_run), len(node))[np.cumsum(opens_run)]
-    running = np.zeros((len(weighted), len(node) + 1))
-    np.cumsum(weighted.take(row, axis=1), axis=1, out=running[:, 1:])
+    entries: Entries, slot_of_row: np.ndarray, row_sums: np.ndarray, node_sums: np.ndarray
+) -> tuple[_Splits, np.ndarray]:
+    """The best cut among ``entries`` for each node, and the rows that those cuts send high."""
+    packed = np.sort(slot_of_row.take(entries.row) << 32 | np.arange(len(entries.row)))
+    slot, (row, feature, value) = packed >> 32, entries.take(packed & 0xFFFFFFFF)
+    # A run is the entries of one feature in one node, by ascending value.
+    opens_run = _changes(slot) | _changes(feature)
+    run_edges = np.append(np.flatnonzero(opens_run), len(slot))
+    run_end = run_edges[1:].repeat(np.diff(run_edges))
+    running = np.zeros((len(row_sums), len(slot) + 1))
+    np.cumsum(row_sums.take(row, axis=1), axis=1, out=running[:, 1:])
 
     # A cut lies just below an entry. Rows that omit the feature count as zero and go low.
-    below = np.where(opens_run, 0.0, np.roll(value, 1))
-    leaves_rows_low = running[0].take(run_end) - running[0, :-1] < totals[0].take(node)
-    cuts = np.flatnonzero((value > below) & leaves_rows_low)
-    cut_node = node.take(cuts)
+    cuts = np.flatnonzero(opens_run | _changes(value))
+    cut_slot = slot.take(cuts)
     high = running.take(run_end.take(cuts), axis=1) - running.take(cuts, axis=1)
-    score = _explained(high) + _explained(totals.take(cut_node, axis=1) - high)
+    low = node_sums.take(cut_slot, axis=1) - high
+    score = _explained(high) + _explained(low)
+    score[low[0] == 0] = -1
+    top_score = np.zeros(node_sums.shape[1])
+    np.maximum.at(top_score, cut_slot, score)
+    best = cuts[score == top_score.take(cut_slot)]
+    best = best[_changes(slot[best])]
+
+    threshold = (np.where(opens_run[best], 0, value[best - 1]) + value[best].astype(float)) / 2
+    gain = top_score[slot[best]] - _explained(node_sums[:, slot[best]])
+    high_counts = run_end[best] - best
+    high_entries = np.arange(high_counts.sum()) + (run_end[best] - np.cumsum(high_counts)).repeat(high_counts)
+    return _Splits(slot[best], feature[best], threshold, gain), row.take(high_entries)
+
 
-    top_score = np.full(totals.shape[1], -np.inf)
-    np.maximum.at(top_score, cut_node, score)
-    best = cuts[score == top_score.take(cut_node)]
-    best = best[np.diff(node[best], prepend=-1) != 0]
-    first_high, past_high = np.zeros((2, totals.shape[1]), np.intp)
-    first_high[node[best]], past_high[node[best]] = best, run_end[best]
-    place = np.arange(len(node))
-    high_rows = row[(first_high.take(node) <= place) & (place < past_high.take(node))]
-    gain = top_score[node[best]] - _explained(totals[:, node[best]])
-    return node[best], feature[best], (value[best].astype(float) + below[best]) / 2, gain, high_rows
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first does."""
+    changed = np.ones(len(values), bool)
+    changed[1:] = values[1:] != values[:-1]
+    return changed
 
 
 def _explained(sums: np.ndarray) -> np.ndarray:
-    """The part of the summed squares that group means explain, from rows of weight and target sums."""
-    return (sums[1:] ** 2).sum(axis=0) / sums[0]
+    """The part of the summed squares that group means explain, from rows of whole weights and target sums."""
+    return np.einsum("ij,ij->j", sums[1:], sums[1:]) / np.maximum(sums[0], 1)
