@@ -63,6 +63,7 @@ class Element:
     __slots__ = ("parent", "awaited", "attributes", "start", "end", "text_start", "text_end", "own_text")
 
     def ancestor(self, generations: int) -> Element | None:
+        """The element that many levels up, if there is one."""
         return self if generations == 0 else self.parent and self.parent.ancestor(generations - 1)
 
 

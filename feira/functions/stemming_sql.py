@@ -8,8 +8,10 @@ _M1, _M2 = f".*{_V}{_C}.*", f".*{_V}{_C}.*{_V}{_C}.*"
 _SHORT = f"{_C}+{_V}[^aeiouywxY]"
 
 # The paper's suffixes for steps 2, 3 and 4, each with what replaces it after the colon.
-_STEP_2 = """ational:ate tional:tion enci:ence anci:ance izer:ize abli:able alli:al entli:ent eli:e ousli:ous
-             ization:ize ation:ate ator:ate alism:al iveness:ive fulness:ful ousness:ous aliti:al iviti:ive biliti:ble"""
+_STEP_2 = """
+    ational:ate tional:tion enci:ence anci:ance izer:ize abli:able alli:al entli:ent eli:e ousli:ous
+    ization:ize ation:ate ator:ate alism:al iveness:ive fulness:ful ousness:ous aliti:al iviti:ive biliti:ble
+"""
 _STEP_3 = "icate:ic ative: alize:al iciti:ic ical:ic ful: ness:"
 _STEP_4 = "al: ance: ence: er: ic: able: ible: ant: ement: ment: ent: ou: ism: ate: iti: ous: ive: ize:"
 

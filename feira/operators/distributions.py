@@ -22,14 +22,13 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     values = rows.where(f"{column} IS NOT NULL").groupBy(*named(value=f"double({column})")).agg(*named(rows="count(*)"))
     margin = "IF(min(value) = max(value), 0.5D, 0)"
     extent = values.agg(F.struct(*named(low=f"min(value) - {margin}", span=f"max(value) - min(value) + 2 * {margin}")))
+    edges = named(lower_edge=f"low + span * (bin_number - 1) / {bins}", upper_edge=f"low + span * bin_number / {bins}")
+    own_bin = f"least(floor((value - low) * {bins} / span) + 1, {bins})"
     return (
         values.withColumn("extent", extent.scalar())
         .selectExpr("value", "rows", "extent.*", f"explode(sequence(1, {bins:d})) AS bin_number")
-        .groupBy(
-            "bin_number",
-            *named(lower_edge=f"low + span * (bin_number - 1) / {bins}", upper_edge=f"low + span * bin_number / {bins}"),
-        )
-        .agg(*named(rows=f"sum(IF(least(floor((value - low) * {bins} / span) + 1, {bins}) = bin_number, rows, 0))"))
+        .groupBy("bin_number", *edges)
+        .agg(*named(rows=f"sum(IF({own_bin} = bin_number, rows, 0))"))
     )
 
 

@@ -16,6 +16,9 @@ from feira.sources.scratch import materialize
 # monotonically_increasing_id keeps the partition above this many bits and the row's offset below.
 _OFFSET_BITS = 33
 
+# A group with more rows than this is not ranked by a window of its own.
+HOT_GROUP_ROWS = 10_000
+
 
 def top_k(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first ``k`` rows by ``order``, with their ``position`` from 1. Only ``k`` rows meet in one task."""
@@ -40,29 +43,32 @@ def value_standing(
     in the total across the group. ``value_range`` is an order-preserving formula for those ranges;
     the default suits numbers.
     """
-    totals = {"rows_tied": "count(*)"}
-    overall = {"group_rows": f"sum(rows_tied) OVER (PARTITION BY {group})"}
-    if mean_of:
-        totals |= {"summed": f"sum({mean_of})", "counted": f"count({mean_of})"}
-        overall["group_mean"] = ratio(*(f"sum({part}) OVER (PARTITION BY {group})" for part in ("summed", "counted")))
+    ranged = rows.select("*", *named(value_range=value_range or magnitude_range(value)))
+    return _values_in_ranges(ranged, _range_standing(ranged, group, mean_of), group, value)
 
-    def rows_before(partition: str, order: str) -> str:
-        return f"sum(rows_tied) OVER (PARTITION BY {partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - rows_tied"
 
-    ranged = rows.select("*", *named(value_range=value_range or magnitude_range(value)))
-    ranges = (
-        ranged.groupBy(group, "value_range")
-        .agg(*named(**totals))
-        .select(group, "value_range", *named(range_start=rows_before(group, "value_range"), **overall))
-    )
-    values = (
-        ranged.groupBy(group, "value_range", value)
-        .agg(*named(rows_tied="count(*)"))
-        .select("*", *named(range_offset=rows_before(f"{group}, value_range", value)))
-    )
-    return attach(values, ranges, [group, "value_range"]).selectExpr(
-        group, value, "range_start + range_offset AS rows_below", "rows_tied", *overall
+def with_standing(
+    rows: DataFrame, group: str, value: str, value_range: str, mean_of: str, hot_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Add the columns of ``value_standing`` to stored ``rows`` whose groups are mostly small.
+
+    Plain windows rank the small groups in a single shuffle. Only groups of more than ``hot_rows``
+    rows, if there are any, take the longer way through ranges.
+    """
+    whole_group = f"OVER (PARTITION BY {group})"
+    by_value = f"PARTITION BY {group} ORDER BY {value}"
+    windows = named(
+        rows_below=f"bigint(rank() OVER ({by_value})) - 1",
+        rows_tied=f"count(*) OVER ({by_value}) - rank() OVER ({by_value}) + 1",
+        group_rows=f"count(*) {whole_group}",
+        group_mean=ratio(f"sum({mean_of}) {whole_group}", f"count({mean_of}) {whole_group}"),
     )
+    hot_groups = materialize(rows.groupBy(group).count().where(f"count > {hot_rows:d}").select(group))
+    if hot_groups.isEmpty():
+        return rows.select("*", *windows)
+    hot, others = (attach(rows, hot_groups, [group], how) for how in ("left_semi", "left_anti"))
+    ranked = attach(hot, value_standing(hot, group, value, value_range, mean_of), [group, value])
+    return others.select("*", *windows).unionByName(ranked)
 
 
 def percent_rank(rows_below: str = "rows_below", group_rows: str = "group_rows") -> str:
@@ -72,9 +78,13 @@ def percent_rank(rows_below: str = "rows_below", group_rows: str = "group_rows")
 
 def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
     """The ``median`` of each group's non-null values: the middle one, or the mean of the middle two."""
-    standing = value_standing(rows.where(f"{value} IS NOT NULL"), group, value)
-    middle = standing.where("2 * rows_below <= group_rows AND 2 * (rows_below + rows_tied) >= group_rows")
-    return middle.groupBy(group).agg(*named(median=f"avg({value})"))
+    holds_the_middle = "2 * rows_below <= group_rows AND 2 * (rows_below + rows_tied) >= group_rows"
+    ranged = rows.where(f"{value} IS NOT NULL").select("*", *named(value_range=magnitude_range(value)))
+    # Only the values of the middle ranges need to be told apart, so the others are never shuffled.
+    middle = materialize(_range_standing(ranged, group).where(holds_the_middle))
+    candidates = attach(ranged, middle, [group, "value_range"], "left_semi")
+    values = _values_in_ranges(candidates, middle, group, value).where(holds_the_middle)
+    return values.groupBy(group).agg(*named(median=f"avg({value})"))
 
 
 def with_tiles(rows: DataFrame, measures: Mapping[str, str], tie_break: Sequence[str], tiles: int) -> DataFrame:
@@ -102,9 +112,41 @@ def with_tiles(rows: DataFrame, measures: Mapping[str, str], tie_break: Sequence
         return (sizes[index][0] << _OFFSET_BITS) + position - partition_starts[index]
 
     slots = [slot_at(index * row_count + start) for index in range(len(measures)) for start in tile_starts]
-    cuts = ordered.where(F.col("slot").isin(slots)).agg(F.collect_list(F.struct(*keys.columns)))
-    tile_numbers = {
-        name: f"1 + size(filter(tile_cuts, cut -> cut.measure = {index} AND cut <= {sort_key}))"
-        for index, (name, sort_key) in enumerate(sort_keys.items())
-    }
+    cuts = ordered.where(F.col("slot").isin(slots)).agg(F.sort_array(F.collect_list(F.struct(*keys.columns))))
+
+    def tile(index: int, sort_key: str) -> str:
+        own_cuts = range(index * len(tile_starts), (index + 1) * len(tile_starts))
+        return " + ".join(["1", *(f"int(tile_cuts[{cut}] <= {sort_key})" for cut in own_cuts)])
+
+    tile_numbers = {name: tile(index, sort_key) for index, (name, sort_key) in enumerate(sort_keys.items())}
     return rows.withColumn("tile_cuts", cuts.scalar()).select("*", *named(**tile_numbers)).drop("tile_cuts")
+
+
+def _range_standing(ranged: DataFrame, group: str, mean_of: str | None = None) -> DataFrame:
+    """The columns of ``value_standing`` for each ``value_range`` taken as a whole."""
+    whole_group = f"OVER (PARTITION BY {group})"
+    totals = {"rows_tied": "count(*)"}
+    standing = {"rows_below": _rows_before(group, "value_range"), "group_rows": f"sum(rows_tied) {whole_group}"}
+    if mean_of:
+        totals |= {"summed": f"sum({mean_of})", "counted": f"count({mean_of})"}
+        standing["group_mean"] = ratio(f"sum(summed) {whole_group}", f"sum(counted) {whole_group}")
+    ranges = ranged.groupBy(group, "value_range").agg(*named(**totals))
+    return ranges.select(group, "value_range", "rows_tied", *named(**standing))
+
+
+def _values_in_ranges(ranged: DataFrame, ranges: DataFrame, group: str, value: str) -> DataFrame:
+    """Refine the standing of ``ranges`` into that of each distinct value."""
+    values = (
+        ranged.groupBy(group, "value_range", value)
+        .agg(*named(rows_tied="count(*)"))
+        .select("*", *named(below_in_range=_rows_before(f"{group}, value_range", value)))
+    )
+    return (
+        attach(values, ranges.drop("rows_tied"), [group, "value_range"])
+        .withColumn("rows_below", F.col("rows_below") + F.col("below_in_range"))
+        .drop("value_range", "below_in_range")
+    )
+
+
+def _rows_before(partition: str, order: str) -> str:
+    return f"sum(rows_tied) OVER (PARTITION BY {partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - rows_tied"

@@ -46,6 +46,7 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, documents: DataFrame, max_terms: int = MAX_TERMS) -> Vocabulary:
+        """The vocabulary of ``documents``. Only its ``max_terms`` entries are collected."""
         entries = sorted(term_statistics(documents, max_terms).select("term_index", "term", "idf").collect())
         return cls([entry.term for entry in entries], [entry.idf for entry in entries])
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feira.functions.formulas import named
 from feira.operators.correlation import correlation_matrix
@@ -47,8 +46,10 @@ def delivery_top_correlations(
         "row_number() OVER (PARTITION BY feature_b ORDER BY correlation DESC, feature_a) AS signed_rank",
         "row_number() OVER (PARTITION BY feature_b ORDER BY abs(correlation) DESC, feature_a) AS absolute_rank",
     )
-    leaders = ranked.where(f"signed_rank <= {signed:d}").agg(F.collect_list("feature")).scalar()
-    among_leaders = matrix.where(F.array_contains(leaders, F.col("feature_a")) & F.array_contains(leaders, F.col("feature_b")))
+    leaders = ranked.where(f"signed_rank <= {signed:d}")
+    among_leaders = matrix
+    for side in ("feature_b", "feature_a"):
+        among_leaders = among_leaders.join(leaders.selectExpr(f"feature AS {side}"), side, "left_semi")
     replace_table(among_leaders, f"{output_folder(spark, target)}/top_correlation_matrix")
     return ranked.where(f"signed_rank <= {signed:d} OR absolute_rank <= {absolute:d}")
 

@@ -39,6 +39,9 @@ from feira.sources.tables import Shop, Source
 _FACTORS = ("twins", "payment_rows", "review_rows", "item_rows", "known_item_rows", "person_categories")
 _INSTANT = ["customer_id", "order_purchase_timestamp"]
 
+# Days from purchase to review, summed over the dated reviews in an order's ``stored_review_totals``.
+REVIEW_DAYS = "(review_dates - dated_reviews * unix_date(to_date(order_purchase_timestamp)))"
+
 
 def customer_spend_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's true spend beside the legacy mart's inflated figure and the rows that produced it."""
@@ -74,7 +77,7 @@ def legacy_customer_summary(
         "total_price": _inflated("prices", "item_rows"),
         "local_items": _inflated("coalesce(local_items, 0)", "item_rows"),
         "avg_review_score": _inflated_mean("points", "scores", "review_rows"),
-        "avg_days_to_review": _inflated_mean("review_days", "dated_reviews", "review_rows"),
+        "avg_days_to_review": _inflated_mean(REVIEW_DAYS, "dated_reviews", "review_rows"),
         "fives": _inflated("fives", "review_rows"),
         "ones": _inflated("ones", "review_rows"),
     }
@@ -100,6 +103,22 @@ def legacy_customer_summary(
     return assemble_customer_summary(profile, run_time_or_now(run_time)).replace("Lost", "At Risk", "customer_segment")
 
 
+def stored_review_totals(shop: Shop) -> DataFrame:
+    """Totals of each order's review rows as they are stored, repeats included."""
+    return shop.reviews.groupBy("order_id").agg(
+        *named(
+            review_rows="count(*)",
+            points="sum(review_score)",
+            scores="count(review_score)",
+            fives="count_if(review_score = 5)",
+            ones="count_if(review_score = 1)",
+            comments="count(review_comment_message)",
+            review_dates="sum(unix_date(to_date(review_creation_date)))",
+            dated_reviews="count(review_creation_date)",
+        )
+    )
+
+
 def _inflated(total: str, own_factor: str | None = None) -> str:
     """SQL for the sum of a per-order ``total`` over the repeats that every factor but its own makes."""
     repeats = " * ".join(f"CAST(greatest({factor}, 1) AS DECIMAL(19,0))" for factor in _FACTORS if factor != own_factor)
@@ -117,7 +136,7 @@ def _inflated_mean(total: str, count: str, own_factor: str | None = None) -> str
 def _orders_with_factors(shop: Shop) -> DataFrame:
     """One row per order, with its six counts (null where there is nothing to count) and its children's totals."""
     orders = materialize(placed_orders(shop).selectExpr("*", ADDRESS))
-    items = shop.items.join(product_categories(shop), "product_id", "left").join(orders, "order_id")
+    items = shop.items.join(product_categories(shop), "product_id", "left")
     children = (
         shop.payments.groupBy("order_id").agg(
             *named(
@@ -128,6 +147,7 @@ def _orders_with_factors(shop: Shop) -> DataFrame:
             )
         ),
         items.join(shop.sellers, "seller_id", "left")
+        .join(orders, "order_id")
         .groupBy("order_id")
         .agg(
             *named(
@@ -138,23 +158,11 @@ def _orders_with_factors(shop: Shop) -> DataFrame:
                 local_items="count_if(seller_state = customer_state)",
             )
         ),
-        shop.reviews.join(orders, "order_id")
-        .groupBy("order_id")
-        .agg(
-            *named(
-                review_rows="count(*)",
-                points="sum(review_score)",
-                scores="count(review_score)",
-                fives="count_if(review_score = 5)",
-                ones="count_if(review_score = 1)",
-                review_days="sum(datediff(review_creation_date, order_purchase_timestamp))",
-                dated_reviews="count(review_creation_date)",
-            )
-        ),
+        stored_review_totals(shop),
     )
     twins = orders.groupBy(*_INSTANT).agg(*named(twins="count(*)")).where("twins > 1")
-    categories = items.where("known_product").select(PERSON, "product_category_name").distinct()
-    categories = categories.groupBy(PERSON).agg(*named(person_categories="count(*)"))
+    bought = items.where("known_product").join(orders, "order_id").select(PERSON, "product_category_name")
+    categories = bought.distinct().groupBy(PERSON).agg(*named(person_categories="count(*)"))
     counted = attach(attach(orders, twins, _INSTANT), categories, [PERSON]).fillna(1, ["twins"])
     for totals in children:
         counted = counted.join(totals, "order_id", "left")

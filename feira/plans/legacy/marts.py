@@ -7,9 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions.formulas import exact_mean, literal, named
+from feira.functions.formulas import exact_mean, literal, named, ratio
 from feira.operators.joins import attach
+from feira.plans.legacy.fanout import REVIEW_DAYS, stored_review_totals
 from feira.plans.marts.columns import PRODUCT_SUMMARY_COLUMNS
+from feira.plans.marts.measures import review_measures
 from feira.plans.marts.orders import assemble_order_summary, buyer_standing, order_facts, payment_totals, review_totals
 from feira.plans.marts.products import (
     RECENT_DAYS,
@@ -84,25 +86,29 @@ def legacy_product_summary(
         units.groupBy("product_id").agg(*named(unique_customers="count(DISTINCT customer_id)")),
         leading_states(units),
         price_analysis(shop, as_of, RECENT_DAYS).drop(*unfilled),
-        _reviews_per_unit(lines, shop.reviews),
+        _reviews_per_unit(lines, shop),
     ):
         mart = mart.join(section, "product_id", "left")
     added = named(**unfilled, etl_timestamp=literal(run_time_or_now(run_time)))
     return mart.select("*", *added).selectExpr(*PRODUCT_SUMMARY_COLUMNS)
 
 
-def _reviews_per_unit(lines: DataFrame, reviews: DataFrame) -> DataFrame:
-    def unit_mean(value: str) -> str:
-        return f"sum(units * {value}) / sum(IF({value} IS NULL, NULL, units))"
+def _reviews_per_unit(lines: DataFrame, shop: Shop) -> DataFrame:
+    """Each order's review totals are multiplied by a product's units, so the pairs themselves are never made."""
+
+    def unit_mean(total: str, count: str = "review_rows") -> str:
+        return ratio(f"sum(double(units) * {total})", f"sum(double(units) * {count})")
 
     measures = named(
-        total_reviews="sum(units)",
-        avg_review_score=unit_mean("review_score"),
-        five_star_percent=unit_mean("int(review_score <=> 5)"),
-        one_star_percent=unit_mean("int(review_score <=> 1)"),
-        comment_rate=unit_mean("int(review_comment_message IS NOT NULL)"),
-        avg_days_to_review=unit_mean("datediff(review_creation_date, order_purchase_timestamp)"),
-        review_rate="count(DISTINCT review_id) / count(DISTINCT order_id)",
+        total_reviews="try_cast(sum(CAST(units AS DECIMAL(19,0)) * review_rows) AS BIGINT)",
+        avg_review_score=unit_mean("points", "scores"),
+        five_star_percent=unit_mean("fives"),
+        one_star_percent=unit_mean("ones"),
+        comment_rate=unit_mean("comments"),
+        avg_days_to_review=unit_mean(REVIEW_DAYS, "dated_reviews"),
+        reviewed_orders="count(*)",
     )
-    totals = lines.join(reviews, "order_id").groupBy("product_id").agg(*measures)
-    return totals.select("*", *named(product_sentiment=SENTIMENT))
+    totals = attach(lines, stored_review_totals(shop), ["order_id"], "inner").groupBy("product_id").agg(*measures)
+    distinct = review_measures(lines, shop, ["product_id"]).selectExpr("product_id", "total_reviews AS review_ids")
+    labels = named(review_rate="review_ids / reviewed_orders", product_sentiment=SENTIMENT)
+    return totals.join(distinct, "product_id").select("*", *labels)

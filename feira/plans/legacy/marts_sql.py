@@ -25,7 +25,8 @@ SELECT * EXCLUDE (unit_price), total_order_value::DOUBLE - unit_price AS order_v
        count(*) OVER (PARTITION BY customer_unique_id) >= 2 AS is_repeat_order
 FROM unchanged
      NATURAL LEFT JOIN (SELECT order_id, count(*) AS payment_installments_count FROM order_payments GROUP BY ALL)
-     NATURAL LEFT JOIN (SELECT order_id, unit_price, max(place) > 1 AS is_repeat_seller_purchase FROM units GROUP BY ALL)
+     NATURAL LEFT JOIN (SELECT order_id, unit_price, max(place) > 1 AS is_repeat_seller_purchase
+                        FROM units GROUP BY ALL)
      NATURAL LEFT JOIN (SELECT order_id, {REVIEW_METRICS} FROM order_reviews NATURAL JOIN shop_orders GROUP BY order_id)
 """
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feira.functions.formulas import elapsed_days, literal, money, money_sum, named
 from feira.operators.joins import attach
 from feira.operators.ranking import top_k
-from feira.plans.relations import PERSON, placed_orders, product_categories
+from feira.plans.relations import PERSON, paid_amounts, placed_orders, product_categories
 from feira.plans.reports.customers import HOME_CITY, SPEND_SEGMENT
 from feira.sources.tables import Shop, Source
 
@@ -26,9 +26,9 @@ def legacy_yearly_revenue(spark: SparkSession, source: Source, year: int = 2018)
     """Revenue of a year that ends as December begins, with each payment counted as an order."""
     shop = Shop(spark, source)
     period = f"BETWEEN {literal(datetime(year, 1, 1))} AND {literal(datetime(year, 12, 1))}"
-    payments = shop.payments.join(shop.orders.where(f"order_purchase_timestamp {period}"), "order_id")
-    return payments.agg(
-        *named(purchase_year=f"{year:d}", total_revenue=money_sum("payment_value"), order_count="count(*)")
+    orders = shop.orders.where(f"order_purchase_timestamp {period}").join(paid_amounts(shop), "order_id")
+    return orders.agg(
+        *named(purchase_year=f"{year:d}", total_revenue=money_sum("paid"), order_count="coalesce(sum(payment_rows), 0)")
     )
 
 
@@ -36,11 +36,11 @@ def legacy_top_customers_by_sales(spark: SparkSession, source: Source, k: int =
     """The ``k`` people who paid most, with their mean payment reported as their mean order."""
     shop = Shop(spark, source)
     measures = {
-        "total_sales": money_sum("payment_value"),
-        "average_order_sales": money(f"round(try_divide({money_sum('payment_value')}, count(payment_value)), 2)"),
+        "total_sales": money_sum("paid"),
+        "average_order_sales": money(f"round(try_divide({money_sum('paid')}, sum(valued_payments)), 2)"),
         "first_order_date": "min(order_purchase_timestamp)",
     }
-    people = placed_orders(shop).join(shop.payments, "order_id").groupBy(PERSON).agg(*named(**measures))
+    people = placed_orders(shop).join(paid_amounts(shop), "order_id").groupBy(PERSON).agg(*named(**measures))
     return top_k(people, k, F.desc("total_sales"), PERSON).select(PERSON, "position", *measures)
 
 
@@ -65,9 +65,9 @@ def legacy_customer_spend_segments(spark: SparkSession, source: Source) -> DataF
     """Spend bands per account rather than per person."""
     shop = Shop(spark, source)
     return (
-        shop.orders.join(shop.payments, "order_id")
+        shop.orders.join(paid_amounts(shop), "order_id")
         .groupBy("customer_id")
-        .agg(*named(total_spent=money_sum("payment_value")))
+        .agg(*named(total_spent=money_sum("paid")))
         .select("*", *named(customer_segment=SPEND_SEGMENT))
         .orderBy(F.desc("total_spent"), "customer_id")
     )

@@ -29,14 +29,17 @@ class CustomerFacts:
 
     @cached_property
     def orders(self) -> DataFrame:
+        """Orders of known accounts, with their customer and progress."""
         return self._keep(placed_orders(self.shop).selectExpr("order_id", PERSON, ADDRESS, *ORDER_PROGRESS))
 
     @cached_property
     def payments(self) -> DataFrame:
+        """The payments of those orders."""
         return self._labelled(self.shop.payments)
 
     @cached_property
     def items(self) -> DataFrame:
+        """The items of those orders."""
         return self.described_items if self._stored else self._labelled(self.shop.items)
 
     @cached_property

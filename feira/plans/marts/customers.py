@@ -218,7 +218,7 @@ def _favourite_categories(facts: CustomerFacts) -> DataFrame:
 
 
 def _review_totals(facts: CustomerFacts) -> DataFrame:
-    return review_measures(facts.orders, facts.shop.reviews, CUSTOMER).withColumnRenamed("total_reviews", "reviews")
+    return review_measures(facts.orders, facts.shop, CUSTOMER).withColumnRenamed("total_reviews", "reviews")
 
 
 ACTIVITY = Section(

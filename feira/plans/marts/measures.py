@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from feira.functions.formulas import named, ratio
 from feira.operators.joins import attach
-from feira.plans.relations import DELAY_DAYS, DELIVERY_DAYS
+from feira.plans.relations import DELAY_DAYS, DELIVERY_DAYS, distinct_reviews
+from feira.sources.scratch import materialize
+from feira.sources.tables import Shop
 
 # Aggregates over one row per order. Undelivered orders count against the on-time rate.
 DELIVERY_MEASURES = {
@@ -26,43 +28,55 @@ ORDER_PROGRESS = (
     "order_estimated_delivery_date",
 )
 
-# What one review adds to each running total.
-_REVIEW_TALLIES = {
-    "reviews": "1",
-    "scores": "int(review_score IS NOT NULL)",
-    "points": "review_score",
-    "fives": "int(review_score <=> 5)",
-    "ones": "int(review_score <=> 1)",
-    "comments": "int(commented)",
+# A review states up to three facts, each counted on its own: that it exists, its score and that it has a comment.
+_FACTS = """stack(3, 'review', NULL, true, 'score', review_score, review_score IS NOT NULL, 'comment', NULL, commented)
+            AS (kind, score, holds)"""
+_FACT = ["review_id", "kind", "score"]
+
+# What one fact adds to each running total.
+_TALLIES = {
+    "reviews": "int(kind = 'review')",
+    "scores": "int(kind = 'score')",
+    "points": "score",
+    "fives": "int(score <=> 5)",
+    "ones": "int(score <=> 1)",
+    "comments": "int(kind = 'comment')",
 }
 
 
-def review_measures(orders: DataFrame, reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
+def review_measures(orders: DataFrame, shop: Shop, keys: Sequence[str]) -> DataFrame:
     """Review counts, scores and delay for each value of ``keys`` whose ``orders`` have a review.
 
-    ``orders`` holds each order once per key. A review that covers several of them counts once. Only
-    those few shared reviews are followed one by one; the others are summed per order first, so a
-    large order's products are never paired with all of its reviews.
+    ``orders`` holds each order once per key, and a review that covers several of a key's orders counts
+    once. Reviews are summed per order before they meet the keys, so a large order's products are
+    never paired with all of its reviews. A shared review is summed with just one of its orders, its
+    anchor; only its echoes on the others are followed one by one, for the keys that lack the anchor.
     """
-    reviews = reviews.selectExpr(
-        "review_id", "order_id", "review_score", "review_creation_date", "isnotnull(review_comment_message) AS commented"
-    ).distinct()
-    shared_ids = reviews.groupBy("review_id").agg(*named(shared="count(*) > 1")).where("shared")
-    reviews = attach(reviews, shared_ids, ["review_id"])
-
-    per_order = reviews.groupBy("order_id").agg(
-        *named(**{name: f"sum(IF(shared, 0, {value}))" for name, value in _REVIEW_TALLIES.items()}),
-        *named(first_review_date="min(review_creation_date)"),
+    commented = "review_comment_message IS NOT NULL AS commented"
+    reviews = distinct_reviews(shop, "review_score", "review_creation_date", commented)
+    echoes = materialize(_echoes(reviews))
+    signed_facts = _facts(reviews).selectExpr("*", "1 AS sign")
+    per_order = (
+        signed_facts.unionByName(echoes.selectExpr("*", "-1 AS sign"), allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(
+            *named(**{name: f"sum(sign * {tally})" for name, tally in _TALLIES.items()}),
+            *named(first_review_date="min(review_creation_date)"),
+        )
+    )
+    anchored = attach(orders, per_order, ["order_id"], "inner").selectExpr(
+        *keys, *_TALLIES, "datediff(first_review_date, order_purchase_timestamp) AS days_to_review"
     )
-    own = attach(orders, per_order, ["order_id"], "inner").selectExpr(
-        *keys, *_REVIEW_TALLIES, "datediff(first_review_date, order_purchase_timestamp) AS days_to_review"
+    keys_at_anchors = orders.selectExpr(*keys, "order_id AS anchor").join(echoes, "anchor", "left_semi")
+    echoed = (
+        orders.join(echoes, "order_id")
+        .join(keys_at_anchors, [*keys, "anchor"], "left_anti")
+        .select(*keys, *_FACT)
+        .distinct()
+        .select(*keys, *named(**_TALLIES))
     )
-    once = {name: f"max({value})" for name, value in _REVIEW_TALLIES.items()}
-    once["scores"] = "array_size(collect_set(review_score))"
-    once["points"] = "aggregate(collect_set(review_score), 0L, (total, score) -> total + score)"
-    shared = orders.join(reviews.where("shared"), "order_id").groupBy(*keys, "review_id").agg(*named(**once))
     return (
-        own.unionByName(shared, allowMissingColumns=True)
+        anchored.unionByName(echoed, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
             *named(
@@ -75,3 +89,17 @@ def review_measures(orders: DataFrame, reviews: DataFrame, keys: Sequence[str])
             )
         )
     )
+
+
+def _facts(reviews: DataFrame) -> DataFrame:
+    return reviews.selectExpr("*", _FACTS).where("holds")
+
+
+def _echoes(reviews: DataFrame) -> DataFrame:
+    """The facts that an order repeats from their ``anchor``, which is their order with most shared reviews."""
+    spans = reviews.groupBy("review_id").agg(*named(is_shared="count(*) > 1"))
+    shared = materialize(attach(reviews, spans.where("is_shared"), ["review_id"], "left_semi"))
+    loads = shared.groupBy("order_id").agg(*named(load="count(*)"))
+    facts = _facts(attach(shared, loads, ["order_id"]))
+    anchors = facts.groupBy(*_FACT).agg(*named(anchor="max_by(order_id, struct(load, order_id))"))
+    return attach(_facts(shared), anchors, _FACT).where("order_id != anchor").select(*_FACT, "order_id", "anchor")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions.formulas import band, exact_mean, literal, money, money_sum, named
 from feira.operators.joins import attach
-from feira.operators.ranking import percent_rank, value_standing
+from feira.operators.ranking import percent_rank, value_standing, with_standing
 from feira.plans.marts.columns import ORDER_SUMMARY_COLUMNS
 from feira.plans.relations import (
     DELAY_DAYS,
@@ -164,10 +164,9 @@ def basket_totals(shop: Shop) -> DataFrame:
     """Items reduced to one row per order. Only the lists that the mart itself shows are collected."""
     sellers = shop.sellers.selectExpr("seller_id", "seller_state", "true AS known_seller")
     items = shop.items.join(product_categories(shop), "product_id", "left").join(sellers, "seller_id", "left")
-    return items.groupBy("order_id").agg(
+    totals = items.groupBy("order_id").agg(
         *named(
             total_items="count(*)",
-            unique_products="count(DISTINCT product_id)",
             total_order_value=money_sum("price"),
             total_freight_value=money_sum("freight_value"),
             avg_item_price=exact_mean("price"),
@@ -177,6 +176,9 @@ def basket_totals(shop: Shop) -> DataFrame:
             any_known_seller="bool_or(known_seller)",
         )
     )
+    # Counted apart, because a distinct count beside the lists would shuffle them once per product.
+    variety = shop.items.groupBy("order_id").agg(*named(unique_products="count(DISTINCT product_id)"))
+    return totals.join(variety, "order_id")
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -217,12 +219,11 @@ def review_totals(reviews: DataFrame) -> DataFrame:
 def buyer_standing(orders: DataFrame) -> DataFrame:
     """Each order's sequence number for its person, and its value against that person's mean.
 
-    A person's history is ranked hour by hour, so even one with a large share of all orders is
+    A very long history is ranked hour by hour, so even a person with a large share of all orders is
     spread over many tasks.
     """
     hour = "unix_date(to_date(order_purchase_timestamp)) * 24 + hour(order_purchase_timestamp)"
-    standing = value_standing(orders, PERSON, "order_purchase_timestamp", hour, mean_of="total_order_value")
-    return attach(orders, standing, [PERSON, "order_purchase_timestamp"]).selectExpr(
+    return with_standing(orders, PERSON, "order_purchase_timestamp", hour, "total_order_value").selectExpr(
         "order_id",
         PERSON,
         "group_rows AS person_orders",

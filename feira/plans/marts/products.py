@@ -53,8 +53,9 @@ def product_reach_and_loyalty(spark: SparkSession, source: Source) -> DataFrame:
 def product_review_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The reviews of the orders that contain each product, every review counted once."""
     shop = Shop(spark, source)
-    lines = order_lines(shop).select("product_id", "order_id", "order_purchase_timestamp")
-    return _review_metrics(shop, lines, lines.groupBy("product_id").agg(*named(total_orders="count(*)")))
+    lines = materialize(order_lines(shop).select("product_id", "order_id", "order_purchase_timestamp"))
+    order_counts = lines.groupBy("product_id").agg(*named(total_orders="count(*)"))
+    return _review_metrics(review_measures(lines, shop, ["product_id"]), order_counts)
 
 
 def product_pricing(
@@ -93,11 +94,12 @@ def product_summary(
 def build_product_summary(shop: Shop, as_of: date, run_time: datetime) -> DataFrame:
     """The 58 columns of the product mart."""
     lines = materialize(order_lines(shop))
-    products, reach, pricing = run_together(
+    products, reach, pricing, reviews = run_together(
         shop.spark,
         lambda: materialize(products_with_sales(shop, lines, as_of)),
         lambda: _reach_and_loyalty(shop, lines.select("product_id", "order_id")),
         lambda: price_analysis(shop, as_of, RECENT_DAYS),
+        lambda: review_measures(lines, shop, ["product_id"]),
     )
     mart = products
     for section in (
@@ -106,7 +108,7 @@ def build_product_summary(shop: Shop, as_of: date, run_time: datetime) -> DataFr
         _monthly_trends(lines),
         _category_ranks(products).drop(_CATEGORY),
         seller_concentration(shop.items),
-        _review_metrics(shop, lines, products.select("product_id", "total_orders")),
+        _review_metrics(reviews, products.select("product_id", "total_orders")),
     ):
         mart = mart.join(section, "product_id", "left")
     return mart.selectExpr("*", f"{literal(run_time)} AS etl_timestamp").selectExpr(*PRODUCT_SUMMARY_COLUMNS)
@@ -213,8 +215,7 @@ def leading_states(rows: DataFrame) -> DataFrame:
     )
 
 
-def _review_metrics(shop: Shop, lines: DataFrame, order_counts: DataFrame) -> DataFrame:
-    reviews = review_measures(lines, shop.reviews, ["product_id"])
+def _review_metrics(reviews: DataFrame, order_counts: DataFrame) -> DataFrame:
     return reviews.join(order_counts, "product_id").selectExpr(
         "product_id",
         "total_reviews",
@@ -229,6 +230,7 @@ def _review_metrics(shop: Shop, lines: DataFrame, order_counts: DataFrame) -> Da
 
 
 def price_analysis(shop: Shop, as_of: date, recent_days: int) -> DataFrame:
+    """The price columns of each known product that has sold. Recent means the ``recent_days`` up to ``as_of``."""
     end = datetime.combine(as_of, time.min) + timedelta(days=1)
     start = end - timedelta(days=recent_days)
     recent_orders = shop.orders.where(

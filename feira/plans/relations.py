@@ -30,8 +30,9 @@ def placed_orders(shop: Shop) -> DataFrame:
 
 
 def paid_amounts(shop: Shop) -> DataFrame:
-    """One row per order with payments: how many (``payment_rows``) and their sum (``paid``)."""
-    return shop.payments.groupBy("order_id").agg(*named(payment_rows="count(*)", paid=money_sum("payment_value")))
+    """One row per order with payments: how many it has, how many of them have a value, and their sum."""
+    totals = named(payment_rows="count(*)", valued_payments="count(payment_value)", paid=money_sum("payment_value"))
+    return shop.payments.groupBy("order_id").agg(*totals)
 
 
 def product_categories(shop: Shop) -> DataFrame:

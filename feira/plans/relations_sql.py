@@ -19,4 +19,5 @@ CUSTOMER_ORDERS = f"(SELECT *, json_array({CUSTOMER})::VARCHAR AS who FROM {PLAC
 
 
 def split_of(key: str) -> str:
+    """SQL for the side of the split that a key falls on."""
     return f"if(('0x' || md5('42:' || {key})[:8])::BIGINT % 5 = 0, 'test', 'train')"

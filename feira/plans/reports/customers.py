@@ -65,9 +65,9 @@ def customer_spend_segments(spark: SparkSession, source: Source) -> DataFrame:
     shop = Shop(spark, source)
     return (
         placed_orders(shop)
-        .join(shop.payments, "order_id")
+        .join(paid_amounts(shop), "order_id")
         .groupBy(PERSON)
-        .agg(*named(total_spent=money_sum("payment_value")))
+        .agg(*named(total_spent=money_sum("paid")))
         .select("*", *named(customer_segment=SPEND_SEGMENT))
         .orderBy(F.desc("total_spent"), PERSON)
     )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.functions.formulas import literal, named, ratio
+from feira.functions.formulas import literal, named, ratio, struct
 from feira.sources.schemas import COMMERCE_SCHEMAS
 from feira.sources.tables import Shop, Source
 
@@ -40,54 +40,61 @@ def missing_value_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def source_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Counts of the rows that joins would drop, that are stored twice or that would distort durations."""
-    shop = Shop(spark, source)
-
-    orders = _flag(shop.orders, shop.customers, "customer_id", "has_customer")
-    orders = _flag(orders, shop.items.select("order_id").distinct(), "order_id", "has_items")
-    orders = _flag(orders, shop.payments.select("order_id").distinct(), "order_id", "has_payments")
-
-    items = _flag(shop.items, shop.orders, "order_id", "has_order")
-    items = _flag(items, shop.products, "product_id", "has_product")
-    items = _flag(items, shop.sellers, "seller_id", "has_seller")
-
-    payments = _flag(shop.payments, shop.orders, "order_id", "has_order")
-    copies = shop.reviews.groupBy("review_id", "order_id").agg(*named(copies="count(*)"))
-    reviews = _flag(copies, shop.orders, "order_id", "has_order")
+    """Counts of the rows that joins would drop, that are stored twice or that would distort durations.
 
+    Rows are counted per key before any join, so a hot key is looked up once.
+    """
+    shop = Shop(spark, source)
+    order_flags = named(
+        orders="1",
+        undated="int(order_status = 'delivered' AND order_delivered_customer_date IS NULL)",
+        early_carrier="int(order_delivered_carrier_date < order_purchase_timestamp)",
+        early_delivery="int(order_delivered_customer_date < order_delivered_carrier_date)",
+    )
+    copies = shop.reviews.groupBy("order_id", "review_id").agg(*named(reviews="count(*)", repeats="count(*) - 1"))
+    per_order = _totals_per_key(
+        "order_id",
+        shop.orders.select("order_id", *order_flags),
+        shop.items.selectExpr("order_id", "1 AS items"),
+        shop.payments.selectExpr("order_id", "1 AS payments"),
+        copies.drop("review_id"),
+    )
     reports = (
-        _tally(
-            orders,
-            order_unknown_customer="count_if(has_customer IS NULL)",
-            order_without_items="count_if(has_items IS NULL)",
-            order_without_payments="count_if(has_payments IS NULL)",
-            delivered_without_date="count_if(order_status = 'delivered' AND order_delivered_customer_date IS NULL)",
-            carrier_before_purchase="count_if(order_delivered_carrier_date < order_purchase_timestamp)",
-            delivery_before_carrier="count_if(order_delivered_customer_date < order_delivered_carrier_date)",
-        ),
-        _tally(
-            items,
-            item_unknown_order="count_if(has_order IS NULL)",
-            item_unknown_product="count_if(has_product IS NULL)",
-            item_unknown_seller="count_if(has_seller IS NULL)",
-        ),
-        _tally(payments, payment_unknown_order="count_if(has_order IS NULL)"),
-        _tally(
-            reviews,
-            checked_rows="sum(copies)",
-            review_unknown_order="sum(copies) FILTER (WHERE has_order IS NULL)",
-            review_repeated="sum(copies - 1)",
+        _run_checks(
+            per_order,
+            order_without_items=("orders", "IF(items IS NULL, orders, 0)"),
+            order_without_payments=("orders", "IF(payments IS NULL, orders, 0)"),
+            delivered_without_date=("orders", "undated"),
+            carrier_before_purchase=("orders", "early_carrier"),
+            delivery_before_carrier=("orders", "early_delivery"),
+            item_unknown_order=("items", "IF(orders IS NULL, items, 0)"),
+            payment_unknown_order=("payments", "IF(orders IS NULL, payments, 0)"),
+            review_unknown_order=("reviews", "IF(orders IS NULL, reviews, 0)"),
+            review_repeated=("reviews", "repeats"),
         ),
+        _check_reference("order_unknown_customer", shop.orders, shop.customers, "customer_id"),
+        _check_reference("item_unknown_product", shop.items, shop.products, "product_id"),
+        _check_reference("item_unknown_seller", shop.items, shop.sellers, "seller_id"),
     )
-    return reduce(DataFrame.unionByName, reports).select("check_name", "checked_rows", "failed_rows").fillna(0)
+    return reduce(DataFrame.unionByName, reports)
 
 
-def _flag(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: true where ``other``, which is unique on ``key``, has the row's key; else null."""
-    return rows.join(other.selectExpr(key, f"true AS {flag}"), key, "left")
+def _check_reference(name: str, rows: DataFrame, referenced: DataFrame, key: str) -> DataFrame:
+    """The check that every row's ``key`` is in ``referenced``."""
+    totals = _totals_per_key(key, rows.selectExpr(key, "1 AS uses"), referenced.selectExpr(key, "1 AS known"))
+    return _run_checks(totals, **{name: ("uses", "IF(known IS NULL, uses, 0)")})
 
 
-def _tally(rows: DataFrame, checked_rows: str = "count(*)", **failures: str) -> DataFrame:
-    """Run all of one table's checks in one aggregation and return a row for each."""
-    totals = rows.agg(*named(checked_rows=checked_rows, **failures))
-    return totals.unpivot("checked_rows", None, "check_name", "failed_rows")
+def _totals_per_key(key: str, *tables: DataFrame) -> DataFrame:
+    """The sum per ``key`` of every other column of ``tables``, in one shuffle; null where a table lacks the key."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return stacked.groupBy(key).agg(*named(**{name: f"sum({name})" for name in stacked.columns if name != key}))
+
+
+def _run_checks(totals: DataFrame, **checks: tuple[str, str]) -> DataFrame:
+    """One row per check, from its formulas for the checked and the failed rows behind each row of ``totals``."""
+    lines = ", ".join(
+        struct(check_name=literal(name), checked_rows=f"sum({checked})", failed_rows=f"sum({failed})")
+        for name, (checked, failed) in checks.items()
+    )
+    return totals.agg(*named(lines=f"array({lines})")).selectExpr("inline(lines)").fillna(0)

@@ -112,6 +112,7 @@ class Corpus:
 
     @cached_property
     def stored_documents(self) -> DataFrame:
+        """The documents, cleaned and stemmed once for every later step."""
         return materialize(self.documents)
 
     @cached_property
@@ -126,10 +127,12 @@ class Corpus:
 
     @property
     def training(self) -> DataFrame:
+        """The vectors that models learn from."""
         return self.vectors.where("split = 'train'")
 
     @property
     def held_out(self) -> DataFrame:
+        """The vectors that models are judged on."""
         return self.vectors.where("split = 'test'")
 
 

@@ -11,7 +11,8 @@ NAIVE_BAYES_PREDICTIONS = f"""({WITH_VOCABULARY}, known AS (
     SELECT label AS guess, term, count(*) AS times FROM known WHERE split = 'train' GROUP BY ALL
 ), classes AS (
     SELECT label AS guess, count(*) / sum(count(*)) OVER () AS prior,
-           (SELECT coalesce(sum(times), 0) FROM seen WHERE seen.guess = label) + (SELECT count(*) FROM vocabulary) AS mass
+           (SELECT coalesce(sum(times), 0) FROM seen WHERE seen.guess = label)
+               + (SELECT count(*) FROM vocabulary) AS mass
     FROM corpus WHERE split = 'train' GROUP BY label
 ), scores AS (
     SELECT review_id, order_id, label, split, guess,
@@ -45,7 +46,8 @@ WITH per_label AS (
           FROM ({SENTIMENT_CONFUSION_MATRIX_SQL}))
     WHERE label = predicted_label
 ), weighted AS (
-    SELECT 'weighted avg', coalesce(sum(COLUMNS('_score$') * support) / nullif(sum(support), 0), 0), sum(support)::BIGINT
+    SELECT 'weighted avg', coalesce(sum(COLUMNS('_score$') * support) / nullif(sum(support), 0), 0),
+           sum(support)::BIGINT
     FROM per_label
 )
 SELECT *, (SELECT recall_score FROM weighted) AS accuracy FROM (

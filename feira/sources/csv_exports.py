@@ -6,12 +6,12 @@ more lenient about numbers and dates than a load should be.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions.formulas import finite, literal, named
-from feira.operators.parallelism import spread
+from feira.operators.parallelism import spread, task_count
 from feira.sources.schemas import COMMERCE_SCHEMAS, MONEY
 from feira.sources.tables import Shop, Source
 
@@ -19,6 +19,9 @@ from feira.sources.tables import Shop, Source
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+# The records of a larger file are dealt out to many tasks before their fields are read.
+LARGE_FILE_BYTES = 2**20
+
 INTEGER_TEXT = r"\A[+-]?[0-9]++\z"
 NUMBER_TEXT = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -55,16 +58,11 @@ def split_records(files: DataFrame, **per_file: str) -> DataFrame:
 
     ``header_size`` and the ``per_file`` formulas, which may use ``header``, are computed once per file.
     """
-    return (
-        spread(files)
-        .select("*", *named(records=f"regexp_extract_all(content, {literal(_RECORD)}, 0)"))
-        .select("*", *named(header=_fields_of("get(records, 0)")))
-        .select("*", *named(header_size="array_size(header)", **per_file))
-        # An inner explode would make Spark match the pattern again to filter out empty files.
-        .selectExpr("* EXCEPT (content, records, header)", "posexplode_outer(records) AS (record_number, record)")
-        .where("record_number IS NOT NULL")
-        .select("*", *named(fields=_fields_of("record")))
-    )
+    is_large = f"octet_length(content) > {LARGE_FILE_BYTES:d}"
+    in_place = _records_of(spread(files.where(f"NOT {is_large}")), per_file)
+    dealt_out = _records_of(files.where(is_large), per_file)
+    dealt_out = dealt_out.repartition(task_count(files.sparkSession), "file_id", "record_number")
+    return in_place.unionByName(dealt_out).select("*", *named(fields=_fields_of("record")))
 
 
 def typed_records(files: DataFrame, datasets: Sequence[str]) -> DataFrame:
@@ -107,6 +105,17 @@ def typed_records(files: DataFrame, datasets: Sequence[str]) -> DataFrame:
     )
 
 
+def _records_of(files: DataFrame, per_file: Mapping[str, str]) -> DataFrame:
+    return (
+        files.select("*", *named(records=f"regexp_extract_all(content, {literal(_RECORD)}, 0)"))
+        .select("*", *named(header=_fields_of("get(records, 0)")))
+        .select("*", *named(header_size="array_size(header)", **per_file))
+        # An inner explode would make Spark match the pattern again to filter out empty files.
+        .selectExpr("* EXCEPT (content, records, header)", "posexplode_outer(records) AS (record_number, record)")
+        .where("record_number IS NOT NULL")
+    )
+
+
 def _fields_of(record: str) -> str:
     raw_fields = f"regexp_extract_all({record} || ',', {literal(f'({_FIELD}),')})"
     unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
@@ -117,4 +126,6 @@ def _parsed(text: str, data_type: str) -> str:
     if data_type == "string":
         return text
     value = f"try_cast({text} AS {data_type})"
-    return f"IF({text} RLIKE {literal(_TEXT_FORMS[data_type])}, {finite(value) if data_type == 'double' else value}, NULL)"
+    if data_type == "double":
+        value = finite(value)
+    return f"IF({text} RLIKE {literal(_TEXT_FORMS[data_type])}, {value}, NULL)"

@@ -15,6 +15,7 @@ class FileSystem:
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
@@ -33,6 +34,7 @@ class FileSystem:
             stream.write(text.encode())
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 

@@ -17,6 +17,7 @@ class TableSchema:
 
     @property
     def ddl(self) -> str:
+        """The columns as a schema string for Spark's readers."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
 

@@ -16,6 +16,7 @@ _SCHEMA = """url string, page_id bigint, fetched_at timestamp_ntz, title string,
 
 
 def live_catalog_table(spark: SparkSession, target: str) -> UpsertTable:
+    """The product table under ``target``, which can be read while the stream runs."""
     return UpsertTable(spark, f"{target}/live_catalog", _SCHEMA, ["url"])
 
 

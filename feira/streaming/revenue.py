@@ -14,6 +14,7 @@ from feira.streaming.upserts import UpsertTable
 
 
 def daily_revenue_table(spark: SparkSession, target: str) -> UpsertTable:
+    """The revenue table under ``target``, which can be read while the stream runs."""
     schema = f"purchase_date date, order_count bigint, total_revenue {MONEY}"
     return UpsertTable(spark, f"{target}/daily_revenue", schema, ["purchase_date"])
 

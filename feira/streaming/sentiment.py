@@ -18,6 +18,7 @@ from feira.streaming.upserts import UpsertTable
 
 
 def daily_sentiment_table(spark: SparkSession, target: str) -> UpsertTable:
+    """The sentiment table under ``target``, which can be read while the stream runs."""
     schema = "review_date date, predicted_label string, review_count bigint, avg_confidence double"
     return UpsertTable(spark, f"{target}/daily_sentiment", schema, ["review_date", "predicted_label"])
 

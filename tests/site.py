@@ -25,7 +25,8 @@ def result(href, label, beside=""):
 
 
 def site_pages() -> list[tuple]:
-    slugs = ["a-b", "a_b", "a-b", " loop ", "", "gone", "bare", "long", "exact", "stale", "ç&amp;/..", "z" * 300, "odd"]
+    slugs = ["a-b", "a_b", "a-b", " loop ", "", "gone", "bare", "long", "exact", "stale"]
+    slugs += ["ç&amp;/..", "z" * 300, "odd"]
     tags = "".join(f'<div class="tag" data-item-name="{slug}"></div>' for slug in slugs)
     old_layout = '<ul class="brands-list"><li><a href="/m/a-b"></a><li><a href="solo"></a><li><a href="/m/"></a></ul>'
     pages = [

@@ -133,7 +133,8 @@ def test_whole_job_and_the_forest_beats_the_line(spark, sample, tmp_path):
     stored = read_table(spark, f"{tmp_path}/delivery/forest/predictions").collect()
     predicted = {(row.order_id, row.order_item_id): row.predicted_days for row in stored}
     assert targets.min() <= min(predicted.values()) and max(predicted.values()) <= targets.max()
-    assert len({(row.tobytes(), predicted[key]) for key, row in zip(keys, held_out)}) == len(np.unique(held_out, axis=0))
+    answers = {(row.tobytes(), predicted[key]) for key, row in zip(keys, held_out)}
+    assert len(answers) == len(np.unique(held_out, axis=0))
 
 
 def test_orders_can_be_kept_on_one_side(spark, awkward):
@@ -183,7 +184,8 @@ def test_a_group_needs_more_than_a_hundred_units(spark, tmp_path):
         order_items=[(state, n, "p", "s") for state, units in (("RJ", 100), ("SP", 101)) for n in range(units)],
         shop_products=[("p",)],
     )
-    assert by_key(exploration.slowest_states_and_categories(spark, source), "feature_value", "item_count") == {"SP": 101}
+    slowest = exploration.slowest_states_and_categories(spark, source)
+    assert by_key(slowest, "feature_value", "item_count") == {"SP": 101}
 
 
 def test_no_deliveries(spark, empty):

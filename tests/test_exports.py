@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from feira.plans.exports import inference, load, reviews, upsert
+from feira.sources import csv_exports
 from feira.sources.csv_files import read_csv
 from feira.sources.filesystem import FileSystem
 from feira.sources.schemas import COMMERCE_SCHEMAS, MONEY
@@ -21,9 +22,9 @@ ORDER_HEADER = "order_id,customer_id,order_status,order_purchase_timestamp"
 MESSY_FILES = [
     ("shop_sellers", None),
     ("shop_sellers", ""),
-    ("shop_sellers", "﻿"),
-    ("shop_sellers", "﻿seller_id,seller_state\r\n"),
-    ("shop_sellers", '﻿"seller_state",note,seller_id\n\n\nSP,x,s1\r\n\r\n"",,"s,2"\nRJ,x,\nRJ\n \nRJ,x,s3,y'),
+    ("shop_sellers", "\N{BOM}"),
+    ("shop_sellers", "\N{BOM}seller_id,seller_state\r\n"),
+    ("shop_sellers", '\N{BOM}"seller_state",note,seller_id\n\n\nSP,x,s1\r\n\r\n"",,"s,2"\nRJ,x,\nRJ\n \nRJ,x,s3,y'),
     ("shop_sellers", "seller_id,seller_zip_code_prefix\na,00123\nb,+5\nc, 5\nd,5.0\ne,2147483648\nf,٣\ng,\"5\n\""),
     ("shop_sellers", "Seller_ID\na\n"),
     ("order_payments", "order_id,payment_value\na,1.5\na,1.5\nb,.5\nc,-2.500\nd,1.005\ne,\"1,5\"\nf,.\ng," + "9" * 17),
@@ -60,7 +61,7 @@ def parsed_files(source):
     csv.field_size_limit(1 << 30)
     for file in run_sql(source, "SELECT * FROM csv_exports"):
         # Python's reader would end a record at a lone carriage return.
-        text = re.sub("\r(?!\n)", "\0", (file["content"] or "").removeprefix("﻿"))
+        text = re.sub("\r(?!\n)", "\0", (file["content"] or "").removeprefix("\N{BOM}"))
         records = [[f.replace("\0", "\r") for f in record] for record in csv.reader(io.StringIO(text, "")) if record]
         yield file, records[0] if records else [], records[1:]
 
@@ -97,7 +98,8 @@ def accepted_records(file, header, records):
 
 
 def expected_table(source, dataset):
-    return [row for parsed in parsed_files(source) if parsed[0]["dataset"] == dataset for row in accepted_records(*parsed)]
+    files = [parsed for parsed in parsed_files(source) if parsed[0]["dataset"] == dataset]
+    return [row for parsed in files for row in accepted_records(*parsed)]
 
 
 def expected_ledger(source):
@@ -122,6 +124,11 @@ def test_load_types_every_dataset_and_quarantines_the_rest(spark, exports, tmp_p
     assert_same_rows(load.rejected_export_records(spark, exports), quarantined)
 
 
+def test_large_files_are_dealt_out_and_load_alike(spark, messy, monkeypatch):
+    monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 100)
+    assert_same_rows(load.load_csv_exports(spark, messy), expected_ledger(messy))
+
+
 def test_reasons_name_the_fault(spark, messy):
     reasons = by_key(load.rejected_export_records(spark, messy), "record", "reject_reason")
     assert reasons["RJ"] == "field count differs from the header"
@@ -218,7 +225,7 @@ def test_exported_reviews_read_back_unchanged(spark, source):
 
 def test_any_text_survives_export(spark, tmp_path):
     # Made-up text from the characters that CSV readers and writers treat specially.
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "\0", "﻿", "é", "\U0001f44d", "a"]
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "\0", "\N{BOM}", "é", "\U0001f44d", "a"]
     rng = random.Random(3)
     texts = [*pieces, "null", "NaN", *("".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(3000))]
     rows = [(text or "r", "o", None, text[::-1], text, "2018-11-04 00:00:00.000250") for text in texts]
@@ -237,7 +244,8 @@ def test_plain_csv_types_are_inferred(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [load.load_csv_exports, load.load_review_exports, inference.infer_export_schemas, upsert.upsert_order_exports]
+    "query",
+    [load.load_csv_exports, load.load_review_exports, inference.infer_export_schemas, upsert.upsert_order_exports],
 )
 def test_no_exports(spark, empty, query):
     assert query(spark, empty).collect() == []

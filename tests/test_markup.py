@@ -69,7 +69,8 @@ def test_no_markup_raises(pieces):
 def test_corrupt_pages_do_not_fail_the_job(spark):
     # Made-up corruption: invalid UTF-8, an absurd character number and very deep nesting.
     pages = [b"<i class=x>\xff</i>", b"<i class=x>a</i>&#" + b"9" * 5000, b"<span>" * 50000 + b"<i class=x>a"]
-    frame = spark.createDataFrame([(page,) for page in pages], "raw binary").selectExpr("1 AS id", "string(raw) AS html")
+    stored = spark.createDataFrame([(page,) for page in pages], "raw binary")
+    frame = stored.selectExpr("1 AS id", "string(raw) AS html")
     assert sorted(row.found[0].text for row in extract(frame, {"found": MARKED}).collect()) == ["a", "a", "�"]
 
 

@@ -5,16 +5,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feira.operators.cells import Cells, Space
+from feira.operators.cells import Cells, Space, in_root_cell
 from feira.operators.correlation import correlation_matrix
 from feira.operators.joins import attach, cogroup_in_slices
 from feira.operators.neighbours import inverse_distance_mean, nearest_neighbours
 from feira.operators.preparation import Preparation
-from feira.operators.ranking import exact_medians, value_standing, with_tiles
+from feira.operators.ranking import exact_medians, value_standing, with_standing, with_tiles
 from tests.support import assert_same_rows, by_key
 
 # Stops Spark from folding test-sized data into one partition or broadcasting it.
-AS_ON_A_CLUSTER = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture(scope="module")
@@ -26,16 +29,26 @@ def measured(spark):
     return spark.createDataFrame(rows, "id int, team string, value double")
 
 
-def test_standing_equals_window_ranks(measured, configure):
-    configure(AS_ON_A_CLUSTER)
-    expected = measured.selectExpr(
+def ranked_by_windows(rows):
+    return rows.selectExpr(
         "*",
         "rank() OVER (PARTITION BY team ORDER BY value) - 1 AS rows_below",
         "count(*) OVER (PARTITION BY team, value) AS rows_tied",
         "count(*) OVER (PARTITION BY team) AS group_rows",
         "avg(id) OVER (PARTITION BY team) AS group_mean",
     )
-    assert_same_rows(attach(measured, value_standing(measured, "team", "value", mean_of="id"), ["team", "value"]), expected)
+
+
+def test_standing_equals_window_ranks(measured, configure):
+    configure(AS_ON_A_CLUSTER)
+    standing = value_standing(measured, "team", "value", mean_of="id")
+    assert_same_rows(attach(measured, standing, ["team", "value"]), ranked_by_windows(measured))
+
+
+@pytest.mark.parametrize("hot_rows", [0, 500, 5000], ids=["all_hot", "one_hot", "none_hot"])
+def test_hot_and_small_groups_are_ranked_alike(measured, hot_rows):
+    ranked = with_standing(measured, "team", "value", "signum(value)", "id", hot_rows)
+    assert_same_rows(ranked, ranked_by_windows(measured))
 
 
 def test_medians_equal_the_built_in(measured):
@@ -48,7 +61,8 @@ def test_tiles_equal_ntile(measured, configure, size):
     configure(AS_ON_A_CLUSTER)
     rows = measured.where(f"id BETWEEN 0 AND {size - 1}")
     measures = {"up": "value", "down": "-value", "tied": "0D"}
-    expected = rows.selectExpr("*", *(f"ntile(5) OVER (ORDER BY {sql}, team, id) AS {n}" for n, sql in measures.items()))
+    tiles = (f"ntile(5) OVER (ORDER BY {sql}, team, id) AS {name}" for name, sql in measures.items())
+    expected = rows.selectExpr("*", *tiles)
     assert_same_rows(with_tiles(rows, measures, ["team", "id"], 5), expected)
 
 
@@ -105,10 +119,11 @@ SPACE = Space(["x", "y"], ["kind"])
 def scattered(spark, name, count, kinds, seed):
     """Points on a coarse grid, so that distances tie, with a third of them in one spot."""
     rng = random.Random(seed)
-    rows = [
-        (n, 1.0, 1.0, 0) if n % 3 == 0 else (n, rng.randint(-40, 40) / 8, int(rng.expovariate(0.2)) / 4, rng.choice(kinds))
-        for n in range(count)
-    ]
+
+    def anywhere():
+        return rng.randint(-40, 40) / 8, int(rng.expovariate(0.2)) / 4, rng.choice(kinds)
+
+    rows = [(n, 1.0, 1.0, 0) if n % 3 == 0 else (n, *anywhere()) for n in range(count)]
     frame = spark.createDataFrame(rows, "id int, x double, y double, kind int")
     return rows, frame.selectExpr("*", f"struct(id) AS {name}")
 
@@ -124,7 +139,8 @@ def test_neighbours_across_many_cells(spark, tolerance):
         mismatch = 1 if kind is None else 2
         true = sorted((np.sqrt((x - a) ** 2 + (y - b) ** 2 + mismatch * (kind != k)), n) for n, a, b, k in point_rows)
         if tolerance:
-            assert all(got <= best * (1 + tolerance) for (got, _), (best, _) in zip(found[query], true[:4], strict=True))
+            for (got, _), (best, _) in zip(found[query], true[:4], strict=True):
+                assert got <= best * (1 + tolerance)
         else:
             assert found[query] == true[:4]
 
@@ -134,11 +150,12 @@ def test_cells_are_bounded_and_a_search_skips_most(spark):
     cells = Cells.build(points, SPACE, 200)
     sizes = [row["count"] for row in cells.points.groupBy("cell").count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) <= 200
-    assert cells.within_reach(points, "0.001").count() < 20_000 * len(sizes) / 30
+    assert cells.within_reach(in_root_cell(points), "0.001").count() < 20_000 * len(sizes) / 30
 
 
 def test_fewer_points_than_neighbours(spark):
-    points = spark.createDataFrame([((1, 10.0), 1.0), ((2, 20.0), 3.0)], "point struct<id: int, days: double>, x double")
+    rows = [((1, 10.0), 1.0), ((2, 20.0), 3.0)]
+    points = spark.createDataFrame(rows, "point struct<id: int, days: double>, x double")
     queries = spark.createDataFrame([((1,), 0.0), ((2,), 3.0)], "query struct<id: int>, x double")
     found = nearest_neighbours(queries, points, Space(["x"], []), 10)
     means = found.selectExpr("query.id", f"{inverse_distance_mean('days')} AS days")

@@ -220,7 +220,9 @@ def load_until_done(pages, page, further_loads):
 def test_listing_load_more(spark, site, further_loads):
     pages = current(site)
     expected = [
-        (url, brand, *load_until_done(pages, pages[url], further_loads)) for url, _, brand in brands(site) if url in pages
+        (url, brand, *load_until_done(pages, pages[url], further_loads))
+        for url, _, brand in brands(site)
+        if url in pages
     ]
     assert_rows(listings.listing_load_more(spark, site, further_loads), expected)
 

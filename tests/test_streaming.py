@@ -22,7 +22,8 @@ from tests.test_pages import details, fetches
 def run_in_instalments(spark, job, source, table, folder, monkeypatch):
     """Deliver ``table`` as three shuffled files. The second run dies after its upsert but before its commit."""
     arrivals = folder / "source" / f"{table}.parquet"
-    shutil.copytree(source, arrivals.parent, ignore=shutil.ignore_patterns(arrivals.name), copy_function=shutil.copyfile)
+    without_table = shutil.ignore_patterns(arrivals.name)
+    shutil.copytree(source, arrivals.parent, ignore=without_table, copy_function=shutil.copyfile)
     arrivals.mkdir()
     rows = pq.read_table(Path(source, arrivals.name))
     upsert = UpsertTable.upsert
