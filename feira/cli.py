@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.plans import adhoc
 from feira.plans.delivery import exploration as delivery_exploration
 from feira.plans.delivery import features, models, open_orders, training
-from feira.plans.exports import inference, load, upsert
+from feira.plans.exports import inference, load, upsert, warehouse
 from feira.plans.exports import reviews as review_export
 from feira.plans.legacy import fanout
 from feira.plans.legacy import marts as legacy_marts
@@ -39,7 +39,7 @@ from feira.streaming import sentiment as live_sentiment
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(load, inference, upsert, review_export, quality),
+    *(load, inference, upsert, review_export, warehouse, quality),
     *(sales, customer_reports, segments, adhoc),
     *(rebuild, orders, customers, rfm, products),
     *(review_exploration, documents, sentiment, terms),

@@ -34,7 +34,8 @@ def cogroup_in_slices(
     slices = rows.groupBy(*keys).agg(*named(slices=f"ceil(count(*) / {slice_rows:d})"))
     sliced = attach(rows, slices, keys).select("*", *named(slice=f"pmod(xxhash64({', '.join(row_id)}), slices)"))
     copies = attach(lookup, slices, keys, "inner").select("*", *named(slice="explode(sequence(0, slices - 1))"))
-    tasks = task_count(rows.sparkSession)
+    # Groups are few and large, so spare partitions keep two of them from hashing into one task.
+    tasks = max(task_count(rows.sparkSession), 4 * rows.sparkSession.sparkContext.defaultParallelism)
     left, right = (
         side.drop("slices").repartition(tasks, *keys, "slice").groupBy(*keys, "slice") for side in (sliced, copies)
     )

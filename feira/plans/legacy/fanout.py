@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.formulas import money_sum, named, ratio
 from feira.operators.joins import attach
-from feira.plans.marts.customer_facts import ADDRESS, CUSTOMER, CUSTOMER_COLUMNS, CustomerFacts
+from feira.plans.marts.facts import ADDRESS, CUSTOMER, CUSTOMER_COLUMNS, MartFacts
 from feira.plans.marts.customers import (
     ACTIVITY,
     PRODUCT_MIX,
@@ -24,16 +24,7 @@ from feira.plans.marts.customers import (
     assemble_customer_summary,
     customer_profile,
 )
-from feira.plans.relations import (
-    AS_OF,
-    DELAY_DAYS,
-    DELIVERY_DAYS,
-    PERSON,
-    placed_orders,
-    product_categories,
-    run_time_or_now,
-)
-from feira.sources.scratch import materialize
+from feira.plans.relations import AS_OF, DELAY_DAYS, DELIVERY_DAYS, PERSON, product_categories, run_time_or_now
 from feira.sources.tables import Shop, Source
 
 _FACTORS = ("twins", "payment_rows", "review_rows", "item_rows", "known_item_rows", "person_categories")
@@ -50,7 +41,7 @@ def customer_spend_fanout_audit(spark: SparkSession, source: Source) -> DataFram
         legacy_total_spend=_inflated("paid", "payment_rows"),
         legacy_rows=_inflated_count("true"),
     )
-    audit = _orders_with_factors(Shop(spark, source)).groupBy(*CUSTOMER).agg(*totals)
+    audit = _orders_with_factors(MartFacts(Shop(spark, source), stored=True)).groupBy(*CUSTOMER).agg(*totals)
     return audit.select(*CUSTOMER_COLUMNS, "total_spend", "legacy_total_spend", "legacy_rows")
 
 
@@ -61,7 +52,7 @@ def legacy_customer_summary(
 
     Also, gaps between orders are per account, no review means 'Negative', and nobody is ever 'Lost'.
     """
-    shop = Shop(spark, source)
+    facts = MartFacts.stored(Shop(spark, source))
     totals = {
         "legacy_rows": _inflated("1"),
         "person_categories": "greatest(max(person_categories), 1)",
@@ -81,7 +72,8 @@ def legacy_customer_summary(
         "fives": _inflated("fives", "review_rows"),
         "ones": _inflated("ones", "review_rows"),
     }
-    inflated = _with_account_gaps(_orders_with_factors(shop), shop.orders).groupBy(*CUSTOMER).agg(*named(**totals))
+    orders = _with_account_gaps(_orders_with_factors(facts), facts.placed_orders)
+    inflated = orders.groupBy(*CUSTOMER).agg(*named(**totals))
     no_category = "struct(string(NULL) AS product_category_name, bigint(NULL) AS category_count)"
     categories = f"IF(array_size(top_categories) > 0, top_categories, array({no_category}))"
     repeats = f"int(least(legacy_rows / person_categories, {TOP_CATEGORIES}))"
@@ -98,7 +90,7 @@ def legacy_customer_summary(
             f"slice(flatten(transform({categories}, entry -> array_repeat(entry, {repeats}))), 1, {TOP_CATEGORIES})"
         ),
     }
-    current = customer_profile(CustomerFacts(shop, stored=True), as_of, ACTIVITY, VALUE, PRODUCT_MIX, REVIEWS)
+    current = customer_profile(facts, as_of, ACTIVITY, VALUE, PRODUCT_MIX, REVIEWS)
     profile = current.drop(*totals).join(inflated, CUSTOMER).withColumns({n: F.expr(sql) for n, sql in derived.items()})
     return assemble_customer_summary(profile, run_time_or_now(run_time)).replace("Lost", "At Risk", "customer_segment")
 
@@ -133,9 +125,9 @@ def _inflated_mean(total: str, count: str, own_factor: str | None = None) -> str
     return ratio(_inflated(total, own_factor), _inflated(count, own_factor))
 
 
-def _orders_with_factors(shop: Shop) -> DataFrame:
+def _orders_with_factors(facts: MartFacts) -> DataFrame:
     """One row per order, with its six counts (null where there is nothing to count) and its children's totals."""
-    orders = materialize(placed_orders(shop).selectExpr("*", ADDRESS))
+    shop, orders = facts.shop, facts.placed_orders.selectExpr("*", ADDRESS)
     items = shop.items.join(product_categories(shop), "product_id", "left")
     children = (
         shop.payments.groupBy("order_id").agg(

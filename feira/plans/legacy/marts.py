@@ -11,8 +11,14 @@ from feira.functions.formulas import exact_mean, literal, named, ratio
 from feira.operators.joins import attach
 from feira.plans.legacy.fanout import REVIEW_DAYS, stored_review_totals
 from feira.plans.marts.columns import PRODUCT_SUMMARY_COLUMNS
-from feira.plans.marts.measures import review_measures
-from feira.plans.marts.orders import assemble_order_summary, buyer_standing, order_facts, payment_totals, review_totals
+from feira.plans.marts.facts import MartFacts
+from feira.plans.marts.orders import (
+    assemble_order_summary,
+    buyer_standing,
+    orders_with_baskets,
+    payment_totals,
+    review_summaries,
+)
 from feira.plans.marts.products import (
     RECENT_DAYS,
     SENTIMENT,
@@ -22,6 +28,7 @@ from feira.plans.marts.products import (
     products_with_sales,
     seller_concentration,
 )
+from feira.plans.marts.review_totals import ReviewTotals
 from feira.plans.relations import AS_OF, PERSON, placed_orders, run_time_or_now
 from feira.sources.scratch import materialize
 from feira.sources.tables import Shop, Source
@@ -45,7 +52,7 @@ def legacy_order_summary(spark: SparkSession, source: Source, run_time: datetime
     compared with the person's mean unit price.
     """
     shop = Shop(spark, source)
-    orders = order_facts(shop)
+    orders = orders_with_baskets(MartFacts(shop))
     items = shop.items.join(orders, "order_id")
     unit_prices = items.groupBy(PERSON).agg(*named(unit_price=exact_mean("price")))
     moment = "struct(order_purchase_timestamp, order_id)"
@@ -62,7 +69,7 @@ def legacy_order_summary(spark: SparkSession, source: Source, run_time: datetime
         .groupBy("order_id")
         .agg(*named(is_repeat_seller_purchase="bool_or(units > 1 OR order_id != first_order)")),
         payment_totals(shop.payments.withColumn("payment_installments", F.lit(1))),
-        review_totals(shop.reviews),
+        review_summaries(shop.reviews),
     )
 
 
@@ -109,6 +116,7 @@ def _reviews_per_unit(lines: DataFrame, shop: Shop) -> DataFrame:
         reviewed_orders="count(*)",
     )
     totals = attach(lines, stored_review_totals(shop), ["order_id"], "inner").groupBy("product_id").agg(*measures)
-    distinct = review_measures(lines, shop, ["product_id"]).selectExpr("product_id", "total_reviews AS review_ids")
+    counted_once = ReviewTotals.of(shop.reviews).measures(lines, ["product_id"])
+    distinct = counted_once.selectExpr("product_id", "total_reviews AS review_ids")
     labels = named(review_rate="review_ids / reviewed_orders", product_sentiment=SENTIMENT)
     return totals.join(distinct, "product_id").select("*", *labels)

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.functions.formulas import literal, money_sum, named, ratio
 from feira.operators.joins import attach
 from feira.plans.marts.columns import CUSTOMER_SUMMARY_COLUMNS
-from feira.plans.marts.customer_facts import CUSTOMER, CUSTOMER_COLUMNS, CustomerFacts
-from feira.plans.marts.measures import DELIVERY_MEASURES, review_measures
+from feira.plans.marts.facts import CUSTOMER, CUSTOMER_COLUMNS, MartFacts
 from feira.plans.marts.rfm import with_rfm_segments
-from feira.plans.relations import AS_OF, PERSON, run_time_or_now
+from feira.plans.relations import AS_OF, DELIVERY_MEASURES, PERSON, run_time_or_now
 from feira.sources.scratch import materialize, output_folder
 from feira.sources.tables import Shop, Source
 from feira.sources.versions import replace_table
@@ -32,7 +31,7 @@ SENTIMENT = """CASE WHEN avg_review_score > 4 THEN 'Positive'
 
 def customer_order_activity(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each customer's order counts, cadence, delivery experience and time of acquisition."""
-    return customer_profile(CustomerFacts(Shop(spark, source)), as_of, ACTIVITY).selectExpr(
+    return customer_profile(MartFacts(Shop(spark, source)), as_of, ACTIVITY).selectExpr(
         *CUSTOMER_COLUMNS,
         "total_orders",
         "first_order_date",
@@ -54,7 +53,7 @@ def customer_order_activity(spark: SparkSession, source: Source, as_of: date = A
 
 def customer_value(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's spend, freight burden and payment habits."""
-    return customer_profile(CustomerFacts(Shop(spark, source)), AS_OF, VALUE).selectExpr(
+    return customer_profile(MartFacts(Shop(spark, source)), AS_OF, VALUE).selectExpr(
         *CUSTOMER_COLUMNS,
         "total_spend",
         "avg_order_value",
@@ -68,7 +67,7 @@ def customer_value(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_product_mix(spark: SparkSession, source: Source) -> DataFrame:
     """What each customer buys and from whom: products, top categories, sellers and same-state share."""
-    return customer_profile(CustomerFacts(Shop(spark, source)), AS_OF, PRODUCT_MIX).selectExpr(
+    return customer_profile(MartFacts(Shop(spark, source)), AS_OF, PRODUCT_MIX).selectExpr(
         *CUSTOMER_COLUMNS,
         "unique_products_purchased",
         "unique_categories_count",
@@ -80,7 +79,7 @@ def customer_product_mix(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_review_behavior(spark: SparkSession, source: Source) -> DataFrame:
     """How often, how soon and how kindly each customer reviews."""
-    return customer_profile(CustomerFacts(Shop(spark, source)), AS_OF, REVIEWS).selectExpr(
+    return customer_profile(MartFacts.stored(Shop(spark, source)), AS_OF, REVIEWS).selectExpr(
         *CUSTOMER_COLUMNS,
         "total_reviews",
         "avg_review_score",
@@ -100,13 +99,13 @@ def customer_summary(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Build the customer mart, store it as ``customer_summary`` under ``target`` and return the stored table."""
-    mart = build_customer_summary(Shop(spark, source), as_of, run_time_or_now(run_time))
+    mart = build_customer_summary(MartFacts.stored(Shop(spark, source)), as_of, run_time_or_now(run_time))
     return replace_table(mart, f"{output_folder(spark, target)}/customer_summary")
 
 
-def build_customer_summary(shop: Shop, as_of: date, run_time: datetime) -> DataFrame:
+def build_customer_summary(facts: MartFacts, as_of: date, run_time: datetime) -> DataFrame:
     """The 47 columns of the customer mart."""
-    profile = customer_profile(CustomerFacts(shop, stored=True), as_of, ACTIVITY, VALUE, PRODUCT_MIX, REVIEWS)
+    profile = customer_profile(facts, as_of, ACTIVITY, VALUE, PRODUCT_MIX, REVIEWS)
     return assemble_customer_summary(profile, run_time)
 
 
@@ -126,11 +125,11 @@ class Section:
     """Related mart columns: the aggregates they need, per customer and per person, and formulas over those."""
 
     formulas: Mapping[str, str]
-    per_customer: tuple[Callable[[CustomerFacts], DataFrame], ...]
-    per_person: tuple[Callable[[CustomerFacts], DataFrame], ...] = ()
+    per_customer: tuple[Callable[[MartFacts], DataFrame], ...]
+    per_person: tuple[Callable[[MartFacts], DataFrame], ...] = ()
 
 
-def customer_profile(facts: CustomerFacts, as_of: date, *sections: Section) -> DataFrame:
+def customer_profile(facts: MartFacts, as_of: date, *sections: Section) -> DataFrame:
     """Order totals per customer, widened by ``sections``.
 
     Aggregates per customer are already partitioned alike and join without a shuffle, so they all go
@@ -154,7 +153,7 @@ def customer_profile(facts: CustomerFacts, as_of: date, *sections: Section) -> D
     return profile.select("*", *(column for section in sections for column in named(**section.formulas)))
 
 
-def _order_gaps(facts: CustomerFacts) -> DataFrame:
+def _order_gaps(facts: MartFacts) -> DataFrame:
     """Days since the person's previous order, summed over each customer's orders.
 
     Only a person's first order of a day can have a gap, so the window sees one row per day and the
@@ -167,7 +166,7 @@ def _order_gaps(facts: CustomerFacts) -> DataFrame:
     return gaps.groupBy(*CUSTOMER).agg(*named(gap_days="sum(gap)", first_orders="count_if(gap IS NULL)"))
 
 
-def _payment_totals(facts: CustomerFacts) -> DataFrame:
+def _payment_totals(facts: MartFacts) -> DataFrame:
     return facts.payments.groupBy(*CUSTOMER).agg(
         *named(
             total_spend=money_sum("payment_value"),
@@ -177,13 +176,13 @@ def _payment_totals(facts: CustomerFacts) -> DataFrame:
     )
 
 
-def _primary_payment_methods(facts: CustomerFacts) -> DataFrame:
+def _primary_payment_methods(facts: MartFacts) -> DataFrame:
     uses = facts.payments.groupBy(PERSON, "payment_type").agg(*named(uses="count(*)"))
     most_used = "min_by(payment_type, struct(-uses, payment_type IS NULL, payment_type))"
     return uses.groupBy(PERSON).agg(*named(primary_payment_method=most_used))
 
 
-def _freight_totals(facts: CustomerFacts) -> DataFrame:
+def _freight_totals(facts: MartFacts) -> DataFrame:
     return facts.items.groupBy(*CUSTOMER).agg(
         *named(
             total_freight_cost=money_sum("freight_value"),
@@ -192,7 +191,7 @@ def _freight_totals(facts: CustomerFacts) -> DataFrame:
     )
 
 
-def _variety(facts: CustomerFacts) -> DataFrame:
+def _variety(facts: MartFacts) -> DataFrame:
     return facts.described_items.groupBy(*CUSTOMER).agg(
         *named(
             products="count(DISTINCT product_id)",
@@ -203,7 +202,7 @@ def _variety(facts: CustomerFacts) -> DataFrame:
     )
 
 
-def _favourite_categories(facts: CustomerFacts) -> DataFrame:
+def _favourite_categories(facts: MartFacts) -> DataFrame:
     place = f"row_number() OVER (PARTITION BY {PERSON} ORDER BY category_count DESC, product_category_name NULLS LAST)"
     ranked = "sort_array(collect_list(struct(place, struct(product_category_name, category_count) AS entry))).entry"
     return (
@@ -217,8 +216,8 @@ def _favourite_categories(facts: CustomerFacts) -> DataFrame:
     )
 
 
-def _review_totals(facts: CustomerFacts) -> DataFrame:
-    return review_measures(facts.orders, facts.shop, CUSTOMER).withColumnRenamed("total_reviews", "reviews")
+def _review_totals(facts: MartFacts) -> DataFrame:
+    return facts.reviews.measures(facts.orders, CUSTOMER).withColumnRenamed("total_reviews", "reviews")
 
 
 ACTIVITY = Section(

@@ -1,4 +1,4 @@
-"""Orders, items and payments, each labelled with the customer it belongs to.
+"""The joined facts that several mart sections read.
 
 In the customer mart, a customer is a person at one address. The address is kept as a struct,
 because structs with null parts still group and join as equal.
@@ -10,8 +10,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from feira.plans.marts.measures import ORDER_PROGRESS
-from feira.plans.relations import PERSON, placed_orders, product_categories
+from feira.operators.parallelism import run_together
+from feira.plans.marts.review_totals import ReviewTotals
+from feira.plans.relations import ORDER_PROGRESS, PERSON, placed_orders, product_categories
 from feira.sources.scratch import materialize
 from feira.sources.tables import Shop
 
@@ -20,17 +21,34 @@ CUSTOMER = [PERSON, "address"]
 CUSTOMER_COLUMNS = (PERSON, "address.*")
 
 
-class CustomerFacts:
-    """The inputs of the customer mart. With ``stored``, those that many measures read are computed once."""
+class MartFacts:
+    """The inputs of the marts, each made when first needed. Orders, payments and items carry their customer."""
 
     def __init__(self, shop: Shop, stored: bool = False):
         self.shop = shop
         self._stored = stored
 
+    @classmethod
+    def stored(cls, shop: Shop) -> MartFacts:
+        """Facts for building whole marts: whatever many sections read is computed once and stored."""
+        facts = cls(shop, stored=True)
+        run_together(shop.spark, lambda: facts.placed_orders, lambda: facts.reviews)
+        return facts
+
+    @cached_property
+    def placed_orders(self) -> DataFrame:
+        """Orders of known accounts, with all columns of both."""
+        return self._keep(placed_orders(self.shop))
+
+    @cached_property
+    def reviews(self) -> ReviewTotals:
+        """The reviews, summed per order."""
+        return ReviewTotals.of(self.shop.reviews)
+
     @cached_property
     def orders(self) -> DataFrame:
         """Orders of known accounts, with their customer and progress."""
-        return self._keep(placed_orders(self.shop).selectExpr("order_id", PERSON, ADDRESS, *ORDER_PROGRESS))
+        return self.placed_orders.selectExpr("order_id", PERSON, ADDRESS, *ORDER_PROGRESS)
 
     @cached_property
     def payments(self) -> DataFrame:

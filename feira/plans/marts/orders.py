@@ -14,6 +14,7 @@ from feira.functions.formulas import band, exact_mean, literal, money, money_sum
 from feira.operators.joins import attach
 from feira.operators.ranking import percent_rank, value_standing, with_standing
 from feira.plans.marts.columns import ORDER_SUMMARY_COLUMNS
+from feira.plans.marts.facts import MartFacts
 from feira.plans.relations import (
     DELAY_DAYS,
     DELIVERY_DAYS,
@@ -77,7 +78,7 @@ def order_payment_split(spark: SparkSession, source: Source) -> DataFrame:
 def order_review_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Each reviewed order's scores, titles, joined messages, days to its first review and satisfaction."""
     shop = Shop(spark, source)
-    reviews = review_totals(shop.reviews.distinct())
+    reviews = review_summaries(shop.reviews.distinct())
     orders = reviews.join(shop.orders.select("order_id", "order_purchase_timestamp"), "order_id")
     return orders.select("*", *named(**_FEEDBACK)).drop("first_review_date", "order_purchase_timestamp")
 
@@ -113,36 +114,36 @@ def order_summary(
     spark: SparkSession, source: Source, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Build the order mart, store it as ``order_summary`` under ``target`` and return the stored table."""
-    mart = build_order_summary(Shop(spark, source), run_time_or_now(run_time))
+    mart = build_order_summary(MartFacts(Shop(spark, source)), run_time_or_now(run_time))
     return replace_table(mart, f"{output_folder(spark, target)}/order_summary")
 
 
-def build_order_summary(shop: Shop, run_time: datetime) -> DataFrame:
+def build_order_summary(facts: MartFacts, run_time: datetime) -> DataFrame:
     """The 48 columns of the order mart.
 
     Rankings work on narrow scans of the stored order facts; the wide rows are shuffled just once,
     when everything is joined by order.
     """
-    orders = order_facts(shop)
+    orders = orders_with_baskets(facts)
     order_sellers = orders.selectExpr("*", "explode(seller_ids) AS seller_id")
     return assemble_order_summary(
         orders,
         run_time,
         buyer_standing(orders).drop(PERSON),
         repeat_seller_flags(order_sellers),
-        payment_totals(shop.payments),
-        review_totals(shop.reviews.distinct()),
+        payment_totals(facts.shop.payments),
+        review_summaries(facts.shop.reviews.distinct()),
     )
 
 
-def order_facts(shop: Shop) -> DataFrame:
+def orders_with_baskets(facts: MartFacts) -> DataFrame:
     """Orders with their buyer and basket, stored because every ranking reads them."""
-    orders = placed_orders(shop).selectExpr("*", f"{DELIVERY_DAYS} AS delivery_days")
-    return materialize(orders.join(basket_totals(shop), "order_id", "left"))
+    orders = facts.placed_orders.selectExpr("*", f"{DELIVERY_DAYS} AS delivery_days")
+    return materialize(orders.join(basket_totals(facts.shop), "order_id", "left"))
 
 
 def assemble_order_summary(orders: DataFrame, run_time: datetime, *sections: DataFrame) -> DataFrame:
-    """Join ``order_facts`` to its history, payment and review sections, and derive the remaining columns."""
+    """Join ``orders_with_baskets`` to its history, payment and review sections, and derive the remaining columns."""
     mart = orders
     for section in (state_standing(orders).drop("customer_state"), *sections):
         mart = mart.join(section, "order_id", "left")
@@ -197,7 +198,7 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def review_totals(reviews: DataFrame) -> DataFrame:
+def review_summaries(reviews: DataFrame) -> DataFrame:
     """Reviews reduced to one row per order, their messages joined from oldest to newest."""
     dated_message = "struct(review_creation_date IS NULL, review_creation_date, review_id, review_comment_message)"
     messages = f"sort_array(collect_list({dated_message}) FILTER (WHERE review_comment_message IS NOT NULL))"

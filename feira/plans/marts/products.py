@@ -15,8 +15,9 @@ from feira.operators.joins import attach
 from feira.operators.parallelism import run_together
 from feira.operators.ranking import percent_rank, value_standing
 from feira.plans.marts.columns import PRODUCT_SUMMARY_COLUMNS
-from feira.plans.marts.measures import DELIVERY_MEASURES, ORDER_PROGRESS, review_measures
-from feira.plans.relations import AS_OF, PERSON, placed_orders, run_time_or_now
+from feira.plans.marts.facts import MartFacts
+from feira.plans.marts.review_totals import ReviewTotals
+from feira.plans.relations import AS_OF, DELIVERY_MEASURES, ORDER_PROGRESS, PERSON, placed_orders, run_time_or_now
 from feira.sources.scratch import materialize, output_folder
 from feira.sources.tables import Shop, Source
 from feira.sources.versions import replace_table
@@ -47,7 +48,7 @@ def product_seller_concentration(spark: SparkSession, source: Source) -> DataFra
 def product_reach_and_loyalty(spark: SparkSession, source: Source) -> DataFrame:
     """Who buys each product: people, states, repeat buyers and first-time customers."""
     shop = Shop(spark, source)
-    return _reach_and_loyalty(shop, shop.items.select("product_id", "order_id").distinct())
+    return _reach_and_loyalty(placed_orders(shop), shop.items.select("product_id", "order_id").distinct())
 
 
 def product_review_metrics(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,7 +56,7 @@ def product_review_metrics(spark: SparkSession, source: Source) -> DataFrame:
     shop = Shop(spark, source)
     lines = materialize(order_lines(shop).select("product_id", "order_id", "order_purchase_timestamp"))
     order_counts = lines.groupBy("product_id").agg(*named(total_orders="count(*)"))
-    return _review_metrics(review_measures(lines, shop, ["product_id"]), order_counts)
+    return _review_metrics(ReviewTotals.of(shop.reviews).measures(lines, ["product_id"]), order_counts)
 
 
 def product_pricing(
@@ -87,19 +88,19 @@ def product_summary(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Build the product mart, store it as ``product_summary`` under ``target`` and return the stored table."""
-    mart = build_product_summary(Shop(spark, source), as_of, run_time_or_now(run_time))
+    mart = build_product_summary(MartFacts.stored(Shop(spark, source)), as_of, run_time_or_now(run_time))
     return replace_table(mart, f"{output_folder(spark, target)}/product_summary")
 
 
-def build_product_summary(shop: Shop, as_of: date, run_time: datetime) -> DataFrame:
+def build_product_summary(facts: MartFacts, as_of: date, run_time: datetime) -> DataFrame:
     """The 58 columns of the product mart."""
+    shop = facts.shop
     lines = materialize(order_lines(shop))
-    products, reach, pricing, reviews = run_together(
+    products, reach, pricing = run_together(
         shop.spark,
         lambda: materialize(products_with_sales(shop, lines, as_of)),
-        lambda: _reach_and_loyalty(shop, lines.select("product_id", "order_id")),
+        lambda: _reach_and_loyalty(facts.placed_orders, lines.select("product_id", "order_id")),
         lambda: price_analysis(shop, as_of, RECENT_DAYS),
-        lambda: review_measures(lines, shop, ["product_id"]),
     )
     mart = products
     for section in (
@@ -108,7 +109,7 @@ def build_product_summary(shop: Shop, as_of: date, run_time: datetime) -> DataFr
         _monthly_trends(lines),
         _category_ranks(products).drop(_CATEGORY),
         seller_concentration(shop.items),
-        _review_metrics(reviews, products.select("product_id", "total_orders")),
+        _review_metrics(facts.reviews.measures(lines, ["product_id"]), products.select("product_id", "total_orders")),
     ):
         mart = mart.join(section, "product_id", "left")
     return mart.selectExpr("*", f"{literal(run_time)} AS etl_timestamp").selectExpr(*PRODUCT_SUMMARY_COLUMNS)
@@ -174,8 +175,8 @@ def _sales_measures(as_of: date) -> dict[str, str]:
     }
 
 
-def _reach_and_loyalty(shop: Shop, product_orders: DataFrame) -> DataFrame:
-    orders = placed_orders(shop).select("order_id", PERSON, "customer_state", "order_purchase_timestamp")
+def _reach_and_loyalty(orders: DataFrame, product_orders: DataFrame) -> DataFrame:
+    orders = orders.select("order_id", PERSON, "customer_state", "order_purchase_timestamp")
     first_purchases = orders.groupBy(PERSON).agg(*named(first_purchase="min(order_purchase_timestamp)"))
     buyers = materialize(
         product_orders.join(attach(orders, first_purchases, [PERSON]), "order_id")

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.functions.formulas import literal, money_sum, named
 from feira.operators.parallelism import run_together
 from feira.plans.marts.customers import build_customer_summary
+from feira.plans.marts.facts import MartFacts
 from feira.plans.marts.orders import build_order_summary
 from feira.plans.marts.products import build_product_summary
 from feira.plans.relations import AS_OF, run_time_or_now
+from feira.sources.filesystem import FileSystem
 from feira.sources.schemas import COMMERCE_SCHEMAS
 from feira.sources.scratch import output_folder
 from feira.sources.tables import Shop, Source
@@ -33,20 +35,23 @@ def rebuild_marts(
     target: str | None = None,
     as_of: date = AS_OF,
     run_time: datetime | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Rebuild the order, customer and product marts under ``target`` and return their control totals.
 
     The raw tables' schemas are checked first. No mart is published until all three are written, so a
-    run that stops leaves the earlier ones in place and can simply be started again.
+    run that stops leaves the earlier ones in place and can simply be started again. With ``namespace``,
+    catalog views there are pointed at the new marts, which gives dashboards names that never change.
     """
     shop = Shop(spark, source)
     shop.check_schemas(COMMERCE_SCHEMAS)
     target = output_folder(spark, target)
     run_time = run_time_or_now(run_time)
+    facts = MartFacts.stored(shop)
     builders = {
-        "order_summary": partial(build_order_summary, shop, run_time),
-        "customer_summary": partial(build_customer_summary, shop, as_of, run_time),
-        "product_summary": partial(build_product_summary, shop, as_of, run_time),
+        "order_summary": partial(build_order_summary, facts, run_time),
+        "customer_summary": partial(build_customer_summary, facts, as_of, run_time),
+        "product_summary": partial(build_product_summary, facts, as_of, run_time),
     }
     with ExitStack() as publications:
         writes = [
@@ -54,6 +59,8 @@ def rebuild_marts(
             for mart, build in builders.items()
         ]
         run_together(spark, *writes)
+    if namespace:
+        register_mart_views(spark, target, namespace)
     return control_totals(spark, target)
 
 
@@ -75,10 +82,13 @@ def control_totals(spark: SparkSession, target: str) -> DataFrame:
     return reduce(DataFrame.unionByName, totals)
 
 
-def register_mart_views(spark: SparkSession, target: str) -> None:
-    """Make the marts stored under ``target`` available to ``spark.sql`` under their names."""
+def register_mart_views(spark: SparkSession, target: str, namespace: str | None = None) -> None:
+    """Make the marts stored under ``target`` available to SQL: in a catalog ``namespace``, or else in this session."""
+    target = FileSystem(spark, target).absolute(target)
     for mart in FREIGHT_COLUMNS:
-        read_table(spark, f"{target}/{mart}").createOrReplaceTempView(mart)
+        view = f"VIEW {namespace}.{mart}" if namespace else f"TEMPORARY VIEW {mart}"
+        folder = VersionedFolder(spark, f"{target}/{mart}").current()
+        spark.sql(f"CREATE OR REPLACE {view} AS SELECT * FROM parquet.`{folder}`")
 
 
 def _write(build: Callable[[], DataFrame], folder: str) -> None:

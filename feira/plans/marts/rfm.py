@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.formulas import literal, money_sum, named
 from feira.operators.ranking import with_tiles
-from feira.plans.marts.customer_facts import CUSTOMER, CUSTOMER_COLUMNS, CustomerFacts
+from feira.plans.marts.facts import CUSTOMER, CUSTOMER_COLUMNS, MartFacts
 from feira.plans.relations import AS_OF, paid_amounts
 from feira.sources.scratch import materialize
 from feira.sources.tables import Shop, Source
@@ -54,7 +54,7 @@ def customer_rfm_approx(spark: SparkSession, source: Source, as_of: date = AS_OF
 
 def rfm_measures(shop: Shop, as_of: date) -> DataFrame:
     """Days since the last order, number of orders and amount paid, per customer."""
-    orders = CustomerFacts(shop).orders.join(paid_amounts(shop), "order_id", "left")
+    orders = MartFacts(shop).orders.join(paid_amounts(shop), "order_id", "left")
     return orders.groupBy(*CUSTOMER).agg(
         *named(
             recency_days=f"datediff({literal(as_of)}, max(order_purchase_timestamp))",

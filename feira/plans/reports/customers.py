@@ -49,11 +49,11 @@ def top_customers_by_sales(spark: SparkSession, source: Source, k: int = 1000) -
 
 def above_average_locations(spark: SparkSession, source: Source) -> DataFrame:
     """Cities with more orders than the average person places, busiest first."""
-    orders = placed_orders(Shop(spark, source))
-    mean = orders.groupBy(PERSON).count().agg(F.avg("count"))
+    accounts = _ordering_accounts(Shop(spark, source))
+    mean = accounts.groupBy(PERSON).agg(*named(orders="sum(orders)")).agg(F.avg("orders"))
     return (
-        orders.groupBy("customer_city", "customer_state")
-        .agg(*named(order_count="count(*)"))
+        accounts.groupBy("customer_city", "customer_state")
+        .agg(*named(order_count="sum(orders)"))
         .withColumn("mean_orders_per_person", mean.scalar())
         .where("order_count > mean_orders_per_person")
         .orderBy(F.desc("order_count"), "customer_city", "customer_state")
@@ -76,9 +76,9 @@ def customer_spend_segments(spark: SparkSession, source: Source) -> DataFrame:
 def customer_order_span(spark: SparkSession, source: Source) -> DataFrame:
     """Calendar days between each person's first and last order, beside the mean over all people."""
     spans = (
-        placed_orders(Shop(spark, source))
+        _ordering_accounts(Shop(spark, source))
         .groupBy(PERSON)
-        .agg(*named(first_order="min(order_purchase_timestamp)", last_order="max(order_purchase_timestamp)"))
+        .agg(*named(first_order="min(first_order)", last_order="max(last_order)"))
         .select("*", *named(days_between_orders="datediff(last_order, first_order)"))
     )
     mean = spans.agg(F.avg("days_between_orders"))
@@ -162,3 +162,11 @@ def lateness_vs_review_sentiment(spark: SparkSession, source: Source) -> DataFra
             )
         )
     )
+
+
+def _ordering_accounts(shop: Shop) -> DataFrame:
+    """Known accounts with the number and span of their orders, summed first so that a busy one joins as one row."""
+    totals = named(
+        orders="count(*)", first_order="min(order_purchase_timestamp)", last_order="max(order_purchase_timestamp)"
+    )
+    return shop.orders.groupBy("customer_id").agg(*totals).join(shop.customers, "customer_id")

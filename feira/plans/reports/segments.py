@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions.formulas import money_sum, named, ratio
-from feira.plans.marts.customer_facts import ADDRESS, CUSTOMER
+from feira.plans.marts.facts import ADDRESS, CUSTOMER
 from feira.plans.marts.rfm import rfm_measures, with_rfm_segments
 from feira.plans.relations import AS_OF, PERSON
 from feira.sources.scratch import materialize

@@ -6,9 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Spark normally leaves a hot join key in one task when splitting it would cost one more shuffle.
-# A single account, seller or product can hold a large share of the rows, so the shuffle is worth it.
-SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SQL_DEFAULTS = {
+    # Spark normally leaves a hot join key in one task when splitting it would cost one more shuffle.
+    # A single account, seller or product can hold a large share of the rows, so the shuffle is worth it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so a stage fused beyond this runs several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",

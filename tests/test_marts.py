@@ -127,7 +127,12 @@ def test_rebuild_survives_a_stop_and_replaces_the_marts(spark, awkward, empty, t
     stamps = " UNION ".join(f"SELECT etl_timestamp FROM {mart}" for mart in rebuild.FREIGHT_COLUMNS)
     assert rows_of(spark.sql(stamps)) == [{"etl_timestamp": RUN_TIME}]
 
-    assert_same_rows(rebuild.rebuild_marts(spark, empty, target), run_sql(empty, rebuild_sql.MART_CONTROL_TOTALS_SQL))
+    spark.sql("CREATE DATABASE published")
+    rebuild.register_mart_views(spark, target, "published")
+    assert not spark.table("published.order_summary").isEmpty()
+    emptied = rebuild.rebuild_marts(spark, empty, target, namespace="published")
+    assert_same_rows(emptied, run_sql(empty, rebuild_sql.MART_CONTROL_TOTALS_SQL))
+    assert spark.table("published.order_summary").isEmpty()
 
 
 def test_rebuild_names_every_schema_problem(spark, awkward, tmp_path):

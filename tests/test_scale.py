@@ -2,12 +2,14 @@
 
 import pytest
 
+from feira.plans.exports.warehouse import copy_to_catalog
 from feira.plans.legacy.marts import legacy_product_summary
 from feira.plans.legacy.reports import legacy_payment_methods_by_category
-from feira.plans.marts.products import product_review_metrics
+from feira.plans.marts.products import product_review_metrics, product_sales
 from feira.plans.pages.catalog import brand_directory
 from feira.plans.reports.sales import payment_methods_by_category, yearly_revenue
-from tests.support import write_tables
+from feira.sources.tables import catalog_source
+from tests.support import assert_same_rows, by_key, write_tables
 
 BULK = 400
 
@@ -68,3 +70,12 @@ def test_html_is_not_shuffled_once_the_scan_fills_the_cores(spark, sample, confi
     configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "0"})
     shuffles = [step for step in steps_of(brand_directory(spark, sample)) if step.nodeName() == "Exchange"]
     assert shuffles and not any("html" in list(step.schema().fieldNames()) for step in shuffles)
+
+
+def test_bucketed_tables_join_by_order_without_a_shuffle(spark, awkward, configure):
+    assert by_key(copy_to_catalog(spark, awkward, "bucketed"), "table_name", "row_count")["shop_orders"] == 300
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sales = product_sales(spark, catalog_source(spark, "bucketed"))
+    (shuffle,) = [step for step in steps_of(sales) if step.nodeName() == "Exchange"]
+    assert "product_id" in shuffle.outputPartitioning().toString()
+    assert_same_rows(sales, product_sales(spark, awkward))
