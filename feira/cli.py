@@ -1,54 +1,28 @@
 """The command line: ``feira <job> --source <folder> [options]``.
 
-A job is a public function whose first parameters are ``spark`` and ``source``. Its other plain
-parameters become options and its docstring the help, so the two can never drift apart.
+A job is a public function under ``plans`` or ``streaming`` whose first parameters are ``spark`` and
+``source``. Its other plain parameters become options and its docstring the help.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.plans import adhoc
-from feira.plans.delivery import exploration as delivery_exploration
-from feira.plans.delivery import features, models, open_orders, training
-from feira.plans.exports import inference, load, upsert, warehouse
-from feira.plans.exports import reviews as review_export
-from feira.plans.legacy import fanout
-from feira.plans.legacy import marts as legacy_marts
-from feira.plans.legacy import pages as legacy_pages
-from feira.plans.legacy import reports as legacy_reports
-from feira.plans.legacy import reviews as legacy_reviews
-from feira.plans.marts import customers, orders, products, rebuild, rfm
-from feira.plans.pages import catalog, charts, elements, listings, search
-from feira.plans.reports import customers as customer_reports
-from feira.plans.reports import quality, sales, segments
-from feira.plans.reviews import documents, sentiment, terms
-from feira.plans.reviews import exploration as review_exploration
-from feira.session import build_session
+from feira import plans, streaming
+from feira.session import build_session, size_shuffles
 from feira.sources.csv_files import write_csv
+from feira.sources.filesystem import FileSystem
 from feira.sources.tables import Source, catalog_source, csv_source
-from feira.streaming import catalog as live_catalog
-from feira.streaming import revenue as live_revenue
-from feira.streaming import sentiment as live_sentiment
 
 Job = Callable[..., DataFrame]
 
-_JOB_MODULES = (
-    *(load, inference, upsert, review_export, warehouse, quality),
-    *(sales, customer_reports, segments, adhoc),
-    *(rebuild, orders, customers, rfm, products),
-    *(review_exploration, documents, sentiment, terms),
-    *(features, delivery_exploration, training, models, open_orders),
-    *(elements, search, charts, catalog, listings),
-    *(live_revenue, live_sentiment, live_catalog),
-    *(fanout, legacy_marts, legacy_reports, legacy_reviews, legacy_pages),
-)
-
 # How an option is read, by its parameter's annotation. Parameters of other types are for Python callers.
 _OPTION_TYPES = {
     "str": {},
@@ -60,18 +34,17 @@ _OPTION_TYPES = {
     "Sequence[str]": {"nargs": "+"},
 }
 
-_SOURCE_KINDS: dict[str, Callable[[SparkSession, str], Source]] = {
-    "parquet": lambda _, folder: folder,
-    "csv": csv_source,
-    "catalog": catalog_source,
-}
-
 
 def jobs() -> dict[str, Job]:
     """Every job by name."""
+    modules = [
+        import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -90,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--source", required=True, help="folder or catalog namespace of the raw tables")
-        command.add_argument("--source-kind", choices=_SOURCE_KINDS, default="parquet")
+        command.add_argument("--source-kind", choices=("parquet", "csv", "catalog"), default="parquet")
         command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
         command.add_argument("--output-format", choices=("parquet", "csv"), default="parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -103,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output, output_format = options.pop("job"), options.pop("output"), options.pop("output_format")
     spark = SparkSession.getActiveSession() or build_session()
-    source = _SOURCE_KINDS[options.pop("source_kind")](spark, options.pop("source"))
+    source = _open_source(spark, options.pop("source_kind"), options.pop("source"))
     result = job(spark, source, **options)
     if output is None:
         result.show(truncate=40)
@@ -113,8 +86,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(output)
 
 
+def _open_source(spark: SparkSession, kind: str, location: str) -> Source:
+    if kind == "catalog":
+        return catalog_source(spark, location)
+    files = FileSystem(spark, location)
+    if not files.exists(location):
+        raise SystemExit(f"feira: there is nothing at {location}")
+    size_shuffles(spark, files.size(location))
+    return csv_source(spark, location) if kind == "csv" else location
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    reading = _OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"))
+    reading = _OPTION_TYPES.get(str(parameter.annotation).removesuffix(" | None"))
     if reading is None:
         return
     flag = f"--{parameter.name.replace('_', '-')}"

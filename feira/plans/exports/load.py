@@ -73,9 +73,12 @@ class ExportStore:
         """Load those of ``files`` that belong to this store's datasets and are not in the ledger."""
         files = files.where(F.col("dataset").isin(self._datasets))
         if self._loads.versions():
-            files = files.join(self.ledger(), "file_id", "left_anti")
-            if files.isEmpty():
+            new_ids = materialize(files.select("file_id").join(self.ledger(), "file_id", "left_anti"))
+            (first_new,) = new_ids.agg(F.min("file_id")).first()
+            if first_new is None:
                 return
+            # Ids rise as files arrive, so this filter lets the scan skip the content of old files.
+            files = files.where(F.col("file_id") >= first_new).join(new_ids, "file_id", "left_semi")
         records = materialize(typed_records(files, self._datasets), partition_by=("dataset",))
         counts = records.groupBy("file_id").agg(
             *named(

@@ -10,6 +10,9 @@ SQL_DEFAULTS = {
     # Spark normally leaves a hot join key in one task when splitting it would cost one more shuffle.
     # A single account, seller or product can hold a large share of the rows, so the shuffle is worth it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged in compressed bytes, which understate a partition full of one repeated key.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The JVM never compiles a longer method, so a stage fused beyond this runs several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -22,6 +25,12 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Compressed input per shuffle partition. Joined and uncompressed, it is about ten times as large.
+_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+
+# Beyond this, tracking and fetching the many tiny shuffle blocks costs more than spilling does.
+_MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to spark-submit is used."""
@@ -38,3 +47,12 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions for this much input, unless the session has its own.
+
+    Adaptive execution merges partitions that turn out small, but never splits those of an aggregation.
+    """
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+    apply_defaults(spark, {"spark.sql.shuffle.partitions": str(max(needed, spark.sparkContext.defaultParallelism))})

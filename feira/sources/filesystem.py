@@ -28,6 +28,10 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
 
+    def size(self, path: str) -> int:
+        """The bytes in all files at or below ``path``."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def touch(self, path: str) -> None:
         """Create an empty file, failing if there already is one."""
         self.write_text(path, "")

@@ -3,6 +3,7 @@ from decimal import Decimal
 import pytest
 
 from feira.plans.legacy import fanout, fanout_sql, marts, marts_sql, pages, reports, reports_sql, reviews, reviews_sql
+from feira.plans.marts import orders, products
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, by_key, query_name, rows_of, run_sql, write_tables
 from tests.test_pages import assert_rows, expected_search_results
@@ -58,6 +59,35 @@ def test_two_items_in_two_categories_inflate_spend_eightfold(spark, tmp_path):
     assert tuple(fanout.customer_spend_fanout_audit(spark, source).first())[4:] == (Decimal(100), Decimal(800), 8)
 
 
+@pytest.fixture(scope="module")
+def two_orders(tmp_path_factory):
+    """One person buys two units in six instalments and reviews them, then two more on a second account."""
+    return write_tables(
+        tmp_path_factory.mktemp("two_orders"),
+        shop_customers=[("c1", "u"), ("c2", "u")],
+        shop_orders=[("a", "c1", "delivered", "2018-01-01"), ("b", "c2", "delivered", "2018-01-11")],
+        order_items=[("a", 1, "p", "s", 60), ("a", 2, "p", "s", 40), ("b", 1, "p", "s", 60), ("b", 2, "p", "t", 40)],
+        order_payments=[("a", "credit_card", 6, 100)],
+        order_reviews=[("r", "a", 5)],
+        shop_products=[("p",)],
+    )
+
+
+def test_how_the_order_marts_differ(spark, two_orders):
+    columns = "payment_installments_count is_repeat_order is_repeat_seller_purchase order_value_vs_customer_avg".split()
+    old = by_key(marts.legacy_order_summary(spark, two_orders), "order_id", *columns)
+    new = by_key(orders.order_summary(spark, two_orders), "order_id", *columns)
+    assert old == {"a": (1, True, True, 50.0), "b": (None, True, False, 50.0)}
+    assert new == {"a": (6, False, False, 0.0), "b": (None, True, True, 0.0)}
+
+
+def test_how_the_product_marts_differ(spark, two_orders):
+    columns = ("unique_customers", "seller_concentration_index", "total_reviews", "review_rate", "category_size")
+    old = by_key(marts.legacy_product_summary(spark, two_orders), "product_id", *columns)
+    new = by_key(products.product_summary(spark, two_orders), "product_id", *columns)
+    assert (old, new) == ({"p": (2, 2.0, 2, 1.0, None)}, {"p": (1, 0.625, 1, 0.5, 1)})
+
+
 def test_models_also_see_reviews_without_a_message(spark, awkward):
     (stored,) = run_sql(awkward, "SELECT count(DISTINCT (review_id, order_id)) AS reviews FROM order_reviews")
     comparison = rows_of(reviews.legacy_sentiment_model_comparison(spark, awkward))

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from feira.session import size_shuffles
 from feira.sources.scratch import materialize, shared_folder
 from feira.sources.versions import VersionedFolder, read_table, replace_table
 
@@ -34,3 +35,13 @@ def test_a_stopped_write_leaves_the_earlier_table_current(spark, tmp_path):
     assert read_table(spark, path).count() == 3
     (earlier,) = VersionedFolder(spark, path).superseded()
     assert Path(earlier).is_dir()
+
+
+def test_shuffles_are_sized_from_the_input_unless_set(spark, configure):
+    partitions = "spark.sql.shuffle.partitions"
+    configure({partitions: "5"})
+    size_shuffles(spark, 2**40)
+    assert spark.conf.get(partitions) == "5"
+    spark.conf.unset(partitions)
+    size_shuffles(spark, 2**40)
+    assert spark.conf.get(partitions) == "16384"
