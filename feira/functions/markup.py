@@ -10,7 +10,9 @@ from __future__ import annotations
 import html
 import html.entities
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from feira.functions.selectors import Selector
 
@@ -57,10 +59,20 @@ _ENDS = {
 }
 
 
+@dataclass(slots=True, eq=False)
 class Element:
     """One element. It and its descendants have the document-order numbers from ``start`` to before ``end``."""
 
-    __slots__ = ("parent", "awaited", "attributes", "start", "end", "text_start", "text_end", "own_text")
+    tag: str
+    attributes: dict[str, str]
+    parent: Element | None
+    # The selector steps that a descendant can match, as a bit mask.
+    awaited: int
+    start: int
+    text_start: int
+    end: int = 0
+    text_end: int = 0
+    own_text: str = ""
 
     def ancestor(self, generations: int) -> Element | None:
         """The element that many levels up, if there is one."""
@@ -81,7 +93,9 @@ class PageScanner:
     def scan(self, page: str) -> list[list[Element]]:
         """For each selector, the page's elements with its tag, attributes and ancestors, in document order."""
         self._matches = [[] for _ in self._last_steps]
-        self._open, self._open_tags, self._texts, self._count = [], [], [], 0
+        self._open, self._texts, self._count = [], [], 0
+        # Where each tag is open. Searching the open elements instead is quadratic on a page that closes none.
+        self._depths = defaultdict(list)
         for text, tag, _, attributes, complete, raw in _TOKEN.findall(page.replace("\r\n", "\n").replace("\r", "\n")):
             if text:
                 self._add_text(text)
@@ -109,51 +123,57 @@ class PageScanner:
             self._open[-1].own_text = self._texts[-1]
 
     def _start(self, tag: str, attribute_text: str) -> None:
-        if not self._open and tag != "html":
+        opened, depths = self._open, self._depths
+        if not opened and tag != "html":
             self._start("html", "")
-        if tag not in _METADATA and "body" not in self._open_tags:
+        if not depths["body"] and tag not in _METADATA:
             self._close_from(1)
             self._start("body", "")
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and depths["p"]:
             self._end({"p"}, _TABLE_PARTS)
-            if tag in _HEADINGS and self._open_tags[-1] in _HEADINGS:
-                self._close_from(len(self._open) - 1)
+        if tag in _HEADINGS and opened[-1].tag in _HEADINGS:
+            self._close_from(len(opened) - 1)
 
-        element = Element()
-        fitting, element.attributes = self._seen_tags.get((tag, attribute_text)) or self._examine(tag, attribute_text)
-        element.parent = self._open[-1] if self._open else None
-        awaited = element.parent.awaited if element.parent else self._first_steps
+        fitting, attributes = self._seen_tags.get((tag, attribute_text)) or self._examine(tag, attribute_text)
+        parent = opened[-1] if opened else None
+        awaited = parent.awaited if parent else self._first_steps
         reached = fitting & awaited
-        element.awaited = awaited | reached << 1
-        element.start, element.text_start, element.own_text = self._count, len(self._texts), ""
+        element = Element(tag, attributes, parent, awaited | reached << 1, self._count, len(self._texts))
         if reached:
             for last_step, matches in zip(self._last_steps, self._matches):
                 if reached & last_step:
                     matches.append(element)
         self._count += 1
-        self._open.append(element)
-        self._open_tags.append(tag)
-        if tag in _VOID or (attribute_text.endswith("/") and "svg" in self._open_tags):
-            self._close_from(len(self._open) - 1)
+        depths[tag].append(len(opened))
+        opened.append(element)
+        if tag in _VOID or (depths["svg"] and attribute_text.endswith("/")):
+            self._close_from(len(opened) - 1)
 
     def _examine(self, tag: str, attribute_text: str) -> tuple[int, dict[str, str]]:
+        """The selector steps that a start tag fits, and its attributes."""
         found = reversed(_ATTRIBUTE.findall(attribute_text))
         attributes = {name.lower(): _ENTITY.sub(_decoded_in_attribute, "".join(value)) for name, *value in found}
         fitting = sum(1 << bit for bit, step in enumerate(self._steps) if step.accepts(tag, attributes))
         return self._seen_tags.setdefault((tag, attribute_text), (fitting, attributes))
 
-    def _end(self, tags: set[str], bounds: set[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open_tags[depth] in tags:
-                self._close_from(depth)
-                return
-            if self._open_tags[depth] in bounds:
-                return
+    def _end(self, tags: Collection[str], bounds: Collection[str]) -> None:
+        """Close the innermost of ``tags`` and all inside it, unless one of ``bounds`` is open in there."""
+        depth = self._innermost(tags)
+        if depth and (depth == len(self._open) - 1 or self._innermost(bounds) <= depth):
+            self._close_from(depth)
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        innermost = 0
+        for tag in tags:
+            if (depths := self._depths[tag]) and depths[-1] > innermost:
+                innermost = depths[-1]
+        return innermost
 
     def _close_from(self, depth: int) -> None:
-        for element in self._open[depth:]:
+        while len(self._open) > depth:
+            element = self._open.pop()
             element.end, element.text_end = self._count, len(self._texts)
-        del self._open[depth:], self._open_tags[depth:]
+            self._depths[element.tag].pop()
 
 
 def _decoded(text: str) -> str:

@@ -14,7 +14,8 @@ class Selector:
     ``Selector("a", within=Selector(css_class="card"), read="href")`` is the CSS ``.card a``.
     ``tags`` holds alternatives separated by spaces, or nothing for any tag. ``attributes`` maps each
     required attribute to a regular expression that its value must contain a match for.
-    ``own_text_over`` keeps only elements whose first text node is longer than that.
+    ``own_text_over`` keeps only elements whose first text node is longer than that. Taking the
+    ``first_only``, or no ``text``, saves copying what a job does not use.
     """
 
     tags: str = ""
@@ -22,7 +23,9 @@ class Selector:
     attributes: Mapping[str, str] = field(default_factory=dict)
     within: Selector | None = None
     own_text_over: int | None = None
+    first_only: bool = False
     read: str | None = None
+    text: bool = True
 
     def accepts(self, tag: str, attributes: Mapping[str, str]) -> bool:
         """Whether a start tag fits, regardless of its ancestors and its text."""

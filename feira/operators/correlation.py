@@ -7,11 +7,15 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from feira.functions.formulas import constant_array, finite, named
 
-_MOMENTS = "a int, b int, rows double, mean_a double, mean_b double, spread_a double, spread_b double, shared double"
-_EXTREMES = "low_a double, high_a double, low_b double, high_b double"
+# Per pair of column numbers, over the rows that have both: ``spread`` sums squared deviations from the
+# mean, and ``shared`` sums the products of the two deviations.
+_MOMENTS = """a int, b int, rows double, shared double,
+              mean_a double, spread_a double, low_a double, high_a double,
+              mean_b double, spread_b double, low_b double, high_b double"""
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -21,9 +25,21 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) ->
     Written as SQL aggregates, the thousand or so sums are too many to compile; as matrix products they
     are cheap. Each partition yields its moments per pair, and Spark merges those.
     """
-    numeric = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
-    columns = columns or [name for name, data_type in rows.dtypes if data_type.partition("(")[0] in numeric]
-    numbers = rows.selectExpr(*(f"{finite(f'double(`{name}`)')} AS `{name}`" for name in columns))
+    columns = columns or [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    numbers = rows.select(*named(**{name: finite(f"double(`{name}`)") for name in columns}))
+    correlations = _merged(numbers.mapInArrow(_partition_moments, _MOMENTS))
+    names, width = constant_array(columns, "string"), len(columns)
+    cells = named(feature_a=f"{names}[a]", feature_b=f"{names}[b]", pair_rows="coalesce(pair_rows, 0)")
+    return (
+        rows.sparkSession.range(width * width, numPartitions=1)
+        .select(*named(a=f"int(id DIV {width})", b=f"int(id % {width})"))
+        .join(correlations, ["a", "b"], "left")
+        .select(*cells, "correlation")
+    )
+
+
+def _merged(moments: DataFrame) -> DataFrame:
+    """Add up the partitions' moments, each corrected for the ``shift`` of its mean from the overall one."""
     per_pair = "OVER (PARTITION BY a, b)"
     shifts = {
         f"shift_{side}": f"mean_{side} - try_divide(sum(rows * mean_{side}) {per_pair}, sum(rows) {per_pair})"
@@ -32,45 +48,39 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) ->
     pearson = """try_divide(sum(shared + rows * (shift_a * shift_b)),
                             sqrt(sum(spread_a + rows * pow(shift_a, 2)) * sum(spread_b + rows * pow(shift_b, 2))))"""
     varies = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
-    names = constant_array(columns, "string")
-    # Gives every pair its row even when the table is empty.
-    all_pairs = rows.sparkSession.range(len(columns) ** 2, numPartitions=1).select(
-        *named(a=f"int(id DIV {len(columns)})", b=f"int(id % {len(columns)})", rows="0D")
-    )
+    correlation = f"IF({varies}, IF(a = b, 1D, greatest(-1D, least(1D, {pearson}))), NULL)"
     return (
-        numbers.mapInArrow(_partition_moments, f"{_MOMENTS}, {_EXTREMES}")
-        .unionByName(all_pairs, allowMissingColumns=True)
-        .select("*", *named(**shifts))
+        moments.select("*", *named(**shifts))
         .groupBy("a", "b")
-        .agg(
-            *named(
-                pair_rows="bigint(sum(rows))",
-                correlation=f"IF({varies}, IF(a = b, 1D, greatest(-1D, least(1D, {pearson}))), NULL)",
-            )
-        )
-        .selectExpr(f"{names}[a] AS feature_a", f"{names}[b] AS feature_b", "pair_rows", "correlation")
+        .agg(*named(pair_rows="bigint(sum(rows))", correlation=correlation))
     )
 
 
 def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Entry ``[a, b]`` of each matrix describes column ``a`` on the rows where ``b`` is present too."""
-    origin, totals, low, high = None, 0.0, np.inf, -np.inf
+    origin, low, high = np.nan, np.inf, -np.inf
+    count = sums = squares = products = 0.0
     for batch in filter(len, batches):
         values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         present = ~np.isnan(values)
         # Sums are taken around each column's first value, so large offsets cost no precision.
-        firsts = values[np.arange(len(values)), present.argmax(axis=1)]
-        origin = firsts if origin is None else np.where(np.isnan(origin), firsts, origin)
+        origin = np.where(np.isnan(origin), values[np.arange(len(values)), present.argmax(axis=1)], origin)
         centred, counted = np.nan_to_num(values - origin[:, None]), present.astype(float)
-        totals += np.array([counted @ counted.T, centred @ counted.T, centred**2 @ counted.T, centred @ centred.T])
-        low = np.fmin(low, np.array([np.fmin.reduce(values[:, rows], 1, initial=np.inf) for rows in present]).T)
-        high = np.fmax(high, np.array([np.fmax.reduce(values[:, rows], 1, initial=-np.inf) for rows in present]).T)
-    if origin is None:
+        count += counted @ counted.T
+        sums += centred @ counted.T
+        squares += centred**2 @ counted.T
+        products += centred @ centred.T
+        beside_each = [values[:, rows] for rows in present]
+        low = np.fmin(low, np.column_stack([np.fmin.reduce(part, 1, initial=np.inf) for part in beside_each]))
+        high = np.fmax(high, np.column_stack([np.fmax.reduce(part, 1, initial=-np.inf) for part in beside_each]))
+    if not np.any(count):
         return
-    count, sums, squares, products = totals
+
     offset = sums / np.maximum(count, 1)
+    a, b = np.indices(count.shape, np.int32)
+    matrices = {"a": a, "b": b, "rows": count, "shared": products - sums * sums.T / np.maximum(count, 1)}
     mean, spread = np.nan_to_num(origin)[:, None] + offset, squares - sums * offset
-    matrices = (count, mean, mean.T, spread, spread.T, products - sums * sums.T / np.maximum(count, 1))
-    columns = (*np.indices(count.shape, np.int32), *matrices, low, high, low.T, high.T)
-    names = [field.split()[0] for field in f"{_MOMENTS}, {_EXTREMES}".split(", ")]
-    yield pa.record_batch([column.ravel() for column in columns], names)
+    per_column = {"mean": mean, "spread": spread, "low": low, "high": high}
+    matrices |= {f"{name}_a": matrix for name, matrix in per_column.items()}
+    matrices |= {f"{name}_b": matrix.T for name, matrix in per_column.items()}
+    yield pa.record_batch({name: matrix.ravel() for name, matrix in matrices.items()})

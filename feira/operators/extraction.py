@@ -55,16 +55,21 @@ def _extract_batches(batches: Iterator[pa.RecordBatch], selectors: Mapping[str,
         for page in batch.column("html"):
             matches = scanner.scan(page.as_py().decode("utf-8", "replace"))
             for (name, selector), elements in zip(selectors.items(), matches):
-                if selector.own_text_over is not None:
-                    elements = [element for element in elements if len(element.own_text) > selector.own_text_over]
-                columns[name].append([_describe(scanner, selector, element) for element in elements])
+                columns[name].append([_describe(scanner, selector, element) for element in _kept(selector, elements)])
         batch = batch.drop_columns("html")
         for name, column in columns.items():
             batch = batch.append_column(name, pa.array(column, _MATCHES))
         yield batch
 
 
+def _kept(selector: Selector, elements: list[Element]) -> list[Element]:
+    if selector.own_text_over is not None:
+        elements = [element for element in elements if len(element.own_text) > selector.own_text_over]
+    return elements[:1] if selector.first_only else elements
+
+
 def _describe(scanner: PageScanner, selector: Selector, element: Element) -> tuple:
+    text = scanner.text_of(element) if selector.text else ""
     around = element.ancestor(SURROUNDING_GENERATIONS)
     surroundings = (around.start, around.end) if around else (None, None)
-    return scanner.text_of(element), element.attributes.get(selector.read), element.start, element.end, *surroundings
+    return text, element.attributes.get(selector.read), element.start, element.end, *surroundings

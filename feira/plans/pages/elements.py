@@ -22,13 +22,11 @@ class Field:
 
     selector: Selector
     text_contains: str = ""
-    first_only: bool = False
 
     def values(self, matches: str) -> str:
         """SQL for the array of this field's values among ``matches``."""
         kept = f"filter({matches}, match -> contains(match.text, {literal(self.text_contains)}))"
-        values = f"{kept}.{'attribute' if self.selector.read else 'text'}"
-        return f"slice({values}, 1, 1)" if self.first_only else values
+        return f"{kept}.{'attribute' if self.selector.read else 'text'}"
 
 
 FIELDS = {
@@ -37,7 +35,7 @@ FIELDS = {
     "brand": Field(Selector("div", "tag", {"data-item-name": ""}, read="data-item-name")),
     "secure_link": Field(Selector("a", attributes={"href": "(?s)^https://(?!.*zuvelo)"}, read="href")),
     "nineties": Field(Selector("span", within=Selector("div", "cZkKPy")), text_contains="199"),
-    "product_name": Field(Selector(css_class="name"), first_only=True),
+    "product_name": Field(Selector(css_class="name", first_only=True)),
 }
 
 

@@ -25,9 +25,9 @@ DESCRIPTION = "coalesce(nullif(text_around, ''), nullif(text_after, ''), nullif(
 
 _SELECTORS = {
     "links": Selector("a", attributes={"href": "^https://"}, read="href"),
-    "headings": Selector("h3"),
+    "headings": Selector("h3", first_only=True),
     "long_texts": Selector("div", own_text_over=50),
-    "snippets": Selector("div", attributes={"class": "desc|snippet"}),
+    "snippets": Selector("div", attributes={"class": "desc|snippet"}, first_only=True),
 }
 
 

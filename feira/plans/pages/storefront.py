@@ -16,21 +16,21 @@ from feira.operators.latest import latest_per_key
 # Placeholder in the exported catalog.
 NO_DESCRIPTION = "No description available"
 
-_PRODUCT_BLOCK = Selector(css_class="product-block")
+_PRODUCT_BLOCK = Selector(css_class="product-block", text=False)
 
 
 @dataclass(frozen=True)
 class StoreLayout:
     """Where a shop platform puts brands, product links and product details."""
 
-    brand_tags: Selector = Selector("div", "tag", {"data-item-name": ""}, read="data-item-name")
-    brand_links: Selector = Selector("a", within=Selector(css_class="brands-list"), read="href")
+    brand_tags: Selector = Selector("div", "tag", {"data-item-name": ""}, read="data-item-name", text=False)
+    brand_links: Selector = Selector("a", within=Selector(css_class="brands-list"), read="href", text=False)
     blocks: Selector = _PRODUCT_BLOCK
-    block_links: Selector = Selector("a", within=_PRODUCT_BLOCK, read="href")
-    next_links: Selector = Selector("a", attributes={"rel": r"(?i)\Anext\Z"}, read="href")
-    titles: Selector = Selector(css_class="name")
-    prices: Selector = Selector(css_class="cmp-price-price")
-    descriptions: Selector = Selector(css_class="text")
+    block_links: Selector = Selector("a", within=_PRODUCT_BLOCK, read="href", text=False)
+    next_links: Selector = Selector("a", attributes={"rel": r"(?i)\Anext\Z"}, read="href", text=False)
+    titles: Selector = Selector(css_class="name", first_only=True)
+    prices: Selector = Selector(css_class="cmp-price-price", first_only=True)
+    descriptions: Selector = Selector(css_class="text", first_only=True)
 
 
 LAYOUT = StoreLayout()

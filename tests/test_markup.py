@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -61,6 +63,12 @@ def test_missing_html_and_body_still_count_as_ancestors():
     assert (link.ancestor(3).start, link.ancestor(4)) == (0, None)
 
 
+def test_a_page_that_closes_nothing_is_read_in_linear_time():
+    start = time.process_time()
+    assert texts("<div>" * 100_000 + "</b>" * 100_000 + "<i class=x>a") == ["a"]
+    assert time.process_time() - start < 30
+
+
 @given(st.lists(st.sampled_from([*"<>/='\"&#; a-!", "<p", "<li>", "</a>", "<script", "<table>", "<head>", "class=x"])))
 def test_no_markup_raises(pieces):
     texts("".join(pieces), Selector())
