@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,6 +26,9 @@ ROW_SIZE = "array_size(indices) + 1"
 # Features are standardized or of unit length, so one fixed grid of thresholds suits them all.
 _BINS_PER_UNIT = 64
 
+# Each level adds a join to the routing of rows. They are stored after this many, which keeps plans short.
+_LEVELS_PER_PLAN = 6
+
 _NODE = ["grove", "node"]
 
 
@@ -59,11 +61,8 @@ def descend(rows: DataFrame, groves: int, trunk: Sequence[DataFrame]) -> DataFra
     The levels are stored tables, so Spark broadcasts them for as long as they are small.
     """
     routed = rows.select("*", *named(grove=f"explode(sequence(0, {groves - 1}))", node="1L"))
-    for splits in trunk:
-        value = "coalesce(get(values, int(array_position(indices, feature)) - 1), 0)"
-        routed = routed.join(splits.select(*_NODE, "feature", "threshold"), _NODE, "left").selectExpr(
-            *rows.columns, "grove", f"IF(feature IS NULL, node, 2 * node + int({value} > threshold)) AS node"
-        )
+    for level, splits in enumerate(trunk, 1):
+        routed = _step_down(routed, splits, level)
     return routed
 
 
@@ -77,28 +76,39 @@ def grow_trunk(
     """
     targets = {f"target_{n}": f"sum(copies * target[{n}])" for n in range(outputs)}
     sums = {"size": f"sum({ROW_SIZE})", "weight": "sum(copies)", **targets}
-    drawn = features_tried(width)
-    root = points.agg(*named(**{f"node_{name}": total for name, total in sums.items()}, depth="0", tried=str(drawn)))
-    too_large = f"node_size > {settings.task_values:d}"
-    may_split = f"depth < {min(settings.max_depth, MAX_DEPTH):d}"
-
-    crowded, trunk, leaves = materialize(descend(root, groves, []).where(too_large)), [], []
-    while not crowded.isEmpty():
-        members = descend(points, groves, trunk).join(crowded.where(may_split).select(*_NODE, "tried"), _NODE)
+    root = points.agg(*named(**{f"node_{name}": total for name, total in sums.items()}, depth="0"))
+
+    def too_large(nodes: DataFrame) -> DataFrame:
+        """Those that do not fit a task, with how many features are to be ``tried``: none for a leaf."""
+        tried = f"IF(depth < {min(settings.max_depth, MAX_DEPTH):d}, {features_tried(width)}, 0)"
+        return nodes.where(f"node_size > {settings.task_values:d}").select("*", *named(tried=tried))
+
+    routed, trunk = descend(points, groves, []), []
+    crowded = materialize(too_large(descend(root, groves, [])))
+    while not (splitting := crowded.where("tried > 0")).isEmpty():
+        members = routed.join(splitting.select(*_NODE, "tried"), _NODE)
         entries = _drawn_entries(members, width, [settings.seed, len(trunk)])
-        trunk.append(materialize(_best_splits(entries, crowded, sums, list(targets))))
-        unsplit = crowded.join(trunk[-1], _NODE, "left_anti")
-        may_retry = f"{may_split} AND tried < {width}"
-        leaves.append(unsplit.where(f"NOT ({may_retry})"))
-        retries = unsplit.where(may_retry).selectExpr("* EXCEPT (tried)", f"{width} AS tried")
-        children = trunk[-1].selectExpr("grove", "inline(children)", f"{drawn} AS tried")
-        crowded = materialize(children.where(too_large).unionByName(retries))
+        splits = materialize(_best_splits(entries, splitting, sums, list(targets)))
+        trunk.append(splits)
+        routed = _step_down(routed, splits, len(trunk))
+        unsplit = crowded.join(splits, _NODE, "left_anti").selectExpr(
+            "* EXCEPT (tried)", f"IF(tried BETWEEN 1 AND {width - 1}, {width}, 0) AS tried"
+        )
+        crowded = materialize(too_large(splits.selectExpr("grove", "inline(children)")).unionByName(unsplit))
 
     mean = f"array({', '.join(f'node_{name} / node_weight' for name in targets)})"
     merged = named(row_hash="0L", indices="array()", values="array()", target=mean, copies="node_weight")
-    members = descend(points, groves, trunk)
-    leaves = materialize(reduce(DataFrame.unionByName, leaves, crowded).select(*_NODE, *merged))
-    return trunk, members.join(leaves, _NODE, "left_anti").unionByName(leaves)
+    return trunk, routed.join(crowded, _NODE, "left_anti").unionByName(crowded.select(*_NODE, *merged))
+
+
+def _step_down(routed: DataFrame, splits: DataFrame, level: int) -> DataFrame:
+    """Move the rows of the nodes that have one of ``splits`` to the child that they belong to."""
+    value = "coalesce(get(values, int(array_position(indices, feature)) - 1), 0)"
+    child = f"IF(feature IS NULL, node, 2 * node + int({value} > threshold))"
+    moved = routed.join(splits.select(*_NODE, "feature", "threshold"), _NODE, "left").selectExpr(
+        "* EXCEPT (node, feature, threshold)", f"{child} AS node"
+    )
+    return materialize(moved) if level % _LEVELS_PER_PLAN == 0 else moved
 
 
 def _drawn_entries(members: DataFrame, width: int, seeds: Sequence[int]) -> DataFrame:

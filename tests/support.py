@@ -15,6 +15,12 @@ from pyspark.sql import DataFrame
 
 from feira.sources.schemas import MONEY, SCHEMAS
 
+# Stops Spark from folding test-sized data into one partition or broadcasting it.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

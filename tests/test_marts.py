@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from feira.plans.marts import (
     customers,
@@ -20,7 +21,7 @@ from feira.plans.marts import (
 from feira.sources.schemas import COMMERCE_SCHEMAS
 from feira.sources.tables import SchemaError, Shop
 from feira.sources.versions import read_table
-from tests.support import assert_same_rows, by_key, query_name, rows_of, run_sql, write_tables
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, by_key, query_name, rows_of, run_sql, write_tables
 
 RUN_TIME = datetime(2018, 11, 4, 0, 30)
 
@@ -63,6 +64,23 @@ def test_stored_mart_matches_sql(spark, source, tmp_path, query, sql):
     assert_same_rows(read_table(spark, f"{tmp_path}/{query.__name__}"), expected)
 
 
+def test_marts_survive_failed_tasks_and_other_partitioning(spark, awkward, tmp_path, configure):
+    def fail_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() == 0 and task.attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    configure({**AS_ON_A_CLUSTER, "spark.sql.shuffle.partitions": "3"})
+    tables = {name: Shop(spark, awkward).table(name) for name in COMMERCE_SCHEMAS}
+    for name in ("shop_orders", "order_items"):
+        tables[name] = tables[name].repartition(2).mapInArrow(fail_once, tables[name].schema)
+    rebuild.rebuild_marts(spark, tables, str(tmp_path))
+    for query, sql in MARTS:
+        stored = read_table(spark, f"{tmp_path}/{query.__name__}")
+        assert_same_rows(stored.drop("etl_timestamp"), run_sql(awkward, sql))
+
+
 def test_children_of_an_order_do_not_multiply(spark, tmp_path):
     source = write_tables(
         tmp_path,

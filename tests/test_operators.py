@@ -11,13 +11,7 @@ from feira.operators.joins import attach, cogroup_in_slices
 from feira.operators.neighbours import inverse_distance_mean, nearest_neighbours
 from feira.operators.preparation import Preparation
 from feira.operators.ranking import exact_medians, value_standing, with_standing, with_tiles
-from tests.support import assert_same_rows, by_key
-
-# Stops Spark from folding test-sized data into one partition or broadcasting it.
-AS_ON_A_CLUSTER = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, by_key
 
 
 @pytest.fixture(scope="module")
