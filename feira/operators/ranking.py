@@ -101,6 +101,7 @@ def with_tiles(rows: DataFrame, measures: Mapping[str, str], tie_break: Sequence
     keys = rows.select(*named(sort_key=f"explode(array({', '.join(sort_keys.values())}))")).select("sort_key.*")
     ordered = materialize(keys.orderBy(*keys.columns).withColumn("slot", F.monotonically_increasing_id()))
 
+    # One count per partition of the sort.
     sizes = sorted(ordered.groupBy(F.shiftright("slot", _OFFSET_BITS)).count().collect())
     partition_starts = [0, *accumulate(size for _, size in sizes)]
     row_count = partition_starts[-1] // len(measures)

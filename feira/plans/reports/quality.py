@@ -60,7 +60,7 @@ def source_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
         copies.drop("review_id"),
     )
     reports = (
-        _run_checks(
+        _tally(
             per_order,
             order_without_items=("orders", "IF(items IS NULL, orders, 0)"),
             order_without_payments=("orders", "IF(payments IS NULL, orders, 0)"),
@@ -82,7 +82,7 @@ def source_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
 def _check_reference(name: str, rows: DataFrame, referenced: DataFrame, key: str) -> DataFrame:
     """The check that every row's ``key`` is in ``referenced``."""
     totals = _totals_per_key(key, rows.selectExpr(key, "1 AS uses"), referenced.selectExpr(key, "1 AS known"))
-    return _run_checks(totals, **{name: ("uses", "IF(known IS NULL, uses, 0)")})
+    return _tally(totals, **{name: ("uses", "IF(known IS NULL, uses, 0)")})
 
 
 def _totals_per_key(key: str, *tables: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def _totals_per_key(key: str, *tables: DataFrame) -> DataFrame:
     return stacked.groupBy(key).agg(*named(**{name: f"sum({name})" for name in stacked.columns if name != key}))
 
 
-def _run_checks(totals: DataFrame, **checks: tuple[str, str]) -> DataFrame:
+def _tally(totals: DataFrame, **checks: tuple[str, str]) -> DataFrame:
     """One row per check, from its formulas for the checked and the failed rows behind each row of ``totals``."""
     lines = ", ".join(
         struct(check_name=literal(name), checked_rows=f"sum({checked})", failed_rows=f"sum({failed})")

@@ -15,6 +15,9 @@ from feira.sources.schemas import SCHEMAS
 # A folder holding one ``<table>.parquet`` file or directory per table, or DataFrames by table name.
 Source = str | os.PathLike | Mapping[str, DataFrame]
 
+# A stream works off a backlog in batches of about this size, each committed on its own.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 class SchemaError(ValueError):
     """Raw tables are absent or do not have the declared columns and types."""
@@ -39,6 +42,14 @@ class Shop:
                 self._opened[name] = self.spark.read.schema(schema.ddl).parquet(self._path(name))
         return self._opened[name]
 
+    def stream(self, name: str) -> DataFrame:
+        """The rows of one table as its Parquet files arrive. A source of DataFrames supplies its own stream."""
+        if isinstance(self._source, Mapping):
+            return self.table(name)
+        reader = self.spark.readStream.schema(SCHEMAS[name].ddl).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        # Written as a pattern, the path may be a single file as well as a folder.
+        return reader.parquet(f"{os.fspath(self._source)}/{{{name}.parquet}}")
+
     @property
     def customers(self) -> DataFrame:
         """One row per account; ``customer_unique_id`` is the person, who can have many."""

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.functions.formulas import named
 from feira.plans.pages.storefront import AS_PRODUCT, LAYOUT, StoreLayout, read_fetches
 from feira.sources.scratch import output_folder
-from feira.sources.tables import Source
-from feira.streaming.arrivals import arriving_rows
+from feira.sources.tables import Shop, Source
 from feira.streaming.upserts import UpsertTable
 
 _SCHEMA = """url string, page_id bigint, fetched_at timestamp_ntz, title string, price string, description string,
@@ -31,7 +30,7 @@ def stream_catalog_upsert(
 
     The newest readable fetch of a URL wins whenever it arrives, and an error page erases nothing.
     """
-    pages = arriving_rows(spark, source, "stored_pages").where("page_kind = 'product'")
+    pages = Shop(spark, source).stream("stored_pages").where("page_kind = 'product'")
     products = (
         read_fetches(pages, layout, AS_PRODUCT)
         .where("product_fault IS NULL")

@@ -9,7 +9,6 @@ from feira.plans.relations import paid_amounts
 from feira.sources.schemas import MONEY
 from feira.sources.scratch import materialize, output_folder
 from feira.sources.tables import Shop, Source
-from feira.streaming.arrivals import arriving_rows
 from feira.streaming.upserts import UpsertTable
 
 
@@ -27,9 +26,10 @@ def stream_daily_revenue(
     There is no watermark, so an order counts however late it comes. The state is one row per day.
     Payments are summed per order once per run, not once per batch.
     """
+    shop = Shop(spark, source)
     days = (
-        arriving_rows(spark, source, "shop_orders")
-        .join(materialize(paid_amounts(Shop(spark, source))), "order_id")
+        shop.stream("shop_orders")
+        .join(materialize(paid_amounts(shop)), "order_id")
         .groupBy(*named(purchase_date="to_date(order_purchase_timestamp)"))
         .agg(*named(order_count="count(*)", total_revenue=money_sum("paid")))
     )

@@ -11,9 +11,8 @@ from feira.functions.formulas import named
 from feira.plans.reviews.documents import DOCUMENT_KEY, MESSAGE, Corpus
 from feira.plans.reviews.sentiment_model import NAIVE_BAYES, SentimentModel
 from feira.sources.scratch import output_folder
-from feira.sources.tables import Source
+from feira.sources.tables import Shop, Source
 from feira.sources.versions import VersionedFolder
-from feira.streaming.arrivals import arriving_rows
 from feira.streaming.upserts import UpsertTable
 
 
@@ -37,7 +36,7 @@ def stream_review_sentiment(
     if not VersionedFolder(spark, model_path).versions():
         SentimentModel.fit(Corpus.of(spark, source), NAIVE_BAYES).save(spark, model_path)
 
-    reviews = arriving_rows(spark, source, "order_reviews").where(f"{MESSAGE} IS NOT NULL")
+    reviews = Shop(spark, source).stream("order_reviews").where(f"{MESSAGE} IS NOT NULL")
     reviews = reviews.selectExpr(*DOCUMENT_KEY, "to_date(review_creation_date) AS review_date", MESSAGE)
     unseen = reviews.mapInArrow(_without_repeats, reviews.schema).dropDuplicates(list(DOCUMENT_KEY))
     days = (
