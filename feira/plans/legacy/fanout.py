@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.formulas import money_sum, named, ratio
 from feira.operators.joins import attach
-from feira.plans.marts.facts import ADDRESS, CUSTOMER, CUSTOMER_COLUMNS, MartFacts
+from feira.plans.marts.facts import ADDRESS, CUSTOMER, CUSTOMER_COLUMNS, PAYMENT_TOTALS, MartFacts
 from feira.plans.marts.customers import (
     ACTIVITY,
     PRODUCT_MIX,
@@ -129,38 +129,39 @@ def _orders_with_factors(facts: MartFacts) -> DataFrame:
     """One row per order, with its six counts (null where there is nothing to count) and its children's totals."""
     shop, orders = facts.shop, facts.placed_orders.selectExpr("*", ADDRESS)
     items = shop.items.join(product_categories(shop), "product_id", "left")
-    children = (
-        shop.payments.groupBy("order_id").agg(
-            *named(
-                payment_rows="count(*)",
-                paid=money_sum("payment_value"),
-                installments="sum(payment_installments)",
-                installment_rows="count(payment_installments)",
-            )
-        ),
-        items.join(shop.sellers, "seller_id", "left")
+    payments = shop.payments.groupBy("order_id").agg(*named(**PAYMENT_TOTALS))
+    twins = orders.groupBy(*_INSTANT).agg(*named(twins="count(*)")).where("twins > 1")
+    categories = (
+        items.where("known_product")
+        .select("order_id", "product_category_name")
+        .distinct()
         .join(orders, "order_id")
-        .groupBy("order_id")
-        .agg(
-            *named(
-                item_rows="count(*)",
-                known_item_rows="count(known_product)",
-                prices=money_sum("price"),
-                freight=money_sum("freight_value"),
-                local_items="count_if(seller_state = customer_state)",
-            )
-        ),
-        stored_review_totals(shop),
+        .groupBy(PERSON)
+        # Inside a struct, the null category counts as one.
+        .agg(*named(person_categories="count(DISTINCT struct(product_category_name))"))
     )
-    twins = orders.groupBy(*_INSTANT).agg(*named(twins="count(*)")).where("twins > 1")
-    bought = items.where("known_product").join(orders, "order_id").select(PERSON, "product_category_name")
-    categories = bought.distinct().groupBy(PERSON).agg(*named(person_categories="count(*)"))
     counted = attach(attach(orders, twins, _INSTANT), categories, [PERSON]).fillna(1, ["twins"])
-    for totals in children:
+    for totals in (payments, _item_totals(items, shop.sellers, orders), stored_review_totals(shop)):
         counted = counted.join(totals, "order_id", "left")
     return counted
 
 
+def _item_totals(items: DataFrame, sellers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Totals of each order's items, which meet their order as one row per seller state."""
+    per_state = named(
+        item_rows="count(*)", known_item_rows="count(known_product)", prices="sum(price)", freight="sum(freight_value)"
+    )
+    per_order = named(
+        item_rows="sum(item_rows)",
+        known_item_rows="sum(known_item_rows)",
+        prices=money_sum("prices"),
+        freight=money_sum("freight"),
+        local_items="sum(IF(seller_state = customer_state, item_rows, 0))",
+    )
+    states = items.join(sellers, "seller_id", "left").groupBy("order_id", "seller_state").agg(*per_state)
+    return states.join(orders, "order_id").groupBy("order_id").agg(*per_order)
+
+
 def _with_account_gaps(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``gap``: calendar days since the account's previous purchase instant, null at its first."""
     by_day = "OVER (PARTITION BY customer_id ORDER BY day)"

@@ -169,15 +169,15 @@ def _order_gaps(facts: MartFacts) -> DataFrame:
 def _payment_totals(facts: MartFacts) -> DataFrame:
     return facts.payments.groupBy(*CUSTOMER).agg(
         *named(
-            total_spend=money_sum("payment_value"),
+            total_spend=money_sum("paid"),
             payment_methods="count(DISTINCT payment_type)",
-            avg_installments="avg(payment_installments)",
+            avg_installments=ratio("sum(installments)", "sum(installment_rows)"),
         )
     )
 
 
 def _primary_payment_methods(facts: MartFacts) -> DataFrame:
-    uses = facts.payments.groupBy(PERSON, "payment_type").agg(*named(uses="count(*)"))
+    uses = facts.payments.groupBy(PERSON, "payment_type").agg(*named(uses="sum(payment_rows)"))
     most_used = "min_by(payment_type, struct(-uses, payment_type IS NULL, payment_type))"
     return uses.groupBy(PERSON).agg(*named(primary_payment_method=most_used))
 

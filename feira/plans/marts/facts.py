@@ -10,6 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from feira.functions.formulas import money_sum, named
 from feira.operators.parallelism import run_together
 from feira.plans.marts.review_totals import ReviewTotals
 from feira.plans.relations import ORDER_PROGRESS, PERSON, placed_orders, product_categories
@@ -20,6 +21,14 @@ ADDRESS = "struct(customer_zip_code_prefix, customer_city, customer_state) AS ad
 CUSTOMER = [PERSON, "address"]
 CUSTOMER_COLUMNS = (PERSON, "address.*")
 
+# Aggregates over payments, which can be summed again at a coarser grain.
+PAYMENT_TOTALS = {
+    "payment_rows": "count(*)",
+    "paid": money_sum("payment_value"),
+    "installments": "sum(payment_installments)",
+    "installment_rows": "count(payment_installments)",
+}
+
 
 class MartFacts:
     """The inputs of the marts, each made when first needed. Orders, payments and items carry their customer."""
@@ -52,8 +61,8 @@ class MartFacts:
 
     @cached_property
     def payments(self) -> DataFrame:
-        """The payments of those orders."""
-        return self._labelled(self.shop.payments)
+        """The payments of those orders, summed per order and method before they are joined."""
+        return self._labelled(self.shop.payments.groupBy("order_id", "payment_type").agg(*named(**PAYMENT_TOTALS)))
 
     @cached_property
     def items(self) -> DataFrame:
