@@ -23,6 +23,32 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "inner",
+    slice_rows: int = 64,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which the hot keys of ``rows`` are dealt over many tasks.
+
+    A hot key's rows are cut into slices by a hash of ``row_id``, and each slice meets its own copy of the
+    key's ``lookup`` rows. One row in ``slice_rows`` is counted to find the hot keys, which decides only
+    where rows meet. At most four keys per shuffle partition are broadcast as hot, so any other key fills
+    about a quarter of a task at worst. ``rows`` is read twice, and should be a scan or a stored table.
+    """
+    keys, most = list(keys), 4 * task_count(rows.sparkSession)
+    row_hash = F.xxhash64(*keys, *row_id)
+    counted = rows.where(F.pmod(row_hash, slice_rows) == 0).groupBy(*keys).agg(F.count("*").alias("_slices"))
+    hottest = counted.where("_slices > 1").orderBy(F.desc("_slices"), *keys).limit(most)
+    hot = F.broadcast(hottest.withColumn("_slices", F.least("_slices", F.lit(most))))
+    slices = F.coalesce("_slices", F.lit(1))
+    sliced = rows.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(row_hash), slices))
+    copies = lookup.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.drop("_slices").join(copies.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
+
+
 def cogroup_in_slices(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: Sequence[str], slice_rows: int
 ) -> PandasCogroupedOps:

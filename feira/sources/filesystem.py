@@ -46,6 +46,10 @@ class FileSystem:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def remove(self, scratch_folder: str) -> None:
+        """Remove a scratch folder that this run created."""
+        self._files.delete(self._path(scratch_folder), True)
+
     def remove_at_exit(self, scratch_folder: str) -> None:
-        """Have a scratch folder that this run created removed when Spark shuts down."""
+        """Have a scratch folder that this run created removed when the process exits."""
         self._files.deleteOnExit(self._path(scratch_folder))

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.sources.filesystem import FileSystem
 
+# Folders of the tables that the innermost open ``scratch_scope`` will remove.
+_scope_tables: ContextVar[list[str] | None] = ContextVar("scope_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -28,13 +34,39 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result, which is removed when Spark stops.
+    """Compute ``rows`` once and return a scan of the result.
 
+    The table is removed at the end of the enclosing ``scratch_scope``, or else when the process exits.
     Unlike a checkpoint, Parquet lets later readers skip columns and tells the planner the true
     size, so a join broadcasts the table only when it really is small.
     """
+    return _store(rows, _scope_tables.get(), partition_by)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are materialized inside the block when it ends, with or without an error.
+
+    Yields ``keep``, which materializes a result that is to outlive the block.
+    """
+    outer, own = _scope_tables.get(), []
+    token = _scope_tables.set(own)
+    try:
+        yield lambda rows: _store(rows, outer)
+    finally:
+        _scope_tables.reset(token)
+        for folder in own:
+            FileSystem(spark, folder).remove(folder)
+
+
+def _store(rows: DataFrame, owner: list[str] | None, partition_by: tuple[str, ...] = ()) -> DataFrame:
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/feira-scratch/{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
+    try:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+    finally:
+        if owner is None:
+            FileSystem(spark, folder).remove_at_exit(folder)
+        else:
+            owner.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
