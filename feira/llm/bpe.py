@@ -22,7 +22,7 @@ from feira.operators.parallelism import spread
 # The split of the GPT-2 family of vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers the ids of recent pieces up to this many characters in all.
+# A worker remembers the ids of recent pieces up to this many characters in all.
 _REMEMBERED_CHARACTERS = 2**21
 
 
@@ -37,10 +37,13 @@ def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int], pattern:
 
     Each match of ``pattern`` is encoded on its own, and nothing in a text is read as a special token.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
+    shared = documents.sparkSession.sparkContext.broadcast({"ranks": dict(ranks)})
 
     def encode(batches: Batches) -> Batches:
-        pieces_of, packed_ids = regex.compile(pattern).findall, _PackedIds(MergeTransducer(shared.value)).__getitem__
+        # A worker keeps a broadcast value between tasks, so the next task finds the transitions built so far.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _PackedIds(MergeTransducer(shared.value["ranks"]))
+        pieces_of, packed_ids = regex.compile(pattern).findall, shared.value["encoder"].__getitem__
         for chunk in text_chunks(batches):
             packed = [b"".join(map(packed_ids, pieces_of(text))) for text in chunk["text"].to_pylist()]
             ids = np.frombuffer(b"".join(packed), np.int32)

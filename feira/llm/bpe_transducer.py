@@ -15,6 +15,8 @@ from os.path import commonprefix
 
 Tokens = tuple[int, ...]
 
+_BYTES = [bytes([byte]) for byte in range(256)]
+
 
 class MergeTransducer:
     """Encodes pieces of text by ``ranks``: the pair whose joined bytes rank lowest merges first, leftmost on ties.
@@ -23,7 +25,7 @@ class MergeTransducer:
     memory and changes no result.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 2**18):
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 2**19):
         self._ranks, self._max_transitions = ranks, max_transitions
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._unfinished = {token[:length] for token in ranks for length in range(len(token))}
@@ -36,14 +38,15 @@ class MergeTransducer:
         if piece in self._ranks:
             return [self._ranks[piece]]
         tokens, state = [], b""
-        for position in range(len(piece)):
-            emitted, state = self.step(state, piece[position : position + 1])
+        for byte in piece:
+            emitted, state = self.step(state, byte)
             tokens += emitted
         return [*tokens, *self.finish(state)]
 
-    def step(self, state: bytes, byte: bytes) -> tuple[Tokens, bytes]:
+    def step(self, state: bytes, byte: int) -> tuple[Tokens, bytes]:
         """The tokens that one more byte settles, and the next state. The first state is empty."""
-        return self._transitions.get(state + byte) or self._determinise(state + byte)
+        pending = state + _BYTES[byte]
+        return self._transitions.get(pending) or self._determinise(pending)
 
     def finish(self, state: bytes) -> Tokens:
         """The tokens that are left when the piece ends in ``state``."""
@@ -69,7 +72,7 @@ class MergeTransducer:
     def _history(self, token: int) -> list[tuple[bytes, bytes, float]]:
         """The first part, last part and rank of the next merge at each stage of merging a token's own bytes."""
         if token not in self._histories:
-            parts, stages = [bytes([byte]) for byte in self._spellings[token]], []
+            parts, stages = [_BYTES[byte] for byte in self._spellings[token]], []
             while not stages or stages[-1][2] < math.inf:
                 merges = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)] or [math.inf]
                 stages.append((parts[0], parts[-1], min(merges)))

@@ -1,27 +1,26 @@
 """A toxicity classifier: logistic regression on hashed word grams, trained by FTRL-proximal (McMahan et al. 2013).
 
-A text's features are the distinct words, word pairs and pairs with one word skipped that it holds, in lower
-case and without the punctuation around words. They are not weighted by length, so one insult counts as much
-in a long text as in a short one. The L1 penalty leaves few weights, and only those are broadcast.
+Features count a text's words, word stems, word pairs and pairs with one word skipped, in lower case and without
+the punctuation around words. Toxicity shows in what a text holds, so no weight is negative: padding an insult
+with harmless words does not cancel it. The L1 penalty leaves few weights, and only those are broadcast.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feira.llm.array_sums import Batches
 from feira.llm.corpus import stepwise, texts_of
-from feira.llm.words import gram_hashes, split_words, text_chunks
-from feira.operators.parallelism import spread, task_count
+from feira.llm.words import Words, gram_hashes, split_words, text_chunks
+from feira.operators.parallelism import spread
 from feira.sources.scratch import materialize
 
 # Documents that score this much or more are rejected.
@@ -29,29 +28,41 @@ TOXIC_FROM = 0.3
 
 # For each kind of gram, how far its other words lie from its first.
 _GRAM_OFFSETS = ((), (1,), (2,))
+# A word's first characters stand for its stem, so that inflected forms share what is learned in any language.
+_STEM_CHARACTERS = 4
+# Occurrences beyond this many add nothing.
+_MAX_COUNT = 4
+# A longer text holds many grams by chance, so its counts shrink with the root of its length.
+_USUAL_WORDS = 1000
+# Added to both classes' counts of a gram, which keeps a rare one from looking decisive.
+_PRIOR_COUNT = 20
 # The feature that every text has. Its weight is the intercept.
 _CONSTANT = 0
 # Size of the table that tells at a glance that a gram has no weight.
 _SIEVE = 2**20
 
+# Distinct feature numbers and their values.
+Example = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class FtrlSettings:
     """The model is fitted on at most ``max_examples`` labelled rows, chosen by a hash of their ids.
 
-    Tasks train on ``task_examples`` rows each and their weights are averaged; the largest ``max_weights``
-    are kept. A coordinate's rate is ``alpha / (beta + sqrt(its squared gradients))``. ``l1`` is per epoch.
+    Tasks train on about ``task_examples`` rows each, with the grams that ``min_examples`` of them hold. Their
+    weights are averaged and the largest ``max_weights`` kept. A coordinate's learning rate is
+    ``alpha / (beta + sqrt(its squared gradients))``, and the penalties are per epoch.
     """
 
     max_examples: int = 20_000
     task_examples: int = 2_000
+    min_examples: int = 3
     max_weights: int = 2**17
-    epochs: int = 12
-    alpha: float = 2.0
+    epochs: int = 6
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 0.7
-    l2: float = 0.0
-    min_examples: int = 3
+    l1: float = 1.0
+    l2: float = 0.01
 
 
 @dataclass(frozen=True)
@@ -66,26 +77,25 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: FtrlSettings = FtrlSettings()) -> ToxicityModel:
     """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1.
 
-    A document with several labels is toxic if any says so. Without labels, every text scores next to zero.
+    A text with several labels is toxic if any says so. Without labels, every text scores zero.
     """
-    spark = documents.sparkSession
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    with stepwise(spark):
+    with stepwise(documents.sparkSession):
         chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples))
-        shard = F.pmod(F.hash("doc_id"), max(1, math.ceil(chosen.count() / settings.task_examples)))
-        examples = texts_of(documents).join(F.broadcast(chosen), "doc_id").distinct().withColumn("shard", shard)
-        shards = examples.repartition(task_count(spark), "shard").groupBy("shard")
+        tasks = max(1, round(chosen.count() / settings.task_examples))
+        examples = texts_of(documents).join(F.broadcast(chosen), "doc_id")
+        shards = examples.withColumn("shard", F.pmod(F.hash("text"), tasks)).repartitionById(tasks, "shard").groupBy("shard")
         fitted = materialize(shards.applyInArrow(lambda rows: _fit_shard(rows, settings), "feature long, weight double"))
         models, intercept = fitted.where(F.col("feature") == _CONSTANT).agg(F.count("*"), F.avg("weight")).first()
-        averaged = fitted.where(F.col("feature") != _CONSTANT).groupBy("feature").agg(F.sum("weight").alias("weight"))
-        kept = averaged.orderBy(F.abs("weight").desc(), "feature").limit(settings.max_weights).toArrow().sort_by("feature")
+        summed = fitted.where(F.col("feature") != _CONSTANT).groupBy("feature").agg(F.sum("weight").alias("weight"))
+        kept = summed.orderBy(F.desc("weight"), "feature").limit(settings.max_weights).toArrow().sort_by("feature")
     if not models:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), -30.0)
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
     return ToxicityModel(kept["feature"].to_numpy(), kept["weight"].to_numpy() / models, intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For every row: ``doc_id`` and ``score``, the probability that it is toxic. An empty text gets the intercept's."""
+    """For every row: ``doc_id`` and ``score``, the chance that it is toxic. An empty text has the lowest there is."""
     texts = spread(texts_of(documents))
     return texts.select("doc_id", _scorer(texts, model)("text").alias("score"))
 
@@ -95,36 +105,39 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TO
     return documents.where(_scorer(documents, model)(F.make_valid_utf8(F.coalesce("text", F.lit("")))) < threshold)
 
 
-def ftrl_weights(examples: list[np.ndarray], labels: np.ndarray, features: int, settings: FtrlSettings) -> np.ndarray:
-    """Weights for examples that list their distinct feature numbers. Feature 0 is in all and is not penalised."""
+def ftrl_weights(examples: list[Example], labels: np.ndarray, features: int, settings: FtrlSettings) -> np.ndarray:
+    """Non-negative weights, except for feature 0, the intercept, which is not penalised either."""
     pulls, squares = np.zeros(features), np.zeros(features)
-    penalised = np.minimum(np.arange(features), 1)
+    penalties, floors = np.full(features, float(settings.epochs)), np.zeros(features)
+    penalties[0], floors[0] = 0, -np.inf
 
-    def weights_of(chosen, l1: float) -> np.ndarray:
-        excess = np.maximum(np.abs(pulls[chosen]) - l1 * penalised[chosen], 0)
-        stiffness = (settings.beta + np.sqrt(squares[chosen])) / settings.alpha + settings.l2
-        return -np.copysign(excess, pulls[chosen]) / stiffness
+    def weights_of(chosen: np.ndarray) -> np.ndarray:
+        stiffness = (settings.beta + np.sqrt(squares[chosen])) / settings.alpha + settings.l2 * penalties[chosen]
+        return np.maximum((pulls[chosen] - settings.l1 * penalties[chosen]) / stiffness, floors[chosen])
 
-    for epoch in range(1, settings.epochs + 1):
+    for epoch in range(settings.epochs):
         for number in np.random.default_rng(epoch).permutation(len(examples)):
-            present = examples[number]
-            weights = weights_of(present, settings.l1 * settings.epochs)
-            gradient = _sigmoid(weights.sum()) - labels[number]
-            before = squares[present]
+            present, values = examples[number]
+            weights, before = weights_of(present), squares[present]
+            gradient = (_sigmoid(weights @ values) - labels[number]) * values
             squares[present] = after = before + gradient**2
-            pulls[present] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
-    return weights_of(slice(None), settings.l1 * settings.epochs)
+            pulls[present] += (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights - gradient
+    return weights_of(np.arange(features))
 
 
-def _sigmoid(margin):
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * margin) + 0.5
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _damping(words: Words) -> np.ndarray:
+    return np.sqrt(_USUAL_WORDS / np.maximum(np.diff(words.bounds), _USUAL_WORDS))
+
+
+def _grams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of gram, the hashes of all its occurrences and the texts that they stand in."""
-    words = split_words(texts)
-    words = replace(words, vocabulary=pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation + "«»‘’“”„…¡¿"))
-    hashes, owners, remaining = words.hashes(), words.owners(), words.remaining()
+    bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation + "«»‘’“”„…¡¿")
+    hashes, owners, remaining = replace(words, vocabulary=bare).hashes(), words.owners(), words.remaining()
+    yield ~replace(words, vocabulary=pc.utf8_slice_codeunits(bare, 0, _STEM_CHARACTERS)).hashes().view(np.int64), owners
     for offsets in _GRAM_OFFSETS:
         grams = gram_hashes(hashes, offsets).view(np.int64)
         whole = remaining[: len(grams)] > max(offsets, default=0)
@@ -132,21 +145,40 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _fit_shard(rows: pa.Table, settings: FtrlSettings) -> pa.Table:
-    rows, examples = rows.sort_by("doc_id"), []
+    """Train on the distinct texts of ``rows``, each gram scaled by how much more often toxic texts hold it.
+
+    Among so many grams, some fit a few examples by chance. The scaling (after Wang and Manning 2012) makes the
+    penalty weigh less on those with real evidence.
+    """
+    rows = rows.group_by("text", use_threads=False).aggregate([("toxic", "max")]).sort_by("text")
+    labels, examples = rows["toxic_max"].to_numpy(), []
     for chunk in text_chunks(rows.to_batches()):
-        kinds = [np.split(grams, owners.searchsorted(range(1, len(chunk)))) for grams, owners in _grams(chunk["text"])]
-        examples += [np.unique_counts(np.concatenate(own)).values for own in zip(*kinds)]
-    features, holders = np.unique_counts(np.concatenate(examples))
-    features = features[holders >= settings.min_examples]
-    for number, own in enumerate(examples):
-        places = features.searchsorted(own, "right")
-        examples[number] = np.append(0, places[places > features.searchsorted(own)])
-    weights = ftrl_weights(examples, rows["toxic"].to_numpy(), len(features) + 1, settings)
-    fitted = pa.table({"feature": np.append(_CONSTANT, features), "weight": weights})
-    return fitted.filter(np.append(True, weights[1:] != 0))
-
-
-def _scorer(documents: DataFrame, model: ToxicityModel):
+        words = split_words(chunk["text"])
+        kinds = [np.split(grams, owners.searchsorted(range(1, len(chunk)))) for grams, owners in _grams(words)]
+        for damping, *own in zip(_damping(words), *kinds):
+            grams, counts = np.unique_counts(np.concatenate(own))
+            examples.append((grams, (damping * np.minimum(counts, _MAX_COUNT)).astype(np.float32)))
+    held = np.concatenate([grams for grams, _ in examples])
+    held.sort()
+    later = held[settings.min_examples - 1 :]
+    features = np.unique_counts(later[later == held[: len(later)]]).values
+
+    totals = np.zeros((2, len(features) + 1))
+    for number, (grams, values) in enumerate(examples):
+        places = features.searchsorted(grams, "right")
+        known = places > features.searchsorted(grams)
+        examples[number] = np.append(0, places[known]), np.append(1, values[known])
+        totals[labels[number], places[known]] += values[known] / np.mean(labels == labels[number])
+    scales = np.maximum(np.log((totals[1] + _PRIOR_COUNT) / (totals[0] + _PRIOR_COUNT)), 0) ** 2
+    scales[0] = 1
+    for number, (present, values) in enumerate(examples):
+        telling = scales[present] > 0
+        examples[number] = present[telling], (values * scales[present])[telling]
+    weights = ftrl_weights(examples, labels, len(scales), settings) * scales
+    return pa.table({"feature": np.append(_CONSTANT, features), "weight": weights}).filter(np.append(True, weights[1:] > 0))
+
+
+def _scorer(documents: DataFrame, model: ToxicityModel) -> Callable[[Column | str], Column]:
     shared, intercept = documents.sparkSession.sparkContext.broadcast((model.features, model.weights)), model.intercept
 
     def score(texts: pa.Array) -> pa.Array:
@@ -154,13 +186,14 @@ def _scorer(documents: DataFrame, model: ToxicityModel):
         sieve, margins = np.zeros(_SIEVE, bool), [np.empty(0)]
         sieve[features & (_SIEVE - 1)] = True
         for chunk in text_chunks([pa.record_batch({"text": texts})]):
-            margins.append(np.full(len(chunk), intercept))
-            for grams, owners in _grams(chunk["text"]):
+            words, evidence = split_words(chunk["text"]), np.zeros(len(chunk))
+            for grams, owners in _grams(words):
                 likely = np.flatnonzero(sieve[grams & (_SIEVE - 1)])
                 places = features.searchsorted(grams[likely], "right") - 1
                 found = features[places] == grams[likely]
-                distinct = np.unique_counts(owners[likely[found]] << 32 | places[found]).values
-                margins[-1] += np.bincount(distinct >> 32, weights[distinct & 0xFFFFFFFF], len(chunk))
+                hits, counts = np.unique_counts(owners[likely[found]] << 32 | places[found])
+                evidence += np.bincount(hits >> 32, weights[hits & 0xFFFFFFFF] * np.minimum(counts, _MAX_COUNT), len(chunk))
+            margins.append(intercept + _damping(words) * evidence)
         return pa.array(_sigmoid(np.concatenate(margins)))
 
     return F.arrow_udf(score, "double")
