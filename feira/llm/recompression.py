@@ -22,7 +22,10 @@ _LEVELS = 8
 
 
 class _Symbols(NamedTuple):
-    """Symbols that stand for the words ``start:stop`` and were determined by the words ``seen_from:seen_to``."""
+    """Symbols that stand for the words ``start:stop`` and were determined by the words ``seen_from:seen_to``.
+
+    Along a text, none of the four positions ever falls.
+    """
 
     name: np.ndarray
     start: np.ndarray
@@ -70,17 +73,16 @@ def _parse(words: np.ndarray, window: int) -> Iterator[_Symbols]:
 
 def _name_runs(symbols: _Symbols, words: np.ndarray, beyond: tuple[int, int]) -> tuple[_Symbols, _Symbols]:
     heads = np.flatnonzero(np.concatenate([[True], symbols.name[1:] != symbols.name[:-1]]))
-    repeats = np.diff(heads, append=len(symbols.name))
-    name, start, stop = symbols.name[heads], symbols.start[heads], symbols.stop[heads + repeats - 1]
-    runs = np.flatnonzero(repeats > 1)
-    name[runs] = combine(name[runs], repeats[runs].astype(np.uint64))
-    seen_from, seen_to = np.minimum.reduceat(symbols.seen_from, heads), np.maximum.reduceat(symbols.seen_to, heads)
+    tails = np.append(heads[1:], len(symbols.name)) - 1
+    name, start, stop = symbols.name[heads], symbols.start[heads], symbols.stop[tails]
+    runs = np.flatnonzero(tails > heads)
+    name[runs] = combine(name[runs], (tails[runs] - heads[runs]).astype(np.uint64))
     # A run is complete once both neighbours are known to differ from it, which one word mostly shows.
     first_word, last_word = words[start], words[stop - 1]
-    before = np.where(last_word[:-1] == last_word[1:], seen_from[:-1], start[1:] - 1)
-    after = np.where(first_word[:-1] == first_word[1:], seen_to[1:], stop[:-1] + 1)
-    seen_from = np.minimum(seen_from, np.insert(before, 0, beyond[0]))
-    seen_to = np.maximum(seen_to, np.insert(after, len(after), beyond[1]))
+    before = np.where(last_word[:-1] == last_word[1:], symbols.seen_from[tails[:-1]], start[1:] - 1)
+    after = np.where(first_word[:-1] == first_word[1:], symbols.seen_to[heads[1:]], stop[:-1] + 1)
+    seen_from = np.minimum(symbols.seen_from[heads], np.insert(before, 0, beyond[0]))
+    seen_to = np.maximum(symbols.seen_to[tails], np.insert(after, len(after), beyond[1]))
     merged = _Symbols(name, start, stop, seen_from, seen_to)
     return merged, merged.take(runs)
 
@@ -90,8 +92,8 @@ def _name_pairs(symbols: _Symbols, level: int, beyond: tuple[int, int]) -> tuple
     # A left symbol looks at the next one for its partner, and a right symbol at the one before.
     before = np.insert(symbols.seen_from[:-1], 0, beyond[0])
     after = np.insert(symbols.seen_to[1:], len(is_left) - 1, beyond[1])
-    seen_from = np.where(is_left, symbols.seen_from, np.minimum(symbols.seen_from, before))
-    seen_to = np.where(is_left, np.maximum(symbols.seen_to, after), symbols.seen_to)
+    seen_from = np.where(is_left, symbols.seen_from, before)
+    seen_to = np.where(is_left, after, symbols.seen_to)
     is_second = np.concatenate([[False], is_left[:-1] & ~is_left[1:]])
     merged = symbols._replace(seen_from=seen_from, seen_to=seen_to).take(np.flatnonzero(~is_second))
     seconds = np.flatnonzero(is_second)
