@@ -108,7 +108,10 @@ def _deal_into_shards(points: DataFrame, shard_size: int) -> DataFrame:
         sample = crowded.where(F.pmod(F.xxhash64("vec_id", "shard"), F.col("count")) < max(shard_size, 64))
         centres = _by_shard(sample).applyInArrow(lambda rows: _centres(rows, shard_size), "shard long, centres binary")
         slices = cogroup_in_slices(crowded.drop("count"), materialize(centres), ["shard"], ["vec_id"], 4 * shard_size)
-        members = materialize(slices.applyInArrow(lambda rows, fitted: _assign(rows, fitted), crowded.drop("count").schema))
+        assigned = slices.applyInArrow(
+            lambda rows, fitted: _assign(rows.drop_columns("slice"), fitted), crowded.drop("count").schema
+        )
+        members = materialize(assigned)
 
 
 def _closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

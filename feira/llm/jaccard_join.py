@@ -157,8 +157,8 @@ class _PrefixIndex:
 
         def compare(batches: Batches) -> Batches:
             for batch in batches:
-                sides = zip(*(batch[name] for name in ("shingles", "suffix", "other_shingles", "other_suffix")))
-                scores = np.array([_jaccard(similarity, *(value.as_py() for value in pair)) for pair in sides], float)
+                sides = zip(batch["shingles"], batch["other_shingles"])
+                scores = np.array([_jaccard(similarity, own.as_py(), other.as_py()) for own, other in sides], float)
                 yield batch.select(["doc_id", "other_id"]).append_column("jaccard", pa.array(scores)).filter(scores > 0)
 
         involved = materialize(candidates.selectExpr("explode(array(doc_id, other_id)) AS doc_id").distinct())
@@ -191,14 +191,7 @@ class _PrefixIndex:
         lengths_fit = 100 * F.least(*sizes) >= self._similarity.percent * F.greatest(*sizes)
         positions_fit = self._similarity.reached(F.least("suffix", "other_suffix"), *sizes)
         passed = met.where(F.expr("before != other_before AND doc_id != other_id") & lengths_fit & positions_fit)
-        ordered = passed.selectExpr(
-            "least(doc_id, other_id) AS doc_id",
-            "greatest(doc_id, other_id) AS other_id",
-            "if(doc_id < other_id, suffix, other_suffix) AS suffix",
-            "if(doc_id < other_id, other_suffix, suffix) AS other_suffix",
-        )
-        longest = (F.max(name).alias(name) for name in ("suffix", "other_suffix"))
-        return ordered.groupBy("doc_id", "other_id").agg(*longest)
+        return passed.selectExpr("least(doc_id, other_id) doc_id", "greatest(doc_id, other_id) other_id").distinct()
 
 
 def _as_other() -> list[Column]:
@@ -235,10 +228,14 @@ def _ordered_sets(texts: pa.Array, similarity: Similarity, frequencies: np.ndarr
         yield shingles[np.argsort(frequencies[shingles % len(frequencies)], kind="stable")]
 
 
-def _jaccard(similarity: Similarity, stored: bytes, suffix: int, other_stored: bytes, other_suffix: int) -> float:
-    """The similarity of two sets that share nothing ahead of their suffixes, or zero if they do not link."""
+def _jaccard(similarity: Similarity, stored: bytes, other_stored: bytes) -> float:
+    """The similarity of two ordered sets, or zero if they do not link."""
     own, other = np.frombuffer(stored, np.int64), np.frombuffer(other_stored, np.int64)
-    suffixes = own[-suffix:], other[-other_suffix:]
+    prefixes = (each[: similarity.prefix_length(len(each))] for each in (own, other))
+    shared, places, other_places = np.intersect1d(*prefixes, assume_unique=True, return_indices=True)
+    if not len(shared):
+        return 0.0
+    suffixes = own[places.min() :], other[other_places.min() :]
     at_most = np.minimum(*(np.bincount(each % _SUFFIX_CELLS, minlength=_SUFFIX_CELLS) for each in suffixes)).sum()
     if not similarity.reached(at_most, len(own), len(other)):
         return 0.0
