@@ -57,7 +57,7 @@ def weakly_labelled(documents: DataFrame, variants: int = 2) -> DataFrame:
 
 
 def fit_tagger(
-    labelled: DataFrame, max_windows: int = 4096, steps: int = 160, hidden: int = 16, seed: int = 1
+    labelled: DataFrame, max_windows: int = 4096, steps: int = 400, hidden: int = 24, seed: int = 1
 ) -> lstm_crf.Weights:
     """Train on at most ``max_windows`` windows with a cue, chosen by hash, from rows with ``text`` and ``spans``.
 

@@ -26,7 +26,7 @@ _MATCHERS = {
     for kind, (pattern, run) in _PATTERNS.items()
 }
 
-# Numbers that are not personal: dates, times, prices, versions, book and order numbers. A # is any digit.
+# Numbers that are not personal: dates, times, prices, versions, book numbers and years. A # is any digit.
 _LOOK_ALIKES = (
     "20##-0#-1#",
     "19##-1#-2# 1#:3#:4#",
@@ -36,7 +36,6 @@ _LOOK_ALIKES = (
     "978-#-###-#####-#",
     "19##-20##",
     "(19##)",
-    "##########",
 )
 
 
