@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from feira.functions.formulas import named
 from feira.operators.parallelism import task_count
+from feira.sources.filesystem import FileSystem
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,18 +34,23 @@ def salted_join(
     row_id: Sequence[str],
     how: str = "inner",
     slice_rows: int = 64,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``rows`` are dealt over many tasks.
 
     A hot key's rows are cut into slices by a hash of ``row_id``, and each slice meets its own copy of the
     key's ``lookup`` rows. One row in ``slice_rows`` is counted to find the hot keys, which decides only
     where rows meet. At most four keys per shuffle partition are broadcast as hot, so any other key fills
-    about a quarter of a task at worst. ``rows`` is read twice, and should be a scan or a stored table.
+    about a quarter of a task at worst. Counting reads ``rows`` once more, or else ``counted``, a table with
+    the same keys that is cheaper to read. A ``lookup`` that Spark will broadcast is joined plainly.
     """
+    if _is_below_broadcast_threshold(lookup):
+        return rows.join(lookup, list(keys), how)
     keys, most = list(keys), 4 * task_count(rows.sparkSession)
     row_hash = F.xxhash64(*keys, *row_id)
-    counted = rows.where(F.pmod(row_hash, slice_rows) == 0).groupBy(*keys).agg(F.count("*").alias("_slices"))
-    hottest = counted.where("_slices > 1").orderBy(F.desc("_slices"), *keys).limit(most)
+    sample = (rows if counted is None else counted).where(F.pmod(row_hash, slice_rows) == 0)
+    counts = sample.groupBy(*keys).agg(F.count("*").alias("_slices"))
+    hottest = counts.where("_slices > 1").orderBy(F.desc("_slices"), *keys).limit(most)
     hot = F.broadcast(hottest.withColumn("_slices", F.least("_slices", F.lit(most))))
     slices = F.coalesce("_slices", F.lit(1))
     sliced = rows.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(row_hash), slices))
@@ -66,3 +75,11 @@ def cogroup_in_slices(
         side.drop("slices").repartition(tasks, *keys, "slice").groupBy(*keys, "slice") for side in (sliced, copies)
     )
     return left.cogroup(right)
+
+
+def _is_below_broadcast_threshold(table: DataFrame) -> bool:
+    spark, files = table.sparkSession, table.inputFiles()
+    number, unit = re.match(r"(-?\d+)([kmgt]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    threshold = int(number) * 1024 ** " kmgt".index(unit)
+    sizes = accumulate(FileSystem(spark, file).size(unquote(file)) for file in files)
+    return bool(files) and all(total <= threshold for total in sizes)

@@ -25,8 +25,8 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Submit independent Spark actions, all or ``at_once`` at a time, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

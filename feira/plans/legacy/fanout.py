@@ -24,7 +24,15 @@ from feira.plans.marts.customers import (
     assemble_customer_summary,
     customer_profile,
 )
-from feira.plans.relations import AS_OF, DELAY_DAYS, DELIVERY_DAYS, PERSON, product_categories, run_time_or_now
+from feira.plans.relations import (
+    AS_OF,
+    DELAY_DAYS,
+    DELIVERY_DAYS,
+    PERSON,
+    describe_items,
+    product_categories,
+    run_time_or_now,
+)
 from feira.sources.tables import Shop, Source
 
 _FACTORS = ("twins", "payment_rows", "review_rows", "item_rows", "known_item_rows", "person_categories")
@@ -41,7 +49,8 @@ def customer_spend_fanout_audit(spark: SparkSession, source: Source) -> DataFram
         legacy_total_spend=_inflated("paid", "payment_rows"),
         legacy_rows=_inflated_count("true"),
     )
-    audit = _orders_with_factors(MartFacts(Shop(spark, source), stored=True)).groupBy(*CUSTOMER).agg(*totals)
+    facts = MartFacts(Shop(spark, source), shared=["placed_orders"])
+    audit = _orders_with_factors(facts).groupBy(*CUSTOMER).agg(*totals)
     return audit.select(*CUSTOMER_COLUMNS, "total_spend", "legacy_total_spend", "legacy_rows")
 
 
@@ -118,7 +127,7 @@ def _inflated(total: str, own_factor: str | None = None) -> str:
 
 
 def _inflated_count(condition: str) -> str:
-    return f"try_cast({_inflated(f'IF({condition}, 1, 0)')} AS BIGINT)"
+    return f"CAST({_inflated(f'IF({condition}, 1, 0)')} AS BIGINT)"
 
 
 def _inflated_mean(total: str, count: str, own_factor: str | None = None) -> str:
@@ -128,7 +137,7 @@ def _inflated_mean(total: str, count: str, own_factor: str | None = None) -> str
 def _orders_with_factors(facts: MartFacts) -> DataFrame:
     """One row per order, with its six counts (null where there is nothing to count) and its children's totals."""
     shop, orders = facts.shop, facts.placed_orders.selectExpr("*", ADDRESS)
-    items = shop.items.join(product_categories(shop), "product_id", "left")
+    items = describe_items(shop, shop.items, product_categories(shop), "product_id")
     payments = shop.payments.groupBy("order_id").agg(*named(**PAYMENT_TOTALS))
     twins = orders.groupBy(*_INSTANT).agg(*named(twins="count(*)")).where("twins > 1")
     categories = (
@@ -141,12 +150,12 @@ def _orders_with_factors(facts: MartFacts) -> DataFrame:
         .agg(*named(person_categories="count(DISTINCT struct(product_category_name))"))
     )
     counted = attach(attach(orders, twins, _INSTANT), categories, [PERSON]).fillna(1, ["twins"])
-    for totals in (payments, _item_totals(items, shop.sellers, orders), stored_review_totals(shop)):
+    for totals in (payments, _item_totals(shop, items, orders), stored_review_totals(shop)):
         counted = counted.join(totals, "order_id", "left")
     return counted
 
 
-def _item_totals(items: DataFrame, sellers: DataFrame, orders: DataFrame) -> DataFrame:
+def _item_totals(shop: Shop, items: DataFrame, orders: DataFrame) -> DataFrame:
     """Totals of each order's items, which meet their order as one row per seller state."""
     per_state = named(
         item_rows="count(*)", known_item_rows="count(known_product)", prices="sum(price)", freight="sum(freight_value)"
@@ -158,7 +167,7 @@ def _item_totals(items: DataFrame, sellers: DataFrame, orders: DataFrame) -> Dat
         freight=money_sum("freight"),
         local_items="sum(IF(seller_state = customer_state, item_rows, 0))",
     )
-    states = items.join(sellers, "seller_id", "left").groupBy("order_id", "seller_state").agg(*per_state)
+    states = describe_items(shop, items, shop.sellers, "seller_id").groupBy("order_id", "seller_state").agg(*per_state)
     return states.join(orders, "order_id").groupBy("order_id").agg(*per_order)
 
 

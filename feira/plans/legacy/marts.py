@@ -107,7 +107,7 @@ def _reviews_per_unit(lines: DataFrame, shop: Shop) -> DataFrame:
         return ratio(f"sum(double(units) * {total})", f"sum(double(units) * {count})")
 
     measures = named(
-        total_reviews="try_cast(sum(CAST(units AS DECIMAL(19,0)) * review_rows) AS BIGINT)",
+        total_reviews="CAST(sum(CAST(units AS DECIMAL(19,0)) * review_rows) AS BIGINT)",
         avg_review_score=unit_mean("points", "scores"),
         five_star_percent=unit_mean("fives"),
         one_star_percent=unit_mean("ones"),

@@ -8,7 +8,7 @@ from feira.operators.tokens import Tokenizer
 from feira.plans.reviews.documents import DOCUMENT_KEY, PROCESSED_COMMENT, Corpus, labelled_reviews
 from feira.plans.reviews.exploration import commonest_words
 from feira.plans.reviews.sentiment import compare_methods
-from feira.sources.scratch import output_folder
+from feira.sources.scratch import output_folder, scratch_scope
 from feira.sources.tables import Shop, Source
 
 
@@ -23,8 +23,12 @@ def legacy_review_training_set(spark: SparkSession, source: Source) -> DataFrame
 
 
 def legacy_sentiment_model_comparison(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """The three classifiers on the legacy documents, which shows what the older cleaning costs in accuracy."""
-    return compare_methods(_corpus(spark, source), f"{output_folder(spark, target)}/legacy")
+    """The three classifiers on the legacy documents, to reconcile accuracies that were reported from those.
+
+    Reviews without a message are among the held-out ones, so the figures do not compare with the current job's.
+    """
+    with scratch_scope(spark):
+        return compare_methods(_corpus(spark, source), f"{output_folder(spark, target)}/legacy")
 
 
 def _corpus(spark: SparkSession, source: Source) -> Corpus:

@@ -18,7 +18,7 @@ from feira.plans.marts.columns import CUSTOMER_SUMMARY_COLUMNS
 from feira.plans.marts.facts import CUSTOMER, CUSTOMER_COLUMNS, MartFacts
 from feira.plans.marts.rfm import with_rfm_segments
 from feira.plans.relations import AS_OF, DELIVERY_MEASURES, PERSON, run_time_or_now
-from feira.sources.scratch import materialize, output_folder
+from feira.sources.scratch import materialize, output_folder, scratch_scope
 from feira.sources.tables import Shop, Source
 from feira.sources.versions import replace_table
 
@@ -28,10 +28,13 @@ SENTIMENT = """CASE WHEN avg_review_score > 4 THEN 'Positive'
                     WHEN avg_review_score >= 3 THEN 'Neutral'
                     WHEN avg_review_score < 3 THEN 'Negative' END"""
 
+_SAME_STATE_SHARE = "count_if(seller_state = address.customer_state) / count(*)"
+
 
 def customer_order_activity(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each customer's order counts, cadence, delivery experience and time of acquisition."""
-    return customer_profile(MartFacts(Shop(spark, source)), as_of, ACTIVITY).selectExpr(
+    facts = MartFacts(Shop(spark, source), shared=["orders"])
+    return customer_profile(facts, as_of, ACTIVITY).selectExpr(
         *CUSTOMER_COLUMNS,
         "total_orders",
         "first_order_date",
@@ -53,7 +56,8 @@ def customer_order_activity(spark: SparkSession, source: Source, as_of: date = A
 
 def customer_value(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's spend, freight burden and payment habits."""
-    return customer_profile(MartFacts(Shop(spark, source)), AS_OF, VALUE).selectExpr(
+    facts = MartFacts(Shop(spark, source), shared=["orders", "payments"])
+    return customer_profile(facts, AS_OF, VALUE).selectExpr(
         *CUSTOMER_COLUMNS,
         "total_spend",
         "avg_order_value",
@@ -67,7 +71,8 @@ def customer_value(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_product_mix(spark: SparkSession, source: Source) -> DataFrame:
     """What each customer buys and from whom: products, top categories, sellers and same-state share."""
-    return customer_profile(MartFacts(Shop(spark, source)), AS_OF, PRODUCT_MIX).selectExpr(
+    facts = MartFacts(Shop(spark, source), shared=["orders", "described_items"])
+    return customer_profile(facts, AS_OF, PRODUCT_MIX).selectExpr(
         *CUSTOMER_COLUMNS,
         "unique_products_purchased",
         "unique_categories_count",
@@ -99,8 +104,9 @@ def customer_summary(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Build the customer mart, store it as ``customer_summary`` under ``target`` and return the stored table."""
-    mart = build_customer_summary(MartFacts.stored(Shop(spark, source)), as_of, run_time_or_now(run_time))
-    return replace_table(mart, f"{output_folder(spark, target)}/customer_summary")
+    with scratch_scope(spark):
+        mart = build_customer_summary(MartFacts.stored(Shop(spark, source)), as_of, run_time_or_now(run_time))
+        return replace_table(mart, f"{output_folder(spark, target)}/customer_summary")
 
 
 def build_customer_summary(facts: MartFacts, as_of: date, run_time: datetime) -> DataFrame:
@@ -191,15 +197,10 @@ def _freight_totals(facts: MartFacts) -> DataFrame:
     )
 
 
-def _variety(facts: MartFacts) -> DataFrame:
-    return facts.described_items.groupBy(*CUSTOMER).agg(
-        *named(
-            products="count(DISTINCT product_id)",
-            categories="count(DISTINCT product_category_name)",
-            sellers="count(DISTINCT seller_id)",
-            same_state_purchase_percent="count_if(seller_state = address.customer_state) / count(*)",
-        )
-    )
+def _distinct_count(name: str, column: str, **also: str) -> Callable[[MartFacts], DataFrame]:
+    """One distinct count per aggregate, as several in one would copy every item for each of them."""
+    measures = {name: f"count(DISTINCT {column})", **also}
+    return lambda facts: facts.described_items.groupBy(*CUSTOMER).agg(*named(**measures))
 
 
 def _favourite_categories(facts: MartFacts) -> DataFrame:
@@ -239,7 +240,11 @@ VALUE = Section(
     },
 )
 PRODUCT_MIX = Section(
-    per_customer=(_variety,),
+    per_customer=(
+        _distinct_count("products", "product_id"),
+        _distinct_count("categories", "product_category_name"),
+        _distinct_count("sellers", "seller_id", same_state_purchase_percent=_SAME_STATE_SHARE),
+    ),
     per_person=(_favourite_categories,),
     formulas={
         "unique_products_purchased": "coalesce(products, 0)",

@@ -6,6 +6,7 @@ because structs with null parts still group and join as equal.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from feira.functions.formulas import money_sum, named
 from feira.operators.parallelism import run_together
 from feira.plans.marts.review_totals import ReviewTotals
-from feira.plans.relations import ORDER_PROGRESS, PERSON, placed_orders, product_categories
+from feira.plans.relations import ORDER_PROGRESS, PERSON, describe_items, placed_orders, product_categories
 from feira.sources.scratch import materialize
 from feira.sources.tables import Shop
 
@@ -31,23 +32,26 @@ PAYMENT_TOTALS = {
 
 
 class MartFacts:
-    """The inputs of the marts, each made when first needed. Orders, payments and items carry their customer."""
+    """The inputs of the marts, each made when first needed. Orders, payments and items carry their customer.
 
-    def __init__(self, shop: Shop, stored: bool = False):
+    The facts named in ``shared`` are read several times, so they are computed once and stored.
+    """
+
+    def __init__(self, shop: Shop, shared: Collection[str] = ()):
         self.shop = shop
-        self._stored = stored
+        self._shared = shared
 
     @classmethod
     def stored(cls, shop: Shop) -> MartFacts:
-        """Facts for building whole marts: whatever many sections read is computed once and stored."""
-        facts = cls(shop, stored=True)
+        """Facts for building whole marts."""
+        facts = cls(shop, shared=("placed_orders", "payments", "described_items"))
         run_together(shop.spark, lambda: facts.placed_orders, lambda: facts.reviews)
         return facts
 
     @cached_property
     def placed_orders(self) -> DataFrame:
         """Orders of known accounts, with all columns of both."""
-        return self._keep(placed_orders(self.shop))
+        return self._keep("placed_orders", placed_orders(self.shop))
 
     @cached_property
     def reviews(self) -> ReviewTotals:
@@ -57,27 +61,28 @@ class MartFacts:
     @cached_property
     def orders(self) -> DataFrame:
         """Orders of known accounts, with their customer and progress."""
-        return self.placed_orders.selectExpr("order_id", PERSON, ADDRESS, *ORDER_PROGRESS)
+        return self._keep("orders", self.placed_orders.selectExpr("order_id", PERSON, ADDRESS, *ORDER_PROGRESS))
 
     @cached_property
     def payments(self) -> DataFrame:
         """The payments of those orders, summed per order and method before they are joined."""
-        return self._labelled(self.shop.payments.groupBy("order_id", "payment_type").agg(*named(**PAYMENT_TOTALS)))
+        totals = self.shop.payments.groupBy("order_id", "payment_type").agg(*named(**PAYMENT_TOTALS))
+        return self._keep("payments", self._labelled(totals))
 
     @cached_property
     def items(self) -> DataFrame:
         """The items of those orders."""
-        return self.described_items if self._stored else self._labelled(self.shop.items)
+        return self.described_items if "described_items" in self._shared else self._labelled(self.shop.items)
 
     @cached_property
     def described_items(self) -> DataFrame:
         """Items with their product's category and their seller's state."""
-        items = self.shop.items.join(product_categories(self.shop), "product_id", "left")
-        items = items.join(self.shop.sellers.select("seller_id", "seller_state"), "seller_id", "left")
-        return self._keep(self._labelled(items).drop("order_id", "order_item_id"))
+        items = describe_items(self.shop, self.shop.items, product_categories(self.shop), "product_id")
+        items = describe_items(self.shop, items, self.shop.sellers.select("seller_id", "seller_state"), "seller_id")
+        return self._keep("described_items", self._labelled(items).drop("order_item_id"))
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.orders.select("order_id", *CUSTOMER), "order_id")
+        return rows.join(self.orders.select("order_id", *CUSTOMER), "order_id").drop("order_id")
 
-    def _keep(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows) if self._stored else rows
+    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
+        return materialize(rows) if name in self._shared else rows

@@ -19,11 +19,12 @@ from feira.plans.relations import (
     DELAY_DAYS,
     DELIVERY_DAYS,
     PERSON,
+    describe_items,
     placed_orders,
     product_categories,
     run_time_or_now,
 )
-from feira.sources.scratch import materialize, output_folder
+from feira.sources.scratch import materialize, output_folder, scratch_scope
 from feira.sources.tables import Shop, Source
 from feira.sources.versions import replace_table
 
@@ -114,8 +115,9 @@ def order_summary(
     spark: SparkSession, source: Source, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Build the order mart, store it as ``order_summary`` under ``target`` and return the stored table."""
-    mart = build_order_summary(MartFacts(Shop(spark, source)), run_time_or_now(run_time))
-    return replace_table(mart, f"{output_folder(spark, target)}/order_summary")
+    with scratch_scope(spark):
+        mart = build_order_summary(MartFacts(Shop(spark, source)), run_time_or_now(run_time))
+        return replace_table(mart, f"{output_folder(spark, target)}/order_summary")
 
 
 def build_order_summary(facts: MartFacts, run_time: datetime) -> DataFrame:
@@ -164,8 +166,8 @@ def assemble_order_summary(orders: DataFrame, run_time: datetime, *sections: Dat
 def basket_totals(shop: Shop) -> DataFrame:
     """Items reduced to one row per order. Only the lists that the mart itself shows are collected."""
     sellers = shop.sellers.selectExpr("seller_id", "seller_state", "true AS known_seller")
-    items = shop.items.join(product_categories(shop), "product_id", "left").join(sellers, "seller_id", "left")
-    totals = items.groupBy("order_id").agg(
+    items = describe_items(shop, shop.items, product_categories(shop), "product_id")
+    totals = describe_items(shop, items, sellers, "seller_id").groupBy("order_id").agg(
         *named(
             total_items="count(*)",
             total_order_value=money_sum("price"),

@@ -18,7 +18,7 @@ from feira.plans.marts.columns import PRODUCT_SUMMARY_COLUMNS
 from feira.plans.marts.facts import MartFacts
 from feira.plans.marts.review_totals import ReviewTotals
 from feira.plans.relations import AS_OF, DELIVERY_MEASURES, ORDER_PROGRESS, PERSON, placed_orders, run_time_or_now
-from feira.sources.scratch import materialize, output_folder
+from feira.sources.scratch import materialize, output_folder, scratch_scope
 from feira.sources.tables import Shop, Source
 from feira.sources.versions import replace_table
 
@@ -88,8 +88,9 @@ def product_summary(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Build the product mart, store it as ``product_summary`` under ``target`` and return the stored table."""
-    mart = build_product_summary(MartFacts.stored(Shop(spark, source)), as_of, run_time_or_now(run_time))
-    return replace_table(mart, f"{output_folder(spark, target)}/product_summary")
+    with scratch_scope(spark):
+        mart = build_product_summary(MartFacts.stored(Shop(spark, source)), as_of, run_time_or_now(run_time))
+        return replace_table(mart, f"{output_folder(spark, target)}/product_summary")
 
 
 def build_product_summary(facts: MartFacts, as_of: date, run_time: datetime) -> DataFrame:

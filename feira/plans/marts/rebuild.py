@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -18,9 +17,9 @@ from feira.plans.marts.products import build_product_summary
 from feira.plans.relations import AS_OF, run_time_or_now
 from feira.sources.filesystem import FileSystem
 from feira.sources.schemas import COMMERCE_SCHEMAS
-from feira.sources.scratch import output_folder
+from feira.sources.scratch import output_folder, scratch_scope
 from feira.sources.tables import Shop, Source
-from feira.sources.versions import VersionedFolder, read_table
+from feira.sources.versions import VersionedFolder
 
 FREIGHT_COLUMNS = {
     "order_summary": "total_freight_value",
@@ -39,26 +38,22 @@ def rebuild_marts(
 ) -> DataFrame:
     """Rebuild the order, customer and product marts under ``target`` and return their control totals.
 
-    The raw tables' schemas are checked first. No mart is published until all three are written, so a
-    run that stops leaves the earlier ones in place and can simply be started again. With ``namespace``,
+    The raw tables' schemas are checked first. One marker publishes all three as parts of ``<target>/marts``,
+    so a run that stops leaves the earlier set in place and can simply be started again. With ``namespace``,
     catalog views there are pointed at the new marts, which gives dashboards names that never change.
     """
     shop = Shop(spark, source)
     shop.check_schemas(COMMERCE_SCHEMAS)
     target = output_folder(spark, target)
     run_time = run_time_or_now(run_time)
-    facts = MartFacts.stored(shop)
-    builders = {
-        "order_summary": partial(build_order_summary, facts, run_time),
-        "customer_summary": partial(build_customer_summary, facts, as_of, run_time),
-        "product_summary": partial(build_product_summary, facts, as_of, run_time),
-    }
-    with ExitStack() as publications:
-        writes = [
-            partial(_write, build, publications.enter_context(VersionedFolder(spark, f"{target}/{mart}").publish()))
-            for mart, build in builders.items()
-        ]
-        run_together(spark, *writes)
+    with scratch_scope(spark), VersionedFolder(spark, f"{target}/marts").publish() as folder:
+        facts = MartFacts.stored(shop)
+        builders = {
+            "order_summary": partial(build_order_summary, facts, run_time),
+            "customer_summary": partial(build_customer_summary, facts, as_of, run_time),
+            "product_summary": partial(build_product_summary, facts, as_of, run_time),
+        }
+        run_together(spark, *(partial(_write, build, f"{folder}/{mart}") for mart, build in builders.items()))
     if namespace:
         register_mart_views(spark, target, namespace)
     return control_totals(spark, target)
@@ -69,9 +64,9 @@ def control_totals(spark: SparkSession, target: str) -> DataFrame:
 
     The order and customer marts cover the same items, so their freight must agree.
     """
-    totals = []
+    folder, totals = VersionedFolder(spark, f"{target}/marts").current(), []
     for mart, freight in FREIGHT_COLUMNS.items():
-        stored = read_table(spark, f"{target}/{mart}")
+        stored = spark.read.parquet(f"{folder}/{mart}")
         figures = named(
             mart=literal(mart),
             row_count="count(*)",
@@ -84,11 +79,10 @@ def control_totals(spark: SparkSession, target: str) -> DataFrame:
 
 def register_mart_views(spark: SparkSession, target: str, namespace: str | None = None) -> None:
     """Make the marts stored under ``target`` available to SQL: in a catalog ``namespace``, or else in this session."""
-    target = FileSystem(spark, target).absolute(target)
+    folder = VersionedFolder(spark, f"{FileSystem(spark, target).absolute(target)}/marts").current()
     for mart in FREIGHT_COLUMNS:
         view = f"VIEW {namespace}.{mart}" if namespace else f"TEMPORARY VIEW {mart}"
-        folder = VersionedFolder(spark, f"{target}/{mart}").current()
-        spark.sql(f"CREATE OR REPLACE {view} AS SELECT * FROM parquet.`{folder}`")
+        spark.sql(f"CREATE OR REPLACE {view} AS SELECT * FROM parquet.`{folder}/{mart}`")
 
 
 def _write(build: Callable[[], DataFrame], folder: str) -> None:

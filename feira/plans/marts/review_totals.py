@@ -2,8 +2,8 @@
 
 Reviews are summed per order before they meet customers or products, so a large order's products are
 never paired with all of its reviews. A review that several orders share is summed with just one of
-them, its anchor. Only its echoes on the others are followed one by one, and count where the anchor
-does not.
+them, its anchor. Its echoes on the others count where the anchor does not. They too are summed first,
+into one *bundle* for all reviews that the very same orders share.
 """
 
 from __future__ import annotations
@@ -46,9 +46,9 @@ class ReviewTotals:
         commented = "review_comment_message IS NOT NULL AS commented"
         reviews = reviews.selectExpr("review_id", "order_id", "review_score", "review_creation_date", commented)
         echoes = materialize(_echoes(reviews))
-        added = _facts(reviews.distinct()).selectExpr("*", "1 AS sign")
-        taken_back = echoes.selectExpr("*", "-1 AS sign")
-        tallies = {name: f"sum(sign * {tally})" for name, tally in _TALLIES.items()}
+        added = _facts(reviews.distinct()).select("order_id", "review_creation_date", *named(**_TALLIES, sign="1"))
+        taken_back = echoes.selectExpr("order_id", *_TALLIES, "-1 AS sign")
+        tallies = {name: f"sum(sign * {name})" for name in _TALLIES}
         per_order = (
             added.unionByName(taken_back, allowMissingColumns=True)
             .groupBy("order_id")
@@ -69,9 +69,9 @@ class ReviewTotals:
         echoed = (
             orders.join(self.echoes, "order_id")
             .join(keys_at_anchors, [*keys, "anchor"], "left_anti")
-            .select(*keys, *_FACT)
+            .select(*keys, "bundle", *_TALLIES)
             .distinct()
-            .select(*keys, *named(**_TALLIES))
+            .drop("bundle")
         )
         measures = named(
             total_reviews="sum(reviews)",
@@ -89,10 +89,12 @@ def _facts(reviews: DataFrame) -> DataFrame:
 
 
 def _echoes(reviews: DataFrame) -> DataFrame:
-    """The facts that an order repeats from their ``anchor``, which is their order with most shared reviews."""
+    """Tallies of the facts that an order repeats from their ``anchor``, their order with most shared reviews."""
     recurring = reviews.groupBy("review_id").count().where("count > 1")
     shared = materialize(attach(reviews, recurring, ["review_id"], "left_semi").distinct())
     loads = shared.groupBy("order_id").agg(*named(load="count(*)"))
     facts = _facts(attach(shared, loads, ["order_id"]))
-    anchors = facts.groupBy(*_FACT).agg(*named(anchor="max_by(order_id, struct(load, order_id))"))
-    return attach(_facts(shared), anchors, _FACT).where("order_id != anchor").select(*_FACT, "order_id", "anchor")
+    bundle = "struct(bit_xor(xxhash64(1, order_id)), bit_xor(xxhash64(2, order_id)))"
+    anchors = facts.groupBy(*_FACT).agg(*named(anchor="max_by(order_id, struct(load, order_id))", bundle=bundle))
+    echoes = attach(_facts(shared), anchors, _FACT).where("order_id != anchor").groupBy("order_id", "anchor", "bundle")
+    return echoes.agg(*named(**{name: f"sum({tally})" for name, tally in _TALLIES.items()}))

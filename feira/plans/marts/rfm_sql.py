@@ -9,10 +9,12 @@ QUINTILES = f"""ntile(5) OVER (ORDER BY recency_days DESC, {_TIE_BREAK})::INT AS
                 ntile(5) OVER (ORDER BY monetary NULLS FIRST, {_TIE_BREAK})::INT AS monetary_score"""
 
 SEGMENTS = """(100 * recency_score + 10 * frequency_score + monetary_score)::VARCHAR AS rfm_score,
-              CASE recency_score + frequency_score + monetary_score
-                  WHEN 15 THEN 'Champions' WHEN 14 THEN 'Promising' WHEN 3 THEN 'Lost'
-                  ELSE if(recency_score = 5, 'Recent Customers',
-                          if(frequency_score + monetary_score = 2, 'At Risk', 'Other'))
+              CASE WHEN rfm_score = '555' THEN 'Champions'
+                   WHEN rfm_score IN ('554', '545', '455') THEN 'Promising'
+                   WHEN recency_score = 5 THEN 'Recent Customers'
+                   WHEN rfm_score = '111' THEN 'Lost'
+                   WHEN frequency_score = 1 AND monetary_score = 1 THEN 'At Risk'
+                   ELSE 'Other'
               END AS customer_segment"""
 
 CUSTOMER_RFM_SEGMENTS_SQL = f"""

@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 
 from feira.functions.formulas import money_sum, named
+from feira.operators.joins import salted_join
 from feira.sources.tables import Shop
 
 # The day that recency is measured from unless a job is given another.
@@ -42,7 +43,7 @@ def run_time_or_now(run_time: datetime | None) -> datetime:
 
 def placed_orders(shop: Shop) -> DataFrame:
     """Orders of known accounts, with the account's person and address."""
-    return shop.orders.join(shop.customers, "customer_id")
+    return salted_join(shop.orders, shop.customers, ["customer_id"], ["order_id"])
 
 
 def paid_amounts(shop: Shop) -> DataFrame:
@@ -56,6 +57,11 @@ def product_categories(shop: Shop) -> DataFrame:
     return shop.products.selectExpr("product_id", "product_category_name", "true AS known_product")
 
 
+def describe_items(shop: Shop, items: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join products or sellers to rows made of the shop's items, of which any one may have a large share."""
+    return salted_join(items, lookup, [key], ["order_id", "order_item_id"], how, counted=shop.items)
+
+
 def distinct_reviews(shop: Shop, *columns: str) -> DataFrame:
     """Each review of each order once, with ``columns`` (names or formulas) beside its key."""
     return shop.reviews.selectExpr("review_id", "order_id", *columns).distinct()

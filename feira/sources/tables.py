@@ -7,7 +7,6 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.session import SQL_DEFAULTS, apply_defaults
 from feira.sources.csv_files import read_csv
 from feira.sources.filesystem import FileSystem
 from feira.sources.schemas import SCHEMAS
@@ -27,7 +26,6 @@ class Shop:
     """The raw tables of one marketplace. Nothing is read until a table is used."""
 
     def __init__(self, spark: SparkSession, source: Source):
-        apply_defaults(spark, SQL_DEFAULTS)
         self.spark = spark
         self._source = source
         self._opened: dict[str, DataFrame] = {}

@@ -57,6 +57,6 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table that ``replace_table`` last stored at ``path``."""
-    return spark.read.parquet(VersionedFolder(spark, path).current())
+def read_table(spark: SparkSession, path: str, part: str = "") -> DataFrame:
+    """The table last published at ``path``, or the named ``part`` of the tables published there together."""
+    return spark.read.parquet(f"{VersionedFolder(spark, path).current()}/{part}")

@@ -61,6 +61,10 @@ def run_sql(source: str, sql: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def scratch_tables(spark) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir"), "feira-scratch").glob("*"))
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in frame.collect()]
 

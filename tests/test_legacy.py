@@ -1,9 +1,13 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from feira.plans.legacy import fanout, fanout_sql, marts, marts_sql, pages, reports, reports_sql, reviews, reviews_sql
 from feira.plans.marts import orders, products
+from feira.plans.reviews.documents import LABELS
+from feira.plans.reviews.documents_sql import REVIEW_TRAINING_SET_SQL
+from feira.plans.reviews.sentiment_sql import SENTIMENT_NAIVE_BAYES_SQL
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, by_key, query_name, rows_of, run_sql, write_tables
 from tests.test_pages import assert_rows, expected_search_results
@@ -92,6 +96,19 @@ def test_models_also_see_reviews_without_a_message(spark, awkward):
     (stored,) = run_sql(awkward, "SELECT count(DISTINCT (review_id, order_id)) AS reviews FROM order_reviews")
     comparison = rows_of(reviews.legacy_sentiment_model_comparison(spark, awkward))
     assert [row["train_rows"] + row["test_rows"] for row in comparison] == [stored["reviews"]] * 3
+    sql = SENTIMENT_NAIVE_BAYES_SQL.replace(REVIEW_TRAINING_SET_SQL, reviews_sql.LEGACY_REVIEW_TRAINING_SET_SQL)
+    verdicts = [(row["label"], row["predicted_label"]) for row in run_sql(awkward, sql)]
+    (bayes,) = (row for row in comparison if row["model"] == "naive_bayes")
+    assert bayes["accuracy"] == pytest.approx(sum(true == guess for true, guess in verdicts) / len(verdicts))
+    for label in LABELS:
+        mentions = sum(verdict.count(label) for verdict in verdicts)
+        assert bayes[f"f1_{label}"] == pytest.approx(2 * verdicts.count((label, label)) / mentions)
+
+
+def test_an_inflated_count_that_overflows_raises(spark):
+    order = spark.range(1).selectExpr(*(f"2000L AS {factor}" for factor in fanout._FACTORS))
+    with pytest.raises(ArithmeticException, match="OVERFLOW"):
+        order.selectExpr(fanout._inflated_count("true")).collect()
 
 
 def test_search_results(spark, site):

@@ -17,11 +17,22 @@ from feira.plans.marts import (
     rebuild_sql,
     rfm,
     rfm_sql,
+    sellers,
+    sellers_sql,
 )
 from feira.sources.schemas import COMMERCE_SCHEMAS
 from feira.sources.tables import SchemaError, Shop
 from feira.sources.versions import read_table
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, by_key, query_name, rows_of, run_sql, write_tables
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    assert_same_rows,
+    by_key,
+    query_name,
+    rows_of,
+    run_sql,
+    scratch_tables,
+    write_tables,
+)
 
 RUN_TIME = datetime(2018, 11, 4, 0, 30)
 
@@ -44,6 +55,7 @@ SECTIONS = [
     (products.product_pricing, products_sql.PRODUCT_PRICING_SQL),
     (products.product_monthly_trends, products_sql.PRODUCT_MONTHLY_TRENDS_SQL),
     (products.product_category_ranks, products_sql.PRODUCT_CATEGORY_RANKS_SQL),
+    (sellers.seller_scorecard, sellers_sql.SELLER_SCORECARD_SQL),
 ]
 MARTS = [
     (orders.order_summary, orders_sql.ORDER_SUMMARY_SQL),
@@ -59,7 +71,9 @@ def test_section_matches_sql(spark, source, query, sql):
 
 @pytest.mark.parametrize(("query", "sql"), MARTS, ids=query_name)
 def test_stored_mart_matches_sql(spark, source, tmp_path, query, sql):
+    earlier = scratch_tables(spark)
     query(spark, source, target=str(tmp_path), run_time=RUN_TIME)
+    assert scratch_tables(spark) == earlier
     expected = [{**row, "etl_timestamp": RUN_TIME} for row in run_sql(source, sql)]
     assert_same_rows(read_table(spark, f"{tmp_path}/{query.__name__}"), expected)
 
@@ -77,7 +91,7 @@ def test_marts_survive_failed_tasks_and_other_partitioning(spark, awkward, tmp_p
         tables[name] = tables[name].repartition(2).mapInArrow(fail_once, tables[name].schema)
     rebuild.rebuild_marts(spark, tables, str(tmp_path))
     for query, sql in MARTS:
-        stored = read_table(spark, f"{tmp_path}/{query.__name__}")
+        stored = read_table(spark, f"{tmp_path}/marts", query.__name__)
         assert_same_rows(stored.drop("etl_timestamp"), run_sql(awkward, sql))
 
 
@@ -129,7 +143,7 @@ def test_approximate_rfm_scores_are_within_their_error(spark, source):
 
 
 def test_rebuild_survives_a_stop_and_replaces_the_marts(spark, awkward, empty, tmp_path, monkeypatch):
-    target = str(tmp_path)
+    target, earlier = str(tmp_path), scratch_tables(spark)
     totals = run_sql(awkward, rebuild_sql.MART_CONTROL_TOTALS_SQL)
     assert_same_rows(rebuild.rebuild_marts(spark, awkward, target, run_time=RUN_TIME), totals)
 
@@ -140,6 +154,9 @@ def test_rebuild_survives_a_stop_and_replaces_the_marts(spark, awkward, empty, t
         patch.setattr(rebuild, "build_product_summary", stop)
         rebuild.rebuild_marts(spark, empty, target)
     assert_same_rows(rebuild.control_totals(spark, target), totals)
+    assert scratch_tables(spark) == earlier
+    # With a single marker, there is no moment at which only some of the marts are published.
+    assert len(list(tmp_path.rglob("_published/[0-9]*"))) == 1
 
     rebuild.register_mart_views(spark, target)
     stamps = " UNION ".join(f"SELECT etl_timestamp FROM {mart}" for mart in rebuild.FREIGHT_COLUMNS)

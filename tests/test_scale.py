@@ -2,14 +2,18 @@
 
 import pytest
 
+from feira.plans.delivery.features import delivery_features
 from feira.plans.exports.warehouse import copy_to_catalog
 from feira.plans.legacy.marts import legacy_product_summary
 from feira.plans.legacy.reports import legacy_payment_methods_by_category
+from feira.plans.marts.customers import customer_product_mix, customer_value
+from feira.plans.marts.orders import order_basket
 from feira.plans.marts.products import product_review_metrics, product_sales
 from feira.plans.pages.catalog import brand_directory
 from feira.plans.reports.sales import payment_methods_by_category, yearly_revenue
+from feira.sources import scratch
 from feira.sources.tables import catalog_source
-from tests.support import assert_same_rows, by_key, write_tables
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, by_key, write_tables
 
 BULK = 400
 
@@ -54,6 +58,49 @@ def test_children_of_a_large_order_are_never_paired(spark, bulk_order, query):
     assert BULK <= max(rows.get().value() for rows in counted if rows.isDefined()) <= 10 * BULK
 
 
+def test_two_large_orders_that_share_their_reviews(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        shop_orders=[(order, "c", "delivered", "2018-01-01") for order in "ab"],
+        order_items=[(order, n, f"{order}{n}", "s") for n in range(BULK) for order in "ab"],
+        order_reviews=[(f"r{n}", order, 5) for n in range(BULK) for order in "ab"],
+    )
+    metrics = product_review_metrics(spark, source)
+    counted = [step.metrics().get("numOutputRows") for step in steps_of(metrics)]
+    assert max(rows.get().value() for rows in counted if rows.isDefined()) <= 10 * BULK
+    assert [row.total_reviews for row in metrics.collect()] == [BULK] * 2 * BULK
+
+
+@pytest.fixture(scope="module")
+def lopsided(tmp_path_factory):
+    """One account, one product and one seller each hold a third of the rows."""
+
+    def key(n, shift):
+        return str(n if (n + shift) % 3 else 0)
+
+    numbers = range(18_000)
+    return write_tables(
+        tmp_path_factory.mktemp("lopsided"),
+        shop_customers=[(str(n), str(n)) for n in numbers],
+        shop_orders=[(str(n), key(n, 0), "delivered", *["2018-01-01"] * 4) for n in numbers],
+        order_items=[(str(n), 1, key(n, 1), key(n, 2), 10, 1) for n in numbers],
+        order_payments=[(str(n), "voucher", 1, 10) for n in numbers],
+        shop_products=[(str(n), "casa") for n in numbers],
+        shop_sellers=[(str(n),) for n in numbers],
+    )
+
+
+@pytest.mark.parametrize("query", [customer_value, customer_product_mix, order_basket, delivery_features])
+def test_no_task_gets_a_hot_key_whole(spark, lopsided, configure, monkeypatch, query):
+    configure({**AS_ON_A_CLUSTER, "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.skewJoin.enabled": "false"})
+    frames, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, *options: frames.append(rows) or store(rows, *options))
+    frames.append(query(spark, lopsided))
+    shuffles = [step for frame in frames for step in steps_of(frame) if step.nodeName() == "Exchange"]
+    dealt = [[len(part) for part in shuffle.execute().toJavaRDD().glom().collect()] for shuffle in shuffles]
+    assert max(max(rows) / sum(rows) for rows in dealt if sum(rows) > 5000) < 0.12
+
+
 def test_a_shared_review_counts_once(spark, bulk_order):
     assert {row.total_reviews for row in product_review_metrics(spark, bulk_order).collect()} == {BULK}
 

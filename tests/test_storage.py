@@ -2,9 +2,12 @@ from pathlib import Path
 
 import pytest
 
-from feira.session import size_shuffles
-from feira.sources.scratch import materialize, shared_folder
+from feira.operators.parallelism import run_together
+from feira.session import SQL_DEFAULTS, size_shuffles
+from feira.sources.scratch import materialize, scratch_scope, shared_folder
+from feira.sources.tables import Shop
 from feira.sources.versions import VersionedFolder, read_table, replace_table
+from tests.support import scratch_tables
 
 
 def test_intermediate_tables_go_to_the_clusters_shared_folder(spark):
@@ -13,6 +16,25 @@ def test_intermediate_tables_go_to_the_clusters_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_tables_and_hands_on_what_is_kept(spark):
+    earlier = scratch_tables(spark)
+    with pytest.raises(InterruptedError), scratch_scope(spark):
+        with scratch_scope(spark) as keep:
+            (step,) = run_together(spark, lambda: materialize(spark.range(3)))
+            result = keep(step)
+        assert len(scratch_tables(spark) - earlier) == 1 and result.count() == 3
+        raise InterruptedError
+    assert scratch_tables(spark) == earlier
+
+
+def test_opening_a_shop_leaves_the_session_alone(spark, empty, configure):
+    configure(SQL_DEFAULTS)
+    for name in SQL_DEFAULTS:
+        spark.conf.unset(name)
+    settings = spark.conf.getAll
+    assert Shop(spark, empty).orders.isEmpty() and spark.conf.getAll == settings
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
