@@ -52,11 +52,8 @@ class Vocabulary:
 
     def with_counts(self, documents: DataFrame) -> DataFrame:
         """Add ``counts``, the sparse vector of each term's occurrences in ``stems``."""
-        # The terms cross to the JVM as one string; from_vocabulary would make two round trips for each.
-        jvm = documents.sparkSession._jvm
-        terms = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(self.terms))
-        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
-        counter.setInputCol("stems").setOutputCol("counts")
+        # MLlib wants at least one term, and no stem is empty.
+        counter = CountVectorizerModel.from_vocabulary(list(self.terms) or [""], inputCol="stems", outputCol="counts")
         return counter.transform(documents).withMetadata("counts", {})
 
     def with_tfidf(self, documents: DataFrame) -> DataFrame:

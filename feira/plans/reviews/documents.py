@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.formulas import band, constant_array, named, train_test_split
+from feira.functions.text import words
 from feira.operators.tokens import Tokenizer
 from feira.operators.vocabulary import MAX_TERMS, Vocabulary, term_statistics, with_entries
 from feira.plans.relations import distinct_reviews
@@ -32,6 +33,14 @@ def preprocess_reviews(spark: SparkSession, source: Source) -> DataFrame:
     return reviews.selectExpr(*DOCUMENT_KEY, "tokens", PROCESSED_COMMENT)
 
 
+def review_text_before_after(spark: SparkSession, source: Source) -> DataFrame:
+    """Every message beside its ``words``, the ``tokens`` left without stop words and their joined stems."""
+    shop = Shop(spark, source)
+    reviews = distinct_reviews(shop, "review_score", MESSAGE).where(f"{MESSAGE} IS NOT NULL")
+    cleaned = Tokenizer.from_table(shop.table("stop_words")).tokenize(reviews, MESSAGE)
+    return cleaned.withColumn("words", words(MESSAGE)).selectExpr(*reviews.columns, "words", "tokens", PROCESSED_COMMENT)
+
+
 def review_training_set(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Commented reviews as labelled documents, split 80/20 by a hash of ``review_id``.
 

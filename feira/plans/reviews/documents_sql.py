@@ -23,6 +23,11 @@ FROM {REVIEWS} LEFT JOIN rejoined USING (review_id, order_id))"""
 
 PREPROCESS_REVIEWS_SQL = f"SELECT review_id, order_id, tokens, processed_comment FROM {LABELLED_REVIEWS}"
 
+REVIEW_TEXT_BEFORE_AFTER_SQL = f"""
+SELECT review_id, order_id, review_score, review_comment_message, {WORDS} AS words, tokens, processed_comment
+FROM {LABELLED_REVIEWS} WHERE review_comment_message IS NOT NULL
+"""
+
 REVIEW_TRAINING_SET_SQL = f"""
 SELECT review_id, order_id, processed_comment, label, split
 FROM {LABELLED_REVIEWS} WHERE review_comment_message IS NOT NULL

@@ -5,13 +5,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from feira.operators.forest import ForestSettings
 from feira.plans.delivery import (
+    backtest,
     exploration,
     exploration_sql,
     features,
     features_sql,
     models,
     open_orders,
+    regressors,
     training,
     training_sql,
 )
@@ -104,10 +107,16 @@ def test_nearest_neighbours_match_brute_force(spark, source):
     assert_predictions(models.delivery_knn(spark, source), source, expected)
 
 
-def test_approximate_neighbours_are_nearly_all_true_ones(spark, sample):
+def approximate_in_small_cells(spark, source):
+    search = {"tolerance": models.NEIGHBOUR_TOLERANCE, "probes": models.NEIGHBOUR_PROBES, "cell_rows": 2500}
+    return regressors.neighbour_predictions(training.TrainingSet(Shop(spark, source)), **search)
+
+
+@pytest.mark.parametrize("query", [models.delivery_knn_approx, approximate_in_small_cells])
+def test_approximate_neighbours_are_nearly_all_true_ones(spark, sample, query):
     (train_keys, matrix, targets), (keys, held_out, _) = dense_sides(sample)
     place = {key: index for index, key in enumerate(train_keys)}
-    rows = {(row.order_id, row.order_item_id): row for row in models.delivery_knn_approx(spark, sample).collect()}
+    rows = {(row.order_id, row.order_item_id): row for row in query(spark, sample).collect()}
     assert sorted(rows) == keys
     hits = []
     for key, query, (_, true_distances) in zip(keys, held_out, true_neighbours(sample)):
@@ -137,6 +146,42 @@ def test_whole_job_and_the_forest_beats_the_line(spark, sample, tmp_path):
     assert len(answers) == len(np.unique(held_out, axis=0))
 
 
+@pytest.mark.parametrize(("depth", "passes"), [(1, False), (14, True)])
+def test_forest_reports_whether_it_reaches_the_target(spark, sample, tmp_path, depth, passes):
+    rows = models.delivery_forest(spark, sample, str(tmp_path), ForestSettings(trees=19, max_depth=depth)).toPandas()
+    assert sorted(zip(rows.order_id, rows.order_item_id)) == dense_sides(sample)[1][0]
+    metrics = read_table(spark, f"{tmp_path}/delivery/forest/metrics").first()
+    assert metrics.r2 == pytest.approx(1 - np.mean((rows.actual_days - rows.predicted_days) ** 2) / np.var(rows.actual_days))
+    assert metrics.passes_r2_target == (metrics.r2 > 0.45) == passes
+
+
+def refitted_errors(past, month):
+    numbers, categories = list(training.NUMBERS), list(training.CATEGORIES)
+    both = pd.concat([past, month])
+    filled = both[numbers].astype(float).fillna(past[numbers].astype(float).median().fillna(0))
+    scaled = filled / filled[: len(past)].std(ddof=0).replace(0, np.inf)
+    matrix = np.hstack([scaled, pd.get_dummies(both[categories].fillna("missing"))])
+    matrix, target = matrix - matrix[: len(past)].mean(axis=0), past[features.TARGET]
+    weights = np.linalg.lstsq(matrix[: len(past)], target - target.mean(), rcond=1e-10)[0]
+    return target.mean() + matrix[len(past) :] @ weights - month[features.TARGET].to_numpy()
+
+
+def test_backtest_equals_a_fresh_fit_for_every_month(spark, source):
+    dates = "order_purchase_timestamp AS bought, order_delivered_customer_date AS delivered"
+    sql = f"SELECT unit.*, {dates} FROM ({features_sql.DELIVERY_FEATURES_SQL}) AS unit JOIN shop_orders USING (order_id)"
+    units = pd.DataFrame(run_sql(source, sql))
+    found = {row.test_month: row for row in backtest.delivery_backtest(spark, source, min_train_rows=100).collect()}
+    for period, month in units.groupby(units.bought.dt.to_period("M")):
+        row, past = found.pop(str(period)), units[units[["bought", "delivered"]].max(axis=1) < period.start_time]
+        errors = refitted_errors(past, month) if len(past) >= 100 else None
+        expected = (None, None) if errors is None else (np.abs(errors).mean(), np.mean(errors**2) ** 0.5)
+        assert (row.train_rows, row.test_rows) == (len(past), len(month))
+        assert (row.mae, row.rmse) == pytest.approx(expected, rel=1e-3)
+        promised = (month.estimated_delivery_time - month[features.TARGET]).abs().dropna()
+        assert row.promise_mae == pytest.approx(promised.mean() if len(promised) else None)
+    assert not found
+
+
 def test_orders_can_be_kept_on_one_side(spark, awkward):
     rows = training.TrainingSet(Shop(spark, awkward), split_by=("order_id",)).rows
     assert rows.select("order_id", "split").distinct().count() == rows.select("order_id").distinct().count()
@@ -194,3 +239,4 @@ def test_no_deliveries(spark, empty):
     matrix = exploration.delivery_correlation_matrix(spark, empty).collect()
     assert [(row.pair_rows, row.correlation) for row in matrix] == [(0, None)] * 324
     assert open_orders.score_open_deliveries(spark, empty).collect() == []
+    assert backtest.delivery_backtest(spark, empty).collect() == []

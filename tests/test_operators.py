@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feira.operators.cells import Cells, Space, in_root_cell
+from feira.operators.cells import Cells, Space
 from feira.operators.correlation import correlation_matrix
-from feira.operators.joins import attach, cogroup_in_slices
+from feira.operators.joins import attach, cogroup_in_slices, salted_join
+from feira.operators.least_squares import fit_least_squares
 from feira.operators.neighbours import inverse_distance_mean, nearest_neighbours
 from feira.operators.preparation import Preparation
 from feira.operators.ranking import exact_medians, value_standing, with_standing, with_tiles
@@ -69,6 +70,14 @@ def test_attach_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salted_join_equals_the_plain_one(spark, configure, how):
+    configure(AS_ON_A_CLUSTER)
+    rows = spark.range(6000).selectExpr("id", "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END AS key")
+    lookup = spark.range(4000).selectExpr("id % 3000 AS key", "id AS value")
+    assert_same_rows(salted_join(rows, lookup, ["key"], ["id"], how), rows.join(lookup, "key", how))
+
+
 def test_a_hot_key_is_cogrouped_in_slices(spark):
     rows = spark.range(3000).selectExpr("id", "IF(id < 2900, 0, id % 5) AS key")
     lookup = spark.range(10).selectExpr("id % 5 AS key")
@@ -100,13 +109,21 @@ def test_preparation_by_hand(spark):
     assert preparation.scales["x"] == pytest.approx((2.5, 3.7, np.std([1, 2, 3, 10, 2.5])))
     assert preparation.categories == {"kind": ["a", "b", "missing"]}
     new = spark.createDataFrame([(None, 9, 4, "unseen"), (None, None, None, None)], training.schema)
-    prepared = preparation.with_entries(preparation.apply(new))
-    assert by_key(prepared, "kind_index", "z_constant", "z_blank", "indices") == {
-        None: (2.0, 4.0, [0, 1, 2]),
-        2: (0.0, 0.0, [0, 1, 2, 5]),
+    prepared = by_key(preparation.with_features(preparation.apply(new)), "kind_index", "features")
+    assert {index: vector.toArray()[1:].tolist() for index, vector in prepared.items()} == {
+        None: [2, 4, 0, 0, 0],
+        2: [0, 0, 0, 0, 1],
     }
 
 
+def test_least_squares_with_thousands_of_categories(spark):
+    rows = spark.range(60_000).selectExpr("randn(1) AS x", "int(id % 7) AS few", "int(pow(id % 15000, 2) / 45000) AS many")
+    model = fit_least_squares(rows.selectExpr("*", "3 * x + few + sin(many) AS y"), ["x"], {"few": 7, "many": 5000}, "y")
+    effects = np.sin(np.arange(5000))
+    assert (model.intercept, model.number_weights["x"]) == pytest.approx((3 + effects.mean(), 3))
+    np.testing.assert_allclose(model.category_weights["many"], effects - effects.mean(), atol=1e-7)
+
+
 SPACE = Space(["x", "y"], ["kind"])
 
 
@@ -144,7 +161,7 @@ def test_cells_are_bounded_and_a_search_skips_most(spark):
     cells = Cells.build(points, SPACE, 200)
     sizes = [row["count"] for row in cells.points.groupBy("cell").count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) <= 200
-    assert cells.within_reach(in_root_cell(points), "0.001").count() < 20_000 * len(sizes) / 30
+    assert cells.within_reach(points, "0.001").count() < 20_000 * len(sizes) / 30
 
 
 def test_fewer_points_than_neighbours(spark):

@@ -18,6 +18,7 @@ QUERIES = [
     (exploration.review_sentiment_distribution, exploration_sql.REVIEW_SENTIMENT_DISTRIBUTION_SQL),
     (exploration.negative_review_words, exploration_sql.NEGATIVE_REVIEW_WORDS_SQL),
     (documents.preprocess_reviews, documents_sql.PREPROCESS_REVIEWS_SQL),
+    (documents.review_text_before_after, documents_sql.REVIEW_TEXT_BEFORE_AFTER_SQL),
     (documents.review_training_set, documents_sql.REVIEW_TRAINING_SET_SQL),
     (documents.review_split_summary, documents_sql.REVIEW_SPLIT_SUMMARY_SQL),
     (documents.review_vocabulary, documents_sql.REVIEW_VOCABULARY_SQL),
