@@ -1,11 +1,14 @@
-"""Type inference per exported file, to expose drifting or polluted columns."""
+"""Type inference per exported file, to expose polluted columns and to load files that have no declared schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feira.functions.formulas import literal, named
-from feira.sources.csv_exports import INTEGER_TEXT, NUMBER_TEXT, export_files, split_records
+from feira.operators.joins import attach
+from feira.sources.csv_exports import INTEGER_TEXT, NUMBER_TEXT, export_files, listed_files, split_records
+from feira.sources.scratch import materialize
 from feira.sources.tables import Source
 
 # From narrowest to widest: each type fits every value that those before it fit.
@@ -19,10 +22,50 @@ _TYPES = {
 
 def infer_export_schemas(spark: SparkSession, source: Source, csv_folder: str | None = None) -> DataFrame:
     """For every column of every file: its name, filled and empty values, and the narrowest type that fits."""
+    return _inferred_columns(export_files(spark, source, csv_folder))
+
+
+def load_inferred_csv(spark: SparkSession, source: Source, csv_folder: str | None = None) -> DataFrame:
+    """Every field of every file, in the type inferred for its column from that file alone.
+
+    The value stands in ``bigint_value``, ``double_value`` or ``string_value``, and in none if the field is empty.
+    A record with too few or too many fields keeps its number but gives no rows.
+    """
+    files = export_files(spark, source, csv_folder)
+    listed = "sort_array(collect_list(struct(column_position, column_name, inferred_type)))"
+    # Stored, so that a small table of headers is broadcast and the records are not shuffled.
+    headers = materialize(_inferred_columns(files).groupBy("file_id").agg(*named(columns=listed)))
+    values = {f"{kind}_value": f"CAST(IF(inferred_type = '{kind}', field, NULL) AS {kind})" for kind in list(_TYPES)[1:]}
+    return (
+        attach(_whole_records(files).where("record_number > 0"), headers, ["file_id"], "inner")
+        .selectExpr("file_id", "record_number", "inline(arrays_zip(columns, fields))")
+        .selectExpr("file_id", "bigint(record_number) AS record_number", "columns.*", "nullif(fields, '') AS field")
+        .select("*", *named(**values))
+        .drop("field")
+    )
+
+
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One CSV file as a table with its header's names and the types that ``load_inferred_csv`` would give."""
+    file = listed_files(spark, path)
+    if file.count() != 1:
+        raise ValueError(f"{path} is not a single file.")
+    header = _inferred_columns(file).selectExpr("column_position - 1", "column_name", "inferred_type").collect()
+    columns = [
+        F.nullif(F.col("fields")[place], F.lit("")).cast(kind.replace("empty", "string")).alias(name)
+        for place, name, kind in sorted(header)
+    ]
+    return _whole_records(file).where("record_number > 0").select(*columns)
+
+
+def _whole_records(files: DataFrame) -> DataFrame:
+    return split_records(files).where("array_size(fields) = header_size")
+
+
+def _inferred_columns(files: DataFrame) -> DataFrame:
     width = f"CASE {' '.join(f'WHEN {fits} THEN {rank}' for rank, fits in enumerate(_TYPES.values(), 1))} END"
     return (
-        split_records(export_files(spark, source, csv_folder).select("file_id", "content"))
-        .where("array_size(fields) = header_size")
+        _whole_records(files)
         .selectExpr("file_id", "record_number = 0 AS in_header", "posexplode_outer(fields) AS (place, field)")
         .groupBy("file_id", *named(column_position="place + 1"))
         .agg(

@@ -12,7 +12,7 @@ from feira.functions.formulas import literal, named
 from feira.operators.parallelism import run_together
 from feira.sources.csv_exports import export_files, typed_records
 from feira.sources.schemas import COMMERCE_SCHEMAS
-from feira.sources.scratch import materialize, output_folder
+from feira.sources.scratch import materialize, output_folder, scratch_scope
 from feira.sources.tables import Source
 from feira.sources.versions import VersionedFolder
 
@@ -42,7 +42,7 @@ def load_review_exports(
 
 def rejected_export_records(spark: SparkSession, source: Source, csv_folder: str | None = None) -> DataFrame:
     """A dry run of the load: every record that would be quarantined, with its file and the reason."""
-    return _rejected(typed_records(export_files(spark, source, csv_folder), list(COMMERCE_SCHEMAS)))
+    return rejected(typed_records(export_files(spark, source, csv_folder), list(COMMERCE_SCHEMAS)))
 
 
 class ExportStore:
@@ -71,7 +71,10 @@ class ExportStore:
 
     def load(self, files: DataFrame) -> None:
         """Load those of ``files`` that belong to this store's datasets and are not in the ledger."""
-        files = files.where(F.col("dataset").isin(self._datasets))
+        with scratch_scope(self._spark):
+            self._load(files.where(F.col("dataset").isin(self._datasets)))
+
+    def _load(self, files: DataFrame) -> None:
         if self._loads.versions():
             new_ids = materialize(files.select("file_id").join(self.ledger(), "file_id", "left_anti"))
             (first_new,) = new_ids.agg(F.min("file_id")).first()
@@ -89,7 +92,7 @@ class ExportStore:
         )
         outputs = {
             "ledger": files.select("file_id", "dataset").join(counts, "file_id", "left").fillna(0),
-            "quarantine": _rejected(records),
+            "quarantine": rejected(records),
         }
         for dataset in self._datasets:
             accepted = records.where(f"dataset = {literal(dataset)} AND reject_reason IS NULL")
@@ -102,6 +105,7 @@ class ExportStore:
         return self._spark.read.schema(schema).parquet(*(f"{folder}/{name}" for folder in self._loads.versions()))
 
 
-def _rejected(records: DataFrame) -> DataFrame:
-    rejected = records.where("reject_reason IS NOT NULL")
-    return rejected.select("file_id", "file_name", "dataset", "record_number", "reject_reason", "record")
+def rejected(records: DataFrame) -> DataFrame:
+    """Those of the typed ``records`` that go into quarantine."""
+    faulty = records.where("reject_reason IS NOT NULL")
+    return faulty.select("file_id", "file_name", "dataset", "record_number", "reject_reason", "record")

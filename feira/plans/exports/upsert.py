@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.functions.formulas import named
 from feira.operators.latest import latest_per_key
 from feira.sources.csv_exports import export_files, typed_records
-from feira.sources.scratch import materialize, output_folder
+from feira.sources.scratch import materialize, output_folder, scratch_scope
 from feira.sources.tables import Shop, Source
 from feira.sources.versions import VersionedFolder, read_table, replace_table
 
 # Where a change came from, in the order that decides which of two is newer.
-_PROVENANCE = {"source_exported_at": "exported_at", "source_file_id": "file_id", "source_record": "record_number"}
+PROVENANCE = {"source_exported_at": "exported_at", "source_file_id": "file_id", "source_record": "record_number"}
 
 
 def upsert_order_exports(
@@ -27,14 +27,15 @@ def upsert_order_exports(
     orders = Shop(spark, source).orders
     path = f"{output_folder(spark, target)}/merged_orders"
     records = typed_records(export_files(spark, source, csv_folder), ["shop_orders"])
-    changes = records.where("reject_reason IS NULL").select(*orders.columns, *named(**_PROVENANCE))
+    changes = records.where("reject_reason IS NULL").select(*orders.columns, *named(**PROVENANCE))
     if VersionedFolder(spark, path).versions():
         changes = changes.unionByName(read_table(spark, path).where("merge_action != 'kept'").drop("merge_action"))
 
-    # Stored, so that a small set of changes is broadcast and the large order table is not shuffled.
-    winners = materialize(latest_per_key(changes, ["order_id"], list(_PROVENANCE)))
-    kept = orders.join(winners, "order_id", "left_anti").selectExpr("*", "'kept' AS merge_action")
-    existing = orders.join(winners, "order_id", "left_semi").selectExpr("order_id", "'updated' AS merge_action")
-    changed = winners.join(existing, "order_id", "left").fillna("inserted", ["merge_action"])
-    merged = replace_table(changed.unionByName(kept, allowMissingColumns=True), path)
+    with scratch_scope(spark):
+        # Stored, so that a small set of changes is broadcast and the large order table is not shuffled.
+        winners = materialize(latest_per_key(changes, ["order_id"], list(PROVENANCE)))
+        kept = orders.join(winners, "order_id", "left_anti").selectExpr("*", "'kept' AS merge_action")
+        existing = orders.join(winners, "order_id", "left_semi").selectExpr("order_id", "'updated' AS merge_action")
+        changed = winners.join(existing, "order_id", "left").fillna("inserted", ["merge_action"])
+        merged = replace_table(changed.unionByName(kept, allowMissingColumns=True), path)
     return merged.select(*orders.columns, "source_file_id", "merge_action")

@@ -1,23 +1,27 @@
-"""Turning a table of raw CSV files into typed records, entirely with built-in expressions.
+"""Turning raw CSV files, held in a table or a folder, into typed records with built-in expressions.
 
-The files cannot go through Spark's CSV reader: each has its own column order, and the reader is
-more lenient about numbers and dates than a load should be.
+The files cannot go through Spark's CSV reader: each has its own column order, and the reader neither
+tells a missing field from an empty one nor keeps the text of a record for the quarantine.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions.formulas import finite, literal, named
 from feira.operators.parallelism import spread, task_count
+from feira.sources.filesystem import FileSystem
 from feira.sources.schemas import COMMERCE_SCHEMAS, MONEY
 from feira.sources.tables import Shop, Source
 
 # Possessive quantifiers keep the matcher from recursing, so a field can be of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# A line whose last field opens a quote and does not close it.
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 # The records of a larger file are dealt out to many tasks before their fields are read.
 LARGE_FILE_BYTES = 2**20
@@ -35,34 +39,41 @@ _TEXT_FORMS = {
 
 
 def export_files(spark: SparkSession, source: Source, csv_folder: str | None = None) -> DataFrame:
-    """The ``csv_exports`` table of ``source``, or the same columns for the files in ``csv_folder``.
-
-    In a folder, a file's name starts with its dataset (``shop_orders_0915.csv``) and identifies it,
-    and its modification time stands for the time of export.
-    """
+    """The ``csv_exports`` table of ``source``, or the ``listed_files`` of ``csv_folder`` that end in ``.csv``."""
     if csv_folder is None:
         return Shop(spark, source).table("csv_exports")
-    return spark.read.text(str(csv_folder), wholetext=True, pathGlobFilter="*.csv").select(
-        *named(
-            file_id="shiftrightunsigned(xxhash64(_metadata.file_name), 1)",
-            file_name="_metadata.file_name",
-            dataset=f"regexp_extract(_metadata.file_name, '^({'|'.join(COMMERCE_SCHEMAS)})')",
-            exported_at="convert_timezone('UTC', _metadata.file_modification_time)",
-            content="value",
-        )
+    return listed_files(spark, str(csv_folder)).where("endswith(file_name, '.csv')")
+
+
+def listed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of ``csv_exports`` for a file or each file of a folder, with ``path`` in place of ``content``.
+
+    A file's name starts with its dataset (``shop_orders_0915.csv``), and its modification time stands for the
+    time of export. Name, size and that time identify it, so a file that replaces another is a new export.
+    """
+    files = spark.createDataFrame(FileSystem(spark, path).files(path), "path string, size bigint, modified bigint")
+    return files.selectExpr("*", "substring_index(path, '/', -1) AS file_name").selectExpr(
+        "shiftrightunsigned(xxhash64(file_name, size, modified), 1) AS file_id",
+        "file_name",
+        f"regexp_extract(file_name, '^({'|'.join(COMMERCE_SCHEMAS)})') AS dataset",
+        "timestampadd(MILLISECOND, modified, TIMESTAMP_NTZ '1970-01-01') AS exported_at",
+        "path",
     )
 
 
 def split_records(files: DataFrame, **per_file: str) -> DataFrame:
     """One row per record: ``record_number`` (0 is the header), the raw ``record`` and its ``fields``.
 
-    ``header_size`` and the ``per_file`` formulas, which may use ``header``, are computed once per file.
+    ``header_size`` and the ``per_file`` formulas, which may use ``header``, are the same throughout a file.
     """
-    is_large = f"octet_length(content) > {LARGE_FILE_BYTES:d}"
-    in_place = _records_of(spread(files.where(f"NOT {is_large}")), per_file)
-    dealt_out = _records_of(files.where(is_large), per_file)
-    dealt_out = dealt_out.repartition(task_count(files.sparkSession), "file_id", "record_number")
-    return in_place.unionByName(dealt_out).select("*", *named(fields=_fields_of("record")))
+    dealing = task_count(files.sparkSession), "file_id", "record_number"
+    if "path" in files.columns:
+        records = _records_from_lines(files, per_file).repartition(*dealing)
+    else:
+        is_large = f"octet_length(content) > {LARGE_FILE_BYTES:d}"
+        in_place = _records_of(spread(files.where(f"NOT {is_large}")), per_file)
+        records = in_place.unionByName(_records_of(files.where(is_large), per_file).repartition(*dealing))
+    return records.select("*", *named(fields=_fields_of("record")))
 
 
 def typed_records(files: DataFrame, datasets: Sequence[str]) -> DataFrame:
@@ -116,6 +127,43 @@ def _records_of(files: DataFrame, per_file: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _records_from_lines(files: DataFrame, per_file: Mapping[str, str]) -> DataFrame:
+    """Read the files line by line, so that none has to fit in memory, and join the lines that a quote spans.
+
+    A line either leaves the reader inside or outside quotes whatever came before, or keeps or flips that state.
+    So the state after any line follows from the last such reset and the number of flips since.
+    """
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in files.select("path").collect()]
+    lines = files.sparkSession.read.text(paths, lineSep="\n").select(
+        "value",
+        *named(
+            file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
+            place="struct(_metadata.file_block_start, monotonically_increasing_id() AS line)",
+            opens=f"int(value RLIKE {literal(_ENDS_IN_QUOTES)})",
+            stays_open=f"""int(('"' || value) RLIKE {literal(_ENDS_IN_QUOTES)})""",
+        ),
+    )
+    in_order = "PARTITION BY file_name ORDER BY place"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    reset = f"coalesce(last(IF(opens = stays_open, opens + flips, NULL), true) {so_far}, 0)"
+    starts = f"lag(quoted, 1, 0) OVER ({in_order}) = 0 AND value NOT IN ('', '\\r')"
+    joined = r"regexp_replace(array_join(sort_array(collect_list(struct(place, value))).value, '\n'), '\r\\z', '')"
+    return (
+        lines.select("*", *named(flips=f"count_if(opens > stays_open) {so_far}"))
+        .select("*", *named(quoted=f"({reset} + flips) % 2"))
+        .select("*", *named(starts=starts, continues=f"lag(quoted) OVER ({in_order}) = 1"))
+        .where("starts OR continues")
+        .select("*", *named(record_number=f"int(count_if(starts) {so_far}) - 1"))
+        .groupBy("file_name", "record_number")
+        .agg(*named(record=joined))
+        .selectExpr("*", "first(record) OVER (PARTITION BY file_name ORDER BY record_number) AS first_record")
+        .join(files.drop("path"), "file_name")
+        .select("*", *named(header=_fields_of("first_record")))
+        .select("*", *named(header_size="array_size(header)", **per_file))
+        .drop("first_record", "header")
+    )
+
+
 def _fields_of(record: str) -> str:
     raw_fields = f"regexp_extract_all({record} || ',', {literal(f'({_FIELD}),')})"
     unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""

@@ -28,6 +28,11 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
 
+    def files(self, path: str) -> list[tuple[str, int, int]]:
+        """Path, bytes and modification time in milliseconds of the file at ``path``, or of each in that folder."""
+        found = (status for status in self._files.listStatus(self._path(path)) if status.isFile())
+        return [(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in found]
+
     def size(self, path: str) -> int:
         """The bytes in all files at or below ``path``."""
         return self._files.getContentSummary(self._path(path)).getLength()

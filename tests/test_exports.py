@@ -8,12 +8,14 @@ from pathlib import Path
 
 import pytest
 
-from feira.plans.exports import inference, load, reviews, upsert
+from feira.plans.exports import inference, load, refresh, reviews, upsert
+from feira.plans.marts.orders_sql import ORDER_SUMMARY_SQL
 from feira.sources import csv_exports
 from feira.sources.csv_files import read_csv
 from feira.sources.filesystem import FileSystem
 from feira.sources.schemas import COMMERCE_SCHEMAS, MONEY
 from feira.sources.tables import Shop
+from feira.sources.versions import read_table
 from tests.support import assert_same_rows, by_key, rows_of, run_sql, write_tables
 
 ORDER_HEADER = "order_id,customer_id,order_status,order_purchase_timestamp"
@@ -156,11 +158,29 @@ def test_review_text_survives_loading(spark, exports):
     assert_same_rows(load.load_review_exports(spark, exports), expected_table(exports, "order_reviews"))
 
 
-def test_a_folder_of_files_loads_like_the_table(spark, messy, tmp_path):
-    for file in run_sql(messy, "SELECT * FROM csv_exports WHERE content != ''"):
-        (tmp_path / file["file_name"]).write_bytes(file["content"].encode())
-    from_folder = load.load_review_exports(spark, {}, csv_folder=str(tmp_path))
-    assert_same_rows(from_folder.drop("file_id"), load.load_review_exports(spark, messy).drop("file_id"))
+def test_a_folder_of_files_loads_like_the_table_even_when_files_are_split(spark, messy, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "1k"})
+    folder = tmp_path / "sent [1]"
+    folder.mkdir()
+    for file in run_sql(messy, "SELECT * FROM csv_exports"):
+        (folder / f"{file['dataset']} +%[{file['file_id']}].csv").write_bytes((file["content"] or "").encode())
+    ledger = load.load_csv_exports(spark, {}, str(tmp_path), str(folder))
+    assert_same_rows(ledger.drop("file_id"), load.load_csv_exports(spark, messy, f"{tmp_path}/table").drop("file_id"))
+    stores = [load.ExportStore(spark, f"{tmp_path}/{name}") for name in ("exports", "table/exports")]
+    assert_same_rows(*(store.table("order_reviews").drop("file_id") for store in stores))
+    assert_same_rows(*(store.quarantine().drop("file_id", "file_name") for store in stores))
+
+
+def test_empty_and_replaced_files_are_loaded(spark, tmp_path):
+    def record_counts():
+        return sorted(row.records for row in load.load_csv_exports(spark, {}, f"{tmp_path}/out", str(tmp_path)).collect())
+
+    assert record_counts() == []
+    (tmp_path / "shop_orders_empty.csv").touch()
+    (tmp_path / "shop_sellers_a.csv").write_text("seller_id\ns1\n")
+    assert record_counts() == [0, 1]
+    (tmp_path / "shop_sellers_a.csv").write_text("seller_id\ns2\ns3\n")
+    assert record_counts() == record_counts() == [0, 1, 2]
 
 
 def narrowest_type(values):
@@ -189,6 +209,65 @@ def test_inferred_types(spark, exports):
     assert_same_rows(inference.infer_export_schemas(spark, exports), expected)
 
 
+def test_values_take_their_columns_inferred_types(spark, exports):
+    expected, readers = [], {"bigint": int, "double": float, "string": str}
+    for file, header, records in parsed_files(exports):
+        whole = {number: record for number, record in enumerate(records, 1) if len(record) == len(header)}
+        for index, name in enumerate(header):
+            kind = narrowest_type([record[index] for record in whole.values() if record[index]])
+            for number, record in whole.items():
+                values = [read(record[index]) if record[index] and own == kind else None for own, read in readers.items()]
+                expected.append((file["file_id"], number, index + 1, name, kind, *values))
+    assert sorted(map(tuple, inference.load_inferred_csv(spark, exports).collect())) == sorted(expected)
+
+
+def test_a_plain_file_becomes_a_typed_table(spark, tmp_path):
+    (tmp_path / "plain.txt").write_bytes(b'zip,house.no,price,note\r\n01105,007,2.5,\r\nshort\r\n,"s/\nn",1e2,""\r\n')
+    table = inference.read_inferred_csv(spark, f"{tmp_path}/plain.txt")
+    assert table.dtypes == [("zip", "bigint"), ("house.no", "string"), ("price", "double"), ("note", "string")]
+    assert set(map(tuple, table.collect())) == {(1105, "007", 2.5, None), (None, "s/\nn", 100.0, None)}
+
+
+def test_refresh_reports_how_the_merged_tables_change_the_mart(spark, sample, tmp_path):
+    merged, files = {}, sorted(parsed_files(sample), key=lambda parsed: (parsed[0]["exported_at"], parsed[0]["file_id"]))
+    for dataset, keys in refresh.MERGE_KEYS.items():
+        by_id = {}
+        exported = (list(accepted_records(*parsed)) for parsed in files if parsed[0]["dataset"] == dataset)
+        for number, rows in enumerate([run_sql(sample, f"FROM {dataset}"), *exported]):
+            sent = {}
+            for row in rows:
+                sent.setdefault(tuple(row[key] for key in keys), []).append(row)
+            by_id |= {key: own[-1:] if number and dataset != "order_payments" else own for key, own in sent.items()}
+        merged[dataset] = [row for rows in by_id.values() for row in rows]
+    watched = f"SELECT order_id, {', '.join(refresh.WATCHED_COLUMNS)} FROM ({ORDER_SUMMARY_SQL})"
+    updated = write_tables(tmp_path / "merged", **merged)
+    old, new = ({row["order_id"]: row for row in run_sql(tables, watched)} for tables in (sample, updated))
+    expected = [{**row, "change_type": "updated" if n in old else "inserted"} for n, row in new.items() if row != old.get(n)]
+    expected += [{**dict.fromkeys(old[n]), "order_id": n, "change_type": "deleted"} for n in old.keys() - new.keys()]
+    assert_same_rows(refresh.refresh_order_mart(spark, sample, str(tmp_path)), expected)
+    mart = read_table(spark, f"{tmp_path}/refreshed", "order_summary")
+    assert_same_rows(mart.drop("etl_timestamp"), run_sql(updated, ORDER_SUMMARY_SQL))
+
+
+def test_a_late_or_repeated_file_changes_no_refreshed_order(spark, tmp_path):
+    payments = "order_id,payment_value\n"
+    newer = (1, "a.csv", "order_payments", "2018-10-02", f"{payments}paid,5\npaid,5\npaid,five")
+    moved = (2, "b.csv", "shop_orders", "2018-10-02", f"{ORDER_HEADER}\nmoved,nobody,created,2018-01-01 00:00:00")
+    older = (3, "c.csv", "order_payments", "2018-10-01", f"{payments}paid,99")
+    for run, files in enumerate([[newer, moved], [older, newer]]):
+        source = write_tables(
+            tmp_path / str(run),
+            csv_exports=files,
+            shop_customers=[("c", "u")],
+            shop_orders=[(order, "c", "created", "2018-01-01") for order in ("paid", "moved", "same")],
+            order_payments=[("paid", "voucher", 1, 1)],
+        )
+        changes = refresh.refresh_order_mart(spark, source, str(tmp_path))
+        found = by_key(changes, "order_id", "change_type", "total_payment_amount")
+        assert found == {"paid": ("updated", 10), "moved": ("deleted", None)}
+        assert read_table(spark, f"{tmp_path}/refreshed", "quarantine").count() == 1
+
+
 def expected_merge(source):
     stored = {row["order_id"]: row for row in run_sql(source, "SELECT * FROM shop_orders")}
     merged = {key: {**row, "source_file_id": None, "merge_action": "kept"} for key, row in stored.items()}
