@@ -1,8 +1,9 @@
 """Finding the selected elements of one HTML page in a single pass, without building a tree.
 
 As in a browser, comments and scripts hold no elements, names ignore case, omitted end tags are
-implied, stray ones are ignored and a cut-off page ends where it ends. Unlike a browser, misnested
-formatting tags are closed rather than reopened, and hidden text counts as text.
+implied, stray ones are ignored and a cut-off page ends where it ends. Links and other formatting
+carry on past a block that ends inside them, and end without closing one. Unlike in a browser, hidden
+text counts as text, and what stands in a table outside its cells is not moved ahead of the table.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 import html
 import html.entities
 import re
+from bisect import insort
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from feira.functions.selectors import Selector
 
@@ -34,24 +36,28 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _METADATA = frozenset("html head body base link meta noscript script style template title".split())
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+_CELLS = frozenset("caption td th".split())
+_ROW_GROUPS = frozenset("tbody tfoot thead".split())
+_TABLE_PARTS = _CELLS | _ROW_GROUPS | {"table", "tr"}
 _BLOCKS = _HEADINGS | frozenset(
     """address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer
     form header hgroup hr li main menu nav ol p pre section summary table ul""".split()
 )
 _INLINE_BOUNDS = _BLOCKS | _TABLE_PARTS
 _LIST_BOUNDS = _INLINE_BOUNDS - {"address", "div", "p"}
+# The standard gives up on moving blocks out of a formatting element after this many.
+_MOVED_BLOCKS = 8
 
 # For a tag: the open elements that it ends, and the elements past which it does not look for one.
 _ENDS = {
-    "a": ({"a"}, _TABLE_PARTS),
     "li": ({"li"}, _LIST_BOUNDS),
-    "tr": ({"tr"}, {"table"}),
+    "tr": ({"caption", "tr"}, {"table"}),
     "body": ({"head"}, ()),
     "option": ({"option"}, {"select"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _LIST_BOUNDS)),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
-    **{f"/{tag}": ({tag}, _TABLE_PARTS) for tag in _BLOCKS | _FORMATTING | {"button"}},
+    **dict.fromkeys(("td", "th"), (_CELLS, {"table"})),
+    **dict.fromkeys(_ROW_GROUPS, (_ROW_GROUPS | {"caption"}, {"table"})),
+    **{f"/{tag}": ({tag}, _TABLE_PARTS) for tag in _BLOCKS | {"button"}},
     **{f"/{tag}": (_HEADINGS, _TABLE_PARTS) for tag in _HEADINGS},
     **{f"/{tag}": ({tag}, {"table"}) for tag in _TABLE_PARTS},
     **dict.fromkeys(("/body", "/html"), (set(), ())),
@@ -64,6 +70,7 @@ class Element:
     """One element. It and its descendants have the document-order numbers from ``start`` to before ``end``."""
 
     tag: str
+    attribute_text: str
     attributes: dict[str, str]
     parent: Element | None
     # The selector steps that a descendant can match, as a bit mask.
@@ -96,14 +103,20 @@ class PageScanner:
         self._open, self._texts, self._count = [], [], 0
         # Where each tag is open. Searching the open elements instead is quadratic on a page that closes none.
         self._depths = defaultdict(list)
+        # Formatting that was closed by another element's end, and opens again with the next inline content.
+        self._interrupted: dict[str, str] = {}
         for text, tag, _, attributes, complete, raw in _TOKEN.findall(page.replace("\r\n", "\n").replace("\r", "\n")):
             if text:
+                if self._interrupted:
+                    self._resume_formatting()
                 self._add_text(text)
             if not complete:
                 continue
             tag = tag.lower()
             if tag in _ENDS:
                 self._end(*_ENDS[tag])
+            elif tag == "a" or tag[0] == "/" and tag[1:] in _FORMATTING:
+                self._end_formatting(tag.lstrip("/"))
             elif tag[0] == "/":
                 self._end({tag[1:]}, _INLINE_BOUNDS)
             if tag[0] != "/":
@@ -133,12 +146,20 @@ class PageScanner:
             self._end({"p"}, _TABLE_PARTS)
         if tag in _HEADINGS and opened[-1].tag in _HEADINGS:
             self._close_from(len(opened) - 1)
+        if tag in ("td", "th") and (opened[-1].tag == "table" or opened[-1].tag in _ROW_GROUPS):
+            self._start("tr", "")
+        elif tag == "tr" and opened[-1].tag == "table":
+            self._start("tbody", "")
+        elif self._interrupted and tag not in _INLINE_BOUNDS and tag not in _METADATA:
+            self._resume_formatting()
 
         fitting, attributes = self._seen_tags.get((tag, attribute_text)) or self._examine(tag, attribute_text)
         parent = opened[-1] if opened else None
         awaited = parent.awaited if parent else self._first_steps
         reached = fitting & awaited
-        element = Element(tag, attributes, parent, awaited | reached << 1, self._count, len(self._texts))
+        element = Element(
+            tag, attribute_text, attributes, parent, awaited | reached << 1, self._count, len(self._texts)
+        )
         if reached:
             for last_step, matches in zip(self._last_steps, self._matches):
                 if reached & last_step:
@@ -162,6 +183,34 @@ class PageScanner:
         if depth and (depth == len(self._open) - 1 or self._innermost(bounds) <= depth):
             self._close_from(depth)
 
+    def _end_formatting(self, tag: str) -> None:
+        """End a formatting element. Blocks that are open in it move out, each with a copy of it around its content."""
+        opened, depth = self._open, self._innermost((tag,))
+        if self._interrupted.pop(tag, None) is not None or not depth:
+            return
+        last_block = self._innermost(_INLINE_BOUNDS) if depth < len(opened) - 1 else 0
+        if last_block < depth:
+            self._close_from(depth)
+            self._interrupted.pop(tag)
+        elif self._innermost(_TABLE_PARTS) < depth:
+            self._close_from(last_block + 1)
+            piece = opened[depth]
+            parent, holders = piece.parent, [matches for matches in self._matches if piece in matches[-_MOVED_BLOCKS:]]
+            # A stand-in keeps the depths of the open elements as they are.
+            opened[self._depths[tag].pop()] = replace(piece, tag="", awaited=parent.awaited)
+            self._depths[""].append(depth)
+            for block in (inner for inner in opened[depth + 1 : depth + 1 + _MOVED_BLOCKS] if inner.tag in _BLOCKS):
+                piece.end, piece.text_end, block.parent = block.start, block.text_start, parent
+                piece, parent = replace(piece, parent=block, start=block.start, text_start=block.text_start), block
+                for matches in holders:
+                    insort(matches, piece, key=lambda element: element.start)
+            piece.end, piece.text_end = self._count, len(self._texts)
+
+    def _resume_formatting(self) -> None:
+        resumed, self._interrupted = self._interrupted, {}
+        for tag, attribute_text in reversed(resumed.items()):
+            self._start(tag, attribute_text)
+
     def _innermost(self, tags: Collection[str]) -> int:
         innermost = 0
         for tag in tags:
@@ -170,10 +219,14 @@ class PageScanner:
         return innermost
 
     def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
+        while len(self._open) > depth or self._open and not self._open[-1].tag:
             element = self._open.pop()
             element.end, element.text_end = self._count, len(self._texts)
             self._depths[element.tag].pop()
+            if element.tag in _FORMATTING:
+                self._interrupted[element.tag] = element.attribute_text
+            elif element.tag in _CELLS:
+                self._interrupted.clear()
 
 
 def _decoded(text: str) -> str:

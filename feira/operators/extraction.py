@@ -1,7 +1,7 @@
 """Reducing a table of HTML pages to the elements that a job needs.
 
-This is the only step of the page jobs that runs in Python. It is map-only, so raw HTML never enters
-a shuffle; filtering, numbering, de-duplication and link following are all left to Spark.
+This is the only step of the page jobs that runs in Python. It is map-only, and choosing the
+pages, filtering, numbering, de-duplication and link following are all left to Spark.
 """
 
 from __future__ import annotations
@@ -36,16 +36,17 @@ _MATCHES = pa.list_(
 )
 
 
-def extract(pages: DataFrame, selectors: Mapping[str, Selector], only_if: str = "true") -> DataFrame:
+def extract(pages: DataFrame, selectors: Mapping[str, Selector], among: DataFrame | None = None) -> DataFrame:
     """Replace ``html`` with one array of matches per selector; failed fetches (null ``html``) are dropped.
 
     Each match has the element's ``text``, the ``attribute`` that the selector reads, and its place in
-    the page. Pages that fail the ``only_if`` formula keep their row but are not parsed.
+    the page. With ``among``, only the pages whose ``page_id`` it holds are parsed and returned.
     """
-    fetched = pages.where("html IS NOT NULL").selectExpr("* EXCEPT (html)", f"binary(IF({only_if}, html, '')) AS html")
+    fetched = pages.where("html IS NOT NULL").selectExpr("* EXCEPT (html)", "binary(html) AS html")
     added = [StructField(name, from_arrow_type(_MATCHES)) for name in selectors]
     schema = StructType(fetched.schema.fields[:-1] + added)
-    return spread(fetched).mapInArrow(partial(_extract_batches, selectors=selectors), schema)
+    chosen = spread(fetched) if among is None else spread(fetched).join(among, "page_id", "left_semi")
+    return chosen.select(*fetched.columns).mapInArrow(partial(_extract_batches, selectors=selectors), schema)
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch], selectors: Mapping[str, Selector]) -> Iterator[pa.RecordBatch]:

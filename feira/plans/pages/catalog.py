@@ -11,23 +11,26 @@ from pyspark.sql import functions as F
 from feira.functions.formulas import named
 from feira.functions.urls import origin
 from feira.operators.parallelism import run_together, task_count
-from feira.plans.pages.storefront import AS_DIRECTORY, AS_LISTING, AS_PRODUCT, LAYOUT, StoreLayout, current_pages
+from feira.plans.pages.storefront import AS_DIRECTORY, AS_LISTING, AS_PRODUCT, LAYOUT, CurrentPages, StoreLayout
 from feira.sources.csv_files import replace_csv, write_csv
-from feira.sources.scratch import materialize, output_folder
+from feira.sources.scratch import materialize, output_folder, scratch_scope
 from feira.sources.tables import Shop, Source
 from feira.sources.versions import VersionedFolder, replace_table
 
 LINKS_PER_BRAND = 5
 
-# Hyphens become underscores. The length is cut so that no slug can exceed a file system's limit on names.
-_OUTPUT_NAME = "left(replace(brand, '-', '_'), 60)"
+# Hyphens become underscores. File systems allow names of 255 bytes, and Spark writes a special character as
+# three, so a name that might not fit is shortened and kept unique by its digest.
+_PLAIN_NAME = "replace(brand, '-', '_')"
+_OUTPUT_NAME = f"""IF(octet_length(brand) + 2 * regexp_count(brand, '[^-_0-9A-Za-z]') <= 240, {_PLAIN_NAME},
+                      left({_PLAIN_NAME}, 40) || '-' || sha2({_PLAIN_NAME}, 256))"""
 
 _DETAILS = ("title", "price", "description")
 
 
 def brand_directory(spark: SparkSession, source: Source, layout: StoreLayout = LAYOUT) -> DataFrame:
     """Each shop's brands and the URLs of their listings."""
-    return brands_in(current_pages(Shop(spark, source).table("stored_pages"), layout, AS_DIRECTORY, kind="directory"))
+    return brands_in(CurrentPages(Shop(spark, source), layout))
 
 
 def product_page_details(
@@ -37,7 +40,7 @@ def product_page_details(
 
     Pages that yield no product are reported in ``skipped_product_pages`` under ``target``.
     """
-    pages = materialize(current_pages(Shop(spark, source).table("stored_pages"), layout, AS_PRODUCT, kind="product"))
+    pages = materialize(CurrentPages(Shop(spark, source), layout).of_kind("product", AS_PRODUCT))
     skipped = pages.where("product_fault IS NOT NULL").selectExpr("url", "page_id", "product_fault AS reason")
     replace_table(skipped, f"{output_folder(spark, target)}/skipped_product_pages")
     return pages.where("product_fault IS NULL").select("url", "page_id", *_DETAILS)
@@ -55,7 +58,7 @@ def brand_catalog(
     Publishes ``brand_catalog`` under ``target``, in place of any earlier one: ``products`` with one
     CSV output per brand, the ``summary`` CSV, and ``skipped`` with the brands and links that failed.
     """
-    visits = materialize(_link_visits(Shop(spark, source), layout, links_per_brand))
+    visits = _link_visits(Shop(spark, source), layout, links_per_brand)
     catalog = visits.where("reason IS NULL").select("brand_url", "url", "brand", "position", *_DETAILS)
     # Ranges keep a small brand in one file and still spread one that many shops sell over several tasks.
     file_order = ("brand_file", "brand_url", "position")
@@ -83,7 +86,7 @@ def brand_summary(
     layout: StoreLayout = LAYOUT,
 ) -> DataFrame:
     """Products collected per brand and in all, exported to ``brand_summary`` under ``target``."""
-    counts = materialize(_product_counts(_link_visits(Shop(spark, source), layout, links_per_brand)))
+    counts = _product_counts(_link_visits(Shop(spark, source), layout, links_per_brand))
     replace_csv(counts, f"{output_folder(spark, target)}/brand_summary")
     total = counts.agg(F.sum("products_count")).scalar()
     return counts.select("url", "brand", "products_count", total.alias("total_products"))
@@ -96,10 +99,10 @@ def brand_catalog_skips(
     return _skipped(_link_visits(Shop(spark, source), layout, links_per_brand))
 
 
-def brands_in(pages: DataFrame) -> DataFrame:
-    """The distinct brands on the directory pages among current ``pages``."""
+def brands_in(pages: CurrentPages) -> DataFrame:
+    """The distinct brands on the current directory pages."""
     return (
-        pages.where("page_kind = 'directory'")
+        pages.of_kind("directory", AS_DIRECTORY)
         .selectExpr(f"{origin('url')} AS base_url", "explode(slugs) AS brand")
         .distinct()
         .selectExpr("base_url || '/' || brand AS brand_url", "base_url", "brand")
@@ -111,19 +114,24 @@ def _link_visits(shop: Shop, layout: StoreLayout, links_per_brand: int) -> DataF
 
     Links are cut to the limit before they are followed, so a dead one is not replaced by the next.
     """
-    pages = materialize(current_pages(shop.table("stored_pages"), layout, AS_DIRECTORY, AS_LISTING, AS_PRODUCT))
-    listings = pages.selectExpr("url AS brand_url", f"slice(product_urls, 1, {links_per_brand:d}) AS links")
     reason = """CASE WHEN NOT has_listing THEN 'listing_not_stored'
                      WHEN url IS NULL THEN 'listing_without_products'
                      WHEN page_id IS NULL THEN 'product_not_stored'
+                     WHEN page_kind != 'product' THEN 'not_a_product_page'
                      ELSE product_fault END"""
-    return (
-        brands_in(pages)
-        .join(listings, "brand_url", "left")
-        .selectExpr("brand_url", "brand", "links IS NOT NULL AS has_listing", "posexplode_outer(links) AS (place, url)")
-        .join(pages, "url", "left")
-        .selectExpr("brand_url", "url", "brand", "place + 1 AS position", *_DETAILS, f"{reason} AS reason")
-    )
+    with scratch_scope(shop.spark) as keep:
+        pages = CurrentPages(shop, layout)
+        brands = materialize(brands_in(pages))
+        listings = pages.at(brands.selectExpr("brand_url AS url"), AS_LISTING)
+        listings = listings.selectExpr("url AS brand_url", f"slice(product_urls, 1, {links_per_brand:d}) AS links")
+        links = materialize(
+            brands.join(listings, "brand_url", "left").selectExpr(
+                "brand_url", "brand", "links IS NOT NULL AS has_listing", "posexplode_outer(links) AS (place, url)"
+            )
+        )
+        products = pages.at(links.selectExpr("url", "'product' AS page_kind"), AS_PRODUCT).drop("page_id", "page_kind")
+        visits = links.join(pages.index, "url", "left").join(products, "url", "left")
+        return keep(visits.selectExpr("brand_url", "url", "brand", "place + 1 AS position", *_DETAILS, f"{reason} AS reason"))
 
 
 def _product_counts(visits: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.functions.formulas import named
 from feira.operators.chains import follow_chains
 from feira.plans.pages.catalog import brands_in
-from feira.plans.pages.storefront import AS_DIRECTORY, AS_LISTING, LAYOUT, StoreLayout, current_pages
+from feira.plans.pages.storefront import AS_LISTING, LAYOUT, CurrentPages, StoreLayout
 from feira.sources.scratch import materialize
 from feira.sources.tables import Shop, Source
 
@@ -16,7 +16,7 @@ FURTHER_LOADS = 20
 
 def listing_product_counts(spark: SparkSession, source: Source, layout: StoreLayout = LAYOUT) -> DataFrame:
     """Product blocks and distinct product links on the current version of every listing page."""
-    listings = current_pages(Shop(spark, source).table("stored_pages"), layout, AS_LISTING, kind="listing")
+    listings = CurrentPages(Shop(spark, source), layout).of_kind("listing", AS_LISTING)
     return listings.selectExpr("url", "page_id", "product_blocks", "bigint(array_size(product_urls)) AS product_links")
 
 
@@ -29,11 +29,12 @@ def listing_load_more(
     or 'limit' (after ``further_loads``). The whole chain of pages is laid out first and cut afterwards
     at the first page that is missing or fruitless, so the job does not run once per load.
     """
-    pages = materialize(current_pages(Shop(spark, source).table("stored_pages"), layout, AS_DIRECTORY, AS_LISTING))
+    site = CurrentPages(Shop(spark, source), layout)
+    brands = materialize(brands_in(site))
+    pages = _loadable_pages(site, brands, further_loads)
     chains = follow_chains(pages.where("next_url IS NOT NULL"), "url", "next_url", further_loads)
     sightings = (
-        brands_in(pages)
-        .join(chains.withColumnRenamed("url", "brand_url"), "brand_url", "left")
+        brands.join(chains.withColumnRenamed("url", "brand_url"), "brand_url", "left")
         .selectExpr("brand_url", "brand", "coalesce(chain, array(brand_url)) AS chain")
         .selectExpr("brand_url", "brand", "array_size(chain) AS pages", "posexplode(chain) AS (step, url)")
         .join(pages, "url")
@@ -62,3 +63,15 @@ def listing_load_more(
             stop_reason=stop_reason,
         ),
     )
+
+
+def _loadable_pages(site: CurrentPages, brands: DataFrame, further_loads: int) -> DataFrame:
+    """The current listings, and the rare pages of other kinds that a brand or a next link leads to."""
+    pages = materialize(site.of_kind("listing", AS_LISTING))
+    for _ in range(further_loads + 1):
+        targets = brands.selectExpr("brand_url AS url").union(pages.select("next_url")).distinct()
+        unread = materialize(targets.join(site.index, "url", "left_semi").join(pages, "url", "left_anti"))
+        if unread.isEmpty():
+            break
+        pages = pages.unionByName(materialize(site.at(unread, AS_LISTING)))
+    return pages

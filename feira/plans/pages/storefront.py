@@ -6,12 +6,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feira.functions.formulas import literal, named
 from feira.functions.selectors import Selector
 from feira.functions.urls import resolve, trimmed
 from feira.operators.extraction import extract
 from feira.operators.latest import latest_per_key
+from feira.sources.scratch import materialize
+from feira.sources.tables import Shop
 
 # Placeholder in the exported catalog.
 NO_DESCRIPTION = "No description available"
@@ -80,18 +83,37 @@ AS_PRODUCT = PageReading(
 )
 
 
-def read_fetches(pages: DataFrame, layout: StoreLayout, *readings: PageReading, only_if: str = "true") -> DataFrame:
+def read_fetches(
+    pages: DataFrame, layout: StoreLayout, *readings: PageReading, among: DataFrame | None = None
+) -> DataFrame:
     """Every successful fetch, with the columns of ``readings`` in place of its HTML. Works on streams."""
     selectors = {name: getattr(layout, name) for reading in readings for name in reading.selectors}
     columns = (column for reading in readings for column in named(**reading.columns))
-    return extract(pages, selectors, only_if).select("url", "page_id", "page_kind", "fetched_at", *columns)
+    return extract(pages, selectors, among).select("url", "page_id", "page_kind", "fetched_at", *columns)
 
 
-def current_pages(pages: DataFrame, layout: StoreLayout, *readings: PageReading, kind: str | None = None) -> DataFrame:
-    """The newest successful fetch of each URL, optionally only where that fetch is of one ``kind``.
+class CurrentPages:
+    """The newest successful fetch of each URL. Parsing costs far more than joining, so only pages asked for are read.
 
-    Pages are read before older fetches are dropped, so the shuffle carries a few fields, not HTML.
+    ``index`` has the ``url``, ``page_id`` and ``page_kind`` of them all.
     """
-    wanted = f"page_kind = {literal(kind)}" if kind else "true"
-    fetches = read_fetches(pages, layout, *readings, only_if=wanted)
-    return latest_per_key(fetches, ["url"], ["fetched_at", "page_id"]).where(wanted)
+
+    def __init__(self, shop: Shop, layout: StoreLayout):
+        self._fetches, self._layout = shop.table("stored_pages").where("html IS NOT NULL"), layout
+        newest = latest_per_key(self._fetches.drop("html"), ["url"], ["fetched_at", "page_id"])
+        self.index = materialize(newest.drop("fetched_at"))
+
+    def of_kind(self, kind: str, reading: PageReading) -> DataFrame:
+        """The current pages of one kind, with the columns of ``reading``."""
+        is_kind = F.col("page_kind") == kind
+        return self._read(self._fetches.where(is_kind), materialize(self.index.where(is_kind)), reading)
+
+    def at(self, urls: DataFrame, reading: PageReading) -> DataFrame:
+        """The current pages that match a row of ``urls`` in all its columns, with the columns of ``reading``."""
+        wanted = materialize(self.index.join(urls.distinct(), urls.columns, "left_semi"))
+        # They are nearly always of one kind, and the scan can then skip all others.
+        kinds = wanted.agg(F.min("page_kind"), F.max("page_kind")).first()
+        return self._read(self._fetches.where(F.col("page_kind").between(*kinds)), wanted, reading)
+
+    def _read(self, fetches: DataFrame, wanted: DataFrame, reading: PageReading) -> DataFrame:
+        return read_fetches(fetches, self._layout, reading, among=wanted)

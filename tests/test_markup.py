@@ -42,6 +42,14 @@ def texts(page, selector=MARKED):
         ("<title class=x><i class=x>&amp;</title>", ["<i class=x>&"]),
         ('<i class=x>a<i class="x" title="b>', ["a"]),
         ("<i class=x>a<script>b", ["a"]),
+        ("<b><div class=x>a</b>b</div>c", ["ab"]),
+        ("<a class=x>a<div>b</a>c</div>d", ["a", "b"]),
+        ("<b><i class=x>a</b>b</i>c", ["a", "b"]),
+        ("<ul><li><a class=x>a<li>b</a>c</ul>", ["a", "b"]),
+        ("<p><a class=x>a</p></a>b", ["a"]),
+        ("<table><td><a class=x>a<td>b</table>c", ["a"]),
+        ("<table><caption class=x>a<tr><td>b", ["a"]),
+        ("<table><thead class=x><th>a<tbody><td>b", ["a"]),
     ],
 )
 def test_pages_are_read_as_in_a_browser(page, expected):
@@ -66,10 +74,14 @@ def test_missing_html_and_body_still_count_as_ancestors():
 def test_a_page_that_closes_nothing_is_read_in_linear_time():
     start = time.process_time()
     assert texts("<div>" * 100_000 + "</b>" * 100_000 + "<i class=x>a") == ["a"]
+    assert texts("<b>" * 20_000 + "<div>" * 20_000 + "</b>" * 20_000 + "<i class=x>a") == ["a"]
     assert time.process_time() - start < 30
 
 
-@given(st.lists(st.sampled_from([*"<>/='\"&#; a-!", "<p", "<li>", "</a>", "<script", "<table>", "<head>", "class=x"])))
+TAGS = "<p <li> <a> </a> <b> </b> <div> </div> <script <table> <td> <tr> <head> <title> class=x".split()
+
+
+@given(st.lists(st.sampled_from([*"<>/='\"&#; a-!", *TAGS])))
 def test_no_markup_raises(pieces):
     texts("".join(pieces), Selector())
 

@@ -2,17 +2,19 @@ import csv
 import re
 from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 from functools import cache
+from itertools import groupby
 from pathlib import Path
 from urllib.parse import urljoin, urlsplit
 
 import pytest
 
-from feira.plans.pages import catalog, charts, elements, listings, search
+from feira.plans.pages import catalog, charts, elements, listings, prices, search, storefront
 from feira.sources.versions import VersionedFolder, read_table
 from tests.dom import parse
-from tests.site import SHOP
-from tests.support import by_key, run_sql
+from tests.site import LONG, SHOP, listing, product
+from tests.support import by_key, run_sql, write_tables
 
 
 @cache
@@ -266,6 +268,84 @@ def test_skips_say_why(spark, small_site):
     }
 
 
+def site_of(folder, *pages):
+    """Pages given as ``(path, kind, html)``, fetched in that order."""
+    return write_tables(folder, stored_pages=[(n, SHOP + path, kind, "2018-07-01", html) for n, (path, kind, html) in enumerate(pages)])
+
+
+def directory(*slugs):
+    return "".join(f'<div class="tag" data-item-name="{slug}"></div>' for slug in slugs)
+
+
+def test_misnested_markup_reads_as_in_a_browser(spark, tmp_path):
+    table = f'<table><caption><div>caption: {LONG}</div></caption><tr><td><a href="https://a.example">A</a><div>cell: {LONG}</div>'
+    source = site_of(
+        tmp_path,
+        ("/p", "product", '<b><div class="name">Soap</b> 200ml</div><i class="cmp-price-price">1</i>'),
+        ("/l", "listing", '<font><div class=product-block></font><a href="/p1">x</a></div>'),
+        ("/d", "directory", '<ul><li><a href="/x">one<li>two</ul>'),
+        ("/s", "search", table),
+    )
+    assert catalog.product_page_details(spark, source).first().title == "Soap 200ml"
+    assert listings.listing_product_counts(spark, source).first().product_links == 1
+    assert_rows(elements.page_links(spark, source).where("page_id = 2"), [(2, 1, f"{SHOP}/x", "one"), (2, 2, f"{SHOP}/x", "two")])
+    assert search.search_results(spark, source).first()[-1] == f"cell: {LONG}"
+
+
+def test_superseded_and_unlinked_pages_are_never_parsed(spark, tmp_path, monkeypatch):
+    unwanted = [("/", "directory", directory("old")), ("/a", "listing", listing("/2")), ("/1", "product", product("old"))]
+    unwanted += [("/old", "listing", listing("/2")), ("/2", "product", product("beyond the limit")), ("/s", "search", "")]
+    wanted = [("/", "directory", directory("a")), ("/a", "listing", listing("/1", "/2")), ("/1", "product", product("new"))]
+    parsed, extract = [], storefront.extract
+
+    def recording(*arguments):
+        extracted = extract(*arguments)
+        parsed.extend(row.page_id for row in extracted.collect())
+        return extracted
+
+    monkeypatch.setattr(storefront, "extract", recording)
+    assert catalog.brand_catalog(spark, site_of(tmp_path, *unwanted, *wanted), links_per_brand=1).first().title == "new"
+    assert parsed == [6, 7, 8]
+
+
+def test_long_brand_names_keep_their_own_outputs(spark, tmp_path):
+    slugs = [stem + last for stem in ("x" * 61, "y" * 400, "日" * 100) for last in "ab"]
+    pages = [("/", "directory", directory(*slugs)), ("/1", "product", product("one"))]
+    source = site_of(tmp_path, *pages, *((f"/{slug}", "listing", listing("/1")) for slug in slugs))
+    catalog.brand_catalog(spark, source, str(tmp_path))
+    names = {folder.name.removeprefix("brand_file=") for folder in tmp_path.rglob("brand_file=*")}
+    assert len(names) == len(slugs) and names >= set(slugs[:2])
+
+
+def expected_price_history(source):
+    prices_by_url = {}
+    for page in fetches(source):
+        match = re.fullmatch(r"R\$ ?(\d+|\d{1,3}(\.\d{3})+),(\d\d)", (details(page) or ["", ""])[1], re.ASCII)
+        if match and len(whole := match[1].replace(".", "")) <= 16:
+            prices_by_url.setdefault(page["url"], {})[page["fetched_at"]] = Decimal(f"{whole}.{match[3]}")
+    for url, seen in prices_by_url.items():
+        runs = [(price, list(times)) for price, times in groupby(seen, seen.get)]
+        for n, (price, times) in enumerate(runs):
+            until = runs[n + 1][1][0] if n + 1 < len(runs) else None
+            yield url, n + 1, price, len(times), times[0], until, price - runs[n - 1][0] if n else None
+
+
+def test_price_history(spark, site):
+    assert_rows(prices.catalog_price_history(spark, site), expected_price_history(site))
+
+
+def test_unreadable_prices_are_reported_and_end_no_period(spark, tmp_path):
+    texts = ["R$ 1.204,90", "R$ 12.04,90", "R$1204,90", "R$ 9,99", "R$ " + "1" * 17 + ",00", "R$ 1.204,90", "R$ 1.204,90"]
+    pages = [
+        (n, SHOP, "product", f"2018-07-0{1 + n // 2} 0{n}:00", f'<p class="name"><p class="cmp-price-price">{text}')
+        for n, text in enumerate(texts)
+    ]
+    history = prices.catalog_price_history(spark, write_tables(tmp_path, stored_pages=pages), str(tmp_path))
+    high = Decimal("1204.90")
+    assert by_key(history, "period_number", "price", "fetches") == {1: (high, 2), 2: (Decimal("9.99"), 1), 3: (high, 2)}
+    assert_rows(read_table(spark, f"{tmp_path}/unreadable_prices").select("page_id"), [(1,), (4,)])
+
+
 @pytest.mark.parametrize(
     "query", [catalog.brand_catalog, catalog.brand_summary, listings.listing_load_more, search.search_results]
 )
