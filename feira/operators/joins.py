@@ -38,11 +38,11 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``rows`` are dealt over many tasks.
 
-    A hot key's rows are cut into slices by a hash of ``row_id``, and each slice meets its own copy of the
-    key's ``lookup`` rows. One row in ``slice_rows`` is counted to find the hot keys, which decides only
-    where rows meet. At most four keys per shuffle partition are broadcast as hot, so any other key fills
-    about a quarter of a task at worst. Counting reads ``rows`` once more, or else ``counted``, a table with
-    the same keys that is cheaper to read. A ``lookup`` that Spark will broadcast is joined plainly.
+    A key is hot if it would fill over a quarter of an average task, so at most four per task are broadcast as
+    such. Its rows are cut into slices by a hash of ``row_id``, and each slice meets its own copy of the key's
+    ``lookup`` rows. To find them, one in ``slice_rows`` is counted of ``rows``, or of ``counted``, a table with
+    the same keys that is cheaper to read. That decides only where rows meet, never the result. A ``lookup``
+    that Spark will broadcast is joined plainly.
     """
     if _is_below_broadcast_threshold(lookup):
         return rows.join(lookup, list(keys), how)
@@ -50,8 +50,8 @@ def salted_join(
     row_hash = F.xxhash64(*keys, *row_id)
     sample = (rows if counted is None else counted).where(F.pmod(row_hash, slice_rows) == 0)
     counts = sample.groupBy(*keys).agg(F.count("*").alias("_slices"))
-    hottest = counts.where("_slices > 1").orderBy(F.desc("_slices"), *keys).limit(most)
-    hot = F.broadcast(hottest.withColumn("_slices", F.least("_slices", F.lit(most))))
+    least_hot = F.greatest(counts.agg(F.sum("_slices")).scalar() / most, F.lit(1))
+    hot = F.broadcast(counts.where(F.col("_slices") > least_hot).withColumn("_slices", F.least("_slices", F.lit(most))))
     slices = F.coalesce("_slices", F.lit(1))
     sliced = rows.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(row_hash), slices))
     copies = lookup.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -173,10 +173,12 @@ def test_backtest_equals_a_fresh_fit_for_every_month(spark, source):
     found = {row.test_month: row for row in backtest.delivery_backtest(spark, source, min_train_rows=100).collect()}
     for period, month in units.groupby(units.bought.dt.to_period("M")):
         row, past = found.pop(str(period)), units[units[["bought", "delivered"]].max(axis=1) < period.start_time]
-        errors = refitted_errors(past, month) if len(past) >= 100 else None
-        expected = (None, None) if errors is None else (np.abs(errors).mean(), np.mean(errors**2) ** 0.5)
         assert (row.train_rows, row.test_rows) == (len(past), len(month))
-        assert (row.mae, row.rmse) == pytest.approx(expected, rel=1e-3)
+        if len(past) < 100:
+            assert (row.mae, row.rmse) == (None, None)
+        else:
+            errors = refitted_errors(past, month)
+            assert (row.mae, row.rmse) == pytest.approx((np.abs(errors).mean(), np.mean(errors**2) ** 0.5), rel=1e-3)
         promised = (month.estimated_delivery_time - month[features.TARGET]).abs().dropna()
         assert row.promise_mae == pytest.approx(promised.mean() if len(promised) else None)
     assert not found
