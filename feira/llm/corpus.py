@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.sources.scratch import scratch_scope
+from feira.sources.scratch import materialize, scratch_scope
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -32,6 +32,13 @@ def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return documents.join(gone, documents["doc_id"] == gone["gone_id"], "left_anti")
 
 
+def hash_sample(rows: DataFrame, most: int, *keys: str) -> DataFrame:
+    """The ``most`` rows whose ``keys`` hash lowest, stored. Only about twice as many ever meet in one task."""
+    draw = F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2**53
+    likely = rows.where(draw * rows.count() < 2 * most + 100)
+    return materialize(likely.orderBy(draw, *keys).limit(most))
+
+
 @contextmanager
 def stepwise(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``scratch_scope`` in which Spark also drops each step's shuffle files as soon as the step is stored.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feira.llm.array_sums import Batches
 from feira.llm.components import connected_components, smallest_connected
-from feira.llm.corpus import stepwise
+from feira.llm.corpus import hash_sample, stepwise
 from feira.llm.proximity_graph import range_search, robust_neighbours
 from feira.llm.words import combine, list_array
 from feira.operators.joins import cogroup_in_slices, salted_join
@@ -220,7 +220,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, threshold: float, beam: in
 
 def _audit(points: DataFrame, links: DataFrame, threshold: float, queries: int) -> float:
     """The share of a sample's true links that the search found; one if it has none."""
-    sample = points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(queries)
+    sample = hash_sample(points, queries, "vec_id")
     sample = links.join(F.broadcast(sample), "vec_id").select("shard", "embedding", "n_links").toArrow()
     groups = {group: _unit_vectors(sample.filter(pc.field("shard") == group)) for group in set(sample["shard"].to_pylist())}
     shared = points.sparkSession.sparkContext.broadcast(groups)

@@ -48,10 +48,12 @@ def drop_exact_copies(documents: DataFrame, counters: int | None = None) -> Data
 
 
 def frequent_digests(digests: DataFrame, counters: int) -> DataFrame:
-    """At most ``counters`` values of ``digest``, among them all that hold over ``1 / (counters + 1)`` of the rows.
+    """At most ``2 * counters + 1`` digests, among them all that hold over ``1 / (counters + 1)`` of the stored rows.
 
-    Misra-Gries summaries are mergeable: adding their counters and keeping the largest keeps the guarantee.
+    Each task keeps a Misra-Gries summary of that size. Added up, their counters fall short of a digest's rows
+    by at most half of that share, so a frequent digest still shows the other half.
     """
+    size = 2 * counters + 1
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = pa.schema({"digest": pa.binary(), "count": pa.int64()}).empty_table()
@@ -60,14 +62,14 @@ def frequent_digests(digests: DataFrame, counters: int) -> DataFrame:
             merged = pa.concat_tables([summary, arrivals]).group_by("digest", use_threads=False)
             merged = merged.aggregate([("count", "sum")])
             counts = merged["count_sum"].to_numpy()
-            if len(counts) > counters:
-                counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
+            if len(counts) > size:
+                counts = counts - np.partition(counts, -size - 1)[-size - 1]
             summary = pa.table([merged["digest"], counts], schema=summary.schema).filter(counts > 0)
         yield from summary.to_batches()
 
     summaries = digests.select("digest").mapInArrow(summarize, "digest binary, count long")
     merged = summaries.groupBy("digest").agg(F.sum("count").alias("count"))
-    return merged.orderBy(F.desc("count"), "digest").limit(counters).select("digest")
+    return merged.where(F.col("count") > digests.count() / (size + 1)).select("digest")
 
 
 def _digest_and_standing() -> tuple[Column, Column]:

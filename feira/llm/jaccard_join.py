@@ -138,10 +138,16 @@ class _PrefixIndex:
         postings = salted_join(postings, contested.where("classes > 1"), ["shingle"], ["doc_id"])
         hopeful = self._similarity.reached(F.col("suffix"), F.col("size"), F.col("least_size"))
         postings = materialize(postings.where(hopeful))
-        # One side of the join leaves out a shingle's largest class, so that its members never meet each other.
-        outsiders = postings.where("class != main_class").select("shingle", F.col("class").alias("other_class"), *_as_other())
-        met = salted_join(postings, outsiders, ["shingle"], ["doc_id"], slice_rows=512)
-        return self._candidates(met.where("class = main_class OR class < other_class"))
+        # One of a pair lies outside the shingle's largest class, and the smaller one holds the shingle early: in
+        # the shorter prefix that a set of its own size would need. Early outsiders therefore meet everyone, but
+        # late ones only the early members of the largest class.
+        early = self._similarity.reached(F.col("suffix"), F.col("size"), F.col("size"))
+        outside = F.col("class") != F.col("main_class")
+        outsiders = postings.where(outside).select("shingle", early.alias("meets_early"), *_as_other("class"))
+        roles = F.when(early & ~outside, F.lit([True, False])).otherwise(F.lit([True]))
+        everyone = postings.withColumn("meets_early", F.explode(roles))
+        met = salted_join(everyone, outsiders, ["shingle", "meets_early"], ["doc_id"], slice_rows=512)
+        return self._candidates(met.where("class != other_class"))
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """``doc_id``, ``other_id`` and ``jaccard`` of the stored ``candidates`` that do link."""
@@ -194,9 +200,10 @@ class _PrefixIndex:
         return passed.selectExpr("least(doc_id, other_id) doc_id", "greatest(doc_id, other_id) other_id").distinct()
 
 
-def _as_other() -> list[Column]:
-    renamed = {"doc_id": "other_id", "size": "other_size", "suffix": "other_suffix", "before": "other_before"}
-    return [F.col(name).alias(alias) for name, alias in renamed.items()]
+def _as_other(*more: str) -> list[Column]:
+    """A posting's columns under the names that they have on the other side of a pair."""
+    columns = (F.col(name).alias(f"other_{name}") for name in ("size", "suffix", "before", *more))
+    return [F.col("doc_id").alias("other_id"), *columns]
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:

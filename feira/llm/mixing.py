@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feira.llm.corpus import WHITE_SPACE, stepwise
+from feira.llm.corpus import WHITE_SPACE, hash_sample, stepwise
 from feira.sources.scratch import materialize
 
 # Words are hashed into this many buckets, which bounds the classifier's broadcast.
@@ -43,7 +43,7 @@ def fit_domain_classifier(
     """
     wanted = labelled.select("doc_id", "domain").where(F.col("domain").isin(*domains)).distinct()
     with stepwise(documents.sparkSession) as keep:
-        chosen = materialize(wanted.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_examples))
+        chosen = hash_sample(wanted, max_examples, "doc_id", "domain")
         words = _words(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).where("bucket IS NOT NULL")
         counts = materialize(words.groupBy("bucket", "domain").count())
         totals = dict(counts.groupBy("domain").sum("count").collect())

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from feira.llm import lstm_crf
 from feira.llm.array_sums import Batches
-from feira.llm.corpus import texts_of
+from feira.llm.corpus import hash_sample, stepwise, texts_of
 from feira.llm.pii_patterns import CUE, KINDS, Span, is_plausible, pattern_spans, varied_example
 from feira.llm.words import text_chunks
 from feira.operators.parallelism import spread
+from feira.sources.scratch import materialize
 
 WINDOW = 128
 _STRIDE = WINDOW // 2
@@ -70,7 +71,8 @@ def fit_tagger(
             yield pa.record_batch({"window": pa.array(windows, pa.binary())})
 
     windows = labelled.select("text", "spans").where("text IS NOT NULL").mapInArrow(cut, "window binary")
-    sample = windows.distinct().orderBy(F.xxhash64("window"), "window").limit(max_windows).collect()
+    with stepwise(labelled.sparkSession):
+        sample = sorted(hash_sample(materialize(windows.distinct()), max_windows, "window").collect())
     chance = np.random.default_rng(seed)
     unmarked = chance.choice(_SYMBOLS, WINDOW).tobytes() + bytes(WINDOW)
     stored = np.frombuffer(b"".join([unmarked, *(row.window for row in sample)]), np.uint8)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feira.llm.corpus import stepwise, texts_of
+from feira.llm.corpus import hash_sample, stepwise, texts_of
 from feira.llm.words import Words, gram_hashes, split_words, text_chunks
 from feira.operators.parallelism import spread
 from feira.sources.scratch import materialize
@@ -81,7 +81,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: FtrlSettings
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with stepwise(documents.sparkSession):
-        chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples))
+        chosen = hash_sample(known, settings.max_examples, "doc_id")
         tasks = max(1, round(chosen.count() / settings.task_examples))
         examples = texts_of(documents).join(F.broadcast(chosen), "doc_id")
         shards = examples.withColumn("shard", F.pmod(F.hash("text"), tasks)).repartitionById(tasks, "shard").groupBy("shard")
