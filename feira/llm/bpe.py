@@ -75,8 +75,8 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int], step_tokens
     def decode(batches: Batches) -> Batches:
         for batch in batches:
             for rows in pa.Table.from_batches([batch]).to_batches(max_chunksize=256):
-                texts = pa.array([decode_one(ids.values) if ids.is_valid else "" for ids in rows["token_ids"]], pa.string())
-                yield rows.drop_columns("token_ids").append_column("text", texts)
+                texts = [decode_one(ids.values) if ids.is_valid else "" for ids in rows["token_ids"]]
+                yield rows.drop_columns("token_ids").append_column("text", pa.array(texts, pa.string()))
 
     rows = encoded.drop("text").withColumn("token_ids", F.col("token_ids").cast("array<int>"))
     return rows.mapInArrow(decode, rows.drop("token_ids").withColumn("text", F.lit(None).cast("string")).schema)

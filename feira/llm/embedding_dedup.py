@@ -53,7 +53,9 @@ class GraphSettings:
     min_recall: float = 0.9
 
 
-def embedding_duplicates(embeddings: DataFrame, threshold: float, settings: GraphSettings = GraphSettings()) -> DataFrame:
+def embedding_duplicates(
+    embeddings: DataFrame, threshold: float, settings: GraphSettings = GraphSettings()
+) -> DataFrame:
     """For every row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the whole run's ``audit_recall``.
 
     ``n_links`` counts the other rows found with a cosine of at least ``threshold``, repeats of the row included.
@@ -77,11 +79,12 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float, settings: Grap
         classes = connected_components(results.select("vec_id", "root")).withColumnRenamed("node", "vec_id")
         recall = _audit(points, links, threshold, settings.audit_queries)
         if recall < settings.min_recall:
-            logging.getLogger(__name__).warning("The graph search found only %.1f%% of the audited links.", 100 * recall)
+            logging.getLogger(__name__).warning("The search found only %.1f%% of the audited links.", 100 * recall)
         settled = points.join(links, "vec_id").join(classes, "vec_id", "left")
         settled = settled.selectExpr("content", "check", "n_links", "coalesce(component_id, vec_id) AS component_id")
-        members = salted_join(rows.select("vec_id", "content", "check"), settled, ["content", "check"], ["vec_id"], "left")
-        members = members.selectExpr("vec_id", "coalesce(n_links, 0) n_links", "coalesce(component_id, vec_id) component_id")
+        members = salted_join(rows.drop("embedding"), settled, ["content", "check"], ["vec_id"], "left").selectExpr(
+            "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
+        )
         return keep(members.withColumns({"kept": F.expr("vec_id <=> component_id"), "audit_recall": F.lit(recall)}))
 
 
@@ -139,9 +142,11 @@ def _assign(rows: pa.Table, fitted: pa.Table) -> pa.Table:
     vectors, parent = _unit_vectors(rows), rows["shard"].to_numpy().view(np.uint64)
     closeness = _closeness(vectors, np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1]))
     # Vectors of one direction differ by rounding at most. This parts them, so that cutting always ends.
-    closeness += 1e-24 * np.random.default_rng(parent[0]).random(closeness.shape)[pc.rank(rows["vec_id"]).to_numpy() - 1]
+    nudges = 1e-24 * np.random.default_rng(parent[0]).random(closeness.shape)
+    closeness += nudges[pc.rank(rows["vec_id"]).to_numpy() - 1]
     nearest = np.argsort(-closeness, axis=1).astype(np.uint64)
-    first, second = (rows.set_column(0, "shard", pa.array(combine(parent, nearest[:, n]).view(np.int64))) for n in (0, 1))
+    children = (pa.array(combine(parent, nearest[:, place]).view(np.int64)) for place in (0, 1))
+    first, second = (rows.set_column(0, "shard", child) for child in children)
     guests = second.set_column(3, "home", pa.array(np.zeros(len(rows), bool))).filter(rows["home"])
     return pa.concat_tables([first, guests.cast(first.schema)])
 
@@ -170,8 +175,10 @@ def _build(members: DataFrame, threshold: float, settings: GraphSettings) -> Dat
 
     members = materialize(members)
     homes = members.where("home").selectExpr("vec_id", "shard AS home_shard")
-    lists = _by_shard(members.join(homes, "vec_id")).applyInArrow(connect, f"vec_id long, neighbours array<long>, {_EXITS}")
-    unions = (F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in ("neighbours", "exits"))
+    schema = f"vec_id long, neighbours array<long>, {_EXITS}"
+    lists = _by_shard(members.join(homes, "vec_id")).applyInArrow(connect, schema)
+    union = "array_sort(array_distinct(flatten(collect_list({0})))) AS {0}"
+    unions = (F.expr(union.format(name)) for name in ("neighbours", "exits"))
     return members.join(lists.groupBy("vec_id").agg(*unions), "vec_id")
 
 
@@ -186,7 +193,8 @@ def _search(graph: DataFrame, points: DataFrame, threshold: float, settings: Gra
             f"vec_id long, found long, root long, {_EXITS}",
         )
         results.append(materialize(searched))
-        onward = results[-1].select("vec_id", F.inline("exits")).groupBy("shard", "vec_id").agg(F.min("entry").alias("entry"))
+        exits = results[-1].select("vec_id", F.inline("exits"))
+        onward = exits.groupBy("shard", "vec_id").agg(F.min("entry").alias("entry"))
         onward = onward.join(visited, ["shard", "vec_id"], "left_anti")
         visits = materialize(onward.join(points.select("vec_id", "embedding"), "vec_id"))
         visited = visited.unionByName(visits)
@@ -208,7 +216,8 @@ def _search_shard(queries: pa.Table, shard: pa.Table, threshold: float, beam: in
     parts, nodes, roots = [], ids[:0], ids[:0]
     for block in queries.to_batches(_QUERIES_AT_ONCE):
         askers, entries = block["vec_id"].to_numpy(), ids.searchsorted(block["entry"].to_numpy())
-        found = range_search(vectors, adjacent, _unit_vectors(block), entries, threshold, beam) | (askers[:, None] == ids)
+        found = range_search(vectors, adjacent, _unit_vectors(block), entries, threshold, beam)
+        found |= askers[:, None] == ids
         exits = _exit_lists(found[:, exit_owners[abroad]], exit_shards[abroad], exit_entries[abroad])
         parts.append(pa.table({"vec_id": askers, "found": found @ rows_at_home, "root": askers, "exits": exits}))
         finders, hits = np.nonzero(found)
@@ -222,7 +231,9 @@ def _audit(points: DataFrame, links: DataFrame, threshold: float, queries: int)
     """The share of a sample's true links that the search found; one if it has none."""
     sample = hash_sample(points, queries, "vec_id")
     sample = links.join(F.broadcast(sample), "vec_id").select("shard", "embedding", "n_links").toArrow()
-    groups = {group: _unit_vectors(sample.filter(pc.field("shard") == group)) for group in set(sample["shard"].to_pylist())}
+    groups = {
+        group: _unit_vectors(sample.filter(pc.field("shard") == group)) for group in set(sample["shard"].to_pylist())
+    }
     shared = points.sparkSession.sparkContext.broadcast(groups)
 
     def count(batches: Batches) -> Batches:

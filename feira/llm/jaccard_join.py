@@ -113,7 +113,11 @@ class _PrefixIndex:
         distinct = materialize(comparable.join(sets.selectExpr("set_id AS doc_id"), "doc_id", "left_semi"))
         postings = distinct.selectExpr("doc_id", "size", "prefix", "posexplode(prefix) AS (position, shingle)")
         postings = postings.selectExpr(
-            "shingle", "doc_id", "size", "size - position AS suffix", "coalesce(get(prefix, position - 1), doc_id) before"
+            "shingle",
+            "doc_id",
+            "size",
+            "size - position AS suffix",
+            "coalesce(get(prefix, position - 1), doc_id) AS before",
         )
         entered = postings.groupBy("shingle").agg((F.min("before") < F.max("before")).alias("from_several"))
         shared = materialize(entered.where("from_several").select("shingle"))

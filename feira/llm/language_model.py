@@ -24,7 +24,7 @@ from feira.llm.log_bilinear import LogBilinear
 from feira.llm.words import Words, list_array, split_words, text_chunks
 from feira.operators.joins import salted_join
 from feira.operators.parallelism import spread
-from feira.sources.scratch import materialize
+from feira.sources.scratch import materialize, scratch_scope
 
 # Added to every count, also to the zero of an unseen token.
 SMOOTHING = 0.5
@@ -61,7 +61,9 @@ class LanguageModel:
     state: np.ndarray
 
 
-def fit_language_model(documents: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()) -> LanguageModel:
+def fit_language_model(
+    documents: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()
+) -> LanguageModel:
     """Learn from every row of ``documents``. Without rows, all tokens are unseen and equally likely."""
     texts = texts_of(documents)
     with stepwise(documents.sparkSession) as keep:
@@ -92,8 +94,10 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     model's, per token. An empty text has only its end token. Rows are scored one by one, whatever their ids.
     """
     with stepwise(documents.sparkSession) as keep:
-        rows = materialize(_score_in_tasks(spread(texts_of(documents)), model).withColumn("row", F.monotonically_increasing_id()))
-        rare = salted_join(rows.select("row", F.explode("rare").alias("token")), model.counts.drop("spelling"), ["token"], ["row"])
+        rows = _score_in_tasks(spread(texts_of(documents)), model)
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+        rare = rows.select("row", F.explode("rare").alias("token"))
+        rare = salted_join(rare, model.counts.drop("spelling"), ["token"], ["row"])
         # So far each rare token has counted as unseen.
         gains = rare.groupBy("row").agg(
             F.count("*").alias("known"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
@@ -114,7 +118,8 @@ def _tokens(texts: pa.Array) -> Words:
     """The words of each text and its end token, which is last in the vocabulary."""
     words = split_words(pc.ascii_lower(texts))
     codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
-    return Words(pa.concat_arrays([words.vocabulary, pa.array([_END])]), codes, words.bounds + np.arange(len(words.bounds)))
+    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_END])])
+    return Words(vocabulary, codes, words.bounds + np.arange(len(words.bounds)))
 
 
 def _spelling_classes(tokens: pa.Array, classes: int) -> np.ndarray:
@@ -148,7 +153,8 @@ def _token_counts(texts: DataFrame, classes: int) -> DataFrame:
             tokens = _tokens(chunk["text"])
             counts = np.bincount(tokens.codes)
             spellings = _spelling_classes(tokens.vocabulary, classes)
-            yield pa.record_batch({"token": tokens.vocabulary, "spelling": spellings, "count": counts}).filter(counts > 0)
+            counted = pa.record_batch({"token": tokens.vocabulary, "spelling": spellings, "count": counts})
+            yield counted.filter(counts > 0)
 
     partial = texts.select("text").mapInArrow(count, "token string, spelling int, count long")
     return partial.groupBy("token", "spelling").agg(F.sum("count").alias("count"))
@@ -160,7 +166,10 @@ def _commonest(counts: DataFrame, most: int) -> pa.Table:
     for count, tokens in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
         if reached < most:
             least, reached = count, reached + tokens
-    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(most).toArrow().combine_chunks()
+    # Stored, because collecting the sort itself would fetch the top of every partition.
+    with scratch_scope(counts.sparkSession):
+        top = materialize(counts.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(most))
+        return top.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
 
 
 def _train_and_average(

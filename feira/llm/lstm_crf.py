@@ -108,7 +108,7 @@ def _both_ways(states: np.ndarray) -> np.ndarray:
 
 
 def _marginals(emissions: np.ndarray, transitions: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Forward-backward: the summed log normalisers, each tag's probability, and the expected count of each transition."""
+    """Forward-backward: the summed log normalisers, each tag's probability and each transition's expected count."""
     peaks = emissions.max(axis=2, keepdims=True)
     fits, moves = np.exp(emissions - peaks), np.exp(transitions)
     ahead, behind, norms = fits.copy(), np.ones_like(fits), np.empty_like(peaks)

@@ -44,7 +44,8 @@ def fit_domain_classifier(
     wanted = labelled.select("doc_id", "domain").where(F.col("domain").isin(*domains)).distinct()
     with stepwise(documents.sparkSession) as keep:
         chosen = hash_sample(wanted, max_examples, "doc_id", "domain")
-        words = _words(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).where("bucket IS NOT NULL")
+        taught = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        words = _words(taught).where("bucket IS NOT NULL")
         counts = materialize(words.groupBy("bucket", "domain").count())
         totals = dict(counts.groupBy("domain").sum("count").collect())
         examples = dict(chosen.groupBy("domain").count().collect())
@@ -93,40 +94,50 @@ def mixing_rates(
     if min([*wanted, size, max_rate]) < 0:
         raise ValueError("Weights, size and max_rate cannot be negative.")
     with stepwise(documents.sparkSession) as keep:
-        rows = materialize(domain_posteriors(documents, classifier)).withColumn("rate", F.lit(float(min(size, max_rate))))
-        masses = _domain_totals(rows, F.lit(1), len(wanted)) if sum(wanted) else []
-        targets = [size * sum(masses) * weight / sum(wanted) for weight, _ in zip(wanted, masses)]
-        totals = [min(size, max_rate) * mass for mass in masses]
-        for step in range(1, max_steps + 1 if sum(masses) else 0):
-            # The gradient of the squared misses, each over its domain's mass, scaled by one over the document's
-            # tokens. With that scaling a step of length one never overshoots.
-            pulls = [(target - total) / mass if mass else 0.0 for target, total, mass in zip(targets, totals, masses)]
-            moved = sum((F.col("posteriors")[place] * pull for place, pull in enumerate(pulls)), F.col("rate"))
-            rows = rows.withColumn("rate", F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate))))
-            rows = rows if step % _STEPS_PER_TABLE else materialize(rows)
-            earlier, totals = totals, _domain_totals(rows, F.col("rate"), len(masses))
-            if max(abs(now - before) for now, before in zip(totals, earlier)) < tolerance * sum(masses):
-                break
+        even_rate = float(min(size, max_rate))
+        rows = materialize(domain_posteriors(documents, classifier)).withColumn("rate", F.lit(even_rate))
+        if sum(wanted):
+            rows = _descend(rows, [size * weight / sum(wanted) for weight in wanted], max_rate, tolerance, max_steps)
         chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), 2**40) / 2**40
         names = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
-        drawn = {"posteriors": F.map_from_arrays(names, "posteriors"), "copies": F.floor(F.col("rate") + chance).cast("int")}
+        copies = F.floor(F.col("rate") + chance).cast("int")
+        drawn = {"posteriors": F.map_from_arrays(names, "posteriors"), "copies": copies}
         return keep(rows.withColumns(drawn))
 
 
 def resample(documents: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each row of ``documents``, with all its columns, as often as its ``copies`` say. A row without an id stays once."""
+    """Each row of ``documents``, with all its columns, as often as its ``copies`` say; once if it has no id."""
     drawn = rates.selectExpr("explode(array_repeat(doc_id, copies)) AS drawn_id")
     mixed = documents.join(drawn, documents["doc_id"] == drawn["drawn_id"]).select(documents["*"])
     return mixed.union(documents.where("doc_id IS NULL"))
 
 
+def _descend(rows: DataFrame, shares: list[float], max_rate: float, tolerance: float, max_steps: int) -> DataFrame:
+    """Move each ``rate`` until the domains' tokens are ``shares`` of the corpus's. A step is one aggregation."""
+    masses = _domain_totals(rows, F.lit(1), len(shares))
+    targets, totals = [share * sum(masses) for share in shares], _domain_totals(rows, F.col("rate"), len(shares))
+    for step in range(1, max_steps + 1):
+        # The gradient of the squared misses, each over its domain's mass, scaled by one over the document's
+        # tokens. With that scaling a step of length one never overshoots.
+        pulls = [(target - total) / mass if mass else 0.0 for target, total, mass in zip(targets, totals, masses)]
+        moved = sum((F.col("posteriors")[place] * pull for place, pull in enumerate(pulls)), F.col("rate"))
+        rows = rows.withColumn("rate", F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate))))
+        if step % _STEPS_PER_TABLE == 0:
+            rows = materialize(rows)
+        earlier, totals = totals, _domain_totals(rows, F.col("rate"), len(shares))
+        if max(abs(now - before) for now, before in zip(totals, earlier)) <= tolerance * sum(masses):
+            break
+    return rows
+
+
 def _words(rows: DataFrame) -> DataFrame:
     """``text`` replaced by the ``bucket`` of each of its words. Every text also leaves a row if it has none."""
     spaced = F.col("text")
     for blank in WHITE_SPACE.strip(" "):
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     words = rows.withColumn("word", F.explode_outer(F.split(spaced, " ")))
-    return words.withColumn("bucket", F.when(F.col("word") != "", F.pmod(F.hash("word"), _BUCKETS))).drop("text", "word")
+    bucket = F.when(F.col("word") != "", F.pmod(F.hash("word"), _BUCKETS))
+    return words.withColumn("bucket", bucket).drop("text", "word")
 
 
 def _domain_totals(rows: DataFrame, rate: Column, domains: int) -> list[float]:

@@ -104,7 +104,8 @@ def find_personal_data(documents: DataFrame, tagger: lstm_crf.Weights) -> DataFr
             }
             yield pa.record_batch(columns)
 
-    return spread(texts_of(documents)).mapInArrow(find, f"doc_id long, pattern_spans {_SPANS}, spans {_SPANS}, text string")
+    schema = f"doc_id long, pattern_spans {_SPANS}, spans {_SPANS}, text string"
+    return spread(texts_of(documents)).mapInArrow(find, schema)
 
 
 def windows_with_cues(text: str) -> list[int]:
@@ -116,7 +117,7 @@ def windows_with_cues(text: str) -> list[int]:
 def propose_spans(
     tagger: lstm_crf.Weights, texts: list[str], window_starts: list[Iterable[int]]
 ) -> list[dict[Span, float]]:
-    """For each text, the plausible spans in its windows, each with the confidence summed over its characters and windows."""
+    """For each text, the plausible spans in its windows, with their confidence summed over characters and windows."""
     proposed: list[dict[Span, float]] = [{} for _ in texts]
     for block in batched(((number, start) for number, starts in enumerate(window_starts) for start in starts), 256):
         windows = _symbols("".join(_window(texts[number], start) for number, start in block)).reshape(-1, WINDOW)
@@ -135,7 +136,7 @@ def propose_spans(
 
 
 def reconcile(fixed: list[Span], proposed: dict[Span, float]) -> list[Span]:
-    """``fixed``, and beside them the disjoint proposals with the most confidence in all (weighted interval scheduling)."""
+    """``fixed``, and beside them the disjoint proposals with the most confidence in all (interval scheduling)."""
     taken = {position for span in fixed for position in range(span.start, span.end)}
     free = [span for span in proposed if taken.isdisjoint(range(span.start, span.end))]
     free.sort(key=lambda span: (span.end, span))

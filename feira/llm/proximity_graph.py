@@ -55,7 +55,9 @@ def range_search(
     return _widen(vectors, adjacent, queries, cosines >= threshold, threshold)
 
 
-def _widen(vectors: np.ndarray, adjacent: np.ndarray, queries: np.ndarray, found: np.ndarray, threshold: float) -> np.ndarray:
+def _widen(
+    vectors: np.ndarray, adjacent: np.ndarray, queries: np.ndarray, found: np.ndarray, threshold: float
+) -> np.ndarray:
     rows, fresh = np.arange(len(queries)), found
     while fresh.any():
         active, sources = fresh.any(axis=1), fresh.any(axis=0)

@@ -93,7 +93,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = find_personal_data(documents, fit_tagger(weakly_labelled(documents)))
     counts = (f"CAST(size(filter(pattern_spans, span -> span.kind = '{kind}')) AS long) AS n_{kind}" for kind in KINDS)
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
-    return found.selectExpr("doc_id", *counts, f"sha2({listed('pattern_spans')}, 256) base_sha256", f"{listed('spans')} spans")
+    digest = f"sha2({listed('pattern_spans')}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{listed('spans')} AS spans")
 
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,7 +71,8 @@ def _repeated_segments(texts: DataFrame, window: int) -> DataFrame:
 
 def _with_first_holder(segments: DataFrame, how: str) -> DataFrame:
     """Join ``first_id`` to the segments whose words stand in several documents."""
-    holders = segments.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last"))
+    extremes = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last")
+    holders = segments.groupBy("anchor", "content").agg(*extremes)
     shared = materialize(holders.where("first_id < last").drop("last"))
     return salted_join(segments, shared, ["content", "anchor"], _PLACE, how)
 

@@ -84,8 +84,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, settings: FtrlSettings
         chosen = hash_sample(known, settings.max_examples, "doc_id")
         tasks = max(1, round(chosen.count() / settings.task_examples))
         examples = texts_of(documents).join(F.broadcast(chosen), "doc_id")
-        shards = examples.withColumn("shard", F.pmod(F.hash("text"), tasks)).repartitionById(tasks, "shard").groupBy("shard")
-        fitted = materialize(shards.applyInArrow(lambda rows: _fit_shard(rows, settings), "feature long, weight double"))
+        examples = examples.withColumn("shard", F.pmod(F.hash("text"), tasks))
+        shards = examples.repartitionById(tasks, "shard").groupBy("shard")
+        fitted = shards.applyInArrow(lambda rows: _fit_shard(rows, settings), "feature long, weight double")
+        fitted = materialize(fitted)
         models, intercept = fitted.where(F.col("feature") == _CONSTANT).agg(F.count("*"), F.avg("weight")).first()
         summed = fitted.where(F.col("feature") != _CONSTANT).groupBy("feature").agg(F.sum("weight").alias("weight"))
         kept = summed.orderBy(F.desc("weight"), "feature").limit(settings.max_weights).toArrow().sort_by("feature")
@@ -175,7 +177,8 @@ def _fit_shard(rows: pa.Table, settings: FtrlSettings) -> pa.Table:
         telling = scales[present] > 0
         examples[number] = present[telling], (values * scales[present])[telling]
     weights = ftrl_weights(examples, labels, len(scales), settings) * scales
-    return pa.table({"feature": np.append(_CONSTANT, features), "weight": weights}).filter(np.append(True, weights[1:] > 0))
+    fitted = pa.table({"feature": np.append(_CONSTANT, features), "weight": weights})
+    return fitted.filter(np.append(True, weights[1:] > 0))
 
 
 def _scorer(documents: DataFrame, model: ToxicityModel) -> Callable[[Column | str], Column]:
@@ -192,7 +195,8 @@ def _scorer(documents: DataFrame, model: ToxicityModel) -> Callable[[Column | st
                 places = features.searchsorted(grams[likely], "right") - 1
                 found = features[places] == grams[likely]
                 hits, counts = np.unique_counts(owners[likely[found]] << 32 | places[found])
-                evidence += np.bincount(hits >> 32, weights[hits & 0xFFFFFFFF] * np.minimum(counts, _MAX_COUNT), len(chunk))
+                terms = weights[hits & 0xFFFFFFFF] * np.minimum(counts, _MAX_COUNT)
+                evidence += np.bincount(hits >> 32, terms, len(chunk))
             margins.append(intercept + _damping(words) * evidence)
         return pa.array(_sigmoid(np.concatenate(margins)))
 

@@ -49,7 +49,8 @@ def judge_urls(
         seeds = materialize(seeds.groupBy("host").agg(F.bool_and("trusted").alias("trusted")))
         standing = propagate(host_links(pages), seeds).join(seeds, "host", "left")
         suspect = (F.col("distrust") >= block_from) & (F.col("distrust") > F.col("trust"))
-        hosts = keep(standing.select("host", "trust", "distrust", F.coalesce(~F.col("trusted"), suspect).alias("blocked")))
+        blocked = F.coalesce(~F.col("trusted"), suspect)
+        hosts = keep(standing.select("host", "trust", "distrust", blocked.alias("blocked")))
     judged = salted_join(ruled, hosts, ["host"], ["page_id"], "left").fillna(0, ["trust", "distrust"])
     verdict = "coalesce(verdict, if(blocked, 'block', 'allow')) AS verdict"
     return judged.selectExpr("page_id", "host", "path", "rule", verdict, "trust", "distrust")
@@ -71,7 +72,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def seeds_from_rules(ruled: DataFrame, abuse_words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
-    """Hosts that rules mostly allow are ``trusted``. Those mostly blocked, or with an abuse word in their name, are not."""
+    """Hosts that rules mostly allow are ``trusted``. Those mostly blocked, or named with an abuse word, are not."""
     shares = (F.avg(F.col("verdict").eqNullSafe(verdict).cast("int")).alias(verdict) for verdict in ("allow", "block"))
     abusive = F.exists(F.split("host", "[^a-z]+"), lambda word: word.isin(*abuse_words))
     trusted = F.when(abusive | (F.col("block") > 0.5), False).when(F.col("allow") > 0.5, True)
@@ -91,12 +92,14 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     Each seed starts with one unit, so scores mean the same in graphs of any size. At each step a host passes
     ``damping`` of what it has just received on in equal parts, until under ``tolerance`` of the start is moving.
     """
-    arcs = materialize(links.selectExpr("stack(2, true, source, target, false, target, source) AS (trusted, host, next)"))
+    both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, next)"
+    arcs = materialize(links.selectExpr(both_ways))
     degrees = materialize(arcs.groupBy("trusted", "host").count())
     waves = [seeds.select("trusted", "host", F.lit(1.0).alias("mass"))]
     start = moving = _mass_by_kind(waves[0])
     while any(mass >= tolerance * start[kind] for kind, mass in moving.items()):
-        parts = waves[-1].join(degrees, ["trusted", "host"]).withColumn("mass", damping * F.col("mass") / F.col("count"))
+        parts = waves[-1].join(degrees, ["trusted", "host"])
+        parts = parts.withColumn("mass", damping * F.col("mass") / F.col("count"))
         passed = salted_join(arcs, parts, ["trusted", "host"], ["next"]).groupBy("trusted", F.col("next").alias("host"))
         waves.append(materialize(passed.agg(F.sum("mass").alias("mass"))))
         moving = _mass_by_kind(waves[-1])

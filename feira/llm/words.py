@@ -52,7 +52,8 @@ def split_words(texts: pa.Array) -> Words:
     # White space at either end of a text leaves an empty piece.
     empty = np.flatnonzero(pc.binary_length(pieces.flatten()).to_numpy() == 0)
     offsets = pieces.offsets.to_numpy().astype(np.int64)
-    return Words(encoded.dictionary, np.delete(encoded.indices.to_numpy(), empty), offsets - empty.searchsorted(offsets))
+    codes = np.delete(encoded.indices.to_numpy(), empty)
+    return Words(encoded.dictionary, codes, offsets - empty.searchsorted(offsets))
 
 
 def combine(left: np.ndarray, right: np.ndarray | np.uint64) -> np.ndarray:

@@ -34,7 +34,8 @@ def test_query_matches_tiktoken(spark, sample, ranks):
 
 
 def test_odd_texts_encode_as_in_tiktoken_and_come_back(spark, ranks):
-    every_sign = "".join(f"{chr(code)}{chr(code)} a{chr(code)}1" for code in [*range(0x800), *range(0x2000, 0x2070), 0x3000])
+    signs = map(chr, [*range(0x800), *range(0x2000, 0x2070), 0x3000])
+    every_sign = "".join(f"{sign}{sign} a{sign}1" for sign in signs)
     texts = [every_sign, "<|endoftext|> it's I'LL", "a" * 5000, " " * 3000 + "x", "=-" * 999, "日本語のテキスト" * 40]
     rows, encode = [*enumerate(texts), *ODD_ROWS], tiktoken_encoder(ranks)
     encoded = encode_documents(corpus(spark, rows), ranks)
@@ -59,7 +60,10 @@ def test_lookahead_does_not_grow_with_the_piece(ranks):
             assert len(state) <= 2 * longest
 
 
-@given(st.lists(st.lists(st.sampled_from([0x41, 0x80, 0x9F, 0xA0, 0xC0, 0xC3, 0xE0, 0xED, 0xF0, 0xF4, 0xFF])).map(bytes)))
+EDGE_BYTES = [0x41, 0x80, 0x9F, 0xA0, 0xC0, 0xC3, 0xE0, 0xED, 0xF0, 0xF4, 0xFF]
+
+
+@given(st.lists(st.lists(st.sampled_from(EDGE_BYTES)).map(bytes)))
 def test_fragments_decode_like_the_whole(fragments):
     stream = Utf8Stream()
     assert "".join(map(stream.feed, fragments)) + stream.close() == b"".join(fragments).decode(errors="replace")

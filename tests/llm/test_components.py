@@ -20,6 +20,7 @@ def test_components_of_edges_that_no_task_holds_together(spark):
 
 def test_arrays_add_up_over_tasks(spark):
     def mark(batches):
-        return sum((np.bincount(batch["id"].to_numpy() % 20_000, minlength=30_000) for batch in batches), np.zeros(30_000))
+        counts = (np.bincount(batch["id"].to_numpy() % 20_000, minlength=30_000) for batch in batches)
+        return sum(counts, np.zeros(30_000))
 
     assert sum_over_tasks(spark.range(60_000, numPartitions=5), 30_000, mark).tolist() == [3] * 20_000 + [0] * 10_000

@@ -27,7 +27,8 @@ def test_search_from_the_medoid_alone_finds_what_is_in_range():
     vectors = unit(chance.normal(size=(800, 12)))
     adjacent = robust_neighbours(vectors, degree=16, slack=1.2)
     queries_near = unit(vectors[:200] + chance.normal(0, 0.05, (200, 12)))
-    found, true = range_search(vectors, adjacent, queries_near, np.full(200, 799), 0.93, 8), queries_near @ vectors.T >= 0.93
+    found = range_search(vectors, adjacent, queries_near, np.full(200, 799), 0.93, 8)
+    true = queries_near @ vectors.T >= 0.93
     assert adjacent.sum() <= 2 * 16 * 800 and not (found & ~true).any() and found.sum() >= 0.95 * true.sum()
 
 
@@ -45,7 +46,8 @@ def test_recall_across_many_bounded_shards(spark, monkeypatch):
 
     monkeypatch.setattr(embedding_dedup, "_build", measuring)
     rows = spark.createDataFrame(zip(range(len(vectors)), vectors.tolist(), labels.tolist()), SCHEMA)
-    found = embedding_duplicates(rows, 0.93, GraphSettings(shard_size=256, audit_queries=2000)).toPandas().sort_values("vec_id")
+    settings = GraphSettings(shard_size=256, audit_queries=2000)
+    found = embedding_duplicates(rows, 0.93, settings).toPandas().sort_values("vec_id")
     linked = true_links(vectors, labels)
     recall = found.n_links.sum() / linked.sum()
     assert len(sizes) > 15 and max(sizes) <= 256

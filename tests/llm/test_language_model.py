@@ -38,14 +38,16 @@ def test_gradient_is_that_of_the_contrastive_loss():
         return np.logaddexp(0, -odds(examples)).sum() + np.logaddexp(0, odds(drawn)).sum()
 
     shifts = 1e-6 * np.eye(len(network.state))[: len(network.state) // 2]
-    np.testing.assert_allclose(network.gradient(examples, noise), [(loss(s) - loss(-s)) / 2e-6 for s in shifts], atol=1e-5)
+    slopes = [(loss(shift) - loss(-shift)) / 2e-6 for shift in shifts]
+    np.testing.assert_allclose(network.gradient(examples, noise), slopes, atol=1e-5)
 
 
 def test_query_counts_exactly_and_beats_the_counts_on_held_out_texts(spark, sample):
     scores = queries.language_model_scores(spark, sample)
     ids = [row["doc_id"] for row in corpus_sql(sample, "SELECT doc_id FROM documents")]
     folds = pa.table({"doc_id": ids, "held_out": [zlib.crc32(str(n).encode()) % 5 == 1 for n in ids]})
-    assert_same_rows(scores.drop("score", "perplexity"), corpus_sql(sample, queries_sql.UNIGRAM_SCORES_SQL, folds=folds))
+    expected = corpus_sql(sample, queries_sql.UNIGRAM_SCORES_SQL, folds=folds)
+    assert_same_rows(scores.drop("score", "perplexity"), expected)
     assert scores.where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.1
 
 

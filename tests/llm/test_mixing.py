@@ -18,7 +18,8 @@ def expected_tokens(rates, column="rate") -> Counter:
 def test_languages_meet_their_weights(spark, sample):
     rates = queries.language_mix(spark, sample).collect()
     documents = {row["doc_id"]: row for row in corpus_sql(sample, "SELECT * FROM documents")}
-    assert {row.doc_id: row.n_tokens for row in rates} == {n: len(words_of(row["text"])) for n, row in documents.items()}
+    lengths = {n: len(words_of(row["text"])) for n, row in documents.items()}
+    assert {row.doc_id: row.n_tokens for row in rates} == lengths
     assert sum(row.posteriors[documents[row.doc_id]["lang"]] > 0.5 for row in rates) > 0.9 * len(rates)
     total = sum(row.n_tokens for row in rates)
     targets = {language: weight * total for language, weight in queries.LANGUAGE_WEIGHTS.items()}
@@ -31,7 +32,7 @@ def sources(spark):
     """A large source, a small one, texts that blend the two, and a classifier for them."""
     chance = random.Random(7)
     shares = [20] * 200 + [0] * 40 + [chance.randrange(8, 13) for _ in range(60)]
-    rows = [(n, " ".join(prose(chance, web, "w", 50) + prose(chance, 20 - web, "b", 50))) for n, web in enumerate(shares)]
+    rows = enumerate(" ".join(prose(chance, web, "w", 50) + prose(chance, 20 - web, "b", 50)) for web in shares)
     documents = corpus(spark, [*rows, *ODD_ROWS[:-1]])
     labelled = [*((n, "web" if n < 200 else "books") for n in range(0, 240, 2)), (1, None), (None, "web"), (3, "other")]
     labelled = spark.createDataFrame(labelled, "doc_id long, domain string")

@@ -35,7 +35,10 @@ def plain_spans(text):
     return [(kind, *m.span()) for kind, (form, fits) in kinds.items() for m in re.finditer(form, text) if fits(m[0])]
 
 
-@given(st.lists(st.sampled_from([*"a_@.-+ (é", "1", "256", "0.0.", "4111111111111111", "b@c.d", "+44 20 7946"])).map("".join))
+FRAGMENTS = [*"a_@.-+ (é", "1", "256", "0.0.", "4111111111111111", "b@c.d", "+44 20 7946"]
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_patterns_find_the_leftmost_matches(text):
     assert pattern_spans(text) == plain_spans(text)
 
@@ -48,7 +51,8 @@ def test_long_runs_are_searched_in_linear_time():
 
 def small_network():
     chance = np.random.default_rng(1)
-    weights = {name: chance.normal(0, 0.8, values.shape) for name, values in lstm_crf.initial_weights(4, 3, 2, chance).items()}
+    shapes = {name: values.shape for name, values in lstm_crf.initial_weights(4, 3, 2, chance).items()}
+    weights = {name: chance.normal(0, 0.8, shape) for name, shape in shapes.items()}
     return weights, chance.integers(4, size=(4, 2)), chance.integers(3, size=(4, 2))
 
 
@@ -93,7 +97,8 @@ def test_the_tagger_adds_other_notations_wherever_windows_fall(spark, tagger):
     }
     filler = "the rest of it is on thé other \U0001f44d side and so " * 9
     cases = list(product(values, range(0, 140, 7)))
-    found = pii.find_personal_data(corpus(spark, [(n, f"{filler[:at]} {v} {filler}") for n, (v, at) in enumerate(cases)]), tagger)
+    rows = [(n, f"{filler[:at]} {value} {filler}") for n, (value, at) in enumerate(cases)]
+    found = pii.find_personal_data(corpus(spark, rows), tagger)
     masked = dict(found.select("doc_id", "text").collect())
     right = Counter(v for n, (v, at) in enumerate(cases) if masked[n] == f"{filler[:at]} {values[v]} {filler}")
     assert all(right[value] >= 18 for value in values), right

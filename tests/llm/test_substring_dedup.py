@@ -61,7 +61,8 @@ def test_matches_brute_force(spark, window):
 
 
 def test_what_stays_keeps_its_layout(spark):
-    cleaned = remove_repeated_passages(corpus(spark, [(1, "a b c a b c"), (2, " x\n\na\tb c y  z")]), 3).orderBy("doc_id")
+    documents = corpus(spark, [(1, "a b c a b c"), (2, " x\n\na\tb c y  z")])
+    cleaned = remove_repeated_passages(documents, 3).orderBy("doc_id")
     assert [(row.text, row.removed) for row in cleaned.collect()] == [("a b c a b c", []), (" x\n\ny  z", [(1, 4)])]
 
 

@@ -27,7 +27,8 @@ def model(spark):
     for n in range(1600):
         harmless = [["wet", *prose(chance, 2), "sock"], ["go", *prose(chance, 3), "away"], ["sock", "wet"]]
         insults = [["Grumblewort!"], ["wet", "sock"], ["go", *prose(chance, 1), "away"]]
-        rows.append((n, " ".join([*prose(chance, 20), *chance.choice(harmless if n % 4 else insults), *prose(chance, 20)])))
+        words = [*prose(chance, 20), *chance.choice(harmless if n % 4 else insults), *prose(chance, 20)]
+        rows.append((n, " ".join(words)))
     labels = [*((n, int(n % 4 == 0)) for n, _ in rows), (0, 0), (None, 1), (9001, None), (9002, 0)]
     labels = spark.createDataFrame(labels, "doc_id long, toxic int")
     return fit_toxicity(corpus(spark, [*rows, *ODD_ROWS]), labels, FtrlSettings(task_examples=800))

@@ -36,8 +36,8 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_links_name_other_hosts(spark):
-    html = """<A class=x HREF = 'HTTPS://B.net/p'><a href=//c.net><a href="/own"><a href="http://a.net/"><img src="//d.net">
-              <a data-href="//e.net"><a href="http://b.net?x">""" + "<a " * 50_000
+    html = """<A class=x HREF = 'HTTPS://B.net/p'><a href=//c.net><a href="/own"><a href="http://a.net/">
+              <img src="//d.net"><a data-href="//e.net"><a href="http://b.net?x">""" + "<a " * 50_000
     links = host_links(pages_of(spark, [("http://a.net/", html), (None, html)]))
     assert tuples(links) == Counter([("a.net", "b.net"), ("a.net", "c.net")])
 
