@@ -79,7 +79,8 @@ def cogroup_in_slices(
 
 def _is_below_broadcast_threshold(table: DataFrame) -> bool:
     spark, files = table.sparkSession, table.inputFiles()
-    number, unit = re.match(r"(-?\d+)([kmgt]?)", spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()).groups()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)([kmgt]?)", setting.lower()).groups()
     threshold = int(number) * 1024 ** " kmgt".index(unit)
     sizes = accumulate(FileSystem(spark, file).size(unquote(file)) for file in files)
     return bool(files) and all(total <= threshold for total in sizes)

@@ -39,7 +39,7 @@ def delivery_backtest(spark: SparkSession, source: Source, min_train_rows: int =
         # One row per calendar month.
         scored = units.join(F.broadcast(models), "test_month")
         for name in CATEGORIES:
-            weights = indicators.where(F.col("feature") == name).selectExpr("test_month", f"value {name}", f"weight w_{name}")
+            weights = indicators.where(F.col("feature") == name).drop("feature").toDF("test_month", name, f"w_{name}")
             scored = salted_join(scored, weights, ["test_month", name], UNIT_KEY, "left", counted=units)
         terms = [f"weights[{place}] * coalesce({name}, fills[{place}])" for place, name in enumerate(NUMBERS)]
         terms += [f"coalesce(w_{name}, 0)" for name in CATEGORIES]
@@ -67,7 +67,8 @@ def _dated_units(shop: Shop) -> DataFrame:
 def _monthly_models(units: DataFrame, min_train_rows: int) -> tuple[DataFrame, DataFrame]:
     """Each month's model and its indicator weights. Per month, only sums of about the model's size are collected."""
     spark = units.sparkSession
-    by_factor = units.select("known_in", *named(summed=f"array({', '.join(_SUMMED)})")).selectExpr("*", "posexplode(summed)")
+    summed = units.select("known_in", *named(summed=f"array({', '.join(_SUMMED)})"))
+    by_factor = summed.selectExpr("*", "posexplode(summed)")
     row_of_products = ", ".join(f"sum(col * summed[{place}])" for place in range(len(_SUMMED)))
     sums = ", ".join(f"sum({value})" for value in _SUMMED)
     values = units.unpivot("known_in", list(NUMBERS), "feature", "value").dropna()
@@ -75,7 +76,9 @@ def _monthly_models(units: DataFrame, min_train_rows: int) -> tuple[DataFrame, D
         units.select("test_month").distinct(),
         by_factor.groupBy("known_in", "pos").agg(*named(sums=f"array({row_of_products})")),
         units.groupBy("known_in", *CATEGORIES).agg(*named(rows="count(*)", sums=f"array({sums})")),
-        values.groupBy("known_in", "feature", *named(range=magnitude_range("value"))).agg(*named(rows="count(*)", value="min(value)")),
+        values.groupBy("known_in", "feature", *named(range=magnitude_range("value"))).agg(
+            *named(rows="count(*)", value="min(value)")
+        ),
     )
     months, *summaries = (table.to_pandas() for table in run_together(spark, *(each.toArrow for each in summaries)))
 

@@ -35,7 +35,8 @@ def load_inferred_csv(spark: SparkSession, source: Source, csv_folder: str | Non
     listed = "sort_array(collect_list(struct(column_position, column_name, inferred_type)))"
     # Stored, so that a small table of headers is broadcast and the records are not shuffled.
     headers = materialize(_inferred_columns(files).groupBy("file_id").agg(*named(columns=listed)))
-    values = {f"{kind}_value": f"CAST(IF(inferred_type = '{kind}', field, NULL) AS {kind})" for kind in list(_TYPES)[1:]}
+    kinds = ("bigint", "double", "string")
+    values = {f"{kind}_value": f"CAST(IF(inferred_type = '{kind}', field, NULL) AS {kind})" for kind in kinds}
     return (
         attach(_whole_records(files).where("record_number > 0"), headers, ["file_id"], "inner")
         .selectExpr("file_id", "record_number", "inline(arrays_zip(columns, fields))")

@@ -78,7 +78,8 @@ def refresh_order_mart(
         def merge(dataset: str) -> DataFrame:
             table, name = shop.table(dataset), f"winning_records/{dataset}"
             accepted = records.where(f"dataset = {literal(dataset)} AND reject_reason IS NULL")
-            winners = store(_winners(with_earlier(accepted.select(*table.columns, *named(**PROVENANCE)), name), dataset), name)
+            changes = with_earlier(accepted.select(*table.columns, *named(**PROVENANCE)), name)
+            winners = store(_winners(changes, dataset), name)
             untouched = table.join(winners, MERGE_KEYS[dataset], "left_anti")
             return store(winners.select(*table.columns).unionByName(untouched), dataset)
 
@@ -105,6 +106,7 @@ def _winners(changes: DataFrame, dataset: str) -> DataFrame:
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     watched = f"struct({', '.join(WATCHED_COLUMNS)})"
-    both = old.select("order_id", *named(old=watched)).join(new.select("order_id", *named(new=watched)), "order_id", "full")
+    old, new = old.select("order_id", *named(old=watched)), new.select("order_id", *named(new=watched))
+    both = old.join(new, "order_id", "full")
     change = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change_type"
     return both.where("old IS DISTINCT FROM new").selectExpr("order_id", change, "new.*")

@@ -37,7 +37,9 @@ def seller_scorecard(spark: SparkSession, source: Source, target: str | None = N
     """
     shop = Shop(spark, source)
     with scratch_scope(spark):
-        orders, reviews = run_together(spark, lambda: materialize(_seller_orders(shop)), lambda: ReviewTotals.of(shop.reviews))
+        orders, reviews = run_together(
+            spark, lambda: materialize(_seller_orders(shop)), lambda: ReviewTotals.of(shop.reviews)
+        )
         sales = named(total_units_sold="count(*)", total_revenue=money_sum("price + freight_value"))
         scorecard = shop.sellers
         for section in (
@@ -55,6 +57,9 @@ def seller_scorecard(spark: SparkSession, source: Source, target: str | None = N
 def _seller_orders(shop: Shop) -> DataFrame:
     """One row per seller and known order, with its buyer if the account is known."""
     orders = salted_join(shop.orders, shop.customers, ["customer_id"], ["order_id"], "left").selectExpr(
-        "order_id", PERSON, *ORDER_PROGRESS, "datediff(order_delivered_carrier_date, order_purchase_timestamp) days_to_carrier"
+        "order_id",
+        PERSON,
+        *ORDER_PROGRESS,
+        "datediff(order_delivered_carrier_date, order_purchase_timestamp) AS days_to_carrier",
     )
     return shop.items.select("order_id", "seller_id").distinct().join(orders, "order_id")

@@ -131,7 +131,8 @@ def _link_visits(shop: Shop, layout: StoreLayout, links_per_brand: int) -> DataF
         )
         products = pages.at(links.selectExpr("url", "'product' AS page_kind"), AS_PRODUCT).drop("page_id", "page_kind")
         visits = links.join(pages.index, "url", "left").join(products, "url", "left")
-        return keep(visits.selectExpr("brand_url", "url", "brand", "place + 1 AS position", *_DETAILS, f"{reason} AS reason"))
+        columns = ("brand_url", "url", "brand", "place + 1 AS position", *_DETAILS, f"{reason} AS reason")
+        return keep(visits.selectExpr(*columns))
 
 
 def _product_counts(visits: DataFrame) -> DataFrame:

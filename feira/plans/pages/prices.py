@@ -13,7 +13,8 @@ from feira.sources.versions import replace_table
 
 # An amount in Brazilian reais, such as R$ 1.204,90, with up to 16 digits before the comma.
 _PRICE_TEXT = r"\AR\$ ?(?:[0-9]{1,16}|[0-9]{1,3}(?:\.[0-9]{3}){1,4}|[0-9](?:\.[0-9]{3}){5}),[0-9]{2}\z"
-_AMOUNT = f"IF(price RLIKE {literal(_PRICE_TEXT)}, {money(f'translate(price, {literal(",.R$ ")}, {literal(".")})')}, NULL)"
+_PLAIN_NUMBER = "translate(price, ',.R$ ', '.')"
+_AMOUNT = f"IF(price RLIKE {literal(_PRICE_TEXT)}, {money(_PLAIN_NUMBER)}, NULL)"
 
 
 def catalog_price_history(
@@ -29,13 +30,16 @@ def catalog_price_history(
     with scratch_scope(spark):
         reason = f"coalesce(product_fault, IF({_AMOUNT} IS NULL, 'unreadable_price', NULL)) AS reason"
         fetches = read_fetches(pages, layout, AS_PRODUCT)
-        fetches = materialize(fetches.selectExpr("url", "page_id", "fetched_at", "price price_text", f"{_AMOUNT} price", reason))
+        columns = ("url", "page_id", "fetched_at", "price AS price_text", f"{_AMOUNT} AS price", reason)
+        fetches = materialize(fetches.selectExpr(*columns))
         unreadable = fetches.where("reason IS NOT NULL").select("url", "page_id", "reason", "price_text")
         failed = pages.where("html IS NULL").selectExpr("url", "page_id", "'fetch_failed' AS reason")
         replace_table(unreadable.unionByName(failed, allowMissingColumns=True), f"{target}/unreadable_prices")
 
-        counted = latest_per_key(fetches.where("reason IS NULL").drop("price_text", "reason"), ["url", "fetched_at"], ["page_id"])
-        sightings = counted.selectExpr("url", "to_date(fetched_at) AS day", "price", "1L AS fetches", "fetched_at AS valid_from")
+        readable = fetches.where("reason IS NULL").drop("price_text", "reason")
+        sightings = latest_per_key(readable, ["url", "fetched_at"], ["page_id"]).selectExpr(
+            "url", "to_date(fetched_at) AS day", "price", "1L AS fetches", "fetched_at AS valid_from"
+        )
         # Runs are found day by day first, so that a page which is fetched all the time is spread over many tasks.
         periods = _runs_of_one_price(_runs_of_one_price(sightings, "url", "day").drop("period_number"), "url")
         in_order = "OVER (PARTITION BY url ORDER BY period_number)"

@@ -38,7 +38,8 @@ def review_text_before_after(spark: SparkSession, source: Source) -> DataFrame:
     shop = Shop(spark, source)
     reviews = distinct_reviews(shop, "review_score", MESSAGE).where(f"{MESSAGE} IS NOT NULL")
     cleaned = Tokenizer.from_table(shop.table("stop_words")).tokenize(reviews, MESSAGE)
-    return cleaned.withColumn("words", words(MESSAGE)).selectExpr(*reviews.columns, "words", "tokens", PROCESSED_COMMENT)
+    stages = ("words", "tokens", PROCESSED_COMMENT)
+    return cleaned.withColumn("words", words(MESSAGE)).selectExpr(*reviews.columns, *stages)
 
 
 def review_training_set(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -151,7 +151,8 @@ def test_forest_reports_whether_it_reaches_the_target(spark, sample, tmp_path, d
     rows = models.delivery_forest(spark, sample, str(tmp_path), ForestSettings(trees=19, max_depth=depth)).toPandas()
     assert sorted(zip(rows.order_id, rows.order_item_id)) == dense_sides(sample)[1][0]
     metrics = read_table(spark, f"{tmp_path}/delivery/forest/metrics").first()
-    assert metrics.r2 == pytest.approx(1 - np.mean((rows.actual_days - rows.predicted_days) ** 2) / np.var(rows.actual_days))
+    squared_error = np.mean((rows.actual_days - rows.predicted_days) ** 2)
+    assert metrics.r2 == pytest.approx(1 - squared_error / np.var(rows.actual_days))
     assert metrics.passes_r2_target == (metrics.r2 > 0.45) == passes
 
 
@@ -168,7 +169,8 @@ def refitted_errors(past, month):
 
 def test_backtest_equals_a_fresh_fit_for_every_month(spark, source):
     dates = "order_purchase_timestamp AS bought, order_delivered_customer_date AS delivered"
-    sql = f"SELECT unit.*, {dates} FROM ({features_sql.DELIVERY_FEATURES_SQL}) AS unit JOIN shop_orders USING (order_id)"
+    joined = f"({features_sql.DELIVERY_FEATURES_SQL}) AS unit JOIN shop_orders USING (order_id)"
+    sql = f"SELECT unit.*, {dates} FROM {joined}"
     units = pd.DataFrame(run_sql(source, sql))
     found = {row.test_month: row for row in backtest.delivery_backtest(spark, source, min_train_rows=100).collect()}
     for period, month in units.groupby(units.bought.dt.to_period("M")):

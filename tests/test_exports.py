@@ -173,7 +173,8 @@ def test_a_folder_of_files_loads_like_the_table_even_when_files_are_split(spark,
 
 def test_empty_and_replaced_files_are_loaded(spark, tmp_path):
     def record_counts():
-        return sorted(row.records for row in load.load_csv_exports(spark, {}, f"{tmp_path}/out", str(tmp_path)).collect())
+        ledger = load.load_csv_exports(spark, {}, f"{tmp_path}/out", str(tmp_path))
+        return sorted(row.records for row in ledger.collect())
 
     assert record_counts() == []
     (tmp_path / "shop_orders_empty.csv").touch()
@@ -216,7 +217,8 @@ def test_values_take_their_columns_inferred_types(spark, exports):
         for index, name in enumerate(header):
             kind = narrowest_type([record[index] for record in whole.values() if record[index]])
             for number, record in whole.items():
-                values = [read(record[index]) if record[index] and own == kind else None for own, read in readers.items()]
+                field = record[index]
+                values = [read(field) if field and own == kind else None for own, read in readers.items()]
                 expected.append((file["file_id"], number, index + 1, name, kind, *values))
     assert sorted(map(tuple, inference.load_inferred_csv(spark, exports).collect())) == sorted(expected)
 
@@ -229,7 +231,8 @@ def test_a_plain_file_becomes_a_typed_table(spark, tmp_path):
 
 
 def test_refresh_reports_how_the_merged_tables_change_the_mart(spark, sample, tmp_path):
-    merged, files = {}, sorted(parsed_files(sample), key=lambda parsed: (parsed[0]["exported_at"], parsed[0]["file_id"]))
+    files = sorted(parsed_files(sample), key=lambda parsed: (parsed[0]["exported_at"], parsed[0]["file_id"]))
+    merged = {}
     for dataset, keys in refresh.MERGE_KEYS.items():
         by_id = {}
         exported = (list(accepted_records(*parsed)) for parsed in files if parsed[0]["dataset"] == dataset)
@@ -242,7 +245,8 @@ def test_refresh_reports_how_the_merged_tables_change_the_mart(spark, sample, tm
     watched = f"SELECT order_id, {', '.join(refresh.WATCHED_COLUMNS)} FROM ({ORDER_SUMMARY_SQL})"
     updated = write_tables(tmp_path / "merged", **merged)
     old, new = ({row["order_id"]: row for row in run_sql(tables, watched)} for tables in (sample, updated))
-    expected = [{**row, "change_type": "updated" if n in old else "inserted"} for n, row in new.items() if row != old.get(n)]
+    changed = {n: row for n, row in new.items() if row != old.get(n)}
+    expected = [{**row, "change_type": "updated" if n in old else "inserted"} for n, row in changed.items()]
     expected += [{**dict.fromkeys(old[n]), "order_id": n, "change_type": "deleted"} for n in old.keys() - new.keys()]
     assert_same_rows(refresh.refresh_order_mart(spark, sample, str(tmp_path)), expected)
     mart = read_table(spark, f"{tmp_path}/refreshed", "order_summary")

@@ -117,8 +117,11 @@ def test_preparation_by_hand(spark):
 
 
 def test_least_squares_with_thousands_of_categories(spark):
-    rows = spark.range(60_000).selectExpr("randn(1) AS x", "int(id % 7) AS few", "int(pow(id % 15000, 2) / 45000) AS many")
-    model = fit_least_squares(rows.selectExpr("*", "3 * x + few + sin(many) AS y"), ["x"], {"few": 7, "many": 5000}, "y")
+    rows = spark.range(60_000).selectExpr(
+        "randn(1) AS x", "int(id % 7) AS few", "int(pow(id % 15000, 2) / 45000) AS many"
+    )
+    rows = rows.selectExpr("*", "3 * x + few + sin(many) AS y")
+    model = fit_least_squares(rows, ["x"], {"few": 7, "many": 5000}, "y")
     effects = np.sin(np.arange(5000))
     assert (model.intercept, model.number_weights["x"]) == pytest.approx((3 + effects.mean(), 3))
     np.testing.assert_allclose(model.category_weights["many"], effects - effects.mean(), atol=1e-7)

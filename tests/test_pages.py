@@ -270,7 +270,8 @@ def test_skips_say_why(spark, small_site):
 
 def site_of(folder, *pages):
     """Pages given as ``(path, kind, html)``, fetched in that order."""
-    return write_tables(folder, stored_pages=[(n, SHOP + path, kind, "2018-07-01", html) for n, (path, kind, html) in enumerate(pages)])
+    fetched = [(n, SHOP + path, kind, "2018-07-01", html) for n, (path, kind, html) in enumerate(pages)]
+    return write_tables(folder, stored_pages=fetched)
 
 
 def directory(*slugs):
@@ -278,7 +279,8 @@ def directory(*slugs):
 
 
 def test_misnested_markup_reads_as_in_a_browser(spark, tmp_path):
-    table = f'<table><caption><div>caption: {LONG}</div></caption><tr><td><a href="https://a.example">A</a><div>cell: {LONG}</div>'
+    table = f"""<table><caption><div>caption: {LONG}</div></caption>
+                <tr><td><a href="https://a.example">A</a><div>cell: {LONG}</div>"""
     source = site_of(
         tmp_path,
         ("/p", "product", '<b><div class="name">Soap</b> 200ml</div><i class="cmp-price-price">1</i>'),
@@ -288,14 +290,25 @@ def test_misnested_markup_reads_as_in_a_browser(spark, tmp_path):
     )
     assert catalog.product_page_details(spark, source).first().title == "Soap 200ml"
     assert listings.listing_product_counts(spark, source).first().product_links == 1
-    assert_rows(elements.page_links(spark, source).where("page_id = 2"), [(2, 1, f"{SHOP}/x", "one"), (2, 2, f"{SHOP}/x", "two")])
+    links = elements.page_links(spark, source).where("page_id = 2")
+    assert_rows(links, [(2, 1, f"{SHOP}/x", "one"), (2, 2, f"{SHOP}/x", "two")])
     assert search.search_results(spark, source).first()[-1] == f"cell: {LONG}"
 
 
 def test_superseded_and_unlinked_pages_are_never_parsed(spark, tmp_path, monkeypatch):
-    unwanted = [("/", "directory", directory("old")), ("/a", "listing", listing("/2")), ("/1", "product", product("old"))]
-    unwanted += [("/old", "listing", listing("/2")), ("/2", "product", product("beyond the limit")), ("/s", "search", "")]
-    wanted = [("/", "directory", directory("a")), ("/a", "listing", listing("/1", "/2")), ("/1", "product", product("new"))]
+    unwanted = [
+        ("/", "directory", directory("old")),
+        ("/a", "listing", listing("/2")),
+        ("/1", "product", product("old")),
+        ("/old", "listing", listing("/2")),
+        ("/2", "product", product("beyond the limit")),
+        ("/s", "search", ""),
+    ]
+    wanted = [
+        ("/", "directory", directory("a")),
+        ("/a", "listing", listing("/1", "/2")),
+        ("/1", "product", product("new")),
+    ]
     parsed, extract = [], storefront.extract
 
     def recording(*arguments):
@@ -335,7 +348,7 @@ def test_price_history(spark, site):
 
 
 def test_unreadable_prices_are_reported_and_end_no_period(spark, tmp_path):
-    texts = ["R$ 1.204,90", "R$ 12.04,90", "R$1204,90", "R$ 9,99", "R$ " + "1" * 17 + ",00", "R$ 1.204,90", "R$ 1.204,90"]
+    texts = ["R$ 1.204,90", "R$ 12.04,90", "R$1204,90", "R$ 9,99", f"R$ {'1' * 17},00", "R$ 1.204,90", "R$ 1.204,90"]
     pages = [
         (n, SHOP, "product", f"2018-07-0{1 + n // 2} 0{n}:00", f'<p class="name"><p class="cmp-price-price">{text}')
         for n, text in enumerate(texts)
