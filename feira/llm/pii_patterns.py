@@ -65,12 +65,16 @@ def is_plausible(kind: str, value: str) -> bool:
 
 
 def varied_example(text: str, chance: random.Random) -> tuple[str, list[Span]]:
-    """A training text and its spans, with some matches in other notations and some replaced by look-alikes."""
+    """A training text and its spans, with some matches in other notations and some replaced by look-alikes.
+
+    Some are also moved right behind the one before, where the patterns would run both together and find neither.
+    """
     rewritten, spans, done = "", [], 0
     for kind, start, end in sorted(pattern_spans(text), key=lambda span: span.start):
         if start < done:
             continue
-        rewritten, value, done = rewritten + text[done:start], text[start:end], end
+        rewritten += " " if done and chance.random() < 0.3 else text[done:start]
+        value, done = text[start:end], end
         if (draw := chance.random()) < 0.2:
             value = re.sub("#", lambda _: chance.choice("0123456789"), chance.choice(_LOOK_ALIKES))
         else:

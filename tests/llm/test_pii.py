@@ -92,6 +92,8 @@ def test_the_tagger_adds_other_notations_wherever_windows_fall(spark, tagger):
         "(415) 555-0134": "[PHONE]",
         "415-555-0134": "[PHONE]",
         "+1 415 555 0134": "[PHONE]",
+        "+1 (415) 555-0134 4111111111111111": "[PHONE] [CARD]",
+        "4111111111111111 10.220.31.142": "[CARD] [IP]",
         "1987-11-23 14:35:42": "1987-11-23 14:35:42",
         "4111.1111.1111.1112": "4111.1111.1111.1112",
     }
