@@ -70,7 +70,8 @@ def varied_example(text: str, chance: random.Random) -> tuple[str, list[Span]]:
     Some are also moved right behind the one before, where the patterns would run both together and find neither.
     """
     rewritten, spans, done = "", [], 0
-    for kind, start, end in sorted(pattern_spans(text), key=lambda span: span.start):
+    # The tagger cannot tell digits apart, so it is taught shapes. Zeros pass every check of a value.
+    for kind, start, end in sorted(pattern_spans(re.sub("[0-9]", "0", text)), key=lambda span: span.start):
         if start < done:
             continue
         rewritten += " " if done and chance.random() < 0.3 else text[done:start]
