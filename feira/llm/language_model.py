@@ -182,7 +182,8 @@ def _train_and_average(
         random = np.random.default_rng([settings.seed, fold, TaskContext.get().partitionId()])
         for chunk in text_chunks(batches):
             tokens = _tokens(chunk["text"])
-            local.learn(_examples(tokens, _places(tokens, own_tokens), len(own_tokens), settings.spelling_classes), random)
+            examples = _examples(tokens, _places(tokens, own_tokens), len(own_tokens), settings.spelling_classes)
+            local.learn(examples, random)
             seen += len(tokens.codes)
         return np.append(local.state, 1) * seen
 

@@ -25,7 +25,8 @@ class LogBilinear:
 
     def __init__(self, prior: np.ndarray, dimensions: int, state: np.ndarray):
         self.prior, self.state, self._dimensions = prior, state, dimensions
-        self._parameters, self._squares = state.reshape(2, -1)
+        # An unpickled array has a copy of its type, for which ``np.add.at`` takes a path twenty times as slow.
+        self._parameters, self._squares = state.view(state.dtype.type).reshape(2, -1)
         self._contexts, self._targets, self._positions = self._tables(self._parameters)
 
     @classmethod
@@ -91,8 +92,11 @@ class LogBilinear:
     def log_probabilities(self, examples: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
         """The natural log of the probability of each example's last symbol."""
         blocks = np.split(examples, range(_STEP_TOKENS, len(examples), _STEP_TOKENS))
-        fits = [np.einsum("nd,nd->n", self._predict(rows)[1], self._targets.take(rows[:, 2], axis=0)) for rows in blocks]
-        return np.log(self.prior)[examples[:, 2]] + np.concatenate(fits) - log_normalisers[examples[:, 0], examples[:, 1]]
+        fits = [
+            np.einsum("nd,nd->n", self._predict(rows)[1], self._targets.take(rows[:, 2], axis=0)) for rows in blocks
+        ]
+        second_last, last, following = examples.T
+        return np.log(self.prior)[following] + np.concatenate(fits) - log_normalisers[second_last, last]
 
     def _predict(self, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embedded = self._contexts.take(examples[:, :2], axis=0).reshape(len(examples), 2 * self._dimensions)
