@@ -14,6 +14,9 @@ from feira.functions.formulas import named
 from feira.operators.parallelism import task_count
 from feira.sources.filesystem import FileSystem
 
+# A table of more files is taken to be large without asking for their sizes.
+_MEASURED_FILES = 256
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a summary with one row per key back onto ``rows``. A null key matches a null key.
@@ -83,4 +86,4 @@ def _is_below_broadcast_threshold(table: DataFrame) -> bool:
     number, unit = re.match(r"(-?\d+)([kmgt]?)", setting.lower()).groups()
     threshold = int(number) * 1024 ** " kmgt".index(unit)
     sizes = accumulate(FileSystem(spark, file).size(unquote(file)) for file in files)
-    return bool(files) and all(total <= threshold for total in sizes)
+    return 0 < len(files) <= _MEASURED_FILES and all(total <= threshold for total in sizes)
