@@ -12,7 +12,12 @@ from feira.sources.scratch import materialize, scratch_scope
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # A job of many steps then needs the disk of its largest step, not of all of them together.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python exists several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,14 +46,13 @@ def hash_sample(rows: DataFrame, most: int, *keys: str) -> DataFrame:
 
 @contextmanager
 def stepwise(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``scratch_scope`` in which Spark also drops each step's shuffle files as soon as the step is stored.
-
-    A job of many steps then needs the disk of its largest step, not of all of them together.
-    """
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """A ``scratch_scope`` in which shuffle files go as soon as their step is stored, and batches are small."""
+    earlier = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope(spark) as keep:
             yield keep
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
