@@ -150,6 +150,8 @@ class PageScanner:
             self._start("tr", "")
         elif tag == "tr" and opened[-1].tag == "table":
             self._start("tbody", "")
+        elif tag == "table":
+            self._interrupted.clear()
         elif self._interrupted and tag not in _INLINE_BOUNDS and tag not in _METADATA:
             self._resume_formatting()
 
@@ -194,8 +196,9 @@ class PageScanner:
             self._interrupted.pop(tag)
         elif self._innermost(_TABLE_PARTS) < depth:
             self._close_from(last_block + 1)
-            piece = opened[depth]
-            parent, holders = piece.parent, [matches for matches in self._matches if piece in matches[-_MOVED_BLOCKS:]]
+            piece, parent = opened[depth], opened[depth].parent
+            reached = self._seen_tags[tag, piece.attribute_text][0] & parent.awaited
+            holders = [matches for last_step, matches in zip(self._last_steps, self._matches) if reached & last_step]
             # A stand-in keeps the depths of the open elements as they are.
             opened[self._depths[tag].pop()] = replace(piece, tag="", awaited=parent.awaited)
             self._depths[""].append(depth)

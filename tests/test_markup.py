@@ -48,6 +48,7 @@ def texts(page, selector=MARKED):
         ("<ul><li><a class=x>a<li>b</a>c</ul>", ["a", "b"]),
         ("<p><a class=x>a</p></a>b", ["a"]),
         ("<table><td><a class=x>a<td>b</table>c", ["a"]),
+        ("<p><a class=x>a</p><table> <tr><td>b", ["a"]),
         ("<table><caption class=x>a<tr><td>b", ["a"]),
         ("<table><thead class=x><th>a<tbody><td>b", ["a"]),
     ],
