@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,21 @@ from feira.operators.parallelism import spread
 # The split of the GPT-2 family of vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, and in the last line the digits, that Unicode has added since version 16.0. To tiktoken they are
+# unassigned, so they must be split as such to get the same ids.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    "\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011df1\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3"
+    "\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191"
+    "\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
+    "\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+    "\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ff4-\U00016ff6]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 # A worker remembers the ids of recent pieces up to this many characters in all.
 _REMEMBERED_CHARACTERS = 2**21
 
@@ -36,6 +52,7 @@ def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int], pattern:
     """``doc_id`` and ``token_ids`` for every row, without a shuffle. An empty text has no ids.
 
     Each match of ``pattern`` is encoded on its own, and nothing in a text is read as a special token.
+    Letters and digits are those of Unicode 16.0.
     """
     shared = documents.sparkSession.sparkContext.broadcast({"ranks": dict(ranks)})
 
@@ -43,9 +60,9 @@ def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int], pattern:
         # A worker keeps a broadcast value between tasks, so the next task finds the transitions built so far.
         if "encoder" not in shared.value:
             shared.value["encoder"] = _PackedIds(MergeTransducer(shared.value["ranks"]))
-        pieces_of, packed_ids = regex.compile(pattern).findall, shared.value["encoder"].__getitem__
+        splitter, packed_ids = regex.compile(pattern), shared.value["encoder"].__getitem__
         for chunk in text_chunks(batches):
-            packed = [b"".join(map(packed_ids, pieces_of(text))) for text in chunk["text"].to_pylist()]
+            packed = [b"".join(map(packed_ids, pieces)) for pieces in _pieces(chunk["text"], splitter)]
             ids = np.frombuffer(b"".join(packed), np.int32)
             sizes = [len(each) // ids.itemsize for each in packed]
             yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": list_array(sizes, ids)})
@@ -82,6 +99,16 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int], step_tokens
     return rows.mapInArrow(decode, rows.drop("token_ids").withColumn("text", F.lit(None).cast("string")).schema)
 
 
+def _pieces(texts: pa.Array, splitter: regex.Pattern) -> Iterator[list[str]]:
+    """The matches of ``splitter`` in each text."""
+    for text, has_newer in zip(texts.to_pylist(), pc.match_substring_regex(texts, _NEWER_CHARACTERS).to_pylist()):
+        if has_newer:
+            matches = splitter.finditer(regex.sub(_NEWER_CHARACTERS, _NEVER_ASSIGNED, text))
+            yield [text[match.start() : match.end()] for match in matches]
+        else:
+            yield splitter.findall(text)
+
+
 class _PackedIds(dict):
     """The ids of pieces as packed 32-bit integers. Most pieces recur, so few reach the transducer."""
 

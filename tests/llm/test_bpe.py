@@ -2,6 +2,7 @@ import codecs
 import hashlib
 import random
 from collections import Counter
+from itertools import batched
 
 import pytest
 import tiktoken
@@ -43,6 +44,17 @@ def test_odd_texts_encode_as_in_tiktoken_and_come_back(spark, ranks):
     assert tuples(decode_documents(encoded, ranks, step_tokens=7)) == Counter((n, text or "") for n, text in rows)
 
 
+def test_every_code_point_is_split_as_in_tiktoken(spark):
+    # Here "a" and "1" merge with any byte after them, so the ids show whether a sign has joined their piece.
+    singles = [bytes([byte]) for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(lead + byte for lead in (b"", b"a", b"1") for byte in singles)}
+    signs = (chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    texts = ["".join(f"a{sign}1{sign}" for sign in some) for some in batched(signs, 256)]
+    encoded = encode_documents(corpus(spark, list(enumerate(texts))), ranks).toArrow().sort_by("doc_id")
+    pairs = zip(encoded["token_ids"], map(tiktoken_encoder(ranks), texts), strict=True)
+    assert [n for n, (ids, expected) in enumerate(pairs) if ids.values.to_numpy().tolist() != expected] == []
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True), st.lists(st.text("abc", min_size=1), max_size=8))
 def test_any_order_of_merges_is_followed_even_with_little_memory(tokens, pieces):
