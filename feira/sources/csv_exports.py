@@ -12,9 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions.formulas import finite, literal, named
+from feira.operators.joins import salted_join
 from feira.operators.parallelism import spread, task_count
 from feira.sources.filesystem import FileSystem
 from feira.sources.schemas import COMMERCE_SCHEMAS, MONEY
+from feira.sources.scratch import materialize
 from feira.sources.tables import Shop, Source
 
 # Possessive quantifiers keep the matcher from recursing, so a field can be of any length.
@@ -23,6 +25,11 @@ _RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 # A line whose last field opens a quote and does not close it.
 _ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
+# A block is the part of a file that one task reads, so Spark's split size bounds it.
+_LINES_IN_ORDER = "PARTITION BY file_name, block ORDER BY line"
+_BLOCKS_IN_ORDER = "PARTITION BY file_name ORDER BY block"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 # The records of a larger file are dealt out to many tasks before their fields are read.
 LARGE_FILE_BYTES = 2**20
 
@@ -66,10 +73,10 @@ def split_records(files: DataFrame, **per_file: str) -> DataFrame:
 
     ``header_size`` and the ``per_file`` formulas, which may use ``header``, are the same throughout a file.
     """
-    dealing = task_count(files.sparkSession), "file_id", "record_number"
     if "path" in files.columns:
-        records = _records_from_lines(files, per_file).repartition(*dealing)
+        records = _records_from_lines(files, per_file)
     else:
+        dealing = task_count(files.sparkSession), "file_id", "record_number"
         is_large = f"octet_length(content) > {LARGE_FILE_BYTES:d}"
         in_place = _records_of(spread(files.where(f"NOT {is_large}")), per_file)
         records = in_place.unionByName(_records_of(files.where(is_large), per_file).repartition(*dealing))
@@ -128,42 +135,85 @@ def _records_of(files: DataFrame, per_file: Mapping[str, str]) -> DataFrame:
 
 
 def _records_from_lines(files: DataFrame, per_file: Mapping[str, str]) -> DataFrame:
-    """Read the files line by line, so that none has to fit in memory, and join the lines that a quote spans.
+    """Read the files in blocks, so that none passes through one task, and join the lines that a quote spans."""
+    lines = _with_quote_history(_lines(files), _LINES_IN_ORDER)
+    started = f"count_if({_starts_record('entered')}) OVER ({_LINES_IN_ORDER} ROWS UNBOUNDED PRECEDING)"
+    own_lines = "sort_array(collect_list(struct(block, line, value))).value"
+    joined = rf"regexp_replace(array_join({own_lines}, '\n'), '\r\\z', '')"
+    records = materialize(
+        lines.join(_block_entries(lines), ["file_name", "block"])
+        .where(f"{_quoted('entered')} = 1 OR NOT blank")
+        .select("*", *named(record_number=f"int(records_before + {started}) - 1"))
+        .groupBy("file_name", "record_number")
+        .agg(*named(record=joined))
+    )
+    headers = materialize(
+        records.where("record_number = 0")
+        .join(files.drop("path"), "file_name")
+        .select("*", *named(header=_fields_of("record")))
+        .select("*", *named(header_size="array_size(header)", **per_file))
+        .drop("record_number", "record", "header")
+    )
+    return salted_join(spread(records), headers, ["file_name"], ["record_number"], counted=records)
 
-    A line either leaves the reader inside or outside quotes whatever came before, or keeps or flips that state.
-    So the state after any line follows from the last such reset and the number of flips since.
-    """
+
+def _lines(files: DataFrame) -> DataFrame:
+    """Each line, and whether it ends in quotes if it starts outside them (``opens``) or inside (``stays_open``)."""
     paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in files.select("path").collect()]
-    lines = files.sparkSession.read.text(paths, lineSep="\n").select(
+    return files.sparkSession.read.text(paths, lineSep="\n").select(
         "value",
         *named(
             file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
-            place="struct(_metadata.file_block_start, monotonically_increasing_id() AS line)",
+            block="_metadata.file_block_start",
+            line="monotonically_increasing_id()",
+            blank=r"value IN ('', '\r')",
             opens=f"int(value RLIKE {literal(_ENDS_IN_QUOTES)})",
             stays_open=f"""int(('"' || value) RLIKE {literal(_ENDS_IN_QUOTES)})""",
         ),
     )
-    in_order = "PARTITION BY file_name ORDER BY place"
-    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
-    reset = f"coalesce(last(IF(opens = stays_open, opens + flips, NULL), true) {so_far}, 0)"
-    starts = f"lag(quoted, 1, 0) OVER ({in_order}) = 0 AND value NOT IN ('', '\\r')"
-    joined = r"regexp_replace(array_join(sort_array(collect_list(struct(place, value))).value, '\n'), '\r\\z', '')"
+
+
+def _block_entries(lines: DataFrame) -> DataFrame:
+    """For each block, whether it is ``entered`` inside quotes, and the number of ``records_before`` it in its file.
+
+    A block is summed up for both ways of entering it. It then acts on the quote state just as a single line does.
+    """
+    leaves_quoted = "max_by(IF({} = 1, stays_open, opens), line)".format
+    blocks = lines.groupBy("file_name", "block").agg(
+        *named(
+            opens=leaves_quoted(_quoted("0")),
+            stays_open=leaves_quoted(_quoted("1")),
+            records=f"array(count_if({_starts_record('0')}), count_if({_starts_record('1')}))",
+        )
+    )
+    records_before = f"coalesce(sum(records[int(entered)]) OVER ({_BLOCKS_IN_ORDER} {_EARLIER_ROWS}), 0)"
     return (
-        lines.select("*", *named(flips=f"count_if(opens > stays_open) {so_far}"))
-        .select("*", *named(quoted=f"({reset} + flips) % 2"))
-        .select("*", *named(starts=starts, continues=f"lag(quoted) OVER ({in_order}) = 1"))
-        .where("starts OR continues")
-        .select("*", *named(record_number=f"int(count_if(starts) {so_far}) - 1"))
-        .groupBy("file_name", "record_number")
-        .agg(*named(record=joined))
-        .selectExpr("*", "first(record) OVER (PARTITION BY file_name ORDER BY record_number) AS first_record")
-        .join(files.drop("path"), "file_name")
-        .select("*", *named(header=_fields_of("first_record")))
-        .select("*", *named(header_size="array_size(header)", **per_file))
-        .drop("first_record", "header")
+        _with_quote_history(blocks, _BLOCKS_IN_ORDER)
+        .select("*", *named(entered=_quoted("0")))
+        .select("file_name", "block", "entered", *named(records_before=records_before))
     )
 
 
+def _with_quote_history(steps: DataFrame, in_order: str) -> DataFrame:
+    """Add what ``_quoted`` needs to know about the lines, or blocks, that come before each one.
+
+    A step either leaves the reader inside or outside quotes whatever came before, or keeps or flips that state.
+    So the state before any step follows from the last such ``reset`` and the number of ``flips`` since.
+    """
+    earlier = f"OVER ({in_order} {_EARLIER_ROWS})"
+    steps = steps.select("*", *named(flips=f"count_if(opens > stays_open) {earlier}"))
+    return steps.select("*", *named(reset=f"last(IF(opens = stays_open, opens + flips, NULL), true) {earlier}"))
+
+
+def _quoted(at_first: str) -> str:
+    """SQL for 1 if a step starts inside quotes and else 0, given that same figure for the first step."""
+    return f"(coalesce(reset, {at_first}) + flips) % 2"
+
+
+def _starts_record(at_first: str) -> str:
+    return f"{_quoted(at_first)} = 0 AND NOT blank"
+
+
 def _fields_of(record: str) -> str:
     raw_fields = f"regexp_extract_all({record} || ',', {literal(f'({_FIELD}),')})"
     unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""

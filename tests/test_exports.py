@@ -171,6 +171,17 @@ def test_a_folder_of_files_loads_like_the_table_even_when_files_are_split(spark,
     assert_same_rows(*(store.quarantine().drop("file_id", "file_name") for store in stores))
 
 
+def test_records_are_found_wherever_the_blocks_of_a_file_begin(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.maxPartitionNum": "8"})
+    chance, signs = random.Random(3), ['"', '"', ",", "\n", "\n", "\r\n", "text"]
+    # Made-up fields, so full of quotes and line breaks that most blocks begin inside one.
+    records = [["".join(chance.choices(signs, k=chance.choice([0, 2, 5, 90]))) for _ in range(3)] for _ in range(80)]
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows(records)
+    found = csv_exports.split_records(csv_exports.listed_files(spark, str(tmp_path)))
+    assert sorted((row.record_number, row.fields) for row in found.collect()) == list(enumerate(records))
+
+
 def test_empty_and_replaced_files_are_loaded(spark, tmp_path):
     def record_counts():
         ledger = load.load_csv_exports(spark, {}, f"{tmp_path}/out", str(tmp_path))

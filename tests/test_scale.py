@@ -12,6 +12,7 @@ from feira.plans.marts.products import product_review_metrics, product_sales
 from feira.plans.pages.catalog import brand_directory
 from feira.plans.reports.sales import payment_methods_by_category, yearly_revenue
 from feira.sources import scratch
+from feira.sources.csv_exports import listed_files, split_records
 from feira.sources.tables import catalog_source
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, by_key, write_tables
 
@@ -90,15 +91,30 @@ def lopsided(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("query", [customer_value, customer_product_mix, order_basket, delivery_features])
-def test_no_task_gets_a_hot_key_whole(spark, lopsided, configure, monkeypatch, query):
+@pytest.fixture
+def largest_task_share(configure, monkeypatch):
+    """Gives the largest share that one task has of any large shuffle, in a result or a table stored on the way."""
     configure({**AS_ON_A_CLUSTER, "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.skewJoin.enabled": "false"})
     frames, store = [], scratch._store
     monkeypatch.setattr(scratch, "_store", lambda rows, *options: frames.append(rows) or store(rows, *options))
-    frames.append(query(spark, lopsided))
-    shuffles = [step for frame in frames for step in steps_of(frame) if step.nodeName() == "Exchange"]
-    dealt = [[len(part) for part in shuffle.execute().toJavaRDD().glom().collect()] for shuffle in shuffles]
-    assert max(max(rows) / sum(rows) for rows in dealt if sum(rows) > 5000) < 0.12
+
+    def measure(result):
+        shuffles = [step for frame in (*frames, result) for step in steps_of(frame) if step.nodeName() == "Exchange"]
+        dealt = [[len(part) for part in shuffle.execute().toJavaRDD().glom().collect()] for shuffle in shuffles]
+        return max(max(rows) / sum(rows) for rows in dealt if sum(rows) > 5000)
+
+    return measure
+
+
+@pytest.mark.parametrize("query", [customer_value, customer_product_mix, order_basket, delivery_features])
+def test_no_task_gets_a_hot_key_whole(spark, lopsided, largest_task_share, query):
+    assert largest_task_share(query(spark, lopsided)) < 0.12
+
+
+def test_no_task_gets_a_csv_file_whole(spark, tmp_path, configure, largest_task_share):
+    configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.maxPartitionNum": "16"})
+    (tmp_path / "shop_sellers.csv").write_text("seller_id,note\n" + "".join(f'{n},"a\nb"\n' for n in range(30_000)))
+    assert largest_task_share(split_records(listed_files(spark, str(tmp_path)))) < 0.12
 
 
 def test_a_shared_review_counts_once(spark, bulk_order):
