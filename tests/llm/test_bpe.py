@@ -44,6 +44,15 @@ def test_odd_texts_encode_as_in_tiktoken_and_come_back(spark, ranks):
     assert tuples(decode_documents(encoded, ranks, step_tokens=7)) == Counter((n, text or "") for n, text in rows)
 
 
+def test_any_mix_of_white_space_is_split_as_in_tiktoken(spark, ranks):
+    chance, encode = random.Random(2), tiktoken_encoder(ranks)
+    signs = [*filter(str.isspace, map(chr, range(0x3001))), *" " * 20, *"as'1.«€é" * 3]
+    texts = ["".join(chance.choices(signs, k=chance.randrange(12))) for _ in range(5000)]
+    for some in (texts, ["", ""], [" "]):
+        encoded = encode_documents(corpus(spark, list(enumerate(some))), ranks)
+        assert dict(encoded.collect()) == dict(enumerate(map(encode, some)))
+
+
 def test_every_code_point_is_split_as_in_tiktoken(spark):
     # Here "a" and "1" merge with any byte after them, so the ids show whether a sign has joined their piece.
     singles = [bytes([byte]) for byte in range(256)]
