@@ -2,11 +2,12 @@
 
 Vectors are compared only within one label and length. A null label or id, and a vector that is null, zero or
 has a null or non-finite component, link with nothing. Identical vectors are indexed once. The others are
-clustered into overlapping shards of bounded size; each has one *home* shard and is a guest in a few more.
-Shards build their graphs separately, and a vector's adjacency list is the union of those it got.
+clustered into regions, and those into shards, both of bounded size. Each vector has one *home* region and shard,
+and is a guest in the other regions that the threshold lets it have a link in.
 
-Every vector then searches its home shard, and follows edges into each shard where something in range is at
-home. A link is counted only there, hence once, and tasks return counts and spanning edges instead of pairs.
+A vector searches the graph of its own shard, and is compared directly with the rest of its region and with the
+regions where it is a guest. So every link is found, once, and tasks return counts and spanning edges instead of
+pairs. Where a label's vectors form no clusters, no region can be ruled out and the work is quadratic in their number.
 """
 
 from __future__ import annotations
@@ -25,15 +26,20 @@ from pyspark.sql import functions as F
 from feira.llm.array_sums import Batches
 from feira.llm.components import connected_components, smallest_connected
 from feira.llm.corpus import hash_sample, stepwise
-from feira.llm.proximity_graph import range_search, robust_neighbours
+from feira.llm.proximity_graph import range_search, robust_neighbours, with_range_edges
 from feira.llm.words import combine, list_array
 from feira.operators.joins import cogroup_in_slices, salted_join
 from feira.operators.parallelism import task_count
 from feira.sources.scratch import materialize
 
-_EXITS = "exits array<struct<shard: long, entry: long>>"
+_FINDINGS = "vec_id long, found long, root long"
+# Guests are copied per region, so a region holds up to this many times the vectors of a shard.
+_REGION_SHARDS = 16
+# Widens the margin around a cell by more than rounding can narrow it.
+_ROUNDING = 1e-9
 _MAX_CLUSTERS = 64
 _CLUSTERING_STEPS = 8
+_DEALT_AT_ONCE = 2048
 _QUERIES_AT_ONCE = 256
 
 
@@ -73,8 +79,10 @@ def embedding_duplicates(
     with stepwise(embeddings.sparkSession) as keep:
         distinct = rows.where("check IS NOT NULL").groupBy("content", "check", "shard", "embedding")
         points = materialize(distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-        graph = materialize(_build(_deal_into_shards(points, settings.shard_size), threshold, settings))
-        results = _search(graph, points, threshold, settings)
+        homes, guests = _place(points, threshold, settings.shard_size)
+        graph = materialize(_build(homes, threshold, settings))
+        results = materialize(_search(graph, threshold, settings.beam))
+        results = results.unionByName(materialize(_compare_across(homes, guests, threshold, settings.shard_size)))
         links = materialize(results.groupBy("vec_id").agg((F.sum("found") - 1).alias("n_links")))
         classes = connected_components(results.select("vec_id", "root")).withColumnRenamed("node", "vec_id")
         recall = _audit(points, links, threshold, settings.audit_queries)
@@ -99,20 +107,29 @@ def _by_shard(rows: DataFrame):
     return rows.repartition(task_count(rows.sparkSession), "shard").groupBy("shard")
 
 
-def _deal_into_shards(points: DataFrame, shard_size: int) -> DataFrame:
-    """Cut shards, at first one per label, until none is too large."""
-    members, finished = points.select("shard", "vec_id", "copies", F.lit(True).alias("home"), "embedding"), []
+def _place(points: DataFrame, threshold: float, shard_size: int) -> tuple[DataFrame, DataFrame]:
+    """Every point in its home ``region`` and ``shard``, and its copies in each ``region`` where it is a guest."""
+    members = points.select("shard", "vec_id", "copies", F.lit(True).alias("home"), "embedding")
+    reach = math.sqrt(max(2 - 2 * threshold, 0) + _ROUNDING)
+    regions = _deal_into_shards(members, _REGION_SHARDS * shard_size, reach).withColumn("region", F.col("shard"))
+    return materialize(_deal_into_shards(regions.where("home"), shard_size)), regions.where("NOT home")
+
+
+def _deal_into_shards(members: DataFrame, shard_size: int, reach: float | None = None) -> DataFrame:
+    """Cut shards until none is home to too many. With ``reach``, guests make any two vectors that close meet."""
+    finished = []
     while True:
-        large = materialize(members.groupBy("shard").count().where(F.col("count") > shard_size))
+        large = materialize(members.where("home").groupBy("shard").count().where(F.col("count") > shard_size))
         if large.isEmpty():
             return reduce(DataFrame.unionByName, finished, members)
         finished.append(salted_join(members, large, ["shard"], ["vec_id"], "left_anti"))
         crowded = materialize(salted_join(members, large, ["shard"], ["vec_id"]))
-        sample = crowded.where(F.pmod(F.xxhash64("vec_id", "shard"), F.col("count")) < max(shard_size, 64))
+        drawn = F.pmod(F.xxhash64("vec_id", "shard"), F.col("count")) < max(shard_size, 64)
+        sample = crowded.where(F.col("home") & drawn)
         centres = _by_shard(sample).applyInArrow(lambda rows: _centres(rows, shard_size), "shard long, centres binary")
-        slices = cogroup_in_slices(crowded.drop("count"), materialize(centres), ["shard"], ["vec_id"], 4 * shard_size)
+        slices = cogroup_in_slices(crowded.drop("count"), materialize(centres), ["shard"], ["vec_id"], _DEALT_AT_ONCE)
         assigned = slices.applyInArrow(
-            lambda rows, fitted: _assign(rows.drop_columns("slice"), fitted), crowded.drop("count").schema
+            lambda rows, fitted: _assign(rows.drop_columns("slice"), fitted, reach), crowded.drop("count").schema
         )
         members = materialize(assigned)
 
@@ -125,7 +142,7 @@ def _closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _centres(sample: pa.Table, shard_size: int) -> pa.Table:
     vectors = _unit_vectors(sample.sort_by("vec_id"))
-    # Homes and guests together then fill two thirds of an average shard.
+    # An average shard is then a third full, so few need another cut.
     clusters = min(math.ceil(3 * sample["count"][0].as_py() / shard_size), _MAX_CLUSTERS, len(vectors))
     centres = np.random.default_rng(len(vectors)).choice(vectors, clusters, replace=False)
     for _ in range(_CLUSTERING_STEPS):
@@ -135,115 +152,120 @@ def _centres(sample: pa.Table, shard_size: int) -> pa.Table:
     return pa.table({"shard": sample["shard"][:1], "centres": [centres.tobytes()]})
 
 
-def _assign(rows: pa.Table, fitted: pa.Table) -> pa.Table:
-    """Send each row to its nearest centre's shard, and those at home also to the second nearest, as guests."""
+def _assign(rows: pa.Table, fitted: pa.Table, reach: float | None) -> pa.Table:
+    """Send each row to its nearest centre's cell, and as a guest to those whose border with it is within ``reach``.
+
+    A row at home visits only cells numbered above its own, so that a pair which is parted here meets in one place.
+    """
     if not len(rows):
         return rows
     vectors, parent = _unit_vectors(rows), rows["shard"].to_numpy().view(np.uint64)
-    closeness = _closeness(vectors, np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1]))
+    centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1])
+    closeness = _closeness(vectors, centres)
     # Vectors of one direction differ by rounding at most. This parts them, so that cutting always ends.
     nudges = 1e-24 * np.random.default_rng(parent[0]).random(closeness.shape)
     closeness += nudges[pc.rank(rows["vec_id"]).to_numpy() - 1]
-    nearest = np.argsort(-closeness, axis=1).astype(np.uint64)
-    children = (pa.array(combine(parent, nearest[:, place]).view(np.int64)) for place in (0, 1))
-    first, second = (rows.set_column(0, "shard", child) for child in children)
-    guests = second.set_column(3, "home", pa.array(np.zeros(len(rows), bool))).filter(rows["home"])
-    return pa.concat_tables([first, guests.cast(first.schema)])
-
-
-def _exit_lists(chosen: np.ndarray, shards: np.ndarray, entries: np.ndarray) -> pa.ListArray:
-    """For each row of ``chosen``, a mask over the given exits, one chosen exit to each shard."""
-    rows, exits = np.nonzero(chosen)
-    codes = np.unique(shards, return_inverse=True)[1]
-    firsts = np.unique(rows * len(shards) + codes[exits], return_index=True)[1]
-    values = pa.StructArray.from_arrays([shards[exits[firsts]], entries[exits[firsts]]], ["shard", "entry"])
-    return list_array(np.bincount(rows[firsts], minlength=len(chosen)), values)
+    nearest, cells, home = closeness.argmax(axis=1), np.arange(len(centres)), rows["home"].to_numpy()
+    sent = cells == nearest[:, None]
+    if reach is not None:
+        margins = reach * np.linalg.norm(centres[:, None] - centres, axis=2)[nearest] + _ROUNDING
+        near = closeness.max(axis=1, keepdims=True) - closeness <= margins
+        sent |= near & (~home[:, None] | (cells > nearest[:, None]))
+    senders, targets = np.nonzero(sent)
+    children = combine(parent[senders], targets.astype(np.uint64)).view(np.int64)
+    dealt = rows.take(senders).set_column(0, "shard", pa.array(children))
+    return dealt.set_column(3, "home", pa.array(home[senders] & (targets == nearest[senders])))
 
 
 def _build(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """``members`` with their ``neighbours``, and ``exits``: the homes of a vector and of its neighbours in range."""
+    """``members`` with their ``node`` number in their shard's graph, and those of their ``neighbours``."""
 
     def connect(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
-        vectors, ids = _unit_vectors(shard), shard["vec_id"].to_numpy()
-        adjacent = robust_neighbours(vectors, settings.degree, settings.slack)
-        nodes, others = np.nonzero(adjacent)
-        close = np.eye(len(ids), dtype=bool)
-        close[nodes, others] = (vectors @ vectors.T)[nodes, others] >= threshold
-        exits = _exit_lists(close, shard["home_shard"].to_numpy(), ids)
-        return pa.table({"vec_id": ids, "neighbours": list_array(adjacent.sum(axis=1), ids[others]), "exits": exits})
-
-    members = materialize(members)
-    homes = members.where("home").selectExpr("vec_id", "shard AS home_shard")
-    schema = f"vec_id long, neighbours array<long>, {_EXITS}"
-    lists = _by_shard(members.join(homes, "vec_id")).applyInArrow(connect, schema)
-    union = "array_sort(array_distinct(flatten(collect_list({0})))) AS {0}"
-    unions = (F.expr(union.format(name)) for name in ("neighbours", "exits"))
-    return members.join(lists.groupBy("vec_id").agg(*unions), "vec_id")
-
-
-def _search(graph: DataFrame, points: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Rows in which a ``vec_id`` has ``found`` some rows in range, itself included, and is connected to ``root``."""
-    visits = visited = graph.where("home").selectExpr("shard", "vec_id", "vec_id AS entry", "embedding")
-    results = []
-    while not (results and visits.isEmpty()):
-        slices = cogroup_in_slices(visits, graph.toDF(*graph.columns), ["shard"], ["vec_id"], settings.shard_size)
-        searched = slices.applyInArrow(
-            lambda queries, shard: _search_shard(queries, shard, threshold, settings.beam),
-            f"vec_id long, found long, root long, {_EXITS}",
-        )
-        results.append(materialize(searched))
-        exits = results[-1].select("vec_id", F.inline("exits"))
-        onward = exits.groupBy("shard", "vec_id").agg(F.min("entry").alias("entry"))
-        onward = onward.join(visited, ["shard", "vec_id"], "left_anti")
-        visits = materialize(onward.join(points.select("vec_id", "embedding"), "vec_id"))
-        visited = visited.unionByName(visits)
-    return reduce(DataFrame.unionByName, results)
-
-
-def _search_shard(queries: pa.Table, shard: pa.Table, threshold: float, beam: int) -> pa.Table:
-    shard = shard.sort_by("vec_id").combine_chunks().to_batches()[0]
-    vectors, ids = _unit_vectors(shard), shard["vec_id"].to_numpy()
-    rows_at_home = np.where(shard["home"], shard["copies"], 0)
-    listed = shard["neighbours"].flatten().to_numpy()
-    here = np.isin(listed, ids)
-    adjacent = np.zeros((len(ids), len(ids)), bool)
-    adjacent[shard["neighbours"].value_parent_indices().to_numpy()[here], ids.searchsorted(listed[here])] = True
-    exit_owners = shard["exits"].value_parent_indices().to_numpy()
-    exit_shards, exit_entries = (column.to_numpy() for column in shard["exits"].flatten().flatten())
-    abroad = exit_shards != shard["shard"][0].as_py()
-
-    parts, nodes, roots = [], ids[:0], ids[:0]
-    for block in queries.to_batches(_QUERIES_AT_ONCE):
-        askers, entries = block["vec_id"].to_numpy(), ids.searchsorted(block["entry"].to_numpy())
-        found = range_search(vectors, adjacent, _unit_vectors(block), entries, threshold, beam)
-        found |= askers[:, None] == ids
-        exits = _exit_lists(found[:, exit_owners[abroad]], exit_shards[abroad], exit_entries[abroad])
-        parts.append(pa.table({"vec_id": askers, "found": found @ rows_at_home, "root": askers, "exits": exits}))
-        finders, hits = np.nonzero(found)
-        nodes, roots = smallest_connected(np.append(nodes, askers[finders]), np.append(roots, ids[hits]))
-    nodes, roots = nodes[nodes > roots], roots[nodes > roots]
-    no_exits = _exit_lists(np.zeros((len(nodes), 0), bool), ids[:0], ids[:0])
-    return pa.concat_tables([*parts, pa.table({"vec_id": nodes, "found": 0 * nodes, "root": roots, "exits": no_exits})])
+        vectors = _unit_vectors(shard)
+        adjacent = with_range_edges(vectors, robust_neighbours(vectors, settings.degree, settings.slack), threshold)
+        neighbours = list_array(adjacent.sum(axis=1), np.nonzero(adjacent)[1])
+        return shard.append_column("node", pa.array(np.arange(len(shard)))).append_column("neighbours", neighbours)
+
+    schema = f"{members.schema.toDDL()}, node long, neighbours array<long>"
+    return _by_shard(members).applyInArrow(connect, schema)
+
+
+def _search(graph: DataFrame, threshold: float, beam: int) -> DataFrame:
+    """Rows in which a ``vec_id`` has ``found`` rows of its shard, itself included, and is connected to ``root``."""
+
+    def search(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("node").combine_chunks().to_batches()[0]
+        vectors, ids, copies = _unit_vectors(shard), shard["vec_id"].to_numpy(), shard["copies"].to_numpy()
+        adjacent = np.zeros((len(ids), len(ids)), bool)
+        adjacent[shard["neighbours"].value_parent_indices().to_numpy(), shard["neighbours"].flatten().to_numpy()] = True
+        counts, nodes, roots = np.zeros_like(copies), ids[:0], ids[:0]
+        for block in np.array_split(np.arange(len(ids)), math.ceil(len(ids) / _QUERIES_AT_ONCE)):
+            found = range_search(vectors, adjacent, vectors[block], block, threshold, beam)
+            found[np.arange(len(block)), block] = True
+            counts[block] = found @ copies
+            finders, hits = np.nonzero(found)
+            nodes, roots = smallest_connected(np.append(nodes, ids[block][finders]), np.append(roots, ids[hits]))
+        return _findings(ids, counts, nodes, roots)
+
+    return _by_shard(graph).applyInArrow(search, _FINDINGS)
+
+
+def _compare_across(homes: DataFrame, guests: DataFrame, threshold: float, shard_size: int) -> DataFrame:
+    """Rows like those of ``_search``, for the links between shards. Each is found once and counted at both ends."""
+
+    def compare(queries: pa.Table, region: pa.Table) -> pa.Table:
+        askers, ids = queries["vec_id"].to_numpy(), region["vec_id"].to_numpy()
+        asked, answered, nodes, roots = np.zeros_like(askers), np.zeros_like(ids), ids[:0], ids[:0]
+        if len(queries) and len(region):
+            asking, vectors, shards = _unit_vectors(queries), _unit_vectors(region), region["shard"].to_numpy()
+            home, own_shards, own_copies = (queries[name].to_numpy() for name in ("home", "shard", "copies"))
+            for shard in np.unique(shards):
+                members, visitors = np.flatnonzero(shards == shard), np.flatnonzero(~home | (own_shards < shard))
+                held, copies = vectors[members], region["copies"].to_numpy()[members]
+                for block in np.split(visitors, range(_QUERIES_AT_ONCE, len(visitors), _QUERIES_AT_ONCE)):
+                    finders, hits = np.divmod(np.flatnonzero(asking[block] @ held.T >= threshold), len(members))
+                    if len(hits):
+                        np.add.at(asked, block[finders], copies[hits])
+                        np.add.at(answered, members[hits], own_copies[block[finders]])
+                        ends = np.append(nodes, askers[block[finders]]), np.append(roots, ids[members[hits]])
+                        nodes, roots = smallest_connected(*ends)
+        return _findings(np.append(askers, ids), np.append(asked, answered), nodes, roots)
+
+    queries = homes.unionByName(guests)
+    slices = cogroup_in_slices(queries, homes.toDF(*homes.columns), ["region"], ["vec_id"], 4 * shard_size)
+    return slices.applyInArrow(compare, _FINDINGS)
+
+
+def _findings(ids: np.ndarray, counts: np.ndarray, nodes: np.ndarray, roots: np.ndarray) -> pa.Table:
+    """A row for each of ``ids`` that found something, and one for each edge from ``nodes`` to ``roots``."""
+    ids, counts, nodes, roots = ids[counts > 0], counts[counts > 0], nodes[nodes > roots], roots[nodes > roots]
+    found = np.append(counts, np.zeros_like(nodes))
+    return pa.table({"vec_id": np.append(ids, nodes), "found": found, "root": np.append(ids, roots)})
 
 
 def _audit(points: DataFrame, links: DataFrame, threshold: float, queries: int) -> float:
-    """The share of a sample's true links that the search found; one if it has none."""
+    """The mean share of its links, repeats of itself aside, that a sampled vector found; one if none has any."""
     sample = hash_sample(points, queries, "vec_id")
-    sample = links.join(F.broadcast(sample), "vec_id").select("shard", "embedding", "n_links").toArrow()
-    groups = {
-        group: _unit_vectors(sample.filter(pc.field("shard") == group)) for group in set(sample["shard"].to_pylist())
-    }
+    sample = links.join(F.broadcast(sample), "vec_id").select("shard", "embedding", "copies", "n_links").toArrow()
+    labels = sample["shard"].to_numpy()
+    places = {group: np.flatnonzero(labels == group) for group in set(labels.tolist())}
+    groups = {group: (own, _unit_vectors(sample.take(own))) for group, own in places.items()}
     shared = points.sparkSession.sparkContext.broadcast(groups)
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
             for block in pa.Table.from_batches([batch]).to_batches(2048):
                 for group in shared.value.keys() & block["shard"].to_pylist():
-                    rows = block.filter(pc.equal(block["shard"], group))
-                    in_range = (shared.value[group] @ _unit_vectors(rows).T >= threshold).sum(axis=0)
-                    yield pa.record_batch({"rows": [in_range @ rows["copies"].to_numpy()]})
-
-    counted = points.select("shard", "embedding", "copies").mapInArrow(count, "rows long").agg(F.sum("rows")).first()[0]
-    true_links = (counted or 0) - len(sample)
-    return min(pc.sum(sample["n_links"]).as_py() / true_links, 1.0) if true_links > 0 else 1.0
+                    rows, (own, vectors) = block.filter(pc.equal(block["shard"], group)), shared.value[group]
+                    in_range = (vectors @ _unit_vectors(rows).T >= threshold) @ rows["copies"].to_numpy()
+                    yield pa.record_batch({"place": own[in_range > 0], "rows": in_range[in_range > 0]})
+
+    counted = points.select("shard", "embedding", "copies").mapInArrow(count, "place long, rows long")
+    copies, n_links = sample["copies"].to_pylist(), sample["n_links"].to_pylist()
+    shares = [
+        min((n_links[place] + 1 - copies[place]) / (rows - copies[place]), 1.0)
+        for place, rows in counted.groupBy("place").sum("rows").collect()
+        if rows > copies[place]
+    ]
+    return math.fsum(shares) / len(shares) if shares else 1.0

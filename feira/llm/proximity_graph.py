@@ -28,6 +28,15 @@ def robust_neighbours(vectors: np.ndarray, degree: int, slack: float) -> np.ndar
     return adjacent | adjacent.T
 
 
+def with_range_edges(vectors: np.ndarray, adjacent: np.ndarray, threshold: float) -> np.ndarray:
+    """``adjacent`` with the edges it lacks for a search from any node to find all that are in range of that node."""
+    in_range = vectors @ vectors.T >= threshold
+    linked = np.flatnonzero(in_range.sum(axis=1) > 1)
+    starts, missed = linked[:, None] == np.arange(len(vectors)), np.zeros_like(adjacent)
+    missed[linked] = in_range[linked] & ~_widen(vectors, adjacent, vectors[linked], starts, threshold)
+    return adjacent | missed | missed.T
+
+
 def range_search(
     vectors: np.ndarray, adjacent: np.ndarray, queries: np.ndarray, entries: np.ndarray, threshold: float, beam: int
 ) -> np.ndarray:

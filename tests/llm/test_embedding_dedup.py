@@ -58,6 +58,30 @@ def test_recall_across_many_bounded_shards(spark, monkeypatch):
     assert (roots[found.component_id] == roots).all() and np.mean(found.component_id == roots) >= 0.95
 
 
+@pytest.mark.parametrize(("dimensions", "shard_size"), [(64, 64), (6, 4), (8, 2048)])
+def test_every_pair_just_in_range_is_linked_once(spark, dimensions, shard_size):
+    chance = np.random.default_rng(3)
+    firsts, aside = unit(chance.normal(size=(900, dimensions))), chance.normal(size=(900, dimensions))
+    aside = unit(aside - (aside * firsts).sum(axis=1, keepdims=True) * firsts)
+    vectors = np.vstack([firsts, 0.935 * firsts + math.sqrt(1 - 0.935**2) * aside, firsts[:50]])
+    if shard_size == 4:
+        # With these, one cut cannot make the regions small enough, so guests are dealt again.
+        vectors = np.vstack([vectors, chance.normal(size=(2500, dimensions))])
+    rows = spark.createDataFrame([(n, vector, 1) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    found = embedding_duplicates(rows, 0.93, GraphSettings(shard_size=shard_size)).toPandas().sort_values("vec_id")
+    linked = true_links(vectors, np.ones(len(vectors)))
+    assert found.n_links.sum() == linked.sum()
+    assert (found.n_links == linked.sum(axis=1)).all() and (found.audit_recall == 1).all()
+    assert list(found.component_id) == list(components_of(range(len(vectors)), zip(*np.nonzero(linked))).values())
+
+
+def test_repeats_of_one_vector_do_not_hide_missed_links_from_the_audit(spark):
+    rows = [(0, [1.0, 0.0], 1000, 999), (1, [0.0, 1.0], 1, 0), (2, [0.1, 1.0], 1, 1)]
+    points = spark.createDataFrame(rows, "vec_id long, embedding array<double>, copies long, n_links long")
+    links, points = points.select("vec_id", "n_links"), points.selectExpr("* EXCEPT (n_links)", "1L AS shard")
+    assert embedding_dedup._audit(points, links, 0.93, 10) == 0.5
+
+
 def test_copies_of_one_direction_beyond_a_shard(spark):
     rows = [(n, [2.0**n, 0.0], 1) for n in range(100)] + [(n, [3.0, 0.0], 1) for n in range(100, 600)]
     found = embedding_duplicates(spark.createDataFrame(rows, SCHEMA), 0.93, GraphSettings(shard_size=64))
