@@ -86,23 +86,23 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", _lower(F.col("target"))).where("source NOT IN ('', target)").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """``trust`` and ``distrust`` of every ``host`` that seeds reach: personalised PageRank along and against ``links``.
 
     Each seed starts with one unit, so scores mean the same in graphs of any size. At each step a host passes
-    ``damping`` of what it has just received on in equal parts, until under ``tolerance`` of the start is moving.
+    ``damping`` of what it has just received on in equal parts, until all further steps together would add under
+    ``tolerance`` units. No score is then further than that from its limit, however many seeds there are.
     """
     both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, host, next)"
     arcs = materialize(links.selectExpr(both_ways))
     degrees = materialize(arcs.groupBy("trusted", "host").count())
     waves = [seeds.select("trusted", "host", F.lit(1.0).alias("mass"))]
-    start = moving = _mass_by_kind(waves[0])
-    while any(mass >= tolerance * start[kind] for kind, mass in moving.items()):
+    # The sum over all hosts is bounded, because small amounts at many of them can still meet at one.
+    while any(damping * mass >= (1 - damping) * tolerance for mass in _mass_by_kind(waves[-1]).values()):
         parts = waves[-1].join(degrees, ["trusted", "host"])
         parts = parts.withColumn("mass", damping * F.col("mass") / F.col("count"))
         passed = salted_join(arcs, parts, ["trusted", "host"], ["next"]).groupBy("trusted", F.col("next").alias("host"))
         waves.append(materialize(passed.agg(F.sum("mass").alias("mass"))))
-        moving = _mass_by_kind(waves[-1])
     totals = F.expr("sum(if(trusted, mass, 0)) AS trust"), F.expr("sum(if(trusted, 0, mass)) AS distrust")
     return reduce(DataFrame.unionByName, waves).groupBy("host").agg(*totals)
 

@@ -53,6 +53,23 @@ def test_hosts_that_point_at_blocked_ones_are_blocked_unless_trusted_more(spark)
     assert {row.host for row in judged if row.verdict == "block"} == {"feeder.net", "farm.net", "casino.net"}
 
 
+def test_unlinked_seeds_change_no_score_or_verdict(spark):
+    # Made-up addresses.
+    chain = [("http://feeder.net/", '<a href="//farm.net/">'), ("http://farm.net/", '<a href="//casino.net/">')]
+    chain += [("http://casino.net/", None)]
+    unlinked = [(f"http://casino-{n}.net/", None) for n in range(500)]
+    for rows in (chain, chain + unlinked):
+        judged = by_key(judge_urls(pages_of(spark, rows), queries.URL_RULES), "host", "verdict", "distrust")
+        assert (judged["farm.net"], judged["feeder.net"]) == (("block", 0.85), ("block", 0.85 * 0.85))
+
+
+def test_distrust_that_is_spread_thin_still_adds_up(spark):
+    links = [link for n in range(2, 1002) for link in ((1, n), (n, 0))]
+    seeds = spark.createDataFrame([(-n, False) for n in range(200)], "host int, trusted boolean")
+    found = propagate(spark.createDataFrame(links, "source int, target int"), seeds)
+    np.testing.assert_allclose(by_key(found, "host", "distrust").get(1, 0), 0.85**2)
+
+
 def test_scores_are_personalised_page_rank(spark):
     chance = random.Random(8)
     links = {(chance.randrange(25), chance.randrange(25)) for _ in range(70)}
