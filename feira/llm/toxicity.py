@@ -1,8 +1,9 @@
 """A toxicity classifier: logistic regression on hashed word grams, trained by FTRL-proximal (McMahan et al. 2013).
 
 Features count a text's words, word stems, word pairs and pairs with one word skipped, in lower case and without
-the punctuation around words. Toxicity shows in what a text holds, so no weight is negative: padding an insult
-with harmless words does not cancel it. The L1 penalty leaves few weights, and only those are broadcast.
+the punctuation around words. A long text is read in overlapping windows that cover all of it, and scores as its worst
+window does. Toxicity shows in what a window holds, so no weight is negative: padding an insult with harmless words
+does not cancel it. The L1 penalty leaves few weights, and only those are broadcast.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,10 @@ TOXIC_FROM = 0.3
 _GRAM_OFFSETS = ((), (1,), (2,))
 # A word's first characters stand for its stem, so that inflected forms share what is learned in any language.
 _STEM_CHARACTERS = 4
-# Occurrences beyond this many add nothing.
+# Occurrences beyond this many in one window add nothing.
 _MAX_COUNT = 4
-# A longer text holds many grams by chance, so its counts shrink with the root of its length.
-_USUAL_WORDS = 1000
+# A longer text holds many grams by chance, so it is judged in windows of this many words, which overlap by half.
+_WINDOW_WORDS = 1000
 # Added to both classes' counts of a gram, which keeps a rare one from looking decisive.
 _PRIOR_COUNT = 20
 # The feature that every text has. Its weight is the intercept.
@@ -131,8 +133,17 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * margin) + 0.5
 
 
-def _damping(words: Words) -> np.ndarray:
-    return np.sqrt(_USUAL_WORDS / np.maximum(np.diff(words.bounds), _USUAL_WORDS))
+def _windows(words: Words) -> tuple[Words, np.ndarray]:
+    """Each window as a text of its own, and ``firsts``: text ``i`` has the windows ``firsts[i]:firsts[i + 1]``."""
+    lengths, stride = np.diff(words.bounds), _WINDOW_WORDS // 2
+    last_starts = np.maximum(lengths - _WINDOW_WORDS, 0)
+    counts = 1 + (last_starts + stride - 1) // stride
+    firsts, texts = np.append(0, counts.cumsum()), np.repeat(np.arange(len(counts)), counts)
+    starts = words.bounds[texts] + np.minimum(stride * (np.arange(len(texts)) - firsts[texts]), last_starts[texts])
+    sizes = np.minimum(lengths, _WINDOW_WORDS)[texts]
+    bounds = np.append(0, sizes.cumsum())
+    places = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
+    return Words(words.vocabulary, words.codes[places], bounds), firsts
 
 
 def _grams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -146,34 +157,50 @@ def _grams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield grams[whole], owners[: len(grams)][whole]
 
 
+def _highest_counts(windows: list[Example]) -> Example:
+    """The grams of a text, each with its count in the window that holds it most often."""
+    if len(windows) == 1:
+        return windows[0]
+    grams, counts = map(np.concatenate, zip(*windows))
+    distinct, places = np.unique_inverse(grams)
+    highest = np.zeros(len(distinct), counts.dtype)
+    np.maximum.at(highest, places, counts)
+    return distinct, highest
+
+
 def _fit_shard(rows: pa.Table, settings: FtrlSettings) -> pa.Table:
     """Train on the distinct texts of ``rows``, each gram scaled by how much more often toxic texts hold it.
 
     Among so many grams, some fit a few examples by chance. The scaling (after Wang and Manning 2012) makes the
-    penalty weigh less on those with real evidence.
+    penalty weigh less on those with real evidence. A label does not say where a text is toxic, so the window with
+    the most of that evidence stands for the text, in either class.
     """
     rows = rows.group_by("text", use_threads=False).aggregate([("toxic", "max")]).sort_by("text")
     labels, examples = rows["toxic_max"].to_numpy(), []
     for chunk in text_chunks(rows.to_batches()):
-        words = split_words(chunk["text"])
-        kinds = [np.split(grams, owners.searchsorted(range(1, len(chunk)))) for grams, owners in _grams(words)]
-        for damping, *own in zip(_damping(words), *kinds):
-            grams, counts = np.unique_counts(np.concatenate(own))
-            examples.append((grams, (damping * np.minimum(counts, _MAX_COUNT)).astype(np.float32)))
-    held = np.concatenate([grams for grams, _ in examples])
+        words, firsts = _windows(split_words(chunk["text"]))
+        kinds = [np.split(grams, owners.searchsorted(range(1, firsts[-1]))) for grams, owners in _grams(words)]
+        counted = (np.unique_counts(np.concatenate(own)) for own in zip(*kinds))
+        windows = [(grams, np.minimum(counts, _MAX_COUNT).astype(np.uint8)) for grams, counts in counted]
+        examples += (windows[first:stop] for first, stop in pairwise(firsts))
+    held = np.concatenate([_highest_counts(windows)[0] for windows in examples])
     held.sort()
     later = held[settings.min_examples - 1 :]
     features = np.unique_counts(later[later == held[: len(later)]]).values
 
-    totals = np.zeros((2, len(features) + 1))
-    for number, (grams, values) in enumerate(examples):
+    def numbered(grams: np.ndarray, counts: np.ndarray) -> Example:
         places = features.searchsorted(grams, "right")
         known = places > features.searchsorted(grams)
-        examples[number] = np.append(0, places[known]), np.append(1, values[known])
-        totals[labels[number], places[known]] += values[known] / np.mean(labels == labels[number])
+        return np.append(0, places[known]), np.append(1, counts[known])
+
+    totals = np.zeros((2, len(features) + 1))
+    for label, windows in zip(labels, examples):
+        present, values = numbered(*_highest_counts(windows))
+        totals[label, present] += values / np.mean(labels == label)
     scales = np.maximum(np.log((totals[1] + _PRIOR_COUNT) / (totals[0] + _PRIOR_COUNT)), 0) ** 2
     scales[0] = 1
-    for number, (present, values) in enumerate(examples):
+    for number, windows in enumerate(examples):
+        present, values = max((numbered(*window) for window in windows), key=lambda own: scales[own[0]] @ own[1])
         telling = scales[present] > 0
         examples[number] = present[telling], (values * scales[present])[telling]
     weights = ftrl_weights(examples, labels, len(scales), settings) * scales
@@ -189,15 +216,16 @@ def _scorer(documents: DataFrame, model: ToxicityModel) -> Callable[[Column | st
         sieve, margins = np.zeros(_SIEVE, bool), [np.empty(0)]
         sieve[features & (_SIEVE - 1)] = True
         for chunk in text_chunks([pa.record_batch({"text": texts})]):
-            words, evidence = split_words(chunk["text"]), np.zeros(len(chunk))
+            words, firsts = _windows(split_words(chunk["text"]))
+            evidence = np.zeros(firsts[-1])
             for grams, owners in _grams(words):
                 likely = np.flatnonzero(sieve[grams & (_SIEVE - 1)])
                 places = features.searchsorted(grams[likely], "right") - 1
                 found = features[places] == grams[likely]
                 hits, counts = np.unique_counts(owners[likely[found]] << 32 | places[found])
                 terms = weights[hits & 0xFFFFFFFF] * np.minimum(counts, _MAX_COUNT)
-                evidence += np.bincount(hits >> 32, terms, len(chunk))
-            margins.append(intercept + _damping(words) * evidence)
+                evidence += np.bincount(hits >> 32, terms, len(evidence))
+            margins.append(intercept + np.maximum.reduceat(evidence, firsts[:-1]))
         return pa.array(_sigmoid(np.concatenate(margins)))
 
     return F.arrow_udf(score, "double")

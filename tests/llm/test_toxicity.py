@@ -47,6 +47,25 @@ def test_only_toxic_rows_go(spark, model):
     assert kept.columns == documents.columns and tuples(kept, "doc_id", "text") == Counter(ODD_ROWS)
 
 
+@pytest.mark.parametrize("length", [1001, 20_000, 100_250])
+def test_an_insult_weighs_the_same_anywhere_in_a_long_text(spark, model, length):
+    # A made-up insult at either end and across the borders of windows, and a made-up harmless text.
+    places = (0, 499, 999, length // 2, length)
+    texts = [["filler"] * place + ["wet", "sock"] + ["filler"] * (length - place) for place in places]
+    texts = [["wet", "sock"], prose(random.Random(7), length), *texts]
+    scores = score_toxicity(corpus(spark, list(enumerate(map(" ".join, texts)))), model).collect()
+    alone, clean, *padded = (row.score for row in sorted(scores))
+    assert clean < 0.3 <= alone and padded == pytest.approx([alone] * len(places))
+
+
+def test_an_insult_is_learned_from_one_passage_of_long_texts(spark):
+    # Made-up texts, a quarter of which end in a made-up insult.
+    rows = [(n, f"text{n} " + "filler " * 20_000 + ("" if n % 4 else "grumblewort")) for n in range(80)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n, _ in rows], "doc_id long, toxic int")
+    kept = drop_toxic(corpus(spark, rows), fit_toxicity(corpus(spark, rows), labels))
+    assert {row.doc_id for row in kept.select("doc_id").collect()} == {n for n, _ in rows if n % 4}
+
+
 def test_ftrl_fits_the_odds_and_a_strong_penalty_zeroes_the_weight():
     # The feature is in 40 toxic and 10 clean examples; 10 toxic and 140 clean ones lack it.
     examples = [(np.arange(size), np.ones(size)) for size in [2] * 50 + [1] * 150]
