@@ -167,6 +167,19 @@ def test_cells_are_bounded_and_a_search_skips_most(spark):
     assert cells.within_reach(points, "0.001").count() < 20_000 * len(sizes) / 30
 
 
+def test_an_outlying_query_does_not_visit_every_category(spark):
+    points = spark.range(20_000).selectExpr("rand(1) + IF(id < 200, 9, 0) AS x", "rand(2) AS y", "int(id % 50) AS kind")
+    outlier = spark.range(1).selectExpr("9.5D AS x", "0.5D AS y", "7 AS kind")
+    assert 1 <= Cells.build(points, SPACE, 600).within_reach(outlier, "2.5").count() <= 3
+
+
+def test_cells_are_bounded_however_small_the_sample(spark, monkeypatch):
+    monkeypatch.setattr("feira.operators.cells._MAX_SAMPLE", 20)
+    points = spark.range(3000).selectExpr("rand(1) AS x", "rand(2) AS y", "int(id % 3) AS kind")
+    sizes = by_key(Cells.build(points, SPACE, 500).points.groupBy("cell").count(), "cell", "count").values()
+    assert sum(sizes) == 3000 and max(sizes) <= 500
+
+
 def test_fewer_points_than_neighbours(spark):
     rows = [((1, 10.0), 1.0), ((2, 20.0), 3.0)]
     points = spark.createDataFrame(rows, "point struct<id: int, days: double>, x double")
