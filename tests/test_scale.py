@@ -2,6 +2,8 @@
 
 import pytest
 
+from feira.operators.cells import Space
+from feira.operators.neighbours import nearest_neighbours
 from feira.plans.delivery.features import delivery_features
 from feira.plans.exports.warehouse import copy_to_catalog
 from feira.plans.legacy.marts import legacy_product_summary
@@ -142,3 +144,27 @@ def test_bucketed_tables_join_by_order_without_a_shuffle(spark, awkward, configu
     (shuffle,) = [step for step in steps_of(sales) if step.nodeName() == "Exchange"]
     assert "product_id" in shuffle.outputPartitioning().toString()
     assert_same_rows(sales, product_sales(spark, awkward))
+
+
+@pytest.fixture
+def shuffles_with(configure, monkeypatch):
+    """Gives the shuffles that carry all of some columns, in a result or a table stored on the way."""
+    configure(AS_ON_A_CLUSTER)
+    frames, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, *options: frames.append(rows) or store(rows, *options))
+
+    def find(result, *columns):
+        shuffles = [step for frame in (*frames, result) for step in steps_of(frame) if step.nodeName() == "Exchange"]
+        return [shuffle for shuffle in shuffles if set(columns) <= set(shuffle.schema().fieldNames())]
+
+    return find
+
+
+def test_many_queries_share_one_copy_of_a_cell(spark, shuffles_with):
+    points = spark.range(1000).selectExpr("struct(id) AS point", "double(id) AS x")
+    queries = spark.range(20_000).selectExpr("struct(id) AS query", "id % 1000 + 0.25D AS x")
+    found = nearest_neighbours(queries, points, Space(["x"], []), 1, probes=2)
+    copies = [shuffle.metrics().apply("shuffleRecordsWritten") for shuffle in shuffles_with(found, "point", "slice")]
+    assert max(rows.value() for rows in copies) == 1000
+    nearest = by_key(found.selectExpr("query.id", "neighbours[0].point.id AS near"), "id", "near")
+    assert nearest == {n: n % 1000 for n in range(20_000)}
