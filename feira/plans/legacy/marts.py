@@ -52,13 +52,15 @@ def legacy_order_summary(spark: SparkSession, source: Source, run_time: datetime
     compared with the person's mean unit price.
     """
     shop = Shop(spark, source)
-    orders = orders_with_baskets(MartFacts(shop))
+    facts = MartFacts(shop)
+    orders = orders_with_baskets(facts)
     items = shop.items.join(orders, "order_id")
     unit_prices = items.groupBy(PERSON).agg(*named(unit_price=exact_mean("price")))
     moment = "struct(order_purchase_timestamp, order_id)"
     first_deals = items.groupBy("customer_id", "seller_id").agg(*named(first_order=f"min_by(order_id, {moment})"))
     deals = items.groupBy("order_id", "customer_id", "seller_id").agg(*named(units="count(*)"))
     return assemble_order_summary(
+        facts,
         orders,
         run_time_or_now(run_time),
         buyer_standing(orders).selectExpr("order_id", "order_sequence_number", "person_orders > 1 AS is_repeat_order"),

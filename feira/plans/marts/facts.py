@@ -12,10 +12,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from feira.functions.formulas import money_sum, named
-from feira.operators.parallelism import run_together
+from feira.operators.parallelism import run_together, task_count
 from feira.plans.marts.review_totals import ReviewTotals
 from feira.plans.relations import ORDER_PROGRESS, PERSON, describe_items, placed_orders, product_categories
-from feira.sources.scratch import materialize
+from feira.sources.scratch import materialize, materialize_in_buckets
 from feira.sources.tables import Shop
 
 ADDRESS = "struct(customer_zip_code_prefix, customer_city, customer_state) AS address"
@@ -30,6 +30,9 @@ PAYMENT_TOTALS = {
     "installment_rows": "count(payment_installments)",
 }
 
+# With their items, this many orders are joined and grouped in one task's memory.
+_ORDERS_PER_BUCKET = 80_000
+
 
 class MartFacts:
     """The inputs of the marts, each made when first needed. Orders, payments and items carry their customer.
@@ -48,10 +51,32 @@ class MartFacts:
         run_together(shop.spark, lambda: facts.placed_orders, lambda: facts.reviews)
         return facts
 
+    @cached_property
+    def buckets(self) -> int:
+        """The number of partitions that all facts are dealt into, so that they meet without another shuffle."""
+        return max(task_count(self.shop.spark), self.shop.orders.count() // _ORDERS_PER_BUCKET)
+
+    def by_order(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt into the buckets of their orders."""
+        return rows.repartition(self.buckets, "order_id")
+
+    def stored_by_order(self, rows: DataFrame) -> DataFrame:
+        """``rows`` stored in the buckets of their orders."""
+        return materialize_in_buckets(rows, "order_id", self.buckets)
+
     @cached_property
     def placed_orders(self) -> DataFrame:
         """Orders of known accounts, with all columns of both."""
-        return self._keep("placed_orders", placed_orders(self.shop))
+        orders = placed_orders(self.shop)
+        return self.stored_by_order(orders) if "placed_orders" in self._shared else orders
+
+    @cached_property
+    def units(self) -> DataFrame:
+        """All items by order, with their product's category and their seller's state but not their customer."""
+        sellers = self.shop.sellers.selectExpr("seller_id", "seller_state", "true AS known_seller")
+        items = describe_items(self.shop, self.shop.items, product_categories(self.shop), "product_id")
+        items = describe_items(self.shop, items, sellers, "seller_id").drop("order_item_id")
+        return self.stored_by_order(items) if "units" in self._shared else self.by_order(items)
 
     @cached_property
     def reviews(self) -> ReviewTotals:

@@ -15,15 +15,7 @@ from feira.operators.joins import attach
 from feira.operators.ranking import percent_rank, value_standing, with_standing
 from feira.plans.marts.columns import ORDER_SUMMARY_COLUMNS
 from feira.plans.marts.facts import MartFacts
-from feira.plans.relations import (
-    DELAY_DAYS,
-    DELIVERY_DAYS,
-    PERSON,
-    describe_items,
-    placed_orders,
-    product_categories,
-    run_time_or_now,
-)
+from feira.plans.relations import DELAY_DAYS, DELIVERY_DAYS, PERSON, placed_orders, run_time_or_now
 from feira.sources.scratch import materialize, output_folder, scratch_scope
 from feira.sources.tables import Shop, Source
 from feira.sources.versions import replace_table
@@ -54,8 +46,8 @@ _FEEDBACK = {
 
 def order_basket(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's items: counts, value, freight, sellers, categories and whether a seller is local."""
-    shop = Shop(spark, source)
-    orders = placed_orders(shop).join(basket_totals(shop), "order_id").select("*", *named(**_BASKET))
+    facts = MartFacts(Shop(spark, source))
+    orders = facts.placed_orders.join(basket_totals(facts), "order_id").select("*", *named(**_BASKET))
     return orders.selectExpr(
         "order_id",
         "total_items",
@@ -123,32 +115,33 @@ def order_summary(
 def build_order_summary(facts: MartFacts, run_time: datetime) -> DataFrame:
     """The 48 columns of the order mart.
 
-    Rankings work on narrow scans of the stored order facts; the wide rows are shuffled just once,
-    when everything is joined by order.
+    Rankings work on narrow scans of the stored order facts; the wide rows stay in their buckets,
+    where everything is joined by order.
     """
     orders = orders_with_baskets(facts)
     order_sellers = orders.selectExpr("*", "explode(seller_ids) AS seller_id")
     return assemble_order_summary(
+        facts,
         orders,
         run_time,
         buyer_standing(orders).drop(PERSON),
         repeat_seller_flags(order_sellers),
-        payment_totals(facts.shop.payments),
-        review_summaries(facts.shop.reviews.distinct()),
+        payment_totals(facts.by_order(facts.shop.payments)),
+        review_summaries(facts.by_order(facts.shop.reviews).distinct()),
     )
 
 
 def orders_with_baskets(facts: MartFacts) -> DataFrame:
     """Orders with their buyer and basket, stored because every ranking reads them."""
     orders = facts.placed_orders.selectExpr("*", f"{DELIVERY_DAYS} AS delivery_days")
-    return materialize(orders.join(basket_totals(facts.shop), "order_id", "left"))
+    return facts.stored_by_order(orders.join(basket_totals(facts), "order_id", "left"))
 
 
-def assemble_order_summary(orders: DataFrame, run_time: datetime, *sections: DataFrame) -> DataFrame:
+def assemble_order_summary(facts: MartFacts, orders: DataFrame, run_time: datetime, *sections: DataFrame) -> DataFrame:
     """Join ``orders_with_baskets`` to its history, payment and review sections, and derive the remaining columns."""
     mart = orders
     for section in (state_standing(orders).drop("customer_state"), *sections):
-        mart = mart.join(section, "order_id", "left")
+        mart = mart.join(facts.by_order(section), "order_id", "left")
     seasons = " ".join(f"WHEN {month} THEN {literal(season)}" for month, season in SEASONS.items())
     derived = named(
         **_BASKET,
@@ -163,13 +156,14 @@ def assemble_order_summary(orders: DataFrame, run_time: datetime, *sections: Dat
     return mart.select("*", *derived).selectExpr(*ORDER_SUMMARY_COLUMNS)
 
 
-def basket_totals(shop: Shop) -> DataFrame:
+def basket_totals(facts: MartFacts) -> DataFrame:
     """Items reduced to one row per order. Only the lists that the mart itself shows are collected."""
-    sellers = shop.sellers.selectExpr("seller_id", "seller_state", "true AS known_seller")
-    items = describe_items(shop, shop.items, product_categories(shop), "product_id")
-    totals = describe_items(shop, items, sellers, "seller_id").groupBy("order_id").agg(
+    # Products are numbered, because a distinct count beside the lists would build them once per product.
+    number = "dense_rank() OVER (PARTITION BY order_id ORDER BY product_id NULLS LAST)"
+    return facts.units.select("*", *named(product_number=number)).groupBy("order_id").agg(
         *named(
             total_items="count(*)",
+            unique_products="max(IF(product_id IS NULL, 0L, product_number))",
             total_order_value=money_sum("price"),
             total_freight_value=money_sum("freight_value"),
             avg_item_price=exact_mean("price"),
@@ -179,9 +173,6 @@ def basket_totals(shop: Shop) -> DataFrame:
             any_known_seller="bool_or(known_seller)",
         )
     )
-    # Counted apart, because a distinct count beside the lists would shuffle them once per product.
-    variety = shop.items.groupBy("order_id").agg(*named(unique_products="count(DISTINCT product_id)"))
-    return totals.join(variety, "order_id")
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -238,16 +229,21 @@ def buyer_standing(orders: DataFrame) -> DataFrame:
 
 def repeat_seller_flags(order_sellers: DataFrame) -> DataFrame:
     """For each order with items, whether the person bought from one of its sellers strictly earlier."""
-    pair = [PERSON, "seller_id"]
-    first_purchases = (
-        order_sellers.groupBy(*pair)
-        .agg(*named(first_purchase="min(order_purchase_timestamp)", last_purchase="max(order_purchase_timestamp)"))
-        .where("first_purchase < last_purchase")
-    )
+    place = f"rank() OVER (PARTITION BY {PERSON}, seller_id ORDER BY order_purchase_timestamp)"
+    return later_deal_flags(order_sellers, place, "order_purchase_timestamp IS NOT NULL")
+
+
+def later_deal_flags(deals: DataFrame, place: str, counted: str = "true") -> DataFrame:
+    """Per order, whether any of its ``counted`` deals is not first by the ranking window ``place``.
+
+    Only first places are asked for, so each task drops the later deals of a busy buyer before the shuffle.
+    """
+    firsts = deals.where(counted).select("order_id", *named(place=place)).where("place = 1")
     return (
-        attach(order_sellers, first_purchases, pair)
-        .groupBy("order_id")
-        .agg(*named(is_repeat_seller_purchase="count_if(first_purchase < order_purchase_timestamp) > 0"))
+        deals.groupBy("order_id")
+        .agg(*named(deals=f"count_if({counted})"))
+        .join(firsts.groupBy("order_id").agg(*named(firsts="count(*)")), "order_id", "left")
+        .select("order_id", *named(is_repeat_seller_purchase="deals > coalesce(firsts, 0)"))
     )
 
 

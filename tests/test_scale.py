@@ -1,5 +1,7 @@
 """Properties of the plans that decide whether a job holds up on a cluster."""
 
+from datetime import datetime
+
 import pytest
 
 from feira.operators.cells import Space
@@ -9,16 +11,18 @@ from feira.plans.exports.warehouse import copy_to_catalog
 from feira.plans.legacy.marts import legacy_product_summary
 from feira.plans.legacy.reports import legacy_payment_methods_by_category
 from feira.plans.marts.customers import customer_product_mix, customer_value
-from feira.plans.marts.orders import order_basket
+from feira.plans.marts.facts import MartFacts
+from feira.plans.marts.orders import build_order_summary, order_basket
 from feira.plans.marts.products import product_review_metrics, product_sales
 from feira.plans.pages.catalog import brand_directory
 from feira.plans.reports.sales import payment_methods_by_category, yearly_revenue
 from feira.sources import scratch
 from feira.sources.csv_exports import listed_files, split_records
-from feira.sources.tables import catalog_source
+from feira.sources.tables import Shop, catalog_source
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, by_key, write_tables
 
 BULK = 400
+RUN_TIME = datetime(2018, 9, 5)
 
 
 def steps_of(frame):
@@ -168,3 +172,17 @@ def test_many_queries_share_one_copy_of_a_cell(spark, shuffles_with):
     assert max(rows.value() for rows in copies) == 1000
     nearest = by_key(found.selectExpr("query.id", "neighbours[0].point.id AS near"), "id", "near")
     assert nearest == {n: n % 1000 for n in range(20_000)}
+
+
+def test_stored_buckets_need_no_shuffle_and_leave_no_catalog_table(spark, configure):
+    configure(AS_ON_A_CLUSTER)
+    earlier = spark.catalog.listTables("default")
+    rows = scratch.materialize_in_buckets(spark.range(100).selectExpr("id", "id % 10 AS key"), "key", 4)
+    joined = rows.join(rows.groupBy("key").count(), "key")
+    assert "Exchange" not in {step.nodeName() for step in steps_of(joined)}
+    assert by_key(joined, "id", "count") == dict.fromkeys(range(100), 10)
+    assert spark.catalog.listTables("default") == earlier
+
+
+def test_the_order_mart_never_shuffles_its_baskets(spark, awkward, shuffles_with):
+    assert not shuffles_with(build_order_summary(MartFacts(Shop(spark, awkward)), RUN_TIME), "seller_ids")
