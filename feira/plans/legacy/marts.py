@@ -15,6 +15,7 @@ from feira.plans.marts.facts import MartFacts
 from feira.plans.marts.orders import (
     assemble_order_summary,
     buyer_standing,
+    later_deal_flags,
     orders_with_baskets,
     payment_totals,
     review_summaries,
@@ -54,11 +55,9 @@ def legacy_order_summary(spark: SparkSession, source: Source, run_time: datetime
     shop = Shop(spark, source)
     facts = MartFacts(shop)
     orders = orders_with_baskets(facts)
-    items = shop.items.join(orders, "order_id")
+    items = facts.stored_by_order(shop.items.select("order_id", "seller_id", "price")).join(orders, "order_id")
     unit_prices = items.groupBy(PERSON).agg(*named(unit_price=exact_mean("price")))
-    moment = "struct(order_purchase_timestamp, order_id)"
-    first_deals = items.groupBy("customer_id", "seller_id").agg(*named(first_order=f"min_by(order_id, {moment})"))
-    deals = items.groupBy("order_id", "customer_id", "seller_id").agg(*named(units="count(*)"))
+    place = "row_number() OVER (PARTITION BY customer_id, seller_id ORDER BY order_purchase_timestamp, order_id)"
     return assemble_order_summary(
         facts,
         orders,
@@ -67,11 +66,9 @@ def legacy_order_summary(spark: SparkSession, source: Source, run_time: datetime
         attach(orders, unit_prices, [PERSON]).select(
             "order_id", *named(order_value_vs_customer_avg="total_order_value - unit_price")
         ),
-        attach(deals, first_deals, ["customer_id", "seller_id"])
-        .groupBy("order_id")
-        .agg(*named(is_repeat_seller_purchase="bool_or(units > 1 OR order_id != first_order)")),
-        payment_totals(shop.payments.withColumn("payment_installments", F.lit(1))),
-        review_summaries(shop.reviews),
+        later_deal_flags(items, place),
+        payment_totals(facts.by_order(shop.payments).withColumn("payment_installments", F.lit(1))),
+        review_summaries(facts.by_order(shop.reviews)),
     )
 
 
@@ -117,7 +114,8 @@ def _reviews_per_unit(lines: DataFrame, shop: Shop) -> DataFrame:
         avg_days_to_review=unit_mean(REVIEW_DAYS, "dated_reviews"),
         reviewed_orders="count(*)",
     )
-    totals = attach(lines, stored_review_totals(shop), ["order_id"], "inner").groupBy("product_id").agg(*measures)
+    reviewed = attach(lines, stored_review_totals(shop.reviews), ["order_id"], "inner")
+    totals = reviewed.groupBy("product_id").agg(*measures)
     counted_once = ReviewTotals.of(shop.reviews).measures(lines, ["product_id"])
     distinct = counted_once.selectExpr("product_id", "total_reviews AS review_ids")
     labels = named(review_rate="review_ids / reviewed_orders", product_sentiment=SENTIMENT)

@@ -8,7 +8,7 @@ from feira.operators.cells import Space
 from feira.operators.neighbours import nearest_neighbours
 from feira.plans.delivery.features import delivery_features
 from feira.plans.exports.warehouse import copy_to_catalog
-from feira.plans.legacy.marts import legacy_product_summary
+from feira.plans.legacy.marts import legacy_order_summary, legacy_product_summary
 from feira.plans.legacy.reports import legacy_payment_methods_by_category
 from feira.plans.marts.customers import customer_product_mix, customer_value
 from feira.plans.marts.facts import MartFacts
@@ -186,3 +186,7 @@ def test_stored_buckets_need_no_shuffle_and_leave_no_catalog_table(spark, config
 
 def test_the_order_mart_never_shuffles_its_baskets(spark, awkward, shuffles_with):
     assert not shuffles_with(build_order_summary(MartFacts(Shop(spark, awkward)), RUN_TIME), "seller_ids")
+
+
+def test_the_legacy_order_mart_shuffles_its_deals_once(spark, awkward, shuffles_with):
+    assert len(shuffles_with(legacy_order_summary(spark, awkward), "customer_id", "seller_id")) == 1
