@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions.formulas import literal, money_sum, named, ratio
-from feira.operators.joins import attach
 from feira.plans.marts.columns import CUSTOMER_SUMMARY_COLUMNS
-from feira.plans.marts.facts import CUSTOMER, CUSTOMER_COLUMNS, MartFacts
+from feira.plans.marts.facts import CUSTOMER, CUSTOMER_COLUMNS, CustomerFacts, MartFacts, join_customers, join_people
 from feira.plans.marts.rfm import with_rfm_segments
 from feira.plans.relations import AS_OF, DELIVERY_MEASURES, PERSON, run_time_or_now
 from feira.sources.scratch import materialize, output_folder, scratch_scope
@@ -111,8 +111,9 @@ def customer_summary(
 
 def build_customer_summary(facts: MartFacts, as_of: date, run_time: datetime) -> DataFrame:
     """The 47 columns of the customer mart."""
-    profile = customer_profile(facts, as_of, ACTIVITY, VALUE, PRODUCT_MIX, REVIEWS)
-    return assemble_customer_summary(profile, run_time)
+    parts = facts.by_person(facts.orders)
+    profiles = (customer_profile(part, as_of, ACTIVITY, VALUE, PRODUCT_MIX, REVIEWS) for part in parts)
+    return assemble_customer_summary(reduce(DataFrame.unionByName, profiles), run_time)
 
 
 def assemble_customer_summary(profile: DataFrame, run_time: datetime) -> DataFrame:
@@ -131,11 +132,11 @@ class Section:
     """Related mart columns: the aggregates they need, per customer and per person, and formulas over those."""
 
     formulas: Mapping[str, str]
-    per_customer: tuple[Callable[[MartFacts], DataFrame], ...]
-    per_person: tuple[Callable[[MartFacts], DataFrame], ...] = ()
+    per_customer: tuple[Callable[[CustomerFacts], DataFrame], ...]
+    per_person: tuple[Callable[[CustomerFacts], DataFrame], ...] = ()
 
 
-def customer_profile(facts: MartFacts, as_of: date, *sections: Section) -> DataFrame:
+def customer_profile(facts: CustomerFacts, as_of: date, *sections: Section) -> DataFrame:
     """Order totals per customer, widened by ``sections``.
 
     Aggregates per customer are already partitioned alike and join without a shuffle, so they all go
@@ -153,13 +154,13 @@ def customer_profile(facts: MartFacts, as_of: date, *sections: Section) -> DataF
         )
     )
     for aggregate in (aggregate for section in sections for aggregate in section.per_customer):
-        profile = profile.join(aggregate(facts), CUSTOMER, "left")
+        profile = join_customers(facts, profile, aggregate(facts))
     for aggregate in (aggregate for section in sections for aggregate in section.per_person):
-        profile = attach(profile, aggregate(facts), [PERSON])
+        profile = join_people(facts, profile, aggregate(facts))
     return profile.select("*", *(column for section in sections for column in named(**section.formulas)))
 
 
-def _order_gaps(facts: MartFacts) -> DataFrame:
+def _order_gaps(facts: CustomerFacts) -> DataFrame:
     """Days since the person's previous order, summed over each customer's orders.
 
     Only a person's first order of a day can have a gap, so the window sees one row per day and the
@@ -172,7 +173,7 @@ def _order_gaps(facts: MartFacts) -> DataFrame:
     return gaps.groupBy(*CUSTOMER).agg(*named(gap_days="sum(gap)", first_orders="count_if(gap IS NULL)"))
 
 
-def _payment_totals(facts: MartFacts) -> DataFrame:
+def _payment_totals(facts: CustomerFacts) -> DataFrame:
     return facts.payments.groupBy(*CUSTOMER).agg(
         *named(
             total_spend=money_sum("paid"),
@@ -182,13 +183,13 @@ def _payment_totals(facts: MartFacts) -> DataFrame:
     )
 
 
-def _primary_payment_methods(facts: MartFacts) -> DataFrame:
+def _primary_payment_methods(facts: CustomerFacts) -> DataFrame:
     uses = facts.payments.groupBy(PERSON, "payment_type").agg(*named(uses="sum(payment_rows)"))
     most_used = "min_by(payment_type, struct(-uses, payment_type IS NULL, payment_type))"
     return uses.groupBy(PERSON).agg(*named(primary_payment_method=most_used))
 
 
-def _freight_totals(facts: MartFacts) -> DataFrame:
+def _freight_totals(facts: CustomerFacts) -> DataFrame:
     return facts.items.groupBy(*CUSTOMER).agg(
         *named(
             total_freight_cost=money_sum("freight_value"),
@@ -197,13 +198,13 @@ def _freight_totals(facts: MartFacts) -> DataFrame:
     )
 
 
-def _distinct_count(name: str, column: str, **also: str) -> Callable[[MartFacts], DataFrame]:
+def _distinct_count(name: str, column: str, **also: str) -> Callable[[CustomerFacts], DataFrame]:
     """One distinct count per aggregate, as several in one would copy every item for each of them."""
     measures = {name: f"count(DISTINCT {column})", **also}
     return lambda facts: facts.described_items.groupBy(*CUSTOMER).agg(*named(**measures))
 
 
-def _favourite_categories(facts: MartFacts) -> DataFrame:
+def _favourite_categories(facts: CustomerFacts) -> DataFrame:
     place = f"row_number() OVER (PARTITION BY {PERSON} ORDER BY category_count DESC, product_category_name NULLS LAST)"
     ranked = "sort_array(collect_list(struct(place, struct(product_category_name, category_count) AS entry))).entry"
     return (
@@ -217,8 +218,9 @@ def _favourite_categories(facts: MartFacts) -> DataFrame:
     )
 
 
-def _review_totals(facts: MartFacts) -> DataFrame:
-    return facts.reviews.measures(facts.orders, CUSTOMER).withColumnRenamed("total_reviews", "reviews")
+def _review_totals(facts: CustomerFacts) -> DataFrame:
+    orders = facts.orders.select("order_id", *CUSTOMER, "order_purchase_timestamp")
+    return facts.reviews.measures(orders, CUSTOMER).withColumnRenamed("total_reviews", "reviews")
 
 
 ACTIVITY = Section(

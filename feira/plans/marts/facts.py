@@ -7,11 +7,14 @@ because structs with null parts still group and join as equal.
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feira.functions.formulas import money_sum, named
+from feira.operators.joins import attach
 from feira.operators.parallelism import run_together, task_count
 from feira.plans.marts.review_totals import ReviewTotals
 from feira.plans.relations import ORDER_PROGRESS, PERSON, describe_items, placed_orders, product_categories
@@ -33,6 +36,9 @@ PAYMENT_TOTALS = {
 # With their items, this many orders are joined and grouped in one task's memory.
 _ORDERS_PER_BUCKET = 80_000
 
+# The facts of a person with more orders than this are not gathered in one bucket.
+BUSY_ORDERS = 1_000
+
 
 class MartFacts:
     """The inputs of the marts, each made when first needed. Orders, payments and items carry their customer.
@@ -40,14 +46,16 @@ class MartFacts:
     The facts named in ``shared`` are read several times, so they are computed once and stored.
     """
 
+    gathered = False
+
     def __init__(self, shop: Shop, shared: Collection[str] = ()):
         self.shop = shop
         self._shared = shared
 
     @classmethod
-    def stored(cls, shop: Shop) -> MartFacts:
-        """Facts for building whole marts."""
-        facts = cls(shop, shared=("placed_orders", "payments", "described_items"))
+    def stored(cls, shop: Shop, *shared: str) -> MartFacts:
+        """Facts for building whole marts, which share the placed orders and whatever else is named."""
+        facts = cls(shop, shared=("placed_orders", *shared))
         run_together(shop.spark, lambda: facts.placed_orders, lambda: facts.reviews)
         return facts
 
@@ -91,23 +99,84 @@ class MartFacts:
     @cached_property
     def payments(self) -> DataFrame:
         """The payments of those orders, summed per order and method before they are joined."""
-        totals = self.shop.payments.groupBy("order_id", "payment_type").agg(*named(**PAYMENT_TOTALS))
-        return self._keep("payments", self._labelled(totals))
+        return self._keep("payments", self._labelled(_method_totals(self.shop.payments)).drop("order_id"))
 
     @cached_property
     def items(self) -> DataFrame:
         """The items of those orders."""
-        return self.described_items if "described_items" in self._shared else self._labelled(self.shop.items)
+        return self._labelled(self.shop.items).drop("order_id")
 
     @cached_property
     def described_items(self) -> DataFrame:
         """Items with their product's category and their seller's state."""
-        items = describe_items(self.shop, self.shop.items, product_categories(self.shop), "product_id")
-        items = describe_items(self.shop, items, self.shop.sellers.select("seller_id", "seller_state"), "seller_id")
-        return self._keep("described_items", self._labelled(items).drop("order_item_id"))
+        return self._keep("described_items", self._labelled(self.units).drop("order_id"))
+
+    def by_person(self, orders: DataFrame) -> list[PersonFacts]:
+        """``orders``, which may be these facts' with more columns, and their payments and items, stored by person.
+
+        The first part has each person in one bucket. Busy people and orders without a person, if there are any,
+        stay spread over all buckets and make a second part.
+        """
+        counts = self.orders.groupBy(PERSON).count().where(f"count > {BUSY_ORDERS:d} OR {PERSON} IS NULL")
+        busy = materialize(counts.selectExpr(PERSON, "true AS busy"))
+        lanes = named(lane=f"IF(busy, order_id, {PERSON})", busy_person=f"IF(busy, {PERSON}, NULL)")
+
+        def store(rows: DataFrame, *unused: str) -> DataFrame:
+            dealt = attach(rows, F.broadcast(busy), [PERSON]).select("*", *lanes)
+            return materialize_in_buckets(dealt.drop(PERSON, *unused), "lane", self.buckets)
+
+        def part(people: str, person: str, gathered: bool) -> PersonFacts:
+            own = (table.where(people).withColumnRenamed(person, PERSON) for table in tables)
+            return PersonFacts(*own, self.reviews, gathered)
+
+        tables = run_together(
+            self.shop.spark,
+            lambda: store(orders),
+            lambda: store(self._labelled(_method_totals(self.by_order(self.shop.payments))), "order_id"),
+            lambda: store(self._labelled(self.units), "order_id", "known_seller"),
+        )
+        return [part("busy IS NULL", "lane", True), *([] if busy.isEmpty() else [part("busy", "busy_person", False)])]
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.orders.select("order_id", *CUSTOMER), "order_id").drop("order_id")
+        return rows.join(self.orders.select("order_id", *CUSTOMER), "order_id")
 
     def _keep(self, name: str, rows: DataFrame) -> DataFrame:
         return materialize(rows) if name in self._shared else rows
+
+
+@dataclass(frozen=True)
+class PersonFacts:
+    """All facts of some people. If they are ``gathered``, whatever is grouped by person needs no shuffle."""
+
+    orders: DataFrame
+    payments: DataFrame
+    described_items: DataFrame
+    reviews: ReviewTotals
+    gathered: bool
+
+    @property
+    def items(self) -> DataFrame:
+        """The items of those orders."""
+        return self.described_items
+
+
+CustomerFacts = MartFacts | PersonFacts
+
+
+def join_customers(facts: CustomerFacts, rows: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
+    """Join two tables made of ``facts`` that have one row per customer."""
+    if not facts.gathered:
+        return rows.join(totals, CUSTOMER, how)
+    # An equality would make the address a join key, and Spark would shuffle both sides out of their buckets.
+    matches = F.expr(f"{PERSON} = own_person AND array_contains(array(address), own_address)")
+    aliases = {PERSON: "own_person", "address": "own_address"}
+    return rows.join(totals.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def join_people(facts: CustomerFacts, rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add ``totals`` with one row per person to ``rows``, both made of ``facts``."""
+    return rows.join(totals, PERSON, "left") if facts.gathered else attach(rows, totals, [PERSON])
+
+
+def _method_totals(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("order_id", "payment_type").agg(*named(**PAYMENT_TOTALS))

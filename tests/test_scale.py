@@ -10,11 +10,12 @@ from feira.plans.delivery.features import delivery_features
 from feira.plans.exports.warehouse import copy_to_catalog
 from feira.plans.legacy.marts import legacy_order_summary, legacy_product_summary
 from feira.plans.legacy.reports import legacy_payment_methods_by_category
-from feira.plans.marts.customers import customer_product_mix, customer_value
+from feira.plans.marts.customers import build_customer_summary, customer_product_mix, customer_summary, customer_value
 from feira.plans.marts.facts import MartFacts
 from feira.plans.marts.orders import build_order_summary, order_basket
 from feira.plans.marts.products import product_review_metrics, product_sales
 from feira.plans.pages.catalog import brand_directory
+from feira.plans.relations import AS_OF
 from feira.plans.reports.sales import payment_methods_by_category, yearly_revenue
 from feira.sources import scratch
 from feira.sources.csv_exports import listed_files, split_records
@@ -190,3 +191,22 @@ def test_the_order_mart_never_shuffles_its_baskets(spark, awkward, shuffles_with
 
 def test_the_legacy_order_mart_shuffles_its_deals_once(spark, awkward, shuffles_with):
     assert len(shuffles_with(legacy_order_summary(spark, awkward), "customer_id", "seller_id")) == 1
+
+
+def test_the_customer_mart_deals_items_to_their_buyers_once(spark, awkward, shuffles_with):
+    mart = build_customer_summary(MartFacts.stored(Shop(spark, awkward)), AS_OF, RUN_TIME)
+    assert len(shuffles_with(mart, "address", "product_category_name")) == 1
+    assert not shuffles_with(mart, "customer_unique_id", "product_category_name")
+
+
+def test_a_busy_person_is_not_gathered_in_one_bucket(spark, lopsided):
+    facts = MartFacts(Shop(spark, lopsided))
+    _, busy = facts.by_person(facts.orders)
+    sizes = [row["count"] for row in busy.items.selectExpr("input_file_name() AS f").groupBy("f").count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 1500
+
+
+def test_busy_people_get_the_same_customer_rows(spark, awkward, monkeypatch):
+    gathered = customer_summary(spark, awkward, run_time=RUN_TIME)
+    monkeypatch.setattr("feira.plans.marts.facts.BUSY_ORDERS", 3)
+    assert_same_rows(customer_summary(spark, awkward, run_time=RUN_TIME), gathered)
