@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +56,7 @@ class MartFacts:
     def stored(cls, shop: Shop, *shared: str) -> MartFacts:
         """Facts for building whole marts, which share the placed orders and whatever else is named."""
         facts = cls(shop, shared=("placed_orders", *shared))
-        run_together(shop.spark, lambda: facts.placed_orders, lambda: facts.reviews)
+        run_together(shop.spark, *(partial(getattr, facts, name) for name in ("placed_orders", "reviews", *shared)))
         return facts
 
     @cached_property

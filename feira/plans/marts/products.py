@@ -96,7 +96,7 @@ def product_summary(
 def build_product_summary(facts: MartFacts, as_of: date, run_time: datetime) -> DataFrame:
     """The 58 columns of the product mart."""
     shop = facts.shop
-    lines = materialize(order_lines(shop))
+    lines = facts.stored_by_order(order_lines(shop, facts.by_order(shop.items)))
     products, reach, pricing = run_together(
         shop.spark,
         lambda: materialize(products_with_sales(shop, lines, as_of)),
@@ -116,10 +116,14 @@ def build_product_summary(facts: MartFacts, as_of: date, run_time: datetime) ->
     return mart.selectExpr("*", f"{literal(run_time)} AS etl_timestamp").selectExpr(*PRODUCT_SUMMARY_COLUMNS)
 
 
-def order_lines(shop: Shop) -> DataFrame:
-    """One row per product and known order, with the order's progress and the totals of its units."""
+def order_lines(shop: Shop, items: DataFrame | None = None) -> DataFrame:
+    """One row per product and known order, with the order's progress and the totals of its units.
+
+    ``items`` are the shop's, if the caller has laid them out.
+    """
+    items = shop.items if items is None else items
     return (
-        shop.items.join(shop.orders, "order_id")
+        items.join(shop.orders, "order_id")
         .groupBy("order_id", "product_id", *ORDER_PROGRESS)
         .agg(
             *named(

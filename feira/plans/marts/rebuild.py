@@ -47,7 +47,7 @@ def rebuild_marts(
     target = output_folder(spark, target)
     run_time = run_time_or_now(run_time)
     with scratch_scope(spark), VersionedFolder(spark, f"{target}/marts").publish() as folder:
-        facts = MartFacts.stored(shop)
+        facts = MartFacts.stored(shop, "units")
         builders = {
             "order_summary": partial(build_order_summary, facts, run_time),
             "customer_summary": partial(build_customer_summary, facts, as_of, run_time),

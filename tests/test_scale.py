@@ -6,6 +6,7 @@ import pytest
 
 from feira.operators.cells import Space
 from feira.operators.neighbours import nearest_neighbours
+from feira.plans import relations
 from feira.plans.delivery.features import delivery_features
 from feira.plans.exports.warehouse import copy_to_catalog
 from feira.plans.legacy.marts import legacy_order_summary, legacy_product_summary
@@ -15,6 +16,7 @@ from feira.plans.marts.facts import MartFacts
 from feira.plans.marts.orders import build_order_summary, order_basket
 from feira.plans.marts.products import product_review_metrics, product_sales
 from feira.plans.pages.catalog import brand_directory
+from feira.plans.marts.rebuild import rebuild_marts
 from feira.plans.relations import AS_OF
 from feira.plans.reports.sales import payment_methods_by_category, yearly_revenue
 from feira.sources import scratch
@@ -210,3 +212,15 @@ def test_busy_people_get_the_same_customer_rows(spark, awkward, monkeypatch):
     gathered = customer_summary(spark, awkward, run_time=RUN_TIME)
     monkeypatch.setattr("feira.plans.marts.facts.BUSY_ORDERS", 3)
     assert_same_rows(customer_summary(spark, awkward, run_time=RUN_TIME), gathered)
+
+
+def test_a_rebuild_looks_up_accounts_products_and_sellers_once(spark, awkward, monkeypatch):
+    looked_up, join = [], relations.salted_join
+
+    def recording(rows, lookup, keys, *others, **options):
+        looked_up.extend(keys)
+        return join(rows, lookup, keys, *others, **options)
+
+    monkeypatch.setattr(relations, "salted_join", recording)
+    rebuild_marts(spark, awkward)
+    assert sorted(looked_up) == ["customer_id", "product_id", "seller_id"]
