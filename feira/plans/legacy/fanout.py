@@ -8,13 +8,13 @@ are counted instead of made: each per-order total is multiplied by the other fiv
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.formulas import money_sum, named, ratio
 from feira.operators.joins import attach
-from feira.plans.marts.facts import ADDRESS, CUSTOMER, CUSTOMER_COLUMNS, PAYMENT_TOTALS, MartFacts
 from feira.plans.marts.customers import (
     ACTIVITY,
     PRODUCT_MIX,
@@ -24,20 +24,27 @@ from feira.plans.marts.customers import (
     assemble_customer_summary,
     customer_profile,
 )
-from feira.plans.relations import (
-    AS_OF,
-    DELAY_DAYS,
-    DELIVERY_DAYS,
-    PERSON,
-    describe_items,
-    product_categories,
-    run_time_or_now,
+from feira.plans.marts.facts import (
+    ADDRESS,
+    CUSTOMER,
+    CUSTOMER_COLUMNS,
+    PAYMENT_TOTALS,
+    CustomerFacts,
+    MartFacts,
+    PersonFacts,
+    join_customers,
+    join_people,
 )
+from feira.plans.relations import AS_OF, DELAY_DAYS, DELIVERY_DAYS, ORDER_PROGRESS, PERSON, run_time_or_now
 from feira.sources.tables import Shop, Source
 
 _FACTORS = ("twins", "payment_rows", "review_rows", "item_rows", "known_item_rows", "person_categories")
 _INSTANT = ["customer_id", "order_purchase_timestamp"]
 
+# An account belongs to one person, and naming the person lets these windows run inside the buckets.
+_ACCOUNT = f"PARTITION BY {PERSON}, customer_id"
+_SAME_INSTANT = f"OVER ({_ACCOUNT}, order_purchase_timestamp)"
+
 # Days from purchase to review, summed over the dated reviews in an order's ``stored_review_totals``.
 REVIEW_DAYS = "(review_dates - dated_reviews * unix_date(to_date(order_purchase_timestamp)))"
 
@@ -49,8 +56,8 @@ def customer_spend_fanout_audit(spark: SparkSession, source: Source) -> DataFram
         legacy_total_spend=_inflated("paid", "payment_rows"),
         legacy_rows=_inflated_count("true"),
     )
-    facts = MartFacts(Shop(spark, source), shared=["placed_orders"])
-    audit = _orders_with_factors(facts).groupBy(*CUSTOMER).agg(*totals)
+    facts = MartFacts(Shop(spark, source), shared=["placed_orders", "units"])
+    audit = _with_factors(facts, _orders_with_children(facts)).groupBy(*CUSTOMER).agg(*totals)
     return audit.select(*CUSTOMER_COLUMNS, "total_spend", "legacy_total_spend", "legacy_rows")
 
 
@@ -61,7 +68,7 @@ def legacy_customer_summary(
 
     Also, gaps between orders are per account, no review means 'Negative', and nobody is ever 'Lost'.
     """
-    facts = MartFacts.stored(Shop(spark, source))
+    facts = MartFacts.stored(Shop(spark, source), "units")
     totals = {
         "legacy_rows": _inflated("1"),
         "person_categories": "greatest(max(person_categories), 1)",
@@ -81,8 +88,6 @@ def legacy_customer_summary(
         "fives": _inflated("fives", "review_rows"),
         "ones": _inflated("ones", "review_rows"),
     }
-    orders = _with_account_gaps(_orders_with_factors(facts), facts.placed_orders)
-    inflated = orders.groupBy(*CUSTOMER).agg(*named(**totals))
     no_category = "struct(string(NULL) AS product_category_name, bigint(NULL) AS category_count)"
     categories = f"IF(array_size(top_categories) > 0, top_categories, array({no_category}))"
     repeats = f"int(least(legacy_rows / person_categories, {TOP_CATEGORIES}))"
@@ -99,14 +104,20 @@ def legacy_customer_summary(
             f"slice(flatten(transform({categories}, entry -> array_repeat(entry, {repeats}))), 1, {TOP_CATEGORIES})"
         ),
     }
-    current = customer_profile(facts, as_of, ACTIVITY, VALUE, PRODUCT_MIX, REVIEWS)
-    profile = current.drop(*totals).join(inflated, CUSTOMER).withColumns({n: F.expr(sql) for n, sql in derived.items()})
+
+    def inflated_profile(part: PersonFacts) -> DataFrame:
+        current = customer_profile(part, as_of, ACTIVITY, VALUE, PRODUCT_MIX, REVIEWS)
+        orders = _with_account_gaps(part, _with_factors(part, part.orders))
+        return join_customers(part, current.drop(*totals), orders.groupBy(*CUSTOMER).agg(*named(**totals)), "inner")
+
+    profile = reduce(DataFrame.unionByName, map(inflated_profile, facts.by_person(_orders_with_children(facts))))
+    profile = profile.withColumns({name: F.expr(formula) for name, formula in derived.items()})
     return assemble_customer_summary(profile, run_time_or_now(run_time)).replace("Lost", "At Risk", "customer_segment")
 
 
-def stored_review_totals(shop: Shop) -> DataFrame:
+def stored_review_totals(reviews: DataFrame) -> DataFrame:
     """Totals of each order's review rows as they are stored, repeats included."""
-    return shop.reviews.groupBy("order_id").agg(
+    return reviews.groupBy("order_id").agg(
         *named(
             review_rows="count(*)",
             points="sum(review_score)",
@@ -134,28 +145,27 @@ def _inflated_mean(total: str, count: str, own_factor: str | None = None) -> str
     return ratio(_inflated(total, own_factor), _inflated(count, own_factor))
 
 
-def _orders_with_factors(facts: MartFacts) -> DataFrame:
-    """One row per order, with its six counts (null where there is nothing to count) and its children's totals."""
-    shop, orders = facts.shop, facts.placed_orders.selectExpr("*", ADDRESS)
-    items = describe_items(shop, shop.items, product_categories(shop), "product_id")
-    payments = shop.payments.groupBy("order_id").agg(*named(**PAYMENT_TOTALS))
+def _orders_with_children(facts: MartFacts) -> DataFrame:
+    """One row per order, with the counts and totals of its payments, items and reviews; null where it has none."""
+    orders = facts.placed_orders.selectExpr("order_id", "customer_id", PERSON, ADDRESS, *ORDER_PROGRESS)
+    payments = facts.by_order(facts.shop.payments).groupBy("order_id").agg(*named(**PAYMENT_TOTALS))
+    for totals in (payments, _item_totals(facts), stored_review_totals(facts.by_order(facts.shop.reviews))):
+        orders = orders.join(totals, "order_id", "left")
+    return orders
+
+
+def _with_factors(facts: CustomerFacts, orders: DataFrame) -> DataFrame:
+    """Add the two counts that depend on other orders: ``twins`` and ``person_categories``."""
+    # Inside a struct, the null category counts as one.
+    variety = named(person_categories="count(DISTINCT struct(product_category_name))")
+    counted = join_people(facts, orders, facts.described_items.where("known_product").groupBy(PERSON).agg(*variety))
+    if facts.gathered:
+        return counted.select("*", *named(twins=f"count(*) {_SAME_INSTANT}"))
     twins = orders.groupBy(*_INSTANT).agg(*named(twins="count(*)")).where("twins > 1")
-    categories = (
-        items.where("known_product")
-        .select("order_id", "product_category_name")
-        .distinct()
-        .join(orders, "order_id")
-        .groupBy(PERSON)
-        # Inside a struct, the null category counts as one.
-        .agg(*named(person_categories="count(DISTINCT struct(product_category_name))"))
-    )
-    counted = attach(attach(orders, twins, _INSTANT), categories, [PERSON]).fillna(1, ["twins"])
-    for totals in (payments, _item_totals(shop, items, orders), stored_review_totals(shop)):
-        counted = counted.join(totals, "order_id", "left")
-    return counted
+    return attach(counted, twins, _INSTANT).fillna(1, ["twins"])
 
 
-def _item_totals(shop: Shop, items: DataFrame, orders: DataFrame) -> DataFrame:
+def _item_totals(facts: MartFacts) -> DataFrame:
     """Totals of each order's items, which meet their order as one row per seller state."""
     per_state = named(
         item_rows="count(*)", known_item_rows="count(known_product)", prices="sum(price)", freight="sum(freight_value)"
@@ -167,15 +177,22 @@ def _item_totals(shop: Shop, items: DataFrame, orders: DataFrame) -> DataFrame:
         freight=money_sum("freight"),
         local_items="sum(IF(seller_state = customer_state, item_rows, 0))",
     )
-    states = describe_items(shop, items, shop.sellers, "seller_id").groupBy("order_id", "seller_state").agg(*per_state)
-    return states.join(orders, "order_id").groupBy("order_id").agg(*per_order)
+    states = facts.units.groupBy("order_id", "seller_state").agg(*per_state)
+    return states.join(facts.placed_orders, "order_id").groupBy("order_id").agg(*per_order)
 
 
-def _with_account_gaps(rows: DataFrame, orders: DataFrame) -> DataFrame:
+def _with_account_gaps(facts: PersonFacts, rows: DataFrame) -> DataFrame:
     """Add ``gap``: calendar days since the account's previous purchase instant, null at its first."""
+    if facts.gathered:
+        history = f"OVER ({_ACCOUNT} ORDER BY order_purchase_timestamp)"
+        steps = named(
+            step=f"datediff(order_purchase_timestamp, lag(order_purchase_timestamp) {history})",
+            follows=f"order_purchase_timestamp > min(order_purchase_timestamp) {history}",
+        )
+        return rows.select("*", *steps).select("*", *named(gap=f"IF(follows, max(step) {_SAME_INSTANT}, NULL)"))
     by_day = "OVER (PARTITION BY customer_id ORDER BY day)"
     openings = (
-        orders.groupBy("customer_id", *named(day="to_date(order_purchase_timestamp)"))
+        facts.orders.groupBy("customer_id", *named(day="to_date(order_purchase_timestamp)"))
         .agg(*named(order_purchase_timestamp="min(order_purchase_timestamp)"))
         .selectExpr(*_INSTANT, "true AS opens_day", f"datediff(day, lag(day) {by_day}) AS day_gap")
     )

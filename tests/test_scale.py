@@ -9,6 +9,7 @@ from feira.operators.neighbours import nearest_neighbours
 from feira.plans import relations
 from feira.plans.delivery.features import delivery_features
 from feira.plans.exports.warehouse import copy_to_catalog
+from feira.plans.legacy.fanout import legacy_customer_summary
 from feira.plans.legacy.marts import legacy_order_summary, legacy_product_summary
 from feira.plans.legacy.reports import legacy_payment_methods_by_category
 from feira.plans.marts.customers import build_customer_summary, customer_product_mix, customer_summary, customer_value
@@ -224,3 +225,13 @@ def test_a_rebuild_looks_up_accounts_products_and_sellers_once(spark, awkward, m
     monkeypatch.setattr(relations, "salted_join", recording)
     rebuild_marts(spark, awkward)
     assert sorted(looked_up) == ["customer_id", "product_id", "seller_id"]
+
+
+def test_the_legacy_customer_mart_finds_twins_and_gaps_in_place(spark, awkward, shuffles_with):
+    assert not shuffles_with(legacy_customer_summary(spark, awkward), "twins")
+
+
+def test_busy_people_get_the_same_legacy_rows(spark, awkward, monkeypatch):
+    gathered = legacy_customer_summary(spark, awkward, run_time=RUN_TIME)
+    monkeypatch.setattr("feira.plans.marts.facts.BUSY_ORDERS", 3)
+    assert_same_rows(legacy_customer_summary(spark, awkward, run_time=RUN_TIME), gathered)
